@@ -1,0 +1,87 @@
+"""What a flight record is, when a flight counts as delayed, and what a delay model may look at."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aerolens.functions.binning import OutOfRange, bin_index
+from aerolens.functions.numbers import exceeds
+from aerolens.functions.text import strict_date
+from aerolens.operators.features import FeatureSet
+
+# The twelve fields of a flight record, in the order of the delivered files.
+FLIGHT_TYPES = {
+    "_id": "string",
+    "dofw": "int",
+    "carrier": "string",
+    "origin": "string",
+    "dest": "string",
+    "crsdephour": "int",
+    "crsdeptime": "double",
+    "depdelay": "double",
+    "crsarrtime": "double",
+    "arrdelay": "double",
+    "crselapsedtime": "double",
+    "dist": "double",
+}
+FLIGHT_COLUMNS = tuple(FLIGHT_TYPES)
+FLIGHT_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in FLIGHT_TYPES.items())
+
+# What is known before departure, in the order of the feature vector.
+FEATURES = FeatureSet(
+    categories=("carrier", "dest", "origin", "dofw"),
+    numbers=("crsdephour", "crselapsedtime", "crsarrtime", "crsdeptime", "dist"),
+)
+
+# The delay limit, the two class labels, the share of each class kept for training, and the sampling seed.
+DELAY_MINUTES = 40.0
+ON_TIME, DELAYED = 0.0, 1.0
+KEEP_RATES = {ON_TIME: 0.29, DELAYED: 1.0}
+SEED = 36
+
+# The names of the two flight sets.
+TRAIN, HOLDOUT = "train", "test"
+
+
+def delay_label(early: OutOfRange = "null") -> Column:
+    """0.0 for a departure under 40 minutes late, 1.0 from 40 up, null if the delay is not known.
+
+    ``early`` handles negative delays: no label (``"null"``), on time (``"clamp"``), or a failure
+    (``"error"``, which also refuses NaN).
+    """
+    return bin_index("depdelay", (0.0, DELAY_MINUTES, math.inf), early).cast("double")
+
+
+def is_late() -> Column:
+    """True for a departure strictly over 40 minutes late. Exactly 40 is labelled delayed but is not late."""
+    return exceeds("depdelay", DELAY_MINUTES)
+
+
+def flight_date() -> Column:
+    """The date in an id of the form ``CARRIER_YYYY-MM-DD_...``; null if there is none."""
+    return strict_date(F.split_part("_id", F.lit("_"), F.lit(2)))
+
+
+def is_usable() -> Column:
+    """True for a flight that a model can learn from: it has a label and all numeric features."""
+    return _has_label() & FEATURES.has_numbers()
+
+
+def why_unusable() -> Column:
+    """``no_label`` or ``missing_number``; null for a usable flight."""
+    return F.when(~_has_label(), "no_label").when(~FEATURES.has_numbers(), "missing_number")
+
+
+def labelled(flights: DataFrame) -> DataFrame:
+    """The flights that have a label, with it in the column ``label``."""
+    return flights.where(_has_label()).withColumn("label", delay_label())
+
+
+def usable(flights: DataFrame) -> DataFrame:
+    """The labelled flights that also have all numeric features."""
+    return labelled(flights).where(FEATURES.has_numbers())
+
+
+def _has_label() -> Column:
+    return F.isnotnull("depdelay") & (F.col("depdelay") >= 0) & ~F.isnan("depdelay")

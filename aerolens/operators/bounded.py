@@ -1,0 +1,38 @@
+"""Size checks. Whatever is collected or broadcast and could grow with the data passes one of them."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_COLLECTED_BYTES = 32 * 2**20
+
+
+def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
+    """All of ``rows`` if they are few and short enough, else None. It never returns a part."""
+    fits = (F.count("*") <= max_rows) & (_total_bytes() <= MAX_COLLECTED_BYTES)
+    return rows.limit(max_rows + 1).agg(F.when(fits, F.collect_list(F.struct("*")))).collect()[0][0]
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of ``rows``, found by reading them."""
+    return rows.agg(_total_bytes()).collect()[0][0]
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``rows``. It is free but rough: tune by it, never rely on it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a table that lives in the plan. Going through Arrow avoids starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _total_bytes() -> Column:
+    return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")

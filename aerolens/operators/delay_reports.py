@@ -1,0 +1,87 @@
+"""The standard reports on a table of flights."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aerolens.flights import DELAYED, ON_TIME, delay_label, is_late
+from aerolens.functions.columns import as_rows
+from aerolens.functions.numbers import is_known, known, percent
+from aerolens.operators.merging import union_checked
+from aerolens.operators.profiling import summarize_numbers
+from aerolens.operators.ranking import top_rows
+
+# The name under which SQL text finds the training flights, and the columns that the summary covers.
+SQL_VIEW = "train_flights"
+SUMMARY_COLUMNS = ("dist", "crselapsedtime", "depdelay", "arrdelay")
+
+
+def offer_to_sql(flights: DataFrame) -> None:
+    """Make the flights, without their ids, available to ``spark.sql`` as ``train_flights``."""
+    flights.drop("_id").createOrReplaceTempView(SQL_VIEW)
+
+
+def rank_delays(flights: DataFrame, ties: Sequence[str], k: int, per: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` longest known departure delays. Equal delays are ordered by ``ties``, nulls last."""
+    order = [F.desc("depdelay"), *map(F.asc_nulls_last, ties)]
+    return top_rows(flights.where(is_known("depdelay")), order, k, per)
+
+
+def longest_delays(flights: DataFrame, k: int = 5) -> DataFrame:
+    ranked = rank_delays(flights, ("carrier", "origin", "dest", "crsdephour", "dist", "dofw"), k)
+    return ranked.select("place", "carrier", "origin", "dest", "depdelay", "crsdephour", "dist", "dofw")
+
+
+def mean_delays(flights: DataFrame) -> DataFrame:
+    """Each carrier's mean departure delay."""
+    return flights.groupBy("carrier").agg(F.avg(known("depdelay")).alias("avg_delay"))
+
+
+def late_counts(flights: DataFrame) -> DataFrame:
+    """Each carrier's number of late departures; carriers with none are absent."""
+    return flights.where(is_late()).groupBy("carrier").agg(F.count("*").alias("count_depdelay"))
+
+
+def class_shares(flights: DataFrame, classes: Sequence[float | None] = (ON_TIME, DELAYED)) -> DataFrame:
+    """The number ``n`` of flights in each class and their percentage of all flights; None is unlabelled."""
+    counts = [
+        {"delayed": F.lit(label).cast("double"), "n": F.count_if(F.col("label").eqNullSafe(label)), "all": F.count("*")}
+        for label in classes
+    ]
+    totals = flights.select(delay_label().alias("label")).agg(as_rows(counts))
+    return totals.select("delayed", "n", percent("n", "all").alias("pct"))
+
+
+def class_shares_by_stage(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The class shares before and after rebalancing, which leaves no unlabelled flights."""
+    return union_checked(
+        class_shares(before, (ON_TIME, DELAYED, None)).select(F.lit("before").alias("stage"), "*"),
+        class_shares(after).select(F.lit("after").alias("stage"), "*"),
+    )
+
+
+def exploration_report(flights: DataFrame) -> DataFrame:
+    """All figures of a first look at the flights, one per row: ``section``, ``item`` and ``amount``.
+
+    Every section scans the one to four columns that it needs, so ``flights`` should be a stored table.
+    """
+    statistics = summarize_numbers(flights, SUMMARY_COLUMNS).selectExpr(
+        "column_name",
+        "stack(5, 'count', double(n), 'mean', mean, 'stddev', stddev, 'min', min_value, 'max', max_value)"
+        " AS (statistic, value)",
+    )
+    return union_checked(
+        _section(flights.groupBy().count(), "rows", F.lit(None), "count"),
+        _section(statistics, F.col("statistic"), F.col("column_name"), "value"),
+        _section(rank_delays(flights, (), 5), "longest", F.col("place"), "depdelay"),
+        _section(mean_delays(flights), "avg_delay", F.col("carrier"), "avg_delay"),
+        _section(late_counts(flights), "late_count", F.col("carrier"), "count_depdelay"),
+        _section(class_shares(flights), "class_pct", F.col("delayed").cast("int"), "pct"),
+    )
+
+
+def _section(figures: DataFrame, section: Column | str, item: Column, amount: str) -> DataFrame:
+    return figures.select(
+        F.lit(section).alias("section"), item.cast("string").alias("item"), F.col(amount).cast("double").alias("amount")
+    )

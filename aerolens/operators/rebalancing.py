@@ -1,0 +1,19 @@
+"""The rows that a delay model learns from: every delayed flight and a share of the others.
+
+Most flights leave on time, and a tree grown on all of them hardly ever predicts a delay.
+"""
+
+from pyspark.sql import DataFrame
+
+from aerolens.flights import KEEP_RATES, SEED
+from aerolens.operators.sampling import keyed_stratified_draw, random_draw
+
+
+def rebalance_at_random(labelled_flights: DataFrame, seed: int = SEED) -> DataFrame:
+    """Give every on-time row its own chance. Use it on rows that come straight from files."""
+    return labelled_flights.where(random_draw("label", KEEP_RATES, seed))
+
+
+def rebalance_by_id(labelled_flights: DataFrame) -> DataFrame:
+    """Keep on-time rows by the hash of their id, which picks the same rows on every run and cluster."""
+    return labelled_flights.where(keyed_stratified_draw("_id", "label", KEEP_RATES))

@@ -1,0 +1,47 @@
+"""Creating a Spark session, and running several of its actions at once."""
+
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. Master, memory and partitions are left to the caller."""
+    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give a stateful stream that is started in this block no more partitions than there are cores.
+
+    A stream keeps its first partition count for life and commits every partition in every batch, so a
+    count meant for large batch jobs would mostly commit empty state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions side by side and return their results in order.
+
+    Small reports cannot fill a cluster one at a time. All actions have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
