@@ -1,14 +1,17 @@
 """The command line: ``python -m aerolens JOB ...``. The exit status is 0 on success and 1 on failure."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.flights import FEATURES, FLIGHT_SCHEMA, HOLDOUT, TRAIN
+from aerolens.flights.records import FEATURES, FLIGHT_SCHEMA, HOLDOUT, TRAIN
+from aerolens.flights.reports import SQL_VIEW, offer_to_sql
 from aerolens.jobs.delay_rules import run_delay_rules
 from aerolens.jobs.delay_study import run_delay_study
 from aerolens.jobs.exploration import run_exploration
@@ -16,9 +19,19 @@ from aerolens.jobs.loading import run_quarantine_load, run_strict_load
 from aerolens.jobs.merge_export import run_merge_export
 from aerolens.jobs.photo_join import run_incremental_photo_join, run_photo_join
 from aerolens.jobs.training_set import run_training_set
-from aerolens.session import build_session
-from aerolens.sources.folders import publish
+from aerolens.plans import delays, encodings, photos, profiles, samples, saved_trees, scans, training
+from aerolens.runtime.folders import publish
+from aerolens.runtime.session import build_session
+from aerolens.sources.flight_json import read_flights
+from aerolens.sources.lines import stream_lines
+from aerolens.sources.tables import SCHEMAS, read_typed_flights
+from aerolens.streaming.ingest import start_ingest
+from aerolens.streaming.monitoring import start_carrier_delays, start_delay_alerts, start_model_quality
+from aerolens.streaming.photo_joins import start_photo_join
+from aerolens.streaming.tree_refresh import start_tree_refresh
+from aerolens.streaming.upsert import start_upsert
 from aerolens.trees.model import TreeModel
+from aerolens.trees.nodes import NODE_SCHEMA, newest_model
 
 _LOCATIONS = {
     "training": "JSON-lines files of the training flights",
@@ -26,13 +39,27 @@ _LOCATIONS = {
     "source": "JSON-lines flight files",
     "flights": "Parquet table of typed flights",
     "model": "folder of a saved model",
+    "nodes": "Parquet node table, of which the newest tree is used",
     "photos": "comma-separated photo files",
     "times": "comma-separated creation-time files",
+    "photo_table": "Parquet table of typed photos",
+    "time_table": "Parquet table of typed creation times",
+    "data_dir": "folder of Parquet tables",
     "output": "folder to write",
 }
 
+_REPORTS = {
+    name: function
+    for module in (delays, encodings, photos, profiles, samples, saved_trees, scans, training)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_AddJob = Callable[[str, Callable, str, str], argparse.ArgumentParser]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
     arguments = vars(_parser().parse_args(argv))
     name, run = arguments.pop("job"), arguments.pop("run")
     try:
@@ -48,47 +75,99 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aerolens", description="Flight-delay analysis and photo joins on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
-    def add(name: str, run: Callable, locations: str, purpose: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, inputs: str, purpose: str) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=purpose, description=purpose)
-        for location in (*locations.split(), "output"):
+        for location in (*inputs.split(), "output"):
             job.add_argument(location, help=_LOCATIONS[location])
         job.set_defaults(run=run)
         return job
 
+    _add_batch_jobs(add)
+    _add_streams(add)
+    return parser
+
+
+def _add_batch_jobs(add: _AddJob) -> None:
     add("delay-study", run_delay_study, "training holdout", "export, explore, train and evaluate in one run")
     export = add("merge-export", run_merge_export, "training holdout", "merge both flight sets into CSV files")
     export.add_argument("--overwrite", action="store_true", help="replace the output, keeping the old one beside it")
-    add("explore", _explore, "training", "report statistics, delays by carrier and class shares")
+    add("explore", _saved(run_exploration), "training", "report statistics, delays by carrier and class shares")
+    sql = add("sql", _saved(_ask), "training", f"run a SQL query on the flights, which it finds as {SQL_VIEW}")
+    sql.add_argument("--query", required=True, help="the SQL text")
     for load in (
         add("load", run_quarantine_load, "source", "load sound lines and quarantine malformed ones"),
         add("strict-load", run_strict_load, "source", "load only the files without a malformed line"),
     ):
-        load.add_argument("--data-set", choices=(TRAIN, HOLDOUT), help="the flight set that the files belong to")
-    add("training-set", _training_set, "flights", "label, rebalance and encode flights as feature vectors")
-    add("delay-rules", _delay_rules, "flights", "learn readable rules for which flights will be delayed")
-    add("score", _score, "model flights", "predict delays with a saved model")
+        _add_data_set(load)
+    add("training-set", run_training_set, "flights", "label, rebalance and encode flights as feature vectors")
+    add("delay-rules", run_delay_rules, "flights", "learn readable rules for which flights will be delayed")
+    add("score", _saved(_score), "model flights", "predict delays with a saved model")
     add("photo-join", run_photo_join, "photos times", "join photos to creation times as tab-separated files")
     add("photo-join-update", run_incremental_photo_join, "photos times", "add the pairs of newly arrived files")
-    return parser
+    report = add("report", _saved(_report), "data_dir", "write the result of one of the ready-made queries")
+    report.add_argument("--name", required=True, choices=_REPORTS, metavar="NAME", help="one of %(choices)s")
+
+
+def _add_streams(add: _AddJob) -> None:
+    on_lines = [
+        add("ingest", partial(_follow_lines, start_ingest), "source", "stream flight files into a typed table"),
+        add("upsert", partial(_follow_lines, start_upsert), "source", "keep the latest record of every flight"),
+        add("refresh", partial(_follow_lines, start_tree_refresh), "source", "score flights and retrain as they come"),
+    ]
+    on_flights = [
+        add("carrier-delays", _follow_carriers, "flights", "keep every carrier's delay figures current"),
+        add("alerts", partial(_follow_scores, start_delay_alerts), "flights nodes", "warn of expected delays"),
+        add("model-quality", partial(_follow_scores, start_model_quality), "flights nodes", "track hits and misses"),
+    ]
+    join = add("photo-stream", _follow_photos, "photo_table time_table", "join typed photos and times as they come")
+    join.add_argument("--patience", type=int, help="give up on a row after this many batches")
+    for stream in on_lines:
+        _add_data_set(stream)
+    for stream in (*on_lines, *on_flights, join):
+        stream.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
+
+
+def _add_data_set(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--data-set", choices=(TRAIN, HOLDOUT), help="the flight set that the files belong to")
+
+
+def _saved(query: Callable[..., DataFrame]) -> Callable:
+    """A job that writes the result of ``query`` to ``output`` as Parquet."""
+
+    def run(spark: SparkSession, output: str, **arguments: str) -> None:
+        with publish(spark, output) as folder:
+            query(spark, **arguments).write.parquet(folder)
+
+    return run
+
+
+def _ask(spark: SparkSession, training: str, query: str) -> DataFrame:
+    offer_to_sql(read_flights(spark, training, TRAIN))
+    return spark.sql(query)
+
+
+def _score(spark: SparkSession, model: str, flights: str) -> DataFrame:
+    return TreeModel.load(spark, model, FEATURES).score(read_typed_flights(spark, flights))
 
 
-def _explore(spark: SparkSession, training: str, output: str) -> None:
-    with publish(spark, output) as folder:
-        run_exploration(spark, training).write.parquet(folder)
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _REPORTS[name](spark, data_dir)
 
 
-def _training_set(spark: SparkSession, flights: str, output: str) -> None:
-    run_training_set(_read_flights(spark, flights), output)
+def _follow_lines(start: Callable, spark: SparkSession, source: str, data_set: str | None, **options: str) -> None:
+    start(stream_lines(spark, source, data_set), **options).awaitTermination()
 
 
-def _delay_rules(spark: SparkSession, flights: str, output: str) -> None:
-    run_delay_rules(_read_flights(spark, flights), output)
+def _follow_carriers(spark: SparkSession, flights: str, **options: str) -> None:
+    start_carrier_delays(spark.readStream.schema(FLIGHT_SCHEMA).parquet(flights), **options).awaitTermination()
 
 
-def _score(spark: SparkSession, model: str, flights: str, output: str) -> None:
-    with publish(spark, output) as folder:
-        TreeModel.load(spark, model, FEATURES).score(_read_flights(spark, flights)).write.parquet(folder)
+def _follow_scores(start: Callable, spark: SparkSession, flights: str, nodes: str, **options: str) -> None:
+    tree = newest_model(spark.read.schema(NODE_SCHEMA).parquet(nodes))
+    start(spark.readStream.schema(FLIGHT_SCHEMA).parquet(flights), tree, **options).awaitTermination()
 
 
-def _read_flights(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FLIGHT_SCHEMA).parquet(path)
+def _follow_photos(spark: SparkSession, photo_table: str, time_table: str, **options: str | int) -> None:
+    arriving_photos = spark.readStream.schema(SCHEMAS["photos"]).parquet(photo_table)
+    arriving_times = spark.readStream.schema(SCHEMAS["photo_times"]).parquet(time_table)
+    start_photo_join(arriving_photos, arriving_times, **options).awaitTermination()

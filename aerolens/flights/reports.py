@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.flights import DELAYED, ON_TIME, delay_label, is_late
+from aerolens.flights.labels import DELAYED, ON_TIME, delay_label, is_late
 from aerolens.functions.columns import as_rows
 from aerolens.functions.numbers import is_known, known, percent
 from aerolens.operators.merging import union_checked
 from aerolens.operators.profiling import summarize_numbers
-from aerolens.operators.ranking import top_rows
+from aerolens.operators.ranking import contenders, top_rows
 
 # The name under which SQL text finds the training flights, and the columns that the summary covers.
 SQL_VIEW = "train_flights"
@@ -25,10 +25,12 @@ def offer_to_sql(flights: DataFrame) -> None:
 def rank_delays(flights: DataFrame, ties: Sequence[str], k: int, per: Sequence[str] = ()) -> DataFrame:
     """The ``k`` longest known departure delays. Equal delays are ordered by ``ties``, nulls last."""
     order = [F.desc("depdelay"), *map(F.asc_nulls_last, ties)]
-    return top_rows(flights.where(is_known("depdelay")), order, k, per)
+    delayed = flights.where(is_known("depdelay"))
+    return top_rows(contenders(delayed, "depdelay", k, per) if per else delayed, order, k, per)
 
 
 def longest_delays(flights: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` flights that left latest, with their ``place`` from 1."""
     ranked = rank_delays(flights, ("carrier", "origin", "dest", "crsdephour", "dist", "dofw"), k)
     return ranked.select("place", "carrier", "origin", "dest", "depdelay", "crsdephour", "dist", "dofw")
 

@@ -1,6 +1,7 @@
 """Helpers for shaping column expressions."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,9 +10,19 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column, given as one or by its name."""
     return F.col(value) if isinstance(value, str) else value
 
 
+def item_at(constants: Sequence[object], data_type: str, index: ColumnOrName) -> Column:
+    """The one of ``constants`` at the position ``index``, from 0; null for a null index.
+
+    The constants reach the JVM as one JSON text, which Catalyst folds into an array. ``lit`` would take a
+    call per item.
+    """
+    return F.get(F.from_json(F.lit(json.dumps(constants)), f"array<{data_type}>"), index)
+
+
 def evaluated_once(value: Column) -> Column:
     """``value``, shielded from being copied into later filters.
 

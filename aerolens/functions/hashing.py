@@ -1,12 +1,24 @@
-"""A row hash that any engine can reproduce."""
+"""Hashes that stand in for random numbers, so that every run and every retried task agrees on them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import ColumnOrName, as_column
 
+_DOUBLE_BITS = 53
+
 
 def hash_bucket(key: ColumnOrName, buckets: int) -> Column:
-    """The first 32 bits of the MD5 of ``key`` (null counts as empty text), modulo ``buckets``."""
+    """The first 32 bits of the MD5 of ``key`` (null counts as empty text), modulo ``buckets``.
+
+    Any SQL engine can work out the same bucket.
+    """
     digest = F.md5(F.coalesce(as_column(key).cast("string"), F.lit("")))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
+
+
+def hash_fraction(seed: int, values: Sequence[ColumnOrName]) -> Column:
+    """A number spread evenly over [0, 1), fixed by ``seed`` and ``values``."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS

@@ -1,7 +1,7 @@
 """Helpers for expressions that are generated as Spark SQL text.
 
-An expression with hundreds of parts, such as a tree, is parsed from text far faster than it is built from
-``Column`` objects.
+An expression with hundreds of parts, such as a list of rules, is parsed from text far faster than it is built
+from ``Column`` objects.
 """
 
 import math
@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 
 def sql_name(name: str) -> str:
+    """A quoted column name."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -20,6 +21,7 @@ def sql_string(text: str) -> str:
 
 
 def sql_double(number: float) -> str:
+    """A double constant that reads back as exactly ``number``."""
     return f"{number!r}D" if math.isfinite(number) else f"CAST('{number}' AS DOUBLE)"
 
 

@@ -3,38 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import DELAYED, FEATURES, usable
-from aerolens.operators.rebalancing import rebalance_at_random
-from aerolens.session import run_together
-from aerolens.sources.folders import publish, read_folders, scratch_path
-from aerolens.sources.tables import read_table
+from aerolens.flights.labels import DELAYED, usable
+from aerolens.flights.rebalancing import rebalance_at_random
+from aerolens.flights.records import FEATURES
+from aerolens.runtime.folders import publish, read_folders
+from aerolens.runtime.scratch import scratch_path
+from aerolens.runtime.session import run_together
+from aerolens.sources.tables import read_typed_flights, table_path
 from aerolens.trees.describing import leaf_rules, paths_of, write_descriptions
 from aerolens.trees.scoring import score
 from aerolens.trees.selection import select_depth
 
 
-def run_delay_rules(flights: DataFrame, output: str) -> DataFrame:
+def run_delay_rules(spark: SparkSession, flights: str, output: str) -> DataFrame:
     """Cross-validate a tree on the rebalanced flights, write its rules to ``output/rules``, and return them.
 
     ``n_rows`` and ``n_delayed`` count all usable flights that meet a rule, so that they show real delay
     rates and not rebalanced ones. The tree is also written to ``output/tree_text`` and ``output/tree_json``.
     """
-    spark, flights = flights.sparkSession, usable(flights)
     with publish(spark, output) as folder:
-        tree = select_depth(rebalance_at_random(flights), FEATURES, "_id").model.tree.pruned()
+        rows = usable(read_typed_flights(spark, flights))
+        tree = select_depth(rebalance_at_random(rows), FEATURES, "_id").model.tree.pruned()
         paths = paths_of(spark, tree)
         coverage = (
-            score(flights, FEATURES, tree)
+            score(rows, FEATURES, tree)
             .groupBy("leaf_no")
             .agg(F.count("*").alias("n_rows"), F.count_if(F.col("label") == DELAYED).alias("n_delayed"))
         )
-        rules = leaf_rules(paths).select("leaf_no", "rule", "prediction", "steps").join(coverage, "leaf_no", "left")
-        rules = rules.fillna(0, ["n_rows", "n_delayed"])
+        rules = (
+            leaf_rules(paths)
+            .select("leaf_no", "rule", "prediction", "steps")
+            .join(coverage, "leaf_no", "left")
+            .fillna(0, ["n_rows", "n_delayed"])
+        )
         run_together(spark, lambda: rules.write.parquet(f"{folder}/rules"), lambda: write_descriptions(paths, folder))
     return read_folders(spark, [f"{output}/rules"], rules.schema)
 
 
 def delay_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay rules learned from the training flights, with the flights behind each."""
-    rules = run_delay_rules(read_table(spark, data_dir, "flights_train"), scratch_path(spark, "rules"))
+    rules = run_delay_rules(spark, table_path(data_dir, "flights_train"), scratch_path(spark, "rules"))
     return rules.select("rule", "prediction", "n_rows", "n_delayed")

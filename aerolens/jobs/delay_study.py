@@ -24,18 +24,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import FEATURES, FLIGHT_COLUMNS, HOLDOUT, TRAIN, usable, why_unusable
-from aerolens.operators.bounded import local_frame
-from aerolens.operators.delay_reports import class_shares_by_stage, exploration_report, longest_delays, offer_to_sql
+from aerolens.flights.labels import usable, why_unusable
+from aerolens.flights.rebalancing import rebalance_at_random
+from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, HOLDOUT, TRAIN
+from aerolens.flights.reports import class_shares_by_stage, exploration_report, longest_delays, offer_to_sql
 from aerolens.operators.merging import union_checked
 from aerolens.operators.metrics import accuracy, count_outcomes, weighted_f1
 from aerolens.operators.profiling import count_distinct_values
-from aerolens.operators.rebalancing import rebalance_at_random
-from aerolens.session import run_together
+from aerolens.runtime.folders import publish, read_folders, write_table
+from aerolens.runtime.scratch import materialized, scratch_path
+from aerolens.runtime.session import run_together
+from aerolens.runtime.sizing import local_frame
 from aerolens.sources.exports import CSV
 from aerolens.sources.flight_json import BLANK, UNREADABLE, is_record, parse_flight_lines
-from aerolens.sources.folders import materialized, publish, read_folders, scratch_path
-from aerolens.sources.lines import read_lines
+from aerolens.sources.lines import LINE_POSITION, numbered, read_lines
 from aerolens.sources.tables import table_path
 from aerolens.trees.describing import paths_of, write_descriptions
 from aerolens.trees.selection import DepthSelection, select_depth
@@ -50,10 +52,11 @@ def run_delay_study(spark: SparkSession, training: str, holdout: str, output: st
     until the model is final.
     """
     with publish(spark, output) as folder:
-        lines = materialized(union_checked(_parse(spark, training, TRAIN), _parse(spark, holdout, HOLDOUT)))
-        train, test = (lines.where(F.col("data_set") == name).select(*FLIGHT_COLUMNS) for name in (TRAIN, HOLDOUT))
-        offer_to_sql(train)
-        kept = rebalance_at_random(usable(train))
+        lines = _parse(spark, training, holdout)
+        train, test = (lines.where(F.col("data_set") == name) for name in (TRAIN, HOLDOUT))
+        offer_to_sql(train.select(*FLIGHT_COLUMNS))
+        # Without its folder, a file's name gives the same sample wherever the file is stored.
+        kept = rebalance_at_random(usable(train), position=[F.substring_index("file_name", "/", -1), "line_no"])
         run_together(
             spark,
             lambda: _write_model(select_depth(kept, FEATURES, "_id"), usable(test), folder),
@@ -70,20 +73,22 @@ def flight_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_delay_study(spark, archive, archive, scratch_path(spark, "study"))
 
 
-def _parse(spark: SparkSession, location: str, data_set: str) -> DataFrame:
-    """The flights of one set. An unusable one has a ``reason`` and keeps its raw line."""
-    return (
-        parse_flight_lines(read_lines(spark, location, data_set))
-        .where(F.col("status") != BLANK)
-        .withColumn("reason", F.when(is_record(), why_unusable()).otherwise(UNREADABLE))
-        .selectExpr("data_set", "file_name", *FLIGHT_COLUMNS, "reason", "IF(reason IS NULL, NULL, raw_line) AS raw_line")
-    )
+def _parse(spark: SparkSession, training: str, holdout: str) -> DataFrame:
+    """The flights of both sets as a scratch table. An unusable one has a ``reason`` and keeps its raw line."""
+    with numbered(read_lines(spark, training, TRAIN)) as train, numbered(read_lines(spark, holdout, HOLDOUT)) as test:
+        parsed = (
+            parse_flight_lines(union_checked(train, test))
+            .where(F.col("status") != BLANK)
+            .withColumn("reason", F.when(is_record(), why_unusable()).otherwise(UNREADABLE))
+            .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+        )
+        return materialized(parsed.select("data_set", *LINE_POSITION, *FLIGHT_COLUMNS, "reason", "raw_line"))
 
 
 def _set_aside(lines: DataFrame, folder: str) -> None:
-    unusable = lines.where(F.isnotnull("reason")).select("data_set", "file_name", "reason", "raw_line")
-    unusable.write.parquet(f"{folder}/unusable")
-    unusable.groupBy("data_set", "reason").count().write.parquet(f"{folder}/unusable_counts")
+    unusable = lines.where(F.isnotnull("reason")).select("data_set", *LINE_POSITION, "reason", "raw_line")
+    counts = write_table(unusable, f"{folder}/unusable").groupBy("data_set", "reason").count()
+    counts.write.parquet(f"{folder}/unusable_counts")
 
 
 def _write_reports(train: DataFrame, kept: DataFrame, folder: str) -> None:
@@ -110,7 +115,7 @@ def _write_model(selection: DepthSelection, holdout: DataFrame, folder: str) ->
 def _evaluate(selection: DepthSelection, holdout: DataFrame, folder: str) -> None:
     spark, scored = holdout.sparkSession, selection.model.score(holdout)
     measures = count_outcomes(scored).withColumns({"accuracy": accuracy(), "weighted_f1": weighted_f1()})
-    measured = measures.collect()[0]
+    (measured,) = measures.collect()
     predictions = scored.select("_id", "label", "prediction").withColumns(
         {"max_depth": F.lit(selection.max_depth), "holdout_f1": F.lit(measured.weighted_f1).cast("double")}
     )

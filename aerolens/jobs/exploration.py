@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.flights import TRAIN
-from aerolens.operators.delay_reports import exploration_report, offer_to_sql
+from aerolens.flights.records import TRAIN
+from aerolens.flights.reports import exploration_report, offer_to_sql
+from aerolens.runtime.scratch import materialized
 from aerolens.sources.flight_json import read_flights
-from aerolens.sources.folders import materialized
 from aerolens.sources.tables import table_path
 
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import FLIGHT_COLUMNS
+from aerolens.flights.records import FLIGHT_COLUMNS
 from aerolens.operators.joins import lookup_join
+from aerolens.runtime.folders import publish, read_folders, write_table, write_tables
+from aerolens.runtime.scratch import materialized, scratch_path
 from aerolens.sources.flight_json import BLANK, OK, is_malformed, parse_flight_lines
-from aerolens.sources.folders import materialized, publish, read_folders, scratch_path, write_tables
-from aerolens.sources.lines import numbered, read_lines
+from aerolens.sources.lines import LINE_POSITION, numbered, read_lines
 from aerolens.sources.tables import table_path
 
-_SOURCE = ("file_name", "line_no", "data_set")
+_SOURCE = (*LINE_POSITION, "data_set")
 _QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, bad_fields string, raw_line string"
 
 
@@ -19,8 +20,9 @@ def run_quarantine_load(spark: SparkSession, source: str, output: str, data_set:
 
     Blank lines are skipped. Returns the quarantine: each line unchanged, with the reason.
     """
-    with publish(spark, output) as folder:
-        routed = _parse(spark, source, data_set).where(F.col("status") != BLANK).select(
+    with publish(spark, output) as folder, numbered(read_lines(spark, source, data_set)) as lines:
+        parsed = parse_flight_lines(lines).where(F.col("status") != BLANK)
+        routed = parsed.select(
             F.when(is_malformed(), "quarantine").otherwise("flights").alias("table"),
             *_SOURCE,
             *FLIGHT_COLUMNS,
@@ -38,16 +40,10 @@ def run_strict_load(spark: SparkSession, source: str, output: str, data_set: str
     Returns the verdict on each file, which is also written to ``output/files``.
     """
     with publish(spark, output) as folder:
-        parsed = materialized(_parse(spark, source, data_set).select(*_SOURCE, "status", *FLIGHT_COLUMNS))
-        verdicts = parsed.groupBy("file_name").agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(F.col("status") == BLANK).alias("n_blank"),
-            F.count_if(is_malformed()).alias("n_malformed"),
-            F.min(F.when(is_malformed(), F.col("line_no"))).alias("first_bad_line"),
-            (F.count_if(is_malformed()) == 0).alias("accepted"),
-        )
-        verdicts.write.parquet(f"{folder}/files")
-        accepted = read_folders(spark, [f"{folder}/files"], verdicts.schema).where("accepted").select("file_name")
+        with numbered(read_lines(spark, source, data_set)) as lines:
+            parsed = materialized(parse_flight_lines(lines).select(*_SOURCE, "status", *FLIGHT_COLUMNS))
+        verdicts = write_table(_file_verdicts(parsed), f"{folder}/files")
+        accepted = verdicts.where("accepted").select("file_name")
         flights = lookup_join(parsed.where(F.col("status") == OK), accepted, ["file_name"], "left_semi")
         flights.drop("status").write.parquet(f"{folder}/flights")
     return read_folders(spark, [f"{output}/files"], verdicts.schema)
@@ -63,5 +59,12 @@ def flight_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_strict_load(spark, table_path(data_dir, "flight_lines"), scratch_path(spark, "load"))
 
 
-def _parse(spark: SparkSession, source: str, data_set: str | None) -> DataFrame:
-    return parse_flight_lines(numbered(read_lines(spark, source, data_set)))
+def _file_verdicts(parsed: DataFrame) -> DataFrame:
+    n_malformed = F.count_if(is_malformed())
+    return parsed.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("status") == BLANK).alias("n_blank"),
+        n_malformed.alias("n_malformed"),
+        F.min(F.when(is_malformed(), F.col("line_no"))).alias("first_bad_line"),
+        (n_malformed == 0).alias("accepted"),
+    )

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.flights import FLIGHT_SCHEMA, HOLDOUT, TRAIN
+from aerolens.flights.records import FLIGHT_SCHEMA, HOLDOUT, TRAIN
 from aerolens.operators.merging import union_checked
+from aerolens.runtime.folders import publish
+from aerolens.runtime.scratch import scratch_path
 from aerolens.sources.exports import CSV
 from aerolens.sources.flight_json import read_flights
-from aerolens.sources.folders import publish, scratch_path
 from aerolens.sources.tables import table_path
 
 
-def run_merge_export(spark: SparkSession, training: str, holdout: str, output: str, overwrite: bool = False) -> DataFrame:
+def run_merge_export(
+    spark: SparkSession, training: str, holdout: str, output: str, overwrite: bool = False
+) -> DataFrame:
     """Write the flights of both sets to ``output`` as CSV files with a header, and return them as written.
 
     Every line that is not blank gives a row. An existing ``output`` is refused unless ``overwrite`` is set.

@@ -4,53 +4,48 @@ Lines are split at every comma and all values stay text. An id with n photo line
 n times m rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.operators.joins import balanced_join
 from aerolens.operators.merging import union_checked
-from aerolens.session import run_together
+from aerolens.runtime.folders import publish
+from aerolens.runtime.scratch import scratch_path
+from aerolens.runtime.session import run_together
 from aerolens.sources.exports import TSV
-from aerolens.sources.folders import publish, scratch_path
-from aerolens.sources.lines import numbered, read_lines, stream_lines
-from aerolens.sources.photo_csv import JOINABLE, PHOTOS, REJECTED, TIMES, Layout, classify_lines
+from aerolens.sources.lines import LINE_POSITION, numbered, read_lines, stream_lines
+from aerolens.sources.photo_csv import PHOTOS, TIMES, Layout, both_sides, classify_lines, is_joinable, is_rejected
 from aerolens.sources.tables import read_table, table_path
-from aerolens.streaming.batches import BatchLog
+from aerolens.streaming.batches import BatchFolders, OpenBatch
 from aerolens.streaming.growing_join import GrowingJoin
 from aerolens.streaming.replay import deliver_files
 
 _JOINED_SCHEMA = "photo_id string, created_dt string, likes string"
 _LINE_JOIN = GrowingJoin(
-    key="photo_id",
-    sides={
-        PHOTOS.side: "photo_id string, photo_file string, photo_line bigint, likes string",
-        TIMES.side: "photo_id string, time_file string, time_line bigint, created_dt string",
-    },
-    pair_schema=f"photo_file string, photo_line bigint, time_file string, time_line bigint, {_JOINED_SCHEMA}",
+    photo_fields="photo_file string, photo_line bigint, likes string",
+    time_fields="time_file string, time_line bigint, created_dt string",
 )
 
 
 def run_photo_join(spark: SparkSession, photos: str, times: str, output: str) -> DataFrame:
     """Write id, creation time and likes to ``output/joined`` as tab-separated files, and return them.
 
-    Lines without an id or a value go to ``output/rejected`` with their side and file. An existing
-    ``output`` is refused. A run that fails raises, and leaves no ``output`` at all.
+    Lines without an id or a value go to ``output/rejected`` with their side, file and line number. An
+    existing ``output`` is refused. A run that fails raises, and leaves no ``output`` at all.
     """
-    with publish(spark, output) as folder:
-        sides = {
-            layout: classify_lines(read_lines(spark, location), layout)
-            for layout, location in ((PHOTOS, photos), (TIMES, times))
-        }
-        likes, created = (
-            lines.where(F.col("verdict").isin(*JOINABLE)).select("photo_id", layout.value_column)
-            for layout, lines in sides.items()
-        )
-        joined = balanced_join(likes, created, ["photo_id"]).select("photo_id", "created_dt", "likes")
-        verdicts = union_checked(*[lines.select("side", "file_name", "verdict", "raw_line") for lines in sides.values()])
+    with (
+        publish(spark, output) as folder,
+        numbered(read_lines(spark, photos)) as photo_lines,
+        numbered(read_lines(spark, times)) as time_lines,
+    ):
+        sides = classify_lines(photo_lines, PHOTOS), classify_lines(time_lines, TIMES)
+        rejected = [lines.where(is_rejected()).select("side", *LINE_POSITION, "verdict", "raw_line") for lines in sides]
         run_together(
             spark,
-            lambda: TSV.write(joined, f"{folder}/joined"),
-            lambda: verdicts.where(F.col("verdict").isin(*REJECTED)).write.parquet(f"{folder}/rejected"),
+            lambda: TSV.write(_join(*sides), f"{folder}/joined"),
+            lambda: union_checked(*rejected).write.parquet(f"{folder}/rejected"),
         )
     return TSV.read(spark, f"{output}/joined", _JOINED_SCHEMA)
 
@@ -62,18 +57,14 @@ def run_incremental_photo_join(spark: SparkSession, photos: str, times: str, out
     changes nothing, and one that was stopped is finished by the next. Files must not change once they have
     arrived, and both locations must be of one kind: text files or archives.
     """
-    log = BatchLog(spark, output)
+    folders = BatchFolders(spark, output)
     arriving = union_checked(
-        stream_lines(spark, photos).withColumn("input", F.lit(PHOTOS.side)),
-        stream_lines(spark, times).withColumn("input", F.lit(TIMES.side)),
+        stream_lines(spark, photos).withColumn("side", F.lit(PHOTOS.side)),
+        stream_lines(spark, times).withColumn("side", F.lit(TIMES.side)),
     )
-
-    def add_files(lines: DataFrame, folder: str, batch_id: int) -> None:
-        new_photos, new_times = _arrivals(lines, PHOTOS, "photo"), _arrivals(lines, TIMES, "time")
-        _LINE_JOIN.add(new_photos.unionByName(new_times, allowMissingColumns=True), log, folder, ["rejected"])
-
-    log.follow(arriving, add_files).awaitTermination()
-    return _LINE_JOIN.pairs(log)
+    folders.follow(arriving, _add_files).awaitTermination()
+    sources = "photo_file", "photo_line", "time_file", "time_line"
+    return _LINE_JOIN.pairs(folders).select(*sources, "photo_id", "created_dt", "likes")
 
 
 def photo_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,28 +76,33 @@ def photo_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_join_incremental(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:
     """The joined table after the archived files have arrived, in the order of their names, over several runs."""
     folder = scratch_path(spark, "incremental")
-    inboxes = {table: f"{folder}/{table}.parquet" for table in ("photo_lines", "photo_time_lines")}
-    deliveries = run_together(
-        spark,
-        *[
-            lambda table=table: deliver_files(read_table(spark, data_dir, table), inboxes[table], n_runs)
-            for table in inboxes
-        ],
-    )
-    for _ in zip(*deliveries):
+    inboxes = {table: table_path(folder, table) for table in ("photo_lines", "photo_time_lines")}
+    deliveries = [
+        partial(deliver_files, read_table(spark, data_dir, table), inbox, n_runs) for table, inbox in inboxes.items()
+    ]
+    for _ in zip(*run_together(spark, *deliveries)):
         joined = run_incremental_photo_join(spark, *inboxes.values(), f"{folder}/output")
     return joined
 
 
-def _arrivals(lines: DataFrame, layout: Layout, prefix: str) -> DataFrame:
-    """One side's lines other than headers, routed to the table of that side or to ``rejected``."""
-    joinable = F.col("verdict").isin(*JOINABLE)
-    classified = classify_lines(numbered(lines.where(F.col("input") == layout.side)), layout)
-    return classified.where(F.col("verdict") != "header").select(
-        F.when(joinable, layout.side).otherwise("rejected").alias("table"),
-        "photo_id",
+def _join(photo_lines: DataFrame, time_lines: DataFrame) -> DataFrame:
+    likes = photo_lines.where(is_joinable()).select("photo_id", "likes")
+    created = time_lines.where(is_joinable()).select("photo_id", "created_dt")
+    return balanced_join(likes, created, ["photo_id"]).select("photo_id", "created_dt", "likes")
+
+
+def _add_files(arrived: DataFrame, batch: OpenBatch) -> None:
+    with numbered(arrived) as lines:
+        _LINE_JOIN.add(both_sides(_one_side(lines, PHOTOS, "photo"), _one_side(lines, TIMES, "time")), batch)
+
+
+def _one_side(lines: DataFrame, layout: Layout, prefix: str) -> DataFrame:
+    """One side's lines other than headers. A rejected one keeps its ``raw_line`` and has no id."""
+    classified = classify_lines(lines.where(F.col("side") == layout.side).drop("side"), layout)
+    return classified.where(is_joinable() | is_rejected()).select(
+        F.when(is_joinable(), F.col("photo_id")).alias("photo_id"),
         F.col("file_name").alias(f"{prefix}_file"),
         F.col("line_no").alias(f"{prefix}_line"),
         layout.value_column,
-        F.when(~joinable, F.col("raw_line")).alias("raw_line"),
+        F.when(is_rejected(), F.col("raw_line")).alias("raw_line"),
     )

@@ -3,32 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import FEATURES, is_usable, usable, why_unusable
-from aerolens.operators.rebalancing import rebalance_by_id
+from aerolens.flights.labels import usable, why_unusable
+from aerolens.flights.rebalancing import rebalance_by_id
+from aerolens.flights.records import FEATURES
 from aerolens.operators.vectors import assemble_vectors
 from aerolens.operators.vocabulary import Vocabulary
-from aerolens.session import run_together
-from aerolens.sources.folders import publish, read_folders, scratch_path
-from aerolens.sources.tables import read_table
+from aerolens.runtime.folders import publish, read_folders, write_table
+from aerolens.runtime.scratch import scratch_path
+from aerolens.runtime.session import run_together
+from aerolens.sources.tables import read_typed_flights, table_path
 
 _VECTOR_SCHEMA = "_id string, label double, n_slots int, slots array<int>, entries array<double>"
 
 
-def run_training_set(flights: DataFrame, output: str) -> DataFrame:
+def run_training_set(spark: SparkSession, flights: str, output: str) -> DataFrame:
     """Write the labelled feature vectors of the rebalanced flights to ``output/vectors``, and return them.
 
     ``output/vocabulary`` lets other flights be encoded alike (see ``Vocabulary.load``). Flights without a
     label or with a missing feature go to ``output/unusable`` and are counted in ``output/unusable_counts``.
     """
-    spark = flights.sparkSession
     with publish(spark, output) as folder:
-        run_together(spark, lambda: _write_vectors(flights, folder), lambda: _set_aside(flights, folder))
+        rows = read_typed_flights(spark, flights)
+        run_together(spark, lambda: _write_vectors(rows, folder), lambda: _set_aside(rows, folder))
     return read_folders(spark, [f"{output}/vectors"], _VECTOR_SCHEMA)
 
 
 def flight_training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table made from the training flights."""
-    return run_training_set(read_table(spark, data_dir, "flights_train"), scratch_path(spark, "training_set"))
+    return run_training_set(spark, table_path(data_dir, "flights_train"), scratch_path(spark, "training_set"))
 
 
 def _write_vectors(flights: DataFrame, folder: str) -> None:
@@ -43,8 +45,6 @@ def _write_vectors(flights: DataFrame, folder: str) -> None:
 
 
 def _set_aside(flights: DataFrame, folder: str) -> None:
-    reason = F.coalesce(why_unusable(), F.lit("missing_category"))
-    unusable = flights.where(~(is_usable() & FEATURES.has_categories())).withColumn("reason", reason)
-    unusable.write.parquet(f"{folder}/unusable")
-    counts = read_folders(flights.sparkSession, [f"{folder}/unusable"], unusable.schema).groupBy("reason").count()
-    counts.write.parquet(f"{folder}/unusable_counts")
+    reason = F.coalesce(why_unusable(), F.when(~FEATURES.has_categories(), "missing_category"))
+    unusable = write_table(flights.withColumn("reason", reason).where(F.isnotnull("reason")), f"{folder}/unusable")
+    unusable.groupBy("reason").count().write.parquet(f"{folder}/unusable_counts")

@@ -1,14 +1,13 @@
 """The inputs of a model and the names of its features."""
 
-import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import ColumnOrName
-from aerolens.functions.numbers import is_known
+from aerolens.functions.sql_text import sql_name
 
 _INDICATOR_INFIX = "_encoded_"
 
@@ -30,11 +29,11 @@ class FeatureSet:
 
     def has_numbers(self) -> Column:
         """True for a row that can be scored: none of its numbers is null or NaN."""
-        return reduce(operator.and_, map(is_known, self.numbers), F.lit(True))
+        return _all(f"{number} IS NOT NULL AND NOT isnan({number})" for number in map(sql_name, self.numbers))
 
     def has_categories(self) -> Column:
         """True for a row in which no category is null."""
-        return reduce(operator.and_, map(F.isnotnull, self.categories), F.lit(True))
+        return _all(f"{category} IS NOT NULL" for category in map(sql_name, self.categories))
 
     def resolve(self, feature: str) -> tuple[str, str | None]:
         """The column behind a feature name and, for an indicator, its value."""
@@ -55,4 +54,9 @@ class FeatureSet:
 
 
 def indicator_name(column_name: ColumnOrName, category: ColumnOrName) -> Column:
+    """The feature name of one value of a category column; null for a null value."""
     return F.concat(column_name, F.lit(_INDICATOR_INFIX), category)
+
+
+def _all(conditions: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(conditions) or "TRUE")

@@ -3,24 +3,29 @@
 A sample finds the hot keys. Each gets a grid of cells: a left row picks one row of the grid and is copied
 to all its columns, a right row picks one column and is copied to all its rows. Every pair then meets in
 exactly one cell, and the cells are shuffled apart. The sample only steers the layout, never the result.
+
+Nothing is sampled where one side is so small that Spark broadcasts it, as there is then no shuffle to skew.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.operators.bounded import estimated_bytes, local_frame, measured_bytes
-from aerolens.sources.folders import checkpointed
+from aerolens.runtime.scratch import checkpointed
+from aerolens.runtime.sizing import estimated_bytes, is_auto_broadcast, local_frame, measured_bytes
+
+LeftJoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 MAX_BROADCAST_BYTES = 128 * 2**20
-# Keys beyond the heaviest are joined unsalted, where adaptive execution can still split them.
-MAX_HOT_KEYS = 2000
+
+# A key is hot if it is more work than a cell. Many small cells even out when they are hashed to partitions.
 _CELLS_PER_PARTITION = 32
-_SAMPLE_BYTES = 2 * 2**20
+_SAMPLE_BYTES_PER_CELL = 1024
 _MIN_SAMPLE_FRACTION = 1e-4
+# Fewer sightings of a key in the sample say nothing about its size.
 _MIN_SIGHTINGS = 10
 
 
@@ -32,66 +37,85 @@ class HotKey(NamedTuple):
     right_slices: int
 
 
-def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two tables of which either, or both, may have hot keys."""
+    hot_keys = [] if is_auto_broadcast(right) or is_auto_broadcast(left) else find_hot_keys(keys, left, right)
+    return salted_join(left, right, keys, hot_keys)
+
+
+def many_to_few_join(
+    rows: DataFrame,
+    table: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
-    hot_keys: Sequence[HotKey] | None = None,
+    how: LeftJoinType = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``left.join(right, keys, how)`` with hot keys spread over many tasks.
+    """Join ``rows``, which may have hot keys, to a ``table`` of any size that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot_keys`` from
-    :func:`find_hot_keys` where they are cheaper to find in the tables behind ``left`` and ``right``.
+    If ``rows`` are an aggregate, pass its input as ``sample_from``, so that it is not computed twice.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type: {how!r}")
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
-        raise ValueError(f"the join keys {list(keys)} must have the same types on both sides")
-    if hot_keys is None:
-        hot_keys = find_hot_keys(left, right, keys)
-    if not hot_keys:
-        return left.join(right, list(keys), how)
-    if how != "inner":
-        # Whether a left row has a partner is decided once, so it must not be copied.
-        hot_keys = [hot._replace(right_slices=1) for hot in hot_keys]
+    hot_keys = [] if is_auto_broadcast(table) else find_hot_keys(keys, rows if sample_from is None else sample_from)
+    return salted_join(rows, table, keys, hot_keys, how)
 
-    schema = "_key_hash bigint, _left_slices int, _right_slices int"
-    grids = F.broadcast(local_frame(left.sparkSession, hot_keys, schema))
-    cell = ["_left_slice", "_right_slice"]
-    salted_left = _salted(left, keys, grids, own="_left", other="_right")
-    salted_right = _salted(right, keys, grids, own="_right", other="_left")
-    return salted_left.join(salted_right, [*keys, *cell], how).drop(*cell)
 
-
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table that is usually small: broadcast if it measures so, shuffled if not."""
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: LeftJoinType = "inner") -> DataFrame:
+    """Like :func:`many_to_few_join`, for a table that is usually small: it is broadcast if it measures so."""
+    if is_auto_broadcast(table):
+        return rows.join(table, list(keys), how)
     table = checkpointed(table)
     if measured_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return balanced_join(rows, table, keys, how)
+    return many_to_few_join(rows, table, keys, how)
 
 
-def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HotKey]:
-    """The keys whose rows, or whose joined rows, are too many for one task.
+def unmatched_rows(rows: DataFrame, key: str, is_left: Column, among: DataFrame | None = None) -> DataFrame:
+    """Of a table that holds both sides of a join, the rows whose non-null key occurs on one side only.
 
-    Nothing is read if ``right`` is so small that Spark broadcasts it, as there is then no shuffle to skew.
+    Partners are looked for in ``among``, which must include ``rows`` and by default is just them.
     """
-    spark = left.sparkSession
-    if estimated_bytes(right) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
-        return []
+    sides = (rows if among is None else among).groupBy(key).agg((F.min(is_left) == F.max(is_left)).alias("one_sided"))
+    return many_to_few_join(rows, sides.where("one_sided").select(key), [key], "left_semi")
 
-    def sightings(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(F.xxhash64(*keys).alias("key_hash"), F.lit(is_left).alias("is_left"))
 
-    both = sightings(left, True).unionByName(sightings(right, False))
-    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(both))))
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: Sequence[HotKey], how: LeftJoinType = "inner"
+) -> DataFrame:
+    """``left.join(right, keys, how)``, with each of ``hot_keys`` spread over the cells of its grid."""
+    if how not in get_args(LeftJoinType):
+        raise ValueError(f"the join type must be one of {get_args(LeftJoinType)}, got {how!r}")
+    if how != "inner" and any(hot.right_slices > 1 for hot in hot_keys):
+        raise ValueError("only an inner join can copy left rows: the others must see all partners of a row at once")
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise ValueError(f"the join keys {list(keys)} must have the same types on both sides")
+    if not hot_keys:
+        return left.join(right, list(keys), how)
+
+    grids = F.broadcast(local_frame(left.sparkSession, hot_keys, "_key_hash bigint, _height int, _width int"))
+    grid_row = "sequence(pmod(_salt, _height) * _width, pmod(_salt, _height) * _width + _width - 1)"
+    grid_column = "sequence(pmod(_salt, _width), _height * _width - 1, _width)"
+    salted_left, salted_right = _salted(left, keys, grids, grid_row), _salted(right, keys, grids, grid_column)
+    return salted_left.join(salted_right, [*keys, "_cell"], how).drop("_cell")
+
+
+def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> list[HotKey]:
+    """The keys whose rows, or whose joined rows, are too many for one task.
+
+    Without ``right``, every key is taken to have one partner. There cannot be more hot keys than cells, so
+    their number is bounded by that of the shuffle partitions and not by the data.
+    """
+    sightings = left.select(F.xxhash64(*keys).alias("key_hash"), F.lit(True).alias("is_left"))
+    if right is not None:
+        sightings = sightings.union(right.select(F.xxhash64(*keys), F.lit(False)))
+    n_cells = _CELLS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted_fraction = n_cells * _SAMPLE_BYTES_PER_CELL / max(1, estimated_bytes(sightings))
+    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, wanted_fraction))
     counts = (
-        both.sample(fraction=fraction, seed=0)
+        sightings.sample(fraction=fraction, seed=0)
         .rollup("key_hash")
         .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .where(F.col("n_left") + F.col("n_right") >= _MIN_SIGHTINGS)
         .orderBy(F.desc(F.col("n_left") + F.col("n_right")), F.asc_nulls_first("key_hash"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(n_cells + 1)
     )
     if not counts:
         return []
@@ -102,7 +126,6 @@ def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> lis
     total, *heaviest = counts
     sizes = {row.key_hash: (scaled(row.n_left), scaled(row.n_right)) for row in heaviest}
     work = (total.n_left + total.n_right) / fraction + sum(n * m for n, m in sizes.values())
-    n_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     work_per_cell = max(work / n_cells, _MIN_SIGHTINGS)
     return [_grid(key, n, m, work_per_cell) for key, (n, m) in sizes.items() if n * m > work_per_cell]
 
@@ -114,12 +137,14 @@ def _grid(key_hash: int, n_left: float, n_right: float, work_per_cell: float) ->
     return HotKey(key_hash, left_slices, math.ceil(cells / left_slices))
 
 
-def _salted(side: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str) -> DataFrame:
-    # The partition number parts exact copies of a row. Unlike a random salt, this one does not depend on
-    # the order of rows, so a task that is run again sends every row where it went the first time.
-    salt = F.hash(*side.columns).cast("bigint") + F.spark_partition_id()
-    return side.join(grids, F.xxhash64(*keys) == F.col("_key_hash"), "left").select(
-        *side.columns,
-        F.coalesce(F.pmod(salt, f"{own}_slices").cast("int"), F.lit(0)).alias(f"{own}_slice"),
-        F.expr(f"explode(IF({other}_slices > 1, sequence(0, {other}_slices - 1), array(0))) AS {other}_slice"),
+def _salted(side: DataFrame, keys: Sequence[str], grids: DataFrame, cells: str) -> DataFrame:
+    """``side`` with a ``_cell``: 0 for a row whose key is not hot, and else one copy for each of ``cells``."""
+    # A task that is run again must send every row where it went the first time. So the salt is not random,
+    # and ignores floating-point values, which may be sums. The partition number parts exact copies of a row.
+    exact_columns = [column for column, kind in side.dtypes if kind not in ("double", "float")]
+    salt = F.hash(*keys, *exact_columns).cast("bigint") + F.spark_partition_id()
+    return (
+        side.join(grids, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        .withColumn("_salt", F.when(F.isnotnull("_key_hash"), salt))
+        .select(*side.columns, F.expr(f"explode(IF(_salt IS NULL, array(0L), {cells})) AS _cell"))
     )

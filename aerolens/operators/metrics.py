@@ -35,7 +35,25 @@ def sum_outcomes(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     return tallies.groupBy(*by).agg(*totals)
 
 
+def outcomes_by_cutoff(tallies: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    """The four counts for every score as ``cutoff``, if the rows that reach it are predicted positive.
+
+    Each group's distinct scores pass through one window, which suits models with few of them, such as trees.
+    """
+    group = Window.partitionBy(*by)
+    tp, fp = (F.sum(count).over(group.orderBy(F.desc(score))) for count in ("n_positive", "n_negative"))
+    return _per_score(tallies, by, score).select(
+        *by,
+        F.col(score).alias("cutoff"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        (F.sum("n_positive").over(group) - tp).alias("fn"),
+        (F.sum("n_negative").over(group) - fp).alias("tn"),
+    )
+
+
 def n_outcomes() -> Column:
+    """The number of rows behind the four counts."""
     return F.expr("tp + fp + fn + tn")
 
 
@@ -70,18 +88,24 @@ def roc_area(tallies: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     It is the rank-sum form, so no pairs are made. Each group's distinct scores pass through one window,
     which suits models with few of them, such as trees.
     """
-    totals = [F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative")]
     beaten = F.sum("n_negative").over(Window.partitionBy(*by).orderBy(score)) - F.col("n_negative") / 2
     pairs = F.sum("n_positive").cast("double") * F.sum("n_negative")
     return (
-        tallies.groupBy(*by, score)
-        .agg(*totals)
+        _per_score(tallies, by, score)
         .withColumn("wins", F.col("n_positive") * beaten)
         .groupBy(*by)
-        .agg(*totals, F.try_divide(F.sum("wins"), pairs).alias("roc_area"))
+        .agg(*_class_totals(), F.try_divide(F.sum("wins"), pairs).alias("roc_area"))
     )
 
 
+def _per_score(tallies: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    return tallies.groupBy(*by, score).agg(*_class_totals())
+
+
+def _class_totals() -> list[Column]:
+    return [F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative")]
+
+
 def _class_measures(label: float) -> dict[str, Column]:
     correct, missed, mistaken = map(F.col, ("tp", "fn", "fp") if label else ("tn", "fp", "fn"))
     actual, predicted = correct + missed, correct + mistaken

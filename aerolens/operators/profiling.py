@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.columns import ColumnOrName, as_rows
 from aerolens.functions.numbers import known
-from aerolens.functions.sql_text import sql_name, sql_string
 
 # A sketch keeps 2**14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -44,8 +43,8 @@ def count_missing(rows: DataFrame) -> DataFrame:
 
 def values_as_text(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``column_name``, its value as text in ``category``, and ``keep``."""
-    pairs = ", ".join(f"{sql_string(column)}, CAST({sql_name(column)} AS STRING)" for column in columns)
-    return rows.select(*keep, F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, category)"))
+    as_text = rows.select(*keep, *[F.col(column).cast("string") for column in columns])
+    return as_text.unpivot(list(keep), list(columns), "column_name", "category")
 
 
 def count_distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import ColumnOrName
-from aerolens.sources.folders import checkpointed
+from aerolens.operators.joins import lookup_join
+from aerolens.runtime.scratch import checkpointed
+
+_BUCKETS_PER_PLACE = 8
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int, per: Sequence[str] = ()) -> DataFrame:
@@ -20,6 +23,19 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int, per: Sequen
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def contenders(rows: DataFrame, value: str, k: int, per: Sequence[str]) -> DataFrame:
+    """The rows that may be among the ``k`` with the largest ``value`` of their group, ties included.
+
+    Where groups are few and large, this spares :func:`top_rows` from sorting every row. Each group's
+    values are hashed into buckets. The maxima of its buckets belong to different rows, so at least ``k``
+    rows reach the ``k``-th largest of them, and no row below that can be among the first ``k``.
+    """
+    maxima = rows.groupBy(*per, F.pmod(F.hash(value), _BUCKETS_PER_PLACE * k)).agg(F.max(value).alias("_cut_off"))
+    cut_offs = top_rows(maxima, [F.desc("_cut_off")], k, per).where(F.col("place") == k).select(*per, "_cut_off")
+    with_cut_off = lookup_join(rows, cut_offs, per, "left")
+    return with_cut_off.where(F.isnull("_cut_off") | (F.col(value) >= F.col("_cut_off"))).select(*rows.columns)
+
+
 def with_preceding(
     rows: DataFrame,
     group: Sequence[str],

@@ -1,8 +1,11 @@
-"""Row samples and class rebalancing. None of them shuffles.
+"""Row samples, class rebalancing and folds. None of them shuffles.
 
-A random draw treats every row on its own, and repeats as long as the input files and the seed do. Apply it
-before any shuffle: rows leave a shuffle in no fixed order, so a retried task would draw other rows. A keyed
-draw depends on the key alone, so it is the same on any cluster and file layout.
+A random draw gives every row its own chance, copies included. A keyed draw keeps or drops all rows of a key
+together, so it does not depend on how the rows are laid out in files.
+
+Spark's own ``sample`` and ``rand`` start a generator per partition, and so pick other rows whenever the
+input is split differently, as it is after the loss of an executor. The random draws here hash the seed with
+the row's position in its file instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,26 +13,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.functions.hashing import hash_bucket
+from aerolens.functions.columns import ColumnOrName
+from aerolens.functions.hashing import hash_bucket, hash_fraction
+
+# The hidden columns that tell apart the rows of a table read from Parquet.
+PARQUET_POSITION = ("_metadata.file_name", "_metadata.row_index")
 
 # Keyed draws resolve rates to one in this many.
 _BUCKETS = 10_000
 
 
-def random_draw(stratum: str, rates: Mapping[object, float], seed: int) -> Column:
-    """True for each row with the probability of its stratum; never for a stratum without a rate."""
-    return F.rand(seed) < _by_stratum(stratum, {value: _checked(rate) for value, rate in rates.items()})
+def random_draw(rate: float, seed: int, position: Sequence[ColumnOrName] = PARQUET_POSITION) -> Column:
+    """True for each row with the probability ``rate``. The columns ``position`` must identify the row."""
+    return hash_fraction(seed, position) < _checked(rate)
+
+
+def random_stratified_draw(
+    stratum: str, rates: Mapping[object, float], seed: int, position: Sequence[ColumnOrName] = PARQUET_POSITION
+) -> Column:
+    """Like :func:`random_draw` with one rate per stratum; never true for a stratum without a rate."""
+    return _by_stratum(stratum, {value: random_draw(rate, seed, position) for value, rate in rates.items()}, False)
 
 
 def keyed_draw(key: str, rate: float) -> Column:
     """True for the share ``rate`` of all keys. A draw holds every draw of a lower rate."""
-    return hash_bucket(key, _BUCKETS) < round(_checked(rate) * _BUCKETS)
+    return _in_first_buckets(key, round(_checked(rate) * _BUCKETS))
 
 
 def keyed_stratified_draw(key: str, stratum: str, rates: Mapping[object, float]) -> Column:
     """Like :func:`keyed_draw` with one rate per stratum; never true for a stratum without a rate."""
-    draws = {value: F.lit(True) if rate == 1 else keyed_draw(key, rate) for value, rate in rates.items()}
-    return _by_stratum(stratum, draws, default=False)
+    return _by_stratum(stratum, {value: keyed_draw(key, rate) for value, rate in rates.items()}, False)
 
 
 def downsample_to_smallest(rows: DataFrame, key: str, stratum: str, classes: Sequence[object]) -> DataFrame:
@@ -41,13 +54,23 @@ def downsample_to_smallest(rows: DataFrame, key: str, stratum: str, classes: Seq
     smallest = min(counts)
     sizes = {value: size for value, size in zip(classes, counts) if size}
     # Integer ceiling division keeps the cut exact however large the classes are.
-    cuts = {value: -(-_BUCKETS * smallest // size) for value, size in sizes.items()}
+    draws = {value: _in_first_buckets(key, -(-_BUCKETS * smallest // size)) for value, size in sizes.items()}
     rates = {value: smallest / size for value, size in sizes.items()}
-    kept = rows.where(hash_bucket(key, _BUCKETS) < _by_stratum(stratum, cuts))
-    return kept.withColumn("keep_rate", _by_stratum(stratum, rates))
+    return rows.where(_by_stratum(stratum, draws, False)).withColumn("keep_rate", _by_stratum(stratum, rates, 0.0))
+
+
+def with_fold(rows: DataFrame, key: str, n_folds: int) -> DataFrame:
+    """Add ``fold``, from 0. Rows with the same key share one, so that no copy is validated against itself."""
+    if n_folds < 2:
+        raise ValueError(f"need at least two folds, got {n_folds}")
+    return rows.withColumn("fold", hash_bucket(key, n_folds))
+
+
+def _in_first_buckets(key: str, n_buckets: int) -> Column:
+    return F.lit(True) if n_buckets == _BUCKETS else hash_bucket(key, _BUCKETS) < n_buckets
 
 
-def _by_stratum(stratum: str, values: Mapping[object, object], default: object = 0.0) -> Column:
+def _by_stratum(stratum: str, values: Mapping[object, object], default: object) -> Column:
     chosen = F.lit(default)
     for stratum_value, value in values.items():
         chosen = F.when(F.col(stratum) == stratum_value, value).otherwise(chosen)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import ColumnOrName, as_column
-from aerolens.operators.bounded import local_frame
 from aerolens.operators.features import indicator_name
 from aerolens.operators.vocabulary import Vocabulary
+from aerolens.runtime.sizing import local_frame
 
 
 def one_hot(index: ColumnOrName, size: int, drop_last: bool = False) -> Column:

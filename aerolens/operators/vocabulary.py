@@ -5,19 +5,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, Self, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.operators.bounded import collect_if_small, local_frame
 from aerolens.operators.joins import lookup_join
 from aerolens.operators.profiling import values_as_text
 from aerolens.operators.ranking import with_preceding
-from aerolens.sources.folders import checkpointed
+from aerolens.runtime.scratch import checkpointed
+from aerolens.runtime.sizing import collect_if_small, local_frame
 
 Unknown = Literal["null", "keep", "skip", "error"]
 
 MAX_INLINE_VALUES = 50_000
 
+_ENTRY_SCHEMA = "column_name string, category string, category_index int, n bigint"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -40,14 +42,29 @@ class Vocabulary:
             .groupBy("column_name", "category")
             .agg(F.count("*").alias("n"))
         )
-        return cls._from_counts(counts, columns)
+        return cls.from_counts(counts, columns)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> Self:
+        """Number the values of a table that has one row per ``column_name`` and ``category``, with its ``n``."""
+        counts = counts.select("column_name", "category", "n")
+        few = collect_if_small(counts, MAX_INLINE_VALUES)
+        if few is not None:
+            entries = local_frame(counts.sparkSession, _number_in_memory(few), _ENTRY_SCHEMA)
+            sizes = Counter(row.column_name for row in few)
+        else:
+            entries = checkpointed(_number_by_ranges(counts))
+            sizes = dict(entries.groupBy("column_name").count().collect())
+        return cls(entries, {column: sizes.get(column, 0) for column in columns}, inline=few is not None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> Self:
-        counts = spark.read.schema("column_name string, category string, n bigint").parquet(path)
-        return cls._from_counts(counts.where(F.col("column_name").isin(*columns)), columns)
+        """Read the values of ``columns`` from a table that :meth:`save` wrote."""
+        saved = spark.read.schema(_ENTRY_SCHEMA).parquet(path)
+        return cls.from_counts(saved.where(F.col("column_name").isin(*columns)), columns)
 
     def save(self, path: str) -> None:
+        """Write the entries as a new Parquet table."""
         (self.entries.coalesce(1) if self.inline else self.entries).write.parquet(path)
 
     def index(self, rows: DataFrame, unknown: Unknown = "null") -> DataFrame:
@@ -79,21 +96,17 @@ class Vocabulary:
             return keyed.join(F.broadcast(table), "_category", "left").drop("_category")
         return lookup_join(keyed, table, ["_category"], "left").drop("_category")
 
-    @classmethod
-    def _from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> Self:
-        attempt = _ranked(counts.limit(MAX_INLINE_VALUES + 1), large=False)
-        small = collect_if_small(attempt, MAX_INLINE_VALUES)
-        if small is not None:
-            entries = local_frame(counts.sparkSession, small, attempt.schema)
-            sizes = Counter(row.column_name for row in small)
-        else:
-            entries = checkpointed(_ranked(counts, large=True))
-            sizes = dict(entries.groupBy("column_name").count().collect())
-        return cls(entries, {column: sizes.get(column, 0) for column in columns}, inline=small is not None)
+
+def _number_in_memory(counts: Sequence[Row]) -> list[tuple]:
+    entries, taken = [], Counter()
+    for column_name, category, n in sorted(counts, key=lambda row: (-row.n, row.category)):
+        entries.append((column_name, category, taken[column_name], n))
+        taken[column_name] += 1
+    return entries
 
 
-def _ranked(counts: DataFrame, large: bool) -> DataFrame:
+def _number_by_ranges(counts: DataFrame) -> DataFrame:
     ranked = with_preceding(
-        counts.withColumn("entry", F.lit(1)), ["column_name"], [F.desc("n"), "category"], ["entry"], large_groups=large
+        counts.withColumn("entry", F.lit(1)), ["column_name"], [F.desc("n"), "category"], ["entry"], large_groups=True
     )
     return ranked.selectExpr("column_name", "category", "CAST(entry_before AS INT) AS category_index", "n")

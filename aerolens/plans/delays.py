@@ -5,17 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolens.flights import DELAYED, delay_label, is_late, labelled
+from aerolens.flights.labels import DELAY_MINUTES, DELAYED, delay_label, is_late, labelled
+from aerolens.flights.reports import SQL_VIEW, late_counts, longest_delays, mean_delays, offer_to_sql, rank_delays
 from aerolens.functions.binning import bin_index
 from aerolens.functions.numbers import is_known, known
-from aerolens.operators.delay_reports import (
-    SQL_VIEW,
-    late_counts,
-    longest_delays,
-    mean_delays,
-    offer_to_sql,
-    rank_delays,
-)
 from aerolens.operators.merging import union_tagged
 from aerolens.operators.profiling import values_as_text
 from aerolens.sources.tables import read_all_flights, read_flight_sets, read_table
@@ -70,8 +63,8 @@ def delay_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
         .when(F.col("depdelay") < 0, "negative")
         .otherwise("ok")
     )
-    flights = read_table(spark, data_dir, "flights_train").select("_id", "dofw", "carrier", "origin", "dest", "depdelay")
-    return flights.withColumns(
+    flights = read_table(spark, data_dir, "flights_train")
+    return flights.select("_id", "dofw", "carrier", "origin", "dest", "depdelay").withColumns(
         {
             "delay_status": status,
             "delayed": delay_label("error" if strict else "null"),
@@ -135,6 +128,23 @@ def carrier_delay_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(union_tagged(sets, "data_set")).groupBy("carrier").agg(*per_set)
 
 
+def delay_recovery_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a delayed departure each carrier makes up on the way, over both flight sets.
+
+    A flight has recovered if it arrives under 40 minutes late. Those without a known arrival are left out.
+    """
+    return (
+        labelled(read_all_flights(spark, data_dir))
+        .where((F.col("label") == DELAYED) & is_known("arrdelay"))
+        .groupBy("carrier")
+        .agg(
+            F.count("*").alias("n_delayed"),
+            F.count_if(F.col("arrdelay") < DELAY_MINUTES).alias("n_recovered"),
+            F.avg(F.col("depdelay") - F.col("arrdelay")).alias("avg_minutes_gained"),
+        )
+    )
+
+
 def approx_delay_quantiles_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of departure delays at every airport, to a rank error of 0.1%."""
     return (

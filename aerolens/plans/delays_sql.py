@@ -58,3 +58,9 @@ SELECT carrier, count(*) FILTER (data_set = 'train') AS n_train, count(*) FILTER
        avg(depdelay) FILTER (data_set = 'train') AS avg_train, avg(depdelay) FILTER (data_set = 'test') AS avg_test
 FROM {ALL_FLIGHTS} WHERE {LABEL} IS NOT NULL GROUP BY ALL
 """
+
+DELAY_RECOVERY_BY_CARRIER = f"""
+SELECT carrier, count(*) AS n_delayed, count(*) FILTER (arrdelay < 40) AS n_recovered,
+       avg(depdelay - arrdelay) AS avg_minutes_gained
+FROM {ALL_FLIGHTS} WHERE {DELAY} >= 40 AND NOT isnan(arrdelay) GROUP BY ALL
+"""

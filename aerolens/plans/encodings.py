@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import FEATURES, HOLDOUT, TRAIN, delay_label
+from aerolens.flights.labels import delay_label
+from aerolens.flights.records import FEATURES, HOLDOUT, TRAIN
 from aerolens.operators.merging import union_tagged
 from aerolens.operators.profiling import values_as_text
 from aerolens.operators.vectors import assemble_vectors, one_hot, slot_names

@@ -1,6 +1,16 @@
 """What :mod:`aerolens.plans.encodings` returns, in DuckDB SQL."""
 
-from aerolens.plans.common_sql import ALL_FLIGHTS, CATEGORIES, HAS_NUMBERS, LABEL, NUMBERS, look_up, union_all, vectors, vocabulary
+from aerolens.plans.common_sql import (
+    ALL_FLIGHTS,
+    CATEGORIES,
+    HAS_NUMBERS,
+    LABEL,
+    NUMBERS,
+    look_up,
+    union_all,
+    vectors,
+    vocabulary,
+)
 
 _WITH_VOCABULARY = f"WITH vocabulary AS {vocabulary('flights_train')}"
 

@@ -7,10 +7,11 @@ reduce each side first and weight the rows that remain by how many pairs they st
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.operators.joins import balanced_join, find_hot_keys
+from aerolens.operators.joins import balanced_join, many_to_few_join, unmatched_rows
+from aerolens.operators.merging import union_tagged
 from aerolens.operators.profiling import estimate_distinct
 from aerolens.operators.ranking import top_rows
-from aerolens.sources.photo_csv import PHOTOS, TIMES, has_photo_id
+from aerolens.sources.photo_csv import both_sides, has_photo_id, is_photo
 from aerolens.sources.tables import read_table
 
 _KEY = ["photo_id"]
@@ -22,6 +23,11 @@ def photo_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_join(photos.select("photo_id", "likes"), times, _KEY).select("photo_id", "created_dt", "likes")
 
 
+def matched_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The join with one row per id however often it repeats: its earliest creation time and its most likes."""
+    return _per_id(spark, data_dir).where("n_photos > 0 AND n_times > 0").select("photo_id", "created_dt", "likes")
+
+
 def photo_join_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every id, its rows on each side and in the join."""
     return _per_id(spark, data_dir).selectExpr("photo_id", "n_photos", "n_times", "n_photos * n_times AS joined_rows")
@@ -49,23 +55,19 @@ def photo_join_fanout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def photo_join_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of either side that the join loses, because they have no id or no partner."""
-    photos = read_table(spark, data_dir, "photos").select("photo_id", "likes")
-    times = read_table(spark, data_dir, "photo_times")
-
-    def unmatched(side: str, rows: DataFrame, partners: DataFrame) -> DataFrame:
-        partner_ids = partners.where(has_photo_id()).select("photo_id")
-        lost = balanced_join(rows, partner_ids.distinct(), _KEY, "left_anti", find_hot_keys(rows, partner_ids, _KEY))
-        reason = F.when(has_photo_id(), "no_partner").otherwise("no_id")
-        return lost.select(F.lit(side).alias("side"), reason.alias("reason"), "*")
-
-    lost_times = unmatched(TIMES.side, times, photos)
-    return unmatched(PHOTOS.side, photos, times).unionByName(lost_times, allowMissingColumns=True)
+    rows = both_sides(read_table(spark, data_dir, "photos"), read_table(spark, data_dir, "photo_times"))
+    rows = rows.select("side", "photo_id", "likes", "created_dt")
+    dropped = {
+        "no_id": rows.where(~has_photo_id()),
+        "no_partner": unmatched_rows(rows.where(has_photo_id()), "photo_id", is_photo()),
+    }
+    return union_tagged(dropped, "reason").select("side", "reason", "photo_id", "likes", "created_dt")
 
 
 def likes_by_creation_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how many photos were created and how many likes they reached."""
     return (
-        _matched_photos(spark, data_dir)
+        matched_photos(spark, data_dir)
         .groupBy(F.col("created_dt").cast("date").alias("created_day"))
         .agg(
             F.count("*").alias("n_photos"),
@@ -78,7 +80,7 @@ def likes_by_creation_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_liked_photos_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most liked photos of each month of creation."""
-    photos = _matched_photos(spark, data_dir).dropna().withColumn("created_month", _created_month())
+    photos = matched_photos(spark, data_dir).dropna().withColumn("created_month", _created_month())
     ranked = top_rows(photos, [F.desc("likes"), "photo_id"], 5, per=["created_month"])
     return ranked.select("created_month", "place", "photo_id", "created_dt", "likes")
 
@@ -91,7 +93,7 @@ def likes_by_filter_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_hour = times.groupBy("photo_id", F.hour("created_dt").alias("created_hour")).agg(F.count("*").alias("n_times"))
     return (
-        balanced_join(by_filter, by_hour, _KEY, hot_keys=find_hot_keys(photos, times, _KEY))
+        many_to_few_join(by_filter, by_hour, _KEY, sample_from=photos)
         .groupBy("filter_name", "created_hour")
         .agg(
             F.expr("sum(n_readings * n_times) AS n_rows"),
@@ -109,7 +111,7 @@ def user_photo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_times"), F.min("created_dt").alias("first"), F.max("created_dt").alias("last")
     )
     return (
-        balanced_join(by_user, periods, _KEY, hot_keys=find_hot_keys(photos, times, _KEY))
+        many_to_few_join(by_user, periods, _KEY, sample_from=photos)
         .groupBy("user_id")
         .agg(
             F.expr("sum(n_readings * n_times) AS n_rows"),
@@ -126,7 +128,7 @@ def approx_monthly_photo_users(spark: SparkSession, data_dir: str) -> DataFrame:
     photos, times = _sides(spark, data_dir)
     by_month = times.groupBy("photo_id", _created_month().alias("created_month")).agg(F.count("*").alias("n_times"))
     return (
-        balanced_join(photos.select("photo_id", "user_id"), by_month, _KEY, hot_keys=find_hot_keys(photos, times, _KEY))
+        many_to_few_join(photos.select("photo_id", "user_id"), by_month, _KEY)
         .groupBy("created_month")
         .agg(
             F.sum("n_times").alias("n_rows"),
@@ -143,23 +145,17 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id once, with its rows per side, most likes and earliest time. One shuffle, and no join."""
-    photos, times = _sides(spark, data_dir)
     return (
-        photos.selectExpr("photo_id", "likes", "true AS is_photo")
-        .unionByName(times.selectExpr("*", "false AS is_photo"), allowMissingColumns=True)
+        both_sides(*_sides(spark, data_dir))
         .groupBy("photo_id")
         .agg(
-            F.expr("count_if(is_photo) AS n_photos"),
-            F.expr("count_if(NOT is_photo) AS n_times"),
+            F.count_if(is_photo()).alias("n_photos"),
+            F.count_if(~is_photo()).alias("n_times"),
             F.max("likes").alias("likes"),
             F.min("created_dt").alias("created_dt"),
         )
     )
 
 
-def _matched_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_id(spark, data_dir).where("n_photos > 0 AND n_times > 0").select("photo_id", "created_dt", "likes")
-
-
 def _created_month() -> Column:
     return F.trunc(F.col("created_dt").cast("date"), "month")

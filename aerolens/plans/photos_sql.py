@@ -1,10 +1,11 @@
 """What :mod:`aerolens.plans.photos` returns, in DuckDB SQL. Here every report is taken from the full join."""
 
 _JOINED = "(SELECT * FROM photos JOIN photo_times USING (photo_id) WHERE photo_id <> '')"
-_MATCHED = f"(SELECT photo_id, max(likes) AS likes, min(created_dt) AS created_dt FROM {_JOINED} GROUP BY ALL)"
 
 PHOTO_TIME_JOIN = f"SELECT photo_id, created_dt, likes FROM {_JOINED}"
 
+MATCHED_PHOTOS = f"SELECT photo_id, min(created_dt) AS created_dt, max(likes) AS likes FROM {_JOINED} GROUP BY ALL"
+
 PHOTO_JOIN_KEY_REPORT = """
 SELECT photo_id, coalesce(p.n, 0) AS n_photos, coalesce(t.n, 0) AS n_times, coalesce(p.n * t.n, 0) AS joined_rows
 FROM (SELECT photo_id, count(*) AS n FROM photos GROUP BY ALL) p
@@ -31,14 +32,14 @@ ANTI JOIN {_JOINED} USING (photo_id)
 LIKES_BY_CREATION_DAY = f"""
 SELECT created_dt::DATE AS created_day, count(*) AS n_photos, sum(likes)::BIGINT AS total_likes,
        avg(likes) AS avg_likes, max(likes) AS max_likes
-FROM {_MATCHED} GROUP BY ALL
+FROM ({MATCHED_PHOTOS}) GROUP BY ALL
 """
 
 TOP_LIKED_PHOTOS_PER_MONTH = f"""
 SELECT date_trunc('month', created_dt)::DATE AS created_month,
        (row_number() OVER (PARTITION BY created_month ORDER BY likes DESC, photo_id))::INT AS place,
        photo_id, created_dt, likes
-FROM {_MATCHED} WHERE likes IS NOT NULL AND created_dt IS NOT NULL QUALIFY place <= 5
+FROM ({MATCHED_PHOTOS}) WHERE likes IS NOT NULL AND created_dt IS NOT NULL QUALIFY place <= 5
 """
 
 LIKES_BY_FILTER_AND_HOUR = f"""

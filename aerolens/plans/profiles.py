@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import FEATURES, FLIGHT_COLUMNS
+from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, TRAIN
+from aerolens.flights.reports import SUMMARY_COLUMNS
 from aerolens.functions.columns import as_rows
-from aerolens.operators.delay_reports import SUMMARY_COLUMNS
+from aerolens.functions.numbers import known
 from aerolens.operators.merging import union_checked, union_tagged
 from aerolens.operators.profiling import (
     count_distinct_values,
@@ -39,6 +40,30 @@ def flight_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return union_tagged(profiles, "data_set")
 
 
+def repeated_flight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the merged flights have more than once, and whether as copies or as revised versions.
+
+    An id that is ``in_both_sets`` lets a model be judged on a flight that it has learned from.
+    """
+    versions = (
+        union_tagged(read_flight_sets(spark, data_dir), "data_set")
+        .where(F.isnotnull("_id"))
+        .groupBy(*FLIGHT_COLUMNS)
+        .agg(F.count("*").alias("n_copies"), F.count_if(F.col("data_set") == TRAIN).alias("n_train"))
+    )
+    return (
+        versions.groupBy("_id")
+        .agg(
+            F.sum("n_copies").alias("n_rows"),
+            F.count("*").alias("n_versions"),
+            F.min(known("depdelay")).alias("min_depdelay"),
+            F.max(known("depdelay")).alias("max_depdelay"),
+            F.expr("sum(n_train) BETWEEN 1 AND sum(n_copies) - 1 AS in_both_sets"),
+        )
+        .where("n_rows > 1")
+    )
+
+
 def category_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each category of the training flights has, which sets the width of the encoding."""
     return count_distinct_values(read_table(spark, data_dir, "flights_train"), FEATURES.categories)

@@ -1,6 +1,6 @@
 """What :mod:`aerolens.plans.profiles` returns, in DuckDB SQL."""
 
-from aerolens.plans.common_sql import ALL_FLIGHTS, CATEGORIES, FIELDS, union_all
+from aerolens.plans.common_sql import ALL_FLIGHTS, CATEGORIES, DELAY, FIELDS, union_all
 
 FLIGHTS_UNION = f"SELECT * EXCLUDE (data_set, _id) FROM {ALL_FLIGHTS}"
 
@@ -27,3 +27,9 @@ CATEGORY_DISTINCT_COUNTS = "SELECT * FROM " + union_all(
 )
 
 DISTINCT_CARRIER_ROUTES = f"SELECT DISTINCT carrier, origin, dest FROM {ALL_FLIGHTS}"
+
+REPEATED_FLIGHT_IDS = f"""
+SELECT _id, count(*) AS n_rows, count(DISTINCT ({FIELDS})) AS n_versions, min({DELAY}) AS min_depdelay,
+       max({DELAY}) AS max_depdelay, count(DISTINCT data_set) = 2 AS in_both_sets
+FROM {ALL_FLIGHTS} WHERE _id IS NOT NULL GROUP BY _id HAVING n_rows > 1
+"""

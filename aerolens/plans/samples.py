@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.flights import DELAYED, ON_TIME, SEED, labelled
-from aerolens.operators.delay_reports import class_shares_by_stage
-from aerolens.operators.rebalancing import rebalance_at_random, rebalance_by_id
-from aerolens.operators.sampling import downsample_to_smallest, keyed_draw
+from aerolens.flights.labels import DELAYED, ON_TIME, labelled
+from aerolens.flights.rebalancing import SEED, rebalance_at_random, rebalance_by_id
+from aerolens.flights.reports import class_shares_by_stage
+from aerolens.operators.sampling import downsample_to_smallest, keyed_draw, random_draw, with_fold
 from aerolens.sources.tables import read_table
-from aerolens.trees.selection import with_fold
+from aerolens.trees.selection import N_FOLDS
 
 # The shares of the two samples for inspection.
 SAMPLE_RATE, SMALL_SAMPLE_RATE = 0.01, 0.001
@@ -15,7 +15,7 @@ SAMPLE_RATE, SMALL_SAMPLE_RATE = 0.01, 0.001
 
 def flight_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded random 1% of the flights."""
-    return read_table(spark, data_dir, "flights_train").sample(fraction=SAMPLE_RATE, seed=SEED)
+    return read_table(spark, data_dir, "flights_train").where(random_draw(SAMPLE_RATE, SEED))
 
 
 def repeatable_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every flight."""
-    return with_fold(read_table(spark, data_dir, "flights_train"), "_id").select("_id", "fold")
+    return with_fold(read_table(spark, data_dir, "flights_train"), "_id", N_FOLDS).select("_id", "fold")

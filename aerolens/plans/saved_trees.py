@@ -6,7 +6,9 @@ The comparisons count the hold-out into the leaves of all trees in one pass, and
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolens.flights import FEATURES, usable
+from aerolens.flights.labels import usable
+from aerolens.flights.records import FEATURES
+from aerolens.functions.binning import bin_index
 from aerolens.operators import metrics
 from aerolens.sources.tables import read_table
 from aerolens.trees.describing import as_json, as_text, leaf_rules, split_importance, trace_paths
@@ -14,6 +16,7 @@ from aerolens.trees.nodes import newest_model
 from aerolens.trees.scoring import score_stored, tally_leaves
 
 _MODEL = ["model_id"]
+_SCORE_BANDS = [tenth / 10 for tenth in range(11)]
 
 
 def saved_tree_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +86,45 @@ def saved_tree_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_tree_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored rule: the hold-out flights it covers, how often they are delayed, and its lift."""
-    rate = "try_divide(n_positive, n_flights)"
-    overall_rate = "try_divide(sum(n_positive) OVER (PARTITION BY model_id), sum(n_flights) OVER (PARTITION BY model_id))"
+    rate, model = F.try_divide("n_positive", "n_flights"), Window.partitionBy(_MODEL)
+    overall_rate = F.try_divide(F.sum("n_positive").over(model), F.sum("n_flights").over(model))
     return (
         _tallies(spark, data_dir)
         .selectExpr("model_id", "leaf_no", "n_positive + n_negative AS n_flights", "n_positive")
-        .selectExpr("*", f"{rate} AS holdout_rate", f"try_divide({rate}, {overall_rate}) AS lift")
+        .withColumns({"holdout_rate": rate, "lift": F.try_divide(rate, overall_rate)})
+    )
+
+
+def saved_tree_alert_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored tree would catch on the hold-out if it raised an alert from a given score up.
+
+    There is one row per score that the tree can give. They are the points of its ROC and precision-recall
+    curves, from which to choose between missed delays and false alarms.
+    """
+    return metrics.outcomes_by_cutoff(_tallies(spark, data_dir), _MODEL, "p_delayed").withColumns(
+        {
+            "alert_precision": F.expr("try_divide(tp, tp + fp)"),
+            "alert_recall": F.expr("try_divide(tp, tp + fn)"),
+            "weighted_f1": metrics.weighted_f1(),
+        }
+    )
+
+
+def saved_tree_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored tree and tenth of the score range, the expected and the real hold-out delay rate.
+
+    A tree that was trained on rebalanced flights overstates the chance of a delay; this shows by how much.
+    """
+    return (
+        _tallies(spark, data_dir)
+        .withColumn("n", F.col("n_positive") + F.col("n_negative"))
+        .where("n > 0")
+        .groupBy("model_id", bin_index("p_delayed", _SCORE_BANDS).alias("score_band"))
+        .agg(
+            F.sum("n").alias("n_flights"),
+            F.expr("sum(n * p_delayed) / sum(n) AS expected_rate"),
+            F.expr("sum(n_positive) / sum(n) AS observed_rate"),
+        )
     )
 
 

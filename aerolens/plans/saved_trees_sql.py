@@ -102,3 +102,27 @@ SELECT model_id, leaf_no, count(label) AS n_flights, count(*) FILTER (label = 1)
 FROM (SELECT model_id, node_no AS leaf_no FROM saved_trees WHERE left_child < 0)
 LEFT JOIN counted USING (model_id, leaf_no) GROUP BY model_id, leaf_no
 """
+
+SAVED_TREE_ALERT_CUTOFFS = f"""
+{_WITH_COUNTED},
+cutoffs AS (SELECT DISTINCT model_id, n_delayed / (n_on_time + n_delayed) AS cutoff FROM saved_trees
+            WHERE left_child < 0),
+scores AS (SELECT model_id, p_delayed, label, count(*) AS n FROM counted GROUP BY ALL),
+outcomes AS (
+    SELECT model_id, cutoff,
+           sum(if(label = 1 AND p_delayed >= cutoff, n, 0))::BIGINT AS tp,
+           sum(if(label = 0 AND p_delayed >= cutoff, n, 0))::BIGINT AS fp,
+           sum(if(label = 1 AND p_delayed < cutoff, n, 0))::BIGINT AS fn,
+           sum(if(label = 0 AND p_delayed < cutoff, n, 0))::BIGINT AS tn
+    FROM cutoffs LEFT JOIN scores USING (model_id) GROUP BY ALL)
+SELECT *, tp / nullif(tp + fp, 0) AS alert_precision, tp / nullif(tp + fn, 0) AS alert_recall,
+       ((tp + fn) * 2 * tp / greatest(2 * tp + fp + fn, 1) + (tn + fp) * 2 * tn / greatest(2 * tn + fp + fn, 1))
+       / nullif(tp + fp + fn + tn, 0) AS weighted_f1
+FROM outcomes
+"""
+
+SAVED_TREE_CALIBRATION = f"""
+SELECT model_id, len([tenth FOR tenth IN range(1, 10) IF p_delayed >= tenth / 10])::INT AS score_band,
+       count(*) AS n_flights, avg(p_delayed) AS expected_rate, avg(label) AS observed_rate
+FROM {SCORED} WHERE label IS NOT NULL GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import FLIGHT_COLUMNS
+from aerolens.flights.records import FLIGHT_COLUMNS
 from aerolens.functions.text import single_spaced
 from aerolens.operators.merging import union_checked
 from aerolens.sources.flight_json import parse_flight_lines

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import FEATURES, KEEP_RATES, ON_TIME, SEED, delay_label, usable
-from aerolens.operators.bounded import local_frame
-from aerolens.operators.merging import union_checked
-from aerolens.operators.metrics import count_outcomes, weighted_f1
-from aerolens.operators.rebalancing import rebalance_at_random, rebalance_by_id
-from aerolens.operators.sampling import random_draw
+from aerolens.flights.labels import ON_TIME, delay_label, usable
+from aerolens.flights.rebalancing import KEEP_RATES, SEED, is_kept_at_random, rebalance_at_random, rebalance_by_id
+from aerolens.flights.records import FEATURES
+from aerolens.operators.metrics import sum_outcomes, weighted_f1
 from aerolens.operators.vocabulary import Vocabulary
-from aerolens.session import run_together
-from aerolens.sources.folders import scratch_path
+from aerolens.runtime.scratch import scratch_path
+from aerolens.runtime.session import run_together
+from aerolens.runtime.sizing import local_frame
 from aerolens.sources.tables import read_table
 from aerolens.trees import spark_ml
 from aerolens.trees.describing import leaf_rules, paths_of
@@ -19,8 +18,9 @@ from aerolens.trees.growth import grow_tree, grow_trees, rank_features
 from aerolens.trees.model import TreeModel
 from aerolens.trees.nodes import Node, is_leaf, node_table
 from aerolens.trees.rules import apply_rules
-from aerolens.trees.scoring import score
+from aerolens.trees.scoring import score, tally_leaves
 from aerolens.trees.selection import select_depth
+from aerolens.trees.training_rows import packed
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def exact_greedy_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tree = grow_tree(_usable(spark, data_dir, "flights_train"), FEATURES, max_bins=None)
     rows = []
-    for path, node in tree.walk():
+    for path, node in tree.by_path().items():
         split = (node.feature, node.threshold) if node.children else (None, None)
         rows.append((path, *split, node.n_on_time, node.n_delayed, node.prediction))
     schema = "node_path string, feature string, threshold double, n_on_time bigint, n_delayed bigint, prediction double"
@@ -89,14 +89,12 @@ def delay_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalancing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out hits and misses of a tree trained on 29% of the on-time flights, and of one trained on all."""
-    subsets = {round(100 * KEEP_RATES[ON_TIME]): random_draw("label", KEEP_RATES, SEED), 100: F.lit(True)}
-    trees = grow_trees(_usable(spark, data_dir, "flights_train"), FEATURES, list(subsets.values()))
-    holdout = _usable(spark, data_dir, "flights_test")
-    outcomes = [
-        count_outcomes(score(holdout, FEATURES, tree)).select(F.lit(keep_pct).alias("keep_pct"), "*")
-        for keep_pct, tree in zip(subsets, trees)
-    ]
-    return union_checked(*outcomes).withColumn("weighted_f1", weighted_f1())
+    subsets = {round(100 * KEEP_RATES[ON_TIME]): is_kept_at_random(), 100: F.lit(True)}
+    with packed(_usable(spark, data_dir, "flights_train"), FEATURES, list(subsets.values())) as training:
+        nodes = node_table(spark, dict(zip(subsets, grow_trees(training))))
+    tallies = tally_leaves(_usable(spark, data_dir, "flights_test"), FEATURES, nodes)
+    outcomes = sum_outcomes(tallies.withColumn("keep_pct", F.col("model_id").cast("int")), ["keep_pct"])
+    return outcomes.withColumn("weighted_f1", weighted_f1())
 
 
 def spark_ml_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +102,7 @@ def spark_ml_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = rebalance_by_id(_usable(spark, data_dir, "flights_train"))
     vocabulary = Vocabulary.fit(kept, FEATURES.categories)
     if kept.isEmpty():
-        tree = Node.leaf(0, 0, 0)
+        tree = Node.leaf(0, 0)
     else:
         tree = spark_ml.as_nodes(spark_ml.tree_estimator(FEATURES, vocabulary, SEED).fit(kept), FEATURES, vocabulary)
     return leaf_rules(paths_of(spark, tree)).select("rule", "prediction", "n_rows", "p_delayed")

@@ -1,27 +1,35 @@
-"""Output and scratch folders, on any file system that Hadoop supports.
+"""Reading and publishing folders, on any file system that Hadoop supports.
 
 Nothing here removes a folder that it did not make itself in the same run.
 """
 
-import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aerolens.operators.bounded import local_frame
+from aerolens.runtime.sizing import local_frame
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` for ``path``, and its ``Path`` in full."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which ``path`` has a folder ``column=value``; none if ``path`` is missing."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     names = [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -30,11 +38,11 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a folder to a path that is not in use."""
-    file_system, target = _resolve(spark, destination)
+    file_system, target = locate(spark, destination)
     if file_system.exists(target):
         raise FileExistsError(f"folder exists already: {destination}")
     file_system.mkdirs(target.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], target):
+    if not file_system.rename(locate(spark, source)[1], target):
         raise OSError(f"could not rename {source} to {destination}")
 
 
@@ -43,6 +51,12 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType |
     return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return that table, so that later steps do not recompute them."""
+    rows.write.parquet(path)
+    return read_folders(rows.sparkSession, [path], rows.schema)
+
+
 def write_tables(rows: DataFrame, path: str, names: Sequence[str]) -> None:
     """Deal rows out to the Parquet tables ``path/NAME`` by their column ``table``, in a single pass.
 
@@ -55,7 +69,7 @@ def write_tables(rows: DataFrame, path: str, names: Sequence[str]) -> None:
         if name in filled:
             move(spark, f"{path}/table={name}", f"{path}/{name}")
         else:
-            file_system, folder = _resolve(spark, f"{path}/{name}")
+            file_system, folder = locate(spark, f"{path}/{name}")
             file_system.mkdirs(folder)
 
 
@@ -67,7 +81,7 @@ def publish(spark: SparkSession, path: str, overwrite: bool = False) -> Iterator
     refused, unless ``overwrite`` is set: it then stays in place until the new output is complete, and is
     kept beside it as ``.NAME.replaced-ID``.
     """
-    file_system, target = _resolve(spark, path)
+    file_system, target = locate(spark, path)
     if not overwrite and file_system.exists(target):
         raise FileExistsError(f"output folder exists already: {path}")
     hidden = f"{target.getParent().toString()}/.{target.getName()}"
@@ -78,48 +92,4 @@ def publish(spark: SparkSession, path: str, overwrite: bool = False) -> Iterator
             move(spark, path, f"{hidden}.replaced-{uuid4().hex}")
         move(spark, f"{staging}/output", path)
     finally:
-        file_system.delete(_resolve(spark, staging)[1], True)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data that all executors can reach: ``spark.checkpoint.dir``.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="aerolens-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside a new folder of the shared folder, which lasts until the application ends."""
-    file_system, folder = _resolve(spark, f"{shared_folder(spark)}/aerolens-{uuid4().hex}")
-    file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
-    return f"{folder.toString()}/{purpose}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialized(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet: for large tables whose readers each need a few columns."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _resolve(spark: SparkSession, path: str):
-    """Hadoop's file system for ``path``, and the path in full."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)
+        file_system.delete(locate(spark, staging)[1], True)

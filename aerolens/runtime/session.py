@@ -7,10 +7,13 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The library gives the same results without these. They make it faster and keep the shared folder tidy.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -22,15 +25,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give a stateful stream that is started in this block no more partitions than there are cores.
-
-    A stream keeps its first partition count for life and commits every partition in every batch, so a
-    count meant for large batch jobs would mostly commit empty state.
-    """
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use ``count`` shuffle partitions in this block. A stream that is started in it keeps them for life."""
     setting = "spark.sql.shuffle.partitions"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    spark.conf.set(setting, count)
     try:
         yield
     finally:

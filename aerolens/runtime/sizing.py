@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 MAX_COLLECTED_BYTES = 32 * 2**20
 
+# Spark starts a scan task for about every 4 MiB of files. Costly work on lines is worth a task much sooner.
+_BYTES_PER_SCAN_TASK = 4 * 2**20
+_BYTES_PER_COSTLY_TASK = 2**18
+
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
     """All of ``rows`` if they are few and short enough, else None. It never returns a part."""
@@ -27,6 +31,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_auto_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` in a join of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal an input that is too small to occupy all cores out to them. A larger one is never shuffled."""
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, size // _BYTES_PER_COSTLY_TASK)
+    return rows.repartition(wanted) if wanted >= 2 * max(1, size // _BYTES_PER_SCAN_TASK) else rows
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table that lives in the plan. Going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,15 +6,20 @@ typed parse, and only those it cannot vouch for are parsed again with their numb
 the JSON type of each value.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights import FLIGHT_COLUMNS, FLIGHT_TYPES
+from aerolens.flights.records import FLIGHT_COLUMNS, FLIGHT_TYPES
 from aerolens.functions.columns import evaluated_once
 from aerolens.functions.sql_text import sql_let, sql_name
 from aerolens.functions.text import is_blank
+from aerolens.runtime.sizing import spread_if_small
 from aerolens.sources.lines import read_lines
 
+ReadMode = Literal["permissive", "drop", "fail"]
+
 # How well a line parsed.
 OK, BAD_FIELD, UNREADABLE, BLANK = "ok", "bad_field", "unreadable", "blank"
 
@@ -32,7 +37,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     ``bad_field`` if a numeric field has the wrong type, and ``ok`` otherwise. A wrong field is null and
     leaves the others intact; ``bad_fields`` joins the JSON names of such fields with commas.
     """
-    parsed = lines.withColumn("quick", evaluated_once(F.expr(_quick_parse())))
+    parsed = spread_if_small(lines).withColumn("quick", evaluated_once(F.expr(_quick_parse())))
     parsed = parsed.withColumn("checked", evaluated_once(F.expr(f"IF({_is_plain()}, NULL, {_checked_parse()})")))
     status = (
         F.when(F.col("checked.faults") != "", BAD_FIELD)
@@ -58,7 +63,9 @@ def is_malformed() -> Column:
     return F.col("status").isin(BAD_FIELD, UNREADABLE)
 
 
-def read_flights(spark: SparkSession, location: str, data_set: str | None = None, mode: str = "permissive") -> DataFrame:
+def read_flights(
+    spark: SparkSession, location: str, data_set: str | None = None, mode: ReadMode = "permissive"
+) -> DataFrame:
     """The flights in the JSON lines at ``location``; blank lines give no row.
 
     ``mode`` handles malformed lines: ``"permissive"`` keeps them with nulls for what cannot be read,
@@ -93,10 +100,7 @@ def _checked_parse() -> str:
     fields = ", ".join(f"{name} {'variant' if name in _NUMBERS else kind}" for name, kind in _TYPES.items())
     is_whole = f"parsed.corrupt IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).{_END_MARK}"
     values = ", ".join(f"'{name}', {_checked_value(name)}" for name in _TYPES)
-    faults = ", ".join(
-        f"IF(record.{name} IS NOT NULL AND NOT is_variant_null(record.{name}) AND flight.{name} IS NULL, '{name}', NULL)"
-        for name in _NUMBERS
-    )
+    faults = ", ".join(f"IF({_is_given(name)} AND flight.{name} IS NULL, '{name}', NULL)" for name in _NUMBERS)
     return sql_let(
         {
             "parsed": _from_json(wrapped, f"items array<struct<{fields}, {_END_MARK} boolean>>"),
@@ -107,7 +111,12 @@ def _checked_parse() -> str:
     )
 
 
+def _is_given(name: str) -> str:
+    return f"record.{name} IS NOT NULL AND NOT is_variant_null(record.{name})"
+
+
 def _checked_value(name: str) -> str:
+    """The field of ``record`` in its declared type; null if its JSON type is another."""
     kind = _TYPES[name]
     if kind == "string":
         return f"record.{name}"

@@ -4,10 +4,19 @@ A location is either text files (a file, a folder or a glob) or, if its name end
 archive: a table that holds such files line by line. Only flight lines have a ``data_set``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from aerolens.operators.joins import lookup_join
+from aerolens.runtime.scratch import cached
+
+# The columns that tell numbered lines apart.
+LINE_POSITION = ("file_name", "line_no")
 
 _ARCHIVE_SCHEMA = "file_name string, line_no bigint, raw_line string, data_set string"
 
@@ -25,31 +34,33 @@ def stream_lines(spark: SparkSession, location: str, data_set: str | None = None
     return _lines(spark.readStream, location, data_set)
 
 
-def numbered(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``line_no``, the position in the file from 1. ``lines`` must hold whole files.
+@contextmanager
+def numbered(lines: DataFrame) -> Iterator[DataFrame]:
+    """``lines`` with ``line_no``, the position in the file from 1, for use inside the block.
 
-    A first pass counts the lines of every input split, which tells each split where its numbers start.
-    The lines themselves are neither sorted nor gathered by file, so a file may be of any size.
+    ``lines`` must hold whole files. A first pass counts the lines of every input split, which tells each
+    split where its numbers start. Lines are neither sorted nor gathered by file, so a file may be of any size.
     """
     if "line_no" in lines.columns:
-        return lines
+        yield lines
+        return
     split = ["file_name", "split_start"]
-    lines = lines.withColumn("position", F.monotonically_increasing_id())
-    up_to_here = Window.partitionBy("file_name").orderBy("split_start")
-    first_line_no = F.sum("n_lines").over(up_to_here) - F.col("n_lines") + 1
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
-        .select(*split, (first_line_no - F.col("first_position")).alias("shift"))
-    )
-    return (
-        lookup_join(lines, shifts, split)
-        .withColumn("line_no", F.col("position") + F.col("shift"))
-        .drop("split_start", "position", "shift")
-    )
+    first_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines") + 1
+    # Spark cuts files by the number of cores alive, so only a cache makes both passes see the same splits.
+    with cached(lines.withColumn("position", F.monotonically_increasing_id()), StorageLevel.DISK_ONLY) as placed:
+        shifts = (
+            placed.groupBy(*split)
+            .agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
+            .select(*split, (first_line_no - F.col("first_position")).alias("shift"))
+        )
+        yield (
+            lookup_join(placed, shifts, split)
+            .withColumn("line_no", F.col("position") + F.col("shift"))
+            .drop("split_start", "position", "shift")
+        )
 
 
-def _lines(reader, location: str, data_set: str | None) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, location: str, data_set: str | None) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         archive = reader.schema(_ARCHIVE_SCHEMA).parquet(location, recursiveFileLookup=True)
         return archive.where(F.col("data_set") == data_set) if data_set else archive

@@ -29,19 +29,27 @@ ID_FIELD = "PhotoId"
 PHOTOS = Layout("photos", ("UserId", "PhotoId", "Filter", "Likes"), "Likes", "likes")
 TIMES = Layout("times", ("PhotoId", "CreatedDtTime"), "CreatedDtTime", "created_dt")
 
-# The verdicts of lines that take part in the join, and of those that it rejects. Headers are neither.
-JOINABLE = ("ok", "surplus")
-REJECTED = ("blank", "short", "empty_field")
-
 
 def has_photo_id() -> Column:
     """True for a row that can be joined: null and empty ids match nothing."""
     return F.isnotnull("photo_id") & (F.col("photo_id") != "")
 
 
+def both_sides(photos: DataFrame, times: DataFrame) -> DataFrame:
+    """The rows of both inputs as one table, with their ``side`` and with nulls in the other side's columns."""
+    tagged_photos = photos.select(F.lit(PHOTOS.side).alias("side"), "*")
+    return tagged_photos.unionByName(times.withColumn("side", F.lit(TIMES.side)), allowMissingColumns=True)
+
+
+def is_photo() -> Column:
+    """True for a row of :func:`both_sides` that came from the photos."""
+    return F.col("side") == PHOTOS.side
+
+
 def parse_photo_lines(lines: DataFrame) -> DataFrame:
     """Typed photo rows. ``malformed`` marks a wrong number of fields, or a number that was refused."""
-    typed = _quoted_fields(lines, PHOTOS).withColumns({"user": strict_bigint("UserId"), "count": strict_bigint("Likes")})
+    numbers = {"user": strict_bigint("UserId"), "count": strict_bigint("Likes")}
+    typed = _quoted_fields(lines, PHOTOS).withColumns(numbers)
     refused = (F.isnotnull("UserId") & F.isnull("user")) | (F.isnotnull("Likes") & F.isnull("count"))
     return typed.select(
         "file_name",
@@ -90,6 +98,16 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def is_joinable() -> Column:
+    """True for a classified line that takes part in the join."""
+    return F.col("verdict").isin("ok", "surplus")
+
+
+def is_rejected() -> Column:
+    """True for a classified line that lacks an id or a value. A header is neither joinable nor rejected."""
+    return F.col("verdict").isin("blank", "short", "empty_field")
+
+
 def _quoted_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines that are neither empty nor a header, with ``n_fields`` and a text column per field."""
     return (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.flights import FLIGHT_SCHEMA, HOLDOUT, TRAIN
+from aerolens.flights.records import FLIGHT_SCHEMA, HOLDOUT, TRAIN
 from aerolens.operators.merging import union_checked
 from aerolens.trees.nodes import NODE_SCHEMA
 
@@ -22,6 +22,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies: one Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -30,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_typed_flights(spark: SparkSession, path: str) -> DataFrame:
+    """The twelve flight columns of any Parquet table, such as one that a load has written."""
+    return spark.read.schema(FLIGHT_SCHEMA).parquet(path)
+
+
 def read_flight_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The training and hold-out flights by the name of their set."""
     return {TRAIN: read_table(spark, data_dir, "flights_train"), HOLDOUT: read_table(spark, data_dir, "flights_test")}

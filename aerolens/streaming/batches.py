@@ -1,15 +1,14 @@
-"""Exactly-once output for streams: one folder per batch, which appears whole or not at all."""
+"""Exactly-once output for streams: one folder of tables per batch, which appears whole or not at all."""
+
+from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
-
-from aerolens.sources.folders import exists, partition_values, publish, read_folders
 
-BatchWriter = Callable[[DataFrame, str, int], None]
+from aerolens.runtime.folders import exists, partition_values, publish, read_folders, write_table
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -19,8 +18,8 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 
 
 @dataclass(frozen=True)
-class BatchLog:
-    """The folders ``path/batch=N`` of one stream."""
+class BatchFolders:
+    """The folders ``path/batch=N`` of one stream. Batches are numbered from 0 without gaps."""
 
     spark: SparkSession
     path: str
@@ -30,17 +29,22 @@ class BatchLog:
         return sorted(map(int, partition_values(self.spark, self.path, "batch")))
 
     def folder(self, batch_id: int) -> str:
+        """Where a finished batch has its tables."""
         return f"{self.path}/batch={batch_id}"
 
-    def read(self, table: str, schema: StructType | str, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows that all batches, or the given ones, wrote to ``table``."""
+    def read(self, table: str, schema: str, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows that all finished batches, or the given ones, wrote to ``table``."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         return read_folders(self.spark, [f"{self.folder(batch_id)}/{table}" for batch_id in batch_ids], schema)
 
     def follow(
-        self, stream: DataFrame, write: BatchWriter, interval: str | None = None, output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, OpenBatch], object],
+        interval: str | None = None,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``write(rows, folder, batch_id)`` for every batch of ``stream`` that has no folder yet."""
+        """Call ``write(rows, batch)`` for every batch of ``stream`` that has no folder yet."""
 
         def write_once(rows: DataFrame, batch_id: int) -> None:
             if exists(self.spark, self.folder(batch_id)):
@@ -48,6 +52,24 @@ class BatchLog:
                 rows.write.format("noop").mode("append").save()
                 return
             with publish(self.spark, self.folder(batch_id)) as folder:
-                write(rows, folder, batch_id)
+                write(rows, OpenBatch(batch_id, folder, self))
 
         return start(stream.writeStream.outputMode(output_mode).foreachBatch(write_once), self.path, interval)
+
+
+@dataclass(frozen=True)
+class OpenBatch:
+    """A batch that is being written to the hidden ``folder``, after the ``finished`` ones."""
+
+    batch_id: int
+    folder: str
+    finished: BatchFolders
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as this batch's part of ``table``, and return them as stored."""
+        return write_table(rows, f"{self.folder}/{table}")
+
+    def earlier(self, table: str, schema: str, n_batches: int | None = None) -> DataFrame:
+        """The rows that all earlier batches, or the last ``n_batches`` of them, wrote to ``table``."""
+        first = 0 if n_batches is None else max(0, self.batch_id - n_batches)
+        return self.finished.read(table, schema, range(first, self.batch_id))

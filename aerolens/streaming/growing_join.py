@@ -1,40 +1,106 @@
-"""An inner join of two inputs that keep growing, with no limit on how far apart partners arrive.
+"""The join of photos and creation times that both keep arriving.
 
-Such a join has to remember every row. They are kept as Parquet and not in Spark's state store, where all
-rows of a hot key would sit in one partition for good. A batch scans the stored rows once; they are shuffled
-only when the batch itself is too large to broadcast.
+Rows that may still find a partner are kept as Parquet and not in Spark's state store. There, all rows of a
+hot id would sit in one partition, and a stream cannot be repartitioned once it has started. Here each batch
+finds its own hot ids. It scans the remembered rows, and shuffles them only if it is too large to broadcast.
 """
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from aerolens.operators.joins import balanced_join
-from aerolens.sources.folders import read_folders, write_tables
-from aerolens.streaming.batches import BatchLog
+from aerolens.operators.joins import balanced_join, unmatched_rows
+from aerolens.operators.merging import union_checked
+from aerolens.runtime.session import run_together
+from aerolens.sources.photo_csv import has_photo_id, is_photo
+from aerolens.streaming.batches import BatchFolders, OpenBatch
 
 
 @dataclass(frozen=True)
 class GrowingJoin:
-    """The join ``key``, the names and schemas of the two ``sides``, and the schema of the pairs."""
+    """The fields that each side brings besides ``photo_id``, and for how many batches a row waits.
 
-    key: str
-    sides: Mapping[str, str]
-    pair_schema: str
+    Two rows with one id are a pair if they arrive at most ``patience`` batches apart. With None they always
+    are, and so every row has to be remembered. Each batch writes these tables:
 
-    def add(self, arrivals: DataFrame, log: BatchLog, folder: str, other_tables: Sequence[str] = ()) -> None:
-        """Store a batch in ``folder`` with the pairs that it completes.
+    * ``arrivals``: its own rows, also those without an id;
+    * ``pairs``: the pairs that it completes;
+    * ``overdue``: with a patience, the rows whose time ran out with this batch and that are in no pair.
+    """
 
-        The column ``table`` of ``arrivals`` names each row's side, or one of ``other_tables``.
-        """
-        write_tables(arrivals, folder, [*self.sides, *other_tables])
-        old_left, old_right = (log.read(side, schema) for side, schema in self.sides.items())
-        new_left, new_right = (read_folders(log.spark, [f"{folder}/{side}"], schema) for side, schema in self.sides.items())
-        with_new_right = balanced_join(old_left.unionByName(new_left), new_right, [self.key])
-        with_old_right = balanced_join(old_right, new_left, [self.key])
-        with_new_right.unionByName(with_old_right).write.parquet(f"{folder}/pairs")
+    photo_fields: str
+    time_fields: str
+    patience: int | None = None
 
-    def pairs(self, log: BatchLog) -> DataFrame:
+    def __post_init__(self) -> None:
+        if self.patience is not None and self.patience < 1:
+            raise ValueError(f"patience must be at least one batch, got {self.patience}")
+
+    def add(self, arrivals: DataFrame, batch: OpenBatch) -> None:
+        """Take in a batch of rows from both inputs, whose column ``side`` tells them apart."""
+        new = self._joinable(batch.write("arrivals", arrivals))
+        steps = [lambda: batch.write("pairs", self._new_pairs(new, batch))]
+        if self.patience is not None and batch.batch_id >= self.patience:
+            steps.append(lambda: batch.write("overdue", self._newly_overdue(new, batch)))
+        run_together(new.sparkSession, *steps)
+
+    def arrivals(self, output: BatchFolders) -> DataFrame:
+        """All rows so far."""
+        return output.read("arrivals", self._arrival_schema)
+
+    def pairs(self, output: BatchFolders) -> DataFrame:
         """All pairs so far."""
-        return log.read("pairs", self.pair_schema)
+        return output.read("pairs", self._pair_schema)
+
+    def overdue(self, output: BatchFolders) -> DataFrame:
+        """The rows that a join with a patience has given up on."""
+        return output.read("overdue", self._arrival_schema, output.batch_ids()[self.patience :])
+
+    def waiting(self, output: BatchFolders) -> DataFrame:
+        """The rows that are in no pair yet, and that a join with a patience has not given up on."""
+        batch_ids = output.batch_ids()
+        lone = [
+            _unmatched(self._read(output, [own]), self._read(output, batch_ids[max(0, own - self.patience) :]))
+            for own in batch_ids[-self.patience :]
+        ]
+        return union_checked(self._read(output, []), *lone)
+
+    @property
+    def _pair_schema(self) -> str:
+        return f"photo_id string, {self.time_fields}, {self.photo_fields}"
+
+    @property
+    def _arrival_schema(self) -> str:
+        return f"side string, {self._pair_schema}"
+
+    def _new_pairs(self, new: DataFrame, batch: OpenBatch) -> DataFrame:
+        old = self._joinable(batch.earlier("arrivals", self._arrival_schema, self.patience))
+        (old_photos, old_times), (new_photos, new_times) = self._sides(old), self._sides(new)
+        return union_checked(
+            balanced_join(old_photos.union(new_photos), new_times, ["photo_id"]),
+            balanced_join(new_photos, old_times, ["photo_id"]),
+        )
+
+    def _newly_overdue(self, new: DataFrame, batch: OpenBatch) -> DataFrame:
+        within_reach = self._joinable(batch.earlier("arrivals", self._arrival_schema, 2 * self.patience)).union(new)
+        return _unmatched(self._read(batch.finished, [batch.batch_id - self.patience]), within_reach)
+
+    def _read(self, output: BatchFolders, batch_ids: list[int]) -> DataFrame:
+        return self._joinable(output.read("arrivals", self._arrival_schema, batch_ids))
+
+    def _joinable(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(has_photo_id()).select(_names(self._arrival_schema))
+
+    def _sides(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        photos = rows.where(is_photo()).select("photo_id", *_names(self.photo_fields))
+        times = rows.where(~is_photo()).select("photo_id", *_names(self.time_fields))
+        return photos, times
+
+
+def _unmatched(rows: DataFrame, among: DataFrame) -> DataFrame:
+    return unmatched_rows(rows, "photo_id", is_photo(), among)
+
+
+def _names(fields: str) -> list[str]:
+    return StructType.fromDDL(fields).fieldNames()

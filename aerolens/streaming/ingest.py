@@ -1,103 +1,51 @@
-"""Loading JSON flight files as they arrive, either every line or the latest record of every flight."""
+"""Loading JSON flight files into a typed table as they arrive, each line exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolens.flights import FLIGHT_COLUMNS, FLIGHT_SCHEMA, flight_date
-from aerolens.operators.ranking import top_rows
+from aerolens.flights.records import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from aerolens.runtime.folders import write_tables
+from aerolens.runtime.scratch import scratch_path
 from aerolens.sources.flight_json import BLANK, is_record, parse_flight_lines
-from aerolens.sources.folders import partition_values, read_folders, scratch_path, write_tables
 from aerolens.sources.lines import numbered
-from aerolens.sources.tables import read_table
-from aerolens.streaming.batches import BatchLog
-from aerolens.streaming.replay import replay
+from aerolens.streaming.batches import BatchFolders, OpenBatch
+from aerolens.streaming.replay import replay_table
 
 _SOURCE_SCHEMA = "file_name string, line_no bigint, data_set string"
-_RECORD_SCHEMA = f"{FLIGHT_SCHEMA}, file_name string, line_no bigint"
 
 
 def start_ingest(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append each JSON object as a typed flight, and each other line that is not blank to a quarantine."""
-
-    def load(batch: DataFrame, folder: str, batch_id: int) -> None:
-        routed = parse_flight_lines(numbered(batch)).where(F.col("status") != BLANK).select(
-            F.when(is_record(), "flights").otherwise("quarantine").alias("table"),
-            "file_name",
-            "line_no",
-            "data_set",
-            *FLIGHT_COLUMNS,
-            F.when(~is_record(), F.col("raw_line")).alias("raw_line"),
-        )
-        write_tables(routed, folder, ["flights", "quarantine"])
-
-    return BatchLog(lines.sparkSession, output).follow(lines, load, interval)
+    return BatchFolders(lines.sparkSession, output).follow(lines, _load, interval)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    return BatchLog(spark, output).read("flights", f"{_SOURCE_SCHEMA}, {FLIGHT_SCHEMA}")
+    """The flights loaded so far, each with the file and line that it came from."""
+    return BatchFolders(spark, output).read("flights", f"{_SOURCE_SCHEMA}, {FLIGHT_SCHEMA}")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return BatchLog(spark, output).read("quarantine", f"{_SOURCE_SCHEMA}, raw_line string")
-
-
-def start_upsert(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep one record per ``_id``: that of the last line, by file name and then line number.
-
-    The table is divided by the week in the id. Flights arrive roughly by date, so a batch is merged into
-    the few weeks that it touches, and writes new versions of only those. Older versions stay on disk.
-    """
-    log = BatchLog(lines.sparkSession, output)
-    weeks = _WeekIndex(log)
-    week = F.coalesce(F.trunc(flight_date(), "week").cast("string"), F.lit("undated")).alias("week")
-
-    def merge(batch: DataFrame, folder: str, batch_id: int) -> None:
-        records = parse_flight_lines(numbered(batch)).where(F.isnotnull("_id"))
-        updates = records.select(*FLIGHT_COLUMNS, "file_name", "line_no").persist()
-        try:
-            # The calendar bounds this list.
-            touched = {row.week for row in updates.select(week).distinct().collect()}
-            paths = [path for name, path in weeks.current().items() if name in touched]
-            both = read_folders(log.spark, paths, _RECORD_SCHEMA).unionByName(updates)
-            latest = top_rows(both, [F.desc("file_name"), F.desc("line_no")], 1, per=["_id"]).drop("place")
-            latest.select("*", week).write.partitionBy("week").parquet(folder)
-        finally:
-            updates.unpersist()
-
-    return log.follow(lines, merge, interval)
-
-
-def read_current_flights(spark: SparkSession, output: str) -> DataFrame:
-    return read_folders(spark, list(_WeekIndex(BatchLog(spark, output)).current().values()), _RECORD_SCHEMA)
+    """The unreadable lines so far."""
+    return BatchFolders(spark, output).read("quarantine", f"{_SOURCE_SCHEMA}, raw_line string")
 
 
 def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after the archived flight lines have been streamed into it."""
     output = scratch_path(spark, "ingest")
-    start_ingest(replay(read_table(spark, data_dir, "flight_lines")), output).awaitTermination()
+    start_ingest(replay_table(spark, data_dir, "flight_lines"), output).awaitTermination()
     return read_ingested(spark, output)
 
 
-def stream_flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current record of every flight after the archived lines have been streamed into the table."""
-    output = scratch_path(spark, "upsert")
-    start_upsert(replay(read_table(spark, data_dir, "flight_lines")), output).awaitTermination()
-    return read_current_flights(spark, output)
-
-
-class _WeekIndex:
-    """Where the newest version of each week is. Every batch folder is listed only once."""
-
-    def __init__(self, log: BatchLog) -> None:
-        self._log = log
-        self._paths: dict[str, str] = {}
-        self._last_listed = -1
-
-    def current(self) -> dict[str, str]:
-        for batch_id in self._log.batch_ids():
-            if batch_id > self._last_listed:
-                folder = self._log.folder(batch_id)
-                self._paths |= {name: f"{folder}/week={name}" for name in partition_values(self._log.spark, folder, "week")}
-                self._last_listed = batch_id
-        return self._paths
+def _load(arrived: DataFrame, batch: OpenBatch) -> None:
+    with numbered(arrived) as lines:
+        parsed = parse_flight_lines(lines).where(F.col("status") != BLANK)
+        routed = parsed.select(
+            F.when(is_record(), "flights").otherwise("quarantine").alias("table"),
+            "file_name",
+            "line_no",
+            "data_set",
+            *FLIGHT_COLUMNS,
+            F.when(~is_record(), F.col("raw_line")).alias("raw_line"),
+        )
+        write_tables(routed, batch.folder, ["flights", "quarantine"])

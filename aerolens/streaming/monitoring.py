@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolens.flights import DELAYED, FEATURES, flight_date, is_late, usable
+from aerolens.flights.labels import DELAYED, is_late, usable
+from aerolens.flights.records import FEATURES, flight_date
 from aerolens.functions.numbers import known
 from aerolens.operators.metrics import count_outcomes
-from aerolens.session import one_partition_per_core
-from aerolens.sources.folders import scratch_path
+from aerolens.runtime.scratch import scratch_path
+from aerolens.runtime.session import shuffle_partitions
 from aerolens.sources.tables import read_table
-from aerolens.streaming.batches import BatchLog, start
-from aerolens.streaming.replay import replay
+from aerolens.streaming.batches import BatchFolders, start
+from aerolens.streaming.replay import replay_table
 from aerolens.trees.nodes import newest_model
 from aerolens.trees.scoring import score_stored
 
@@ -23,6 +24,9 @@ _CARRIER_SCHEMA = "carrier string, n_flights bigint, avg_delay double, max_delay
 _QUALITY_SCHEMA = "flight_date date, tp bigint, fp bigint, fn bigint, tn bigint"
 _ALERT_SCHEMA = "_id string, carrier string, origin string, dest string, crsdeptime double, p_delayed double"
 
+# Every state partition is committed in every batch, and gets only the partial sums of the scan's tasks.
+_CORES_PER_STATE_PARTITION = 4
+
 
 def start_carrier_delays(flights: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Publish each carrier's flights, mean and longest delay, and late count after every batch."""
@@ -36,20 +40,26 @@ def start_carrier_delays(flights: DataFrame, output: str, interval: str | None =
 
 
 def read_carrier_delays(spark: SparkSession, output: str) -> DataFrame:
+    """The carriers' figures as of the last finished batch."""
     return _latest_figures(spark, output, _CARRIER_SCHEMA)
 
 
-def start_model_quality(flights: DataFrame, nodes: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_model_quality(
+    flights: DataFrame, nodes: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Publish the hits and misses of the tree in ``nodes``, per flight date, after every batch."""
     scored = score_stored(usable(flights), FEATURES, nodes).withColumn("flight_date", flight_date())
     return _publish_figures(count_outcomes(scored, ["flight_date"]), output, interval)
 
 
 def read_model_quality(spark: SparkSession, output: str) -> DataFrame:
+    """The daily hits and misses as of the last finished batch."""
     return _latest_figures(spark, output, _QUALITY_SCHEMA)
 
 
-def start_delay_alerts(flights: DataFrame, nodes: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_delay_alerts(
+    flights: DataFrame, nodes: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append an alert to ``output/alerts`` for every flight that the tree in ``nodes`` expects to be delayed."""
     alerts = score_stored(flights, FEATURES, nodes).where(F.col("prediction") == DELAYED)
     writer = alerts.select("_id", "carrier", "origin", "dest", "crsdeptime", "p_delayed").writeStream
@@ -57,13 +67,14 @@ def start_delay_alerts(flights: DataFrame, nodes: DataFrame, output: str, interv
 
 
 def read_delay_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts so far."""
     return spark.read.schema(_ALERT_SCHEMA).parquet(f"{output}/alerts")
 
 
 def stream_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers' figures after the training flights have been streamed."""
     output = scratch_path(spark, "carriers")
-    flights = replay(read_table(spark, data_dir, "flights_train").select("carrier", "depdelay"))
+    flights = replay_table(spark, data_dir, "flights_train", ["carrier", "depdelay"])
     start_carrier_delays(flights, output).awaitTermination()
     return read_carrier_delays(spark, output)
 
@@ -71,28 +82,31 @@ def stream_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored tree's daily hits and misses after the hold-out has been streamed."""
     output = scratch_path(spark, "quality")
-    start_model_quality(*_holdout_and_newest_tree(spark, data_dir), output).awaitTermination()
+    flights = replay_table(spark, data_dir, "flights_test", ["_id", "depdelay", *FEATURES.columns])
+    start_model_quality(flights, _newest_tree(spark, data_dir), output).awaitTermination()
     return read_model_quality(spark, output)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored tree's alerts after the hold-out has been streamed."""
     output = scratch_path(spark, "alerts")
-    start_delay_alerts(*_holdout_and_newest_tree(spark, data_dir), output).awaitTermination()
+    flights = replay_table(spark, data_dir, "flights_test", ["_id", *FEATURES.columns])
+    start_delay_alerts(flights, _newest_tree(spark, data_dir), output).awaitTermination()
     return read_delay_alerts(spark, output)
 
 
-def _holdout_and_newest_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return replay(read_table(spark, data_dir, "flights_test")), newest_model(read_table(spark, data_dir, "saved_trees"))
+def _newest_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return newest_model(read_table(spark, data_dir, "saved_trees"))
 
 
 def _publish_figures(figures: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    with one_partition_per_core(figures.sparkSession):
-        return BatchLog(figures.sparkSession, output).follow(
-            figures, lambda rows, folder, _: rows.write.parquet(f"{folder}/figures"), interval, output_mode="complete"
+    spark = figures.sparkSession
+    with shuffle_partitions(spark, max(1, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION)):
+        return BatchFolders(spark, output).follow(
+            figures, lambda rows, batch: batch.write("figures", rows), interval, output_mode="complete"
         )
 
 
 def _latest_figures(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    log = BatchLog(spark, output)
-    return log.read("figures", schema, log.batch_ids()[-1:])
+    folders = BatchFolders(spark, output)
+    return folders.read("figures", schema, folders.batch_ids()[-1:])

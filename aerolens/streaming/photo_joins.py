@@ -1,86 +1,56 @@
 """Joining a stream of photos to a stream of creation times, whichever side comes first."""
 
-from datetime import timedelta
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolens.session import one_partition_per_core, run_together
-from aerolens.sources.folders import scratch_path
-from aerolens.sources.photo_csv import PHOTOS, TIMES, has_photo_id
+from aerolens.operators.merging import union_tagged
+from aerolens.runtime.scratch import scratch_path
+from aerolens.runtime.session import run_together
+from aerolens.sources.photo_csv import both_sides, has_photo_id
 from aerolens.sources.tables import read_table
-from aerolens.streaming.batches import BatchLog
+from aerolens.streaming.batches import BatchFolders
 from aerolens.streaming.growing_join import GrowingJoin
-from aerolens.streaming.replay import replay
-
-_CLOCK_CHANGE = timedelta(hours=2)
-_PAIR_SCHEMA = "photo_id string, created_dt timestamp_ntz, likes bigint"
-_OUTCOME_SCHEMA = f"outcome string, {_PAIR_SCHEMA}, photo_arrived_at timestamp, time_arrived_at timestamp"
-_JOIN = GrowingJoin(
-    key="photo_id",
-    sides={PHOTOS.side: "photo_id string, likes bigint", TIMES.side: "photo_id string, created_dt timestamp_ntz"},
-    pair_schema=_PAIR_SCHEMA,
-)
-
-
-def start_photo_join(photos: DataFrame, times: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append every pair to ``output`` once both its rows have arrived, however far apart."""
-    log = BatchLog(photos.sparkSession, output)
-    arrivals = photos.select(F.lit(PHOTOS.side).alias("table"), "photo_id", "likes").unionByName(
-        times.select(F.lit(TIMES.side).alias("table"), "photo_id", "created_dt"), allowMissingColumns=True
-    )
-    return log.follow(arrivals.where(has_photo_id()), lambda rows, folder, _: _JOIN.add(rows, log, folder), interval)
-
+from aerolens.streaming.replay import deliver_rows, replay_table
 
-def read_photo_pairs(spark: SparkSession, output: str) -> DataFrame:
-    return _JOIN.pairs(BatchLog(spark, output))
+_JOIN = GrowingJoin(photo_fields="likes bigint", time_fields="created_dt timestamp_ntz")
 
 
-def start_expiring_photo_join(
-    photos: DataFrame,
-    times: DataFrame,
-    output: str,
-    patience: timedelta,
-    disorder: timedelta = timedelta(hours=1),
-    n_salts: int = 8,
-    interval: str | None = None,
+def start_photo_join(
+    photos: DataFrame, times: DataFrame, output: str, patience: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Join rows that arrive within ``patience`` of each other, and report those that find no partner.
+    """Append every pair to ``output`` once both its rows have arrived.
 
-    Both streams need ``arrived_at``, the time of intake, which may run behind by up to ``disorder``; Spark
-    drops a row that is further behind. Rows are forgotten once their patience has run out, so the state is
-    bounded by the rate of arrival. The photos of one id are spread over ``n_salts`` state partitions, at
-    the price of keeping that many copies of each time row. It cannot change once the job has started.
-
-    Each output row has an ``outcome``: ``joined``, ``time_overdue`` (a photo that waited in vain),
-    ``photo_overdue`` (a time that did), or ``no_id``.
+    Without ``patience`` the rows may arrive any time apart. With it, a row waits for that many further
+    batches and is then forgotten, so the work of a batch depends on the rate of arrival and not on the age
+    of the stream. Waiting is counted in batches, so that no row expires while the job is down. The patience
+    must stay the same when the job is resumed.
     """
+    arrivals = both_sides(photos.select("photo_id", "likes"), times.select("photo_id", "created_dt"))
+    return BatchFolders(photos.sparkSession, output).follow(arrivals, replace(_JOIN, patience=patience).add, interval)
 
-    def side(rows: DataFrame, prefix: str, value: str, salt) -> DataFrame:
-        stamped = rows.withColumnsRenamed({"photo_id": f"{prefix}_key", "arrived_at": f"{prefix}_arrived_at"})
-        salted = stamped.select(f"{prefix}_key", f"{prefix}_arrived_at", value, salt.alias(f"{prefix}_salt"))
-        return salted.withWatermark(f"{prefix}_arrived_at", f"{disorder.total_seconds():.0f} seconds")
 
-    # Spark needs interval bounds to expire rows, but adds intervals in local time. They therefore allow for
-    # a clock change, and the last condition is the exact one.
-    wait = f"INTERVAL {(patience + _CLOCK_CHANGE).total_seconds():.0f} SECONDS"
-    partners = F.expr(f"""
-        photo_key = time_key AND photo_salt = time_salt AND photo_key != '' AND time_key != ''
-        AND time_arrived_at >= photo_arrived_at - {wait} AND time_arrived_at <= photo_arrived_at + {wait}
-        AND abs(unix_micros(time_arrived_at) - unix_micros(photo_arrived_at)) <= {patience // timedelta(microseconds=1)}
-    """)
-    one_salt = F.pmod(F.xxhash64("*", F.spark_partition_id()), n_salts).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
-    joined = side(photos, "photo", "likes", one_salt).join(side(times, "time", "created_dt", every_salt), partners, "full")
-    with one_partition_per_core(photos.sparkSession):
-        return BatchLog(photos.sparkSession, output).follow(
-            joined, lambda rows, folder, _: _write_outcomes(rows, folder, n_salts), interval
-        )
+def read_photo_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """The id, creation time and likes of all pairs so far."""
+    return _JOIN.pairs(BatchFolders(spark, output))
 
 
-def read_join_outcomes(spark: SparkSession, output: str) -> DataFrame:
-    return BatchLog(spark, output).read("outcomes", _OUTCOME_SCHEMA)
+def read_join_outcomes(spark: SparkSession, output: str, patience: int) -> DataFrame:
+    """What has become of every row of a join with a patience.
+
+    The ``outcome`` is ``joined`` for a pair. For a row of one ``side`` it is ``overdue`` if no partner came
+    in time, ``waiting`` if one still may, and ``no_id`` if none can.
+    """
+    join, folders = replace(_JOIN, patience=patience), BatchFolders(spark, output)
+    outcomes = {
+        "joined": join.pairs(folders).select(F.lit("both").alias("side"), "*"),
+        "overdue": join.overdue(folders),
+        "waiting": join.waiting(folders),
+        "no_id": join.arrivals(folders).where(~has_photo_id()),
+    }
+    return union_tagged(outcomes, "outcome")
 
 
 def stream_photo_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,33 +58,27 @@ def stream_photo_join(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "join")
     photos, times = run_together(
         spark,
-        lambda: replay(read_table(spark, data_dir, "photos").select("photo_id", "likes")),
-        lambda: replay(read_table(spark, data_dir, "photo_times")),
+        lambda: replay_table(spark, data_dir, "photos", ["photo_id", "likes"]),
+        lambda: replay_table(spark, data_dir, "photo_times"),
     )
     start_photo_join(photos, times, output).awaitTermination()
     return read_photo_pairs(spark, output)
 
 
-def _write_outcomes(emitted: DataFrame, folder: str, n_salts: int) -> None:
-    """Store a batch of the outer join. A time row is alone only if all its copies are; they expire together."""
-    emitted = emitted.persist()
-    try:
-        rows = emitted.withColumn("time_row", F.struct("time_key", "time_arrived_at", "created_dt"))
-        lone_copies = rows.where("photo_salt IS NULL")
-        alone = lone_copies.groupBy("time_row").agg(F.count_distinct("time_salt").alias("n")).where(f"n = {n_salts}")
-        lone_times = lone_copies.where("time_salt = 0").join(alone, "time_row", "left_semi")
-        outcome = (
-            F.when(~has_photo_id(), "no_id")
-            .when(F.isnull("time_salt"), "time_overdue")
-            .when(F.isnull("photo_salt"), "photo_overdue")
-            .otherwise("joined")
-        )
-        (
-            rows.where("photo_salt IS NOT NULL")
-            .unionByName(lone_times)
-            .withColumn("photo_id", F.coalesce("photo_key", "time_key"))
-            .select(outcome.alias("outcome"), "photo_id", "created_dt", "likes", "photo_arrived_at", "time_arrived_at")
-            .write.parquet(f"{folder}/outcomes")
-        )
-    finally:
-        emitted.unpersist()
+def stream_photo_join_with_expiry(
+    spark: SparkSession, data_dir: str, n_batches: int = 4, patience: int = 1
+) -> DataFrame:
+    """The outcome of every stored photo and time, after they have arrived in stored order with a patience."""
+    folder = scratch_path(spark, "expiry")
+    photos = read_table(spark, data_dir, "photos").select("photo_id", "likes")
+    times = read_table(spark, data_dir, "photo_times")
+    deliveries = run_together(
+        spark,
+        lambda: deliver_rows(photos, f"{folder}/photos", n_batches),
+        lambda: deliver_rows(times, f"{folder}/times", n_batches),
+    )
+    for _ in zip(*deliveries):
+        arriving_photos = spark.readStream.schema(photos.schema).parquet(f"{folder}/photos", recursiveFileLookup=True)
+        arriving_times = spark.readStream.schema(times.schema).parquet(f"{folder}/times", recursiveFileLookup=True)
+        start_photo_join(arriving_photos, arriving_times, f"{folder}/output", patience).awaitTermination()
+    return read_join_outcomes(spark, f"{folder}/output", patience)

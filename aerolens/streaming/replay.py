@@ -1,36 +1,64 @@
-"""Feeding stored tables to a streaming job, as for a backfill."""
+"""Feeding stored tables to a streaming job, as for a backfill. Every row arrives once and unchanged."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.sources.folders import move, scratch_path, write_tables
+from aerolens.operators.sampling import PARQUET_POSITION
+from aerolens.runtime.folders import move, read_folders, write_tables
+from aerolens.runtime.scratch import scratch_path
+from aerolens.sources.lines import LINE_POSITION
+from aerolens.sources.tables import read_table, table_path
 
-_NAMES_SAMPLED = 1000
+_MIN_ROWS_PER_TASK = 100_000
+_POSITIONS_SAMPLED = 1000
 
 
-def replay(rows: DataFrame, n_batches: int = 3) -> DataFrame:
-    """All of ``rows`` as a stream of ``n_batches`` or a few more, in no particular order."""
-    spark, inbox = rows.sparkSession, scratch_path(rows.sparkSession, "inbox")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(inbox)
-    n_files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, n_files // n_batches)).parquet(inbox)
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), n_batches: int = 3
+) -> DataFrame:
+    """The table ``name`` as a stream of ``n_batches`` or a few more, in no particular order.
 
+    A batch takes whole files. So a table with enough files is streamed where it lies, and one with too few
+    is first copied into smaller ones.
+    """
+    rows, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    if len(rows.inputFiles()) < n_batches:
+        folder, rows_per_batch = scratch_path(spark, "inbox"), rows.count() / n_batches
+        files_per_batch = min(spark.sparkContext.defaultParallelism, max(1, rows_per_batch // _MIN_ROWS_PER_TASK))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(folder)
+        rows = read_folders(spark, [folder], rows.schema)
+    files_per_batch = max(1, round(len(rows.inputFiles()) / n_batches))
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-def deliver(rows: DataFrame, wave: Column, inbox: str, n_waves: int) -> Iterator[None]:
-    """Prepare ``rows`` for arrival in order. Each step of the result puts the next ``wave`` into ``inbox``."""
+
+def deliver_files(lines: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
+    """Prepare the files of an archive to arrive whole and in the order of their names.
+
+    Each step of the result puts the next of ``n_waves`` folders into ``inbox``. They hold about equally many
+    lines, and the same ones on any cluster.
+    """
+    return _deliver(lines, LINE_POSITION, ["file_name"], inbox, n_waves)
+
+
+def deliver_rows(rows: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
+    """Like :func:`deliver_files`, for the rows of a Parquet table in their stored order."""
+    return _deliver(rows, PARQUET_POSITION, PARQUET_POSITION, inbox, n_waves)
+
+
+def _deliver(
+    rows: DataFrame, position: Sequence[str], order: Sequence[str], inbox: str, n_waves: int
+) -> Iterator[None]:
     spark, waiting = rows.sparkSession, scratch_path(rows.sparkSession, "waiting")
+    draws = rows.select(F.xxhash64(*position).alias("draw"), F.struct(*order).alias("place"))
+    sample = sorted(row.place for row in draws.orderBy("draw").take(_POSITIONS_SAMPLED))
+    wave = F.lit(0)
+    for number in range(1, n_waves) if sample else ():
+        start = F.struct(*map(F.lit, sample[len(sample) * number // n_waves])).cast(draws.schema["place"].dataType)
+        wave = F.when(F.struct(*order) >= start, number).otherwise(wave)
+
     names = [f"wave-{number}" for number in range(n_waves)]
     write_tables(rows.withColumn("table", F.concat(F.lit("wave-"), wave.cast("string"))), waiting, names)
     return (move(spark, f"{waiting}/{name}", f"{inbox}/{name}") for name in names)
-
-
-def deliver_files(lines: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
-    """Like :func:`deliver`, for an archive: whole files arrive in the order of their names."""
-    sample = lines.select("file_name").distinct().orderBy(F.xxhash64("file_name")).take(_NAMES_SAMPLED)
-    names = sorted(row.file_name for row in sample)
-    firsts = [names[len(names) * number // n_waves] for number in range(1, n_waves) if names]
-    wave = sum(((F.col("file_name") >= first).cast("int") for first in firsts), F.lit(0))
-    return deliver(lines, wave, inbox, n_waves)

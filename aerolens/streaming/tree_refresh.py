@@ -6,26 +6,28 @@ stopped.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolens.flights import FEATURES, FLIGHT_COLUMNS, FLIGHT_SCHEMA, HOLDOUT, delay_label, usable
-from aerolens.operators.rebalancing import rebalance_by_id
+from aerolens.flights.labels import delay_label, usable
+from aerolens.flights.rebalancing import rebalance_by_id
+from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, FLIGHT_SCHEMA, HOLDOUT
+from aerolens.runtime.scratch import scratch_path
 from aerolens.sources.flight_json import is_record, parse_flight_lines
-from aerolens.sources.folders import read_folders, scratch_path
-from aerolens.sources.lines import numbered, stream_lines
+from aerolens.sources.lines import LINE_POSITION, numbered, stream_lines
 from aerolens.sources.tables import read_table
-from aerolens.streaming.batches import BatchLog
+from aerolens.streaming.batches import BatchFolders, OpenBatch
 from aerolens.streaming.replay import deliver_files
-from aerolens.trees.growth import MAX_DEPTH, grow_tree
+from aerolens.trees.growth import DEFAULT_DEPTH, grow_tree
 from aerolens.trees.nodes import NODE_SCHEMA, load_if_small, node_table
 from aerolens.trees.scoring import score
 
 _SCORED_SCHEMA = (
     f"file_name string, line_no bigint, data_set string, {FLIGHT_SCHEMA}, "
-    "model_id bigint, prediction double, p_delayed double"
+    "leaf_no bigint, prediction double, p_delayed double, model_id bigint"
 )
 
 
@@ -35,48 +37,29 @@ class RefreshPolicy:
 
     min_new_flights: int = 100
     window: int = 30
-    max_depth: int = MAX_DEPTH
+    max_depth: int = DEFAULT_DEPTH
 
 
 def start_tree_refresh(
-    lines: DataFrame, output: str, policy: RefreshPolicy = RefreshPolicy(), interval: str | None = None
+    lines: DataFrame, output: str, policy: RefreshPolicy | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Score every JSON flight in ``lines`` and keep the tree fresh. Hold-out lines are never learned from.
 
     A flight's ``model_id`` is the batch after which its tree was trained. It is null, like the scores,
     until there is a first tree.
     """
-    spark = lines.sparkSession
-    log = BatchLog(spark, output)
-
-    def score_and_learn(batch: DataFrame, folder: str, batch_id: int) -> None:
-        earlier = log.batch_ids()
-        trees = load_if_small(log.read("tree", NODE_SCHEMA, earlier[-1:])) if earlier else {}
-        model_id = max(trees, default=None)
-        flights = parse_flight_lines(numbered(batch)).where(is_record())
-        scored = score(flights.select("file_name", "line_no", "data_set", *FLIGHT_COLUMNS), FEATURES, trees.get(model_id))
-        scored.withColumn("model_id", F.lit(model_id).cast("bigint")).write.parquet(f"{folder}/flights")
-
-        def learnable(after: int) -> DataFrame:
-            folders = [*(log.folder(number) for number in earlier if number > after), folder]
-            stored = read_folders(spark, [f"{path}/flights" for path in folders], _SCORED_SCHEMA)
-            return usable(stored.where(~F.col("data_set").eqNullSafe(HOLDOUT)))
-
-        window_start = batch_id - policy.window
-        if learnable(after=max([window_start, *trees])).count() >= policy.min_new_flights:
-            trees = {batch_id: grow_tree(rebalance_by_id(learnable(after=window_start)), FEATURES, policy.max_depth)}
-        node_table(spark, trees).coalesce(1).write.parquet(f"{folder}/tree")
-
-    return log.follow(lines, score_and_learn, interval)
+    score_and_learn = partial(_score_and_learn, policy=policy or RefreshPolicy())
+    return BatchFolders(lines.sparkSession, output).follow(lines, score_and_learn, interval)
 
 
 def read_scored_flights(spark: SparkSession, output: str) -> DataFrame:
-    return BatchLog(spark, output).read("flights", _SCORED_SCHEMA)
+    """All flights so far, each with the scores that it got when it arrived."""
+    return BatchFolders(spark, output).read("flights", _SCORED_SCHEMA)
 
 
 def read_refreshed_trees(spark: SparkSession, output: str) -> DataFrame:
     """The node table of all trees that the job has trained."""
-    return BatchLog(spark, output).read("tree", NODE_SCHEMA).distinct()
+    return BatchFolders(spark, output).read("tree", NODE_SCHEMA).distinct()
 
 
 def stream_tree_refresh(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
@@ -86,5 +69,23 @@ def stream_tree_refresh(spark: SparkSession, data_dir: str, n_batches: int = 4)
     for _ in deliver_files(read_table(spark, data_dir, "flight_lines"), inbox, n_batches):
         start_tree_refresh(stream_lines(spark, inbox), output).awaitTermination()
     return read_scored_flights(spark, output).select(
-        "file_name", "line_no", "data_set", "_id", delay_label().alias("label"), "model_id", "prediction", "p_delayed"
+        *LINE_POSITION, "data_set", "_id", delay_label().alias("label"), "model_id", "prediction", "p_delayed"
     )
+
+
+def _score_and_learn(arrived: DataFrame, batch: OpenBatch, policy: RefreshPolicy) -> None:
+    in_force = load_if_small(batch.earlier("tree", NODE_SCHEMA, n_batches=1))
+    model_id = max(in_force, default=None)
+    with numbered(arrived) as lines:
+        flights = parse_flight_lines(lines).where(is_record()).select(*LINE_POSITION, "data_set", *FLIGHT_COLUMNS)
+        scored = score(flights, FEATURES, in_force.get(model_id))
+        scored = batch.write("flights", scored.withColumn("model_id", F.lit(model_id).cast("bigint")))
+
+    def learnable(n_batches: int) -> DataFrame:
+        recent = scored.unionByName(batch.earlier("flights", _SCORED_SCHEMA, n_batches - 1))
+        return usable(recent.where(~F.col("data_set").eqNullSafe(HOLDOUT)))
+
+    n_unlearned = policy.window if model_id is None else min(policy.window, batch.batch_id - model_id)
+    if learnable(n_unlearned).count() >= policy.min_new_flights:
+        in_force = {batch.batch_id: grow_tree(rebalance_by_id(learnable(policy.window)), FEATURES, policy.max_depth)}
+    batch.write("tree", node_table(arrived.sparkSession, in_force).coalesce(1))

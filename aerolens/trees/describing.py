@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.columns import as_rows
 from aerolens.functions.numbers import one_decimal
-from aerolens.operators.bounded import local_frame
-from aerolens.session import run_together
-from aerolens.sources.folders import checkpointed
+from aerolens.runtime.scratch import checkpointed
+from aerolens.runtime.session import run_together
+from aerolens.runtime.sizing import local_frame
 from aerolens.trees.nodes import Node, delayed_share, is_leaf
 from aerolens.trees.splits import gini_cost
 
@@ -60,11 +60,10 @@ def trace_paths(nodes: DataFrame) -> DataFrame:
 
 def paths_of(spark: SparkSession, tree: Node) -> DataFrame:
     """What :func:`trace_paths` gives, for a tree that is already in memory. Its ``model_id`` is 0."""
-    steps, rows = {tree: []}, []
-    for node in tree.nodes():
-        for side, child in zip("LR", node.children):
-            steps[child] = [*steps[node], (side, node.feature, node.threshold)]
-        rows.append((0, node.number, not node.children, node.prediction, node.n_on_time, node.n_delayed, steps[node]))
+    rows = [
+        (0, node.number, not node.children, node.prediction, node.n_on_time, node.n_delayed, steps)
+        for steps, node in tree.walk()
+    ]
     return local_frame(spark, rows, _PATH_SCHEMA)
 
 
@@ -128,7 +127,7 @@ def write_descriptions(paths: DataFrame, folder: str) -> None:
 
 def split_importance(nodes: DataFrame) -> DataFrame:
     """For each tree and feature that it splits on: ``n_splits``, and its share of all impurity removed."""
-    costs = nodes.withColumn("cost", gini_cost("n_on_time + n_delayed", "n_delayed"))
+    costs = nodes.withColumn("cost", F.expr(gini_cost("n_on_time + n_delayed", "n_delayed")))
     splits = costs.where(~is_leaf())
     for side in ("left", "right"):
         child = costs.selectExpr("model_id", f"node_no AS {side}_child", f"cost AS {side}_cost")

@@ -1,138 +1,55 @@
 """Growing Gini trees level by level.
 
-A level is one pass over the training rows, shared by all its nodes and by all trees that grow together.
-Counts are exact and ties are settled by fixed rules, so a tree does not depend on partitioning or cluster
-size unless a number has to be binned.
+A level is one pass over the cached training rows, shared by all its nodes and by all trees that grow
+together. Counts are exact and ties are settled by fixed rules, so a tree does not depend on partitioning or
+cluster size unless a number has to be binned.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import count
+from pyspark.sql import DataFrame
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from aerolens.operators.bounded import estimated_bytes
 from aerolens.operators.features import FeatureSet
-from aerolens.operators.profiling import estimate_distinct, estimate_split_points
-from aerolens.trees.nodes import MAX_COMPILED_NODES, Node
-from aerolens.trees.routing import with_leaves
-from aerolens.trees.splits import best_per_feature, best_splits, candidate_splits
-
-# The default depth limit, and the most bins per number.
-MAX_DEPTH = 5
-MAX_BINS = 7000
-
-# Beyond this many values in one column, its running totals are computed range by range.
-MAX_VALUES_PER_TASK = 1_000_000
-
-
-@dataclass(frozen=True)
-class _Census:
-    """The roots of the trees to grow, and about how many different values each column has."""
-
-    roots: list[Node]
-    n_values: dict[str, int]
+from aerolens.runtime.scratch import checkpointed
+from aerolens.trees.nodes import Node
+from aerolens.trees.splits import best_per_feature, best_splits
+from aerolens.trees.training_rows import MAX_BINS, TrainingRows, packed
 
-    def has_many_values(self, binned: Mapping[str, list[float]]) -> bool:
-        return any(n > MAX_VALUES_PER_TASK for column, n in self.n_values.items() if column not in binned)
+# The default depth limit, and the highest one, which keeps a tree small enough to compile into a query.
+DEFAULT_DEPTH = 5
+GREATEST_DEPTH = 12
 
 
-def grow_tree(rows: DataFrame, features: FeatureSet, max_depth: int = MAX_DEPTH, max_bins: int | None = MAX_BINS) -> Node:
+def grow_tree(
+    rows: DataFrame, features: FeatureSet, max_depth: int = DEFAULT_DEPTH, max_bins: int | None = MAX_BINS
+) -> Node:
     """Grow one tree on rows that have a ``label`` of 0.0 or 1.0 and all their numbers.
 
-    A number with more than about ``max_bins`` different values is split only between quantile bins. With
+    A number with more than ``max_bins`` different values is split only between quantile bins. With
     ``max_bins=None`` every threshold is tried.
     """
-    return grow_trees(rows, features, [F.lit(True)], max_depth, max_bins)[0]
-
-
-def grow_trees(
-    rows: DataFrame,
-    features: FeatureSet,
-    subsets: Sequence[Column],
-    max_depth: int = MAX_DEPTH,
-    max_bins: int | None = MAX_BINS,
-) -> list[Node]:
-    """Like :func:`grow_tree`, with one tree per condition in ``subsets``, grown on the rows that meet it."""
-    deepest = MAX_COMPILED_NODES.bit_length() - 2
-    if not 0 <= max_depth <= deepest:
-        raise ValueError(f"max_depth must lie between 0 and {deepest}, got {max_depth}")
-    if max_bins is not None and max_bins < 2:
-        raise ValueError(f"max_bins must be at least 2, got {max_bins}")
-
-    members = [f"_member_{tree}" for tree in range(len(subsets))]
-    table = rows.select(*features.columns, "label", *[subset.alias(name) for subset, name in zip(subsets, members)])
-    table = _spread(table).persist()
-    try:
-        census = _take_census(table, features, members)
-        crowded = [number for number in features.numbers if max_bins and census.n_values[number] > max_bins]
-        edges = _bin_edges(table, crowded, max_bins) if crowded else {}
-        level, numbers = census.roots, count(len(census.roots))
-        for _ in range(max_depth):
-            if not any(node.gini for node in level):
-                break
-            routed = _binned(_route(table, features, dict(zip(members, census.roots)), level), edges)
-            splits = best_splits(candidate_splits(routed, features, level, edges, census.has_many_values(edges)), level)
-            for node in filter(splits.__contains__, level):
-                feature, threshold, n_left, n_left_delayed = splits[node]
-                left = Node.leaf(next(numbers), n_left - n_left_delayed, n_left_delayed)
-                right = Node.leaf(next(numbers), node.n_on_time - left.n_on_time, node.n_delayed - left.n_delayed)
-                node.threshold = edges[feature][int(threshold)] if feature in edges else threshold
-                node.feature, node.children = feature, (left, right)
-            level = [child for node in level for child in node.children]
-    finally:
-        table.unpersist()
-    return [root.renumbered() for root in census.roots]
+    with packed(rows, features, max_bins=max_bins) as training:
+        return grow_trees(training, max_depth)[0]
+
+
+def grow_trees(training: TrainingRows, max_depth: int = DEFAULT_DEPTH) -> list[Node]:
+    """Grow one tree on each subset of the training rows."""
+    if not 0 <= max_depth <= GREATEST_DEPTH:
+        raise ValueError(f"max_depth must lie between 0 and {GREATEST_DEPTH}, got {max_depth}")
+    trees = [Node.leaf(*counts) for counts in training.class_counts]
+    for depth in range(max_depth):
+        mixed = {
+            node: training.segment(subset, steps)
+            for subset, tree in enumerate(trees)
+            for steps, node in tree.walk()
+            if len(steps) == depth and node.gini > 0
+        }
+        if not mixed:
+            break
+        for node, split in best_splits(training, mixed).items():
+            node.split(**split.asDict())
+    return [tree.renumbered() for tree in trees]
 
 
 def rank_features(rows: DataFrame, features: FeatureSet) -> DataFrame:
     """The best single split on every feature that takes two or more values, trying every threshold."""
-    table = rows.select(*features.columns, "label", F.lit(True).alias("_member"), F.lit(0).alias("node"))
-    census = _take_census(table, features, ["_member"])
-    return best_per_feature(candidate_splits(table, features, census.roots, {}, census.has_many_values({})))
-
-
-def _spread(table: DataFrame) -> DataFrame:
-    """Deal a table that is too small to occupy all cores out to them, as it will be read many times."""
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if estimated_bytes(table) < cores * 4 * 2**20 else table
-
-
-def _take_census(table: DataFrame, features: FeatureSet, members: Sequence[str]) -> _Census:
-    classes = [F.expr(f"array(count_if({member} AND label = 0), count_if({member} AND label = 1))") for member in members]
-    counts, n_values = table.agg(F.array(*classes), F.array(*map(estimate_distinct, features.columns))).collect()[0]
-    roots = [Node.leaf(number, *class_counts) for number, class_counts in enumerate(counts)]
-    return _Census(roots, dict(zip(features.columns, n_values)))
-
-
-def _route(table: DataFrame, features: FeatureSet, trees: Mapping[str, Node], level: Sequence[Node]) -> DataFrame:
-    """One row per row and tree in which it has reached ``level``, with ``node``, its position in the level.
-
-    ``trees`` is keyed by membership column. Growing nodes are numbered level by level across all trees.
-    """
-    routed = with_leaves(table, features, {f"{member}_leaf": tree for member, tree in trees.items()})
-    positions = ", ".join(f"IF({member}, CAST({member}_leaf AS INT) - {level[0].number}, -1)" for member in trees)
-    return routed.selectExpr("*", f"explode(array({positions})) AS node").where("node >= 0")
-
-
-def _bin_edges(table: DataFrame, numbers: Sequence[str], max_bins: int) -> dict[str, list[float]]:
-    """For each number, the largest values of all its bins but the last."""
-    points = estimate_split_points(table, numbers, max_bins, rank_error=min(0.001, 0.5 / max_bins)).collect()
-    finite = [point for point in points if math.isfinite(math.nextafter(point.split_point, math.inf))]
-    return {
-        number: sorted({point.split_point for point in finite if point.feature == number}) or [0.0]
-        for number in numbers
-    }
-
-
-def _binned(routed: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
-    """Replace each number in ``edges`` by its bin."""
-    for number, upper_edges in edges.items():
-        splits = [-math.inf, *(math.nextafter(edge, math.inf) for edge in upper_edges), math.inf]
-        routed = Bucketizer(splits=splits, inputCol=number, outputCol="_bin").transform(routed)
-        routed = routed.drop(number).withColumnRenamed("_bin", number)
-    return routed
+    with packed(rows, features, max_bins=None) as training:
+        return checkpointed(best_per_feature(training, Node.leaf(*training.class_counts[0]), training.segment(0)))

@@ -8,32 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolens.operators.features import FeatureSet
 from aerolens.operators.vectors import slot_names
 from aerolens.operators.vocabulary import Vocabulary
-from aerolens.session import run_together
-from aerolens.sources.folders import publish
+from aerolens.runtime.folders import publish
+from aerolens.runtime.session import run_together
 from aerolens.trees.describing import split_importance
-from aerolens.trees.growth import MAX_DEPTH, grow_tree
+from aerolens.trees.growth import DEFAULT_DEPTH, grow_trees
 from aerolens.trees.nodes import NODE_SCHEMA, Node, load_if_small, node_table
 from aerolens.trees.scoring import score
+from aerolens.trees.training_rows import packed
 
 
 @dataclass(frozen=True)
 class TreeModel:
+    """The ``features`` that a ``tree`` reads, and the ``vocabulary`` that names their slots."""
+
     features: FeatureSet
     tree: Node
     vocabulary: Vocabulary
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet, max_depth: int = MAX_DEPTH) -> Self:
+    def fit(cls, rows: DataFrame, features: FeatureSet, max_depth: int = DEFAULT_DEPTH) -> Self:
         """Train on rows that have a ``label`` and all their numbers."""
-        tree, vocabulary = run_together(
-            rows.sparkSession,
-            lambda: grow_tree(rows, features, max_depth),
-            lambda: Vocabulary.fit(rows, features.categories),
-        )
+        with packed(rows, features) as training:
+            (tree,), vocabulary = run_together(
+                training.spark, lambda: grow_trees(training, max_depth), lambda: training.vocabulary(subset=0)
+            )
         return cls(features, tree, vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: FeatureSet) -> Self:
+        """Read a model that :meth:`save` wrote."""
         trees, vocabulary = run_together(
             spark,
             lambda: load_if_small(spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")),
@@ -54,6 +57,7 @@ class TreeModel:
             )
 
     def nodes(self) -> DataFrame:
+        """The tree as a node table, with ``model_id`` 0."""
         return node_table(self.vocabulary.entries.sparkSession, {0: self.tree})
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -64,4 +68,4 @@ class TreeModel:
         """The ``slot``, name and ``importance`` of every feature; 0 for those that the tree does not use."""
         used = split_importance(self.nodes()).select("feature", "importance")
         slots = slot_names(self.vocabulary, self.features.numbers)
-        return slots.join(used, "feature", "left").selectExpr("slot", "feature", "coalesce(importance, 0D) AS importance")
+        return slots.join(used, "feature", "left").select("slot", "feature", "importance").fillna(0.0, "importance")

@@ -7,12 +7,13 @@ A node table has one row per node and may hold many trees. The root has ``node_n
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.operators.bounded import collect_if_small, local_frame
+from aerolens.runtime.sizing import collect_if_small, local_frame
 
 NODE_SCHEMA = (
     "model_id bigint, node_no bigint, left_child bigint, right_child bigint, feature string, "
@@ -25,6 +26,14 @@ INDICATOR_THRESHOLD = 0.5
 MAX_COMPILED_NODES = 8192
 
 
+class Step(NamedTuple):
+    """A move from a node to a child: its split, and the ``side`` taken, ``L`` or ``R``."""
+
+    side: str
+    feature: str
+    threshold: float
+
+
 @dataclass(eq=False)
 class Node:
     """A node with the training rows of each class that reached it. A tree is its root node."""
@@ -38,36 +47,61 @@ class Node:
     children: tuple[Node, ...] = ()
 
     @classmethod
-    def leaf(cls, number: int, n_on_time: int, n_delayed: int) -> Node:
+    def leaf(cls, n_on_time: int, n_delayed: int) -> Node:
         """A leaf that predicts its majority, and on time when the classes are level."""
-        return cls(number, n_on_time, n_delayed, float(n_delayed > n_on_time))
+        return cls(0, n_on_time, n_delayed, float(n_delayed > n_on_time))
 
     @property
     def n_rows(self) -> int:
         return self.n_on_time + self.n_delayed
 
+    @property
+    def p_delayed(self) -> float:
+        return self.n_delayed / self.n_rows if self.n_rows else 0.0
+
     @property
     def gini(self) -> float:
         return 2 * self.n_on_time * self.n_delayed / self.n_rows**2 if self.n_rows else 0.0
 
-    def walk(self) -> Iterator[tuple[str, Node]]:
-        """This node and all below it, parents first and left before right, each with its L and R steps."""
-        pending = [("", self)]
+    @property
+    def depth(self) -> int:
+        return max(len(steps) for steps, _ in self.walk())
+
+    def split(self, feature: str, threshold: float, n_left: int, n_left_delayed: int) -> None:
+        """Give this leaf two children, of which the left one gets ``n_left`` of its rows."""
+        left = Node.leaf(n_left - n_left_delayed, n_left_delayed)
+        right = Node.leaf(self.n_on_time - left.n_on_time, self.n_delayed - left.n_delayed)
+        self.feature, self.threshold, self.children = feature, threshold, (left, right)
+
+    def walk(self) -> Iterator[tuple[tuple[Step, ...], Node]]:
+        """This node and all below it, parents first and left before right, each with the steps that lead to it."""
+        pending = [((), self)]
         while pending:
-            path, node = pending.pop()
-            yield path, node
-            pending += zip((path + "R", path + "L"), reversed(node.children))
+            steps, node = pending.pop()
+            yield steps, node
+            for side, child in zip("RL", reversed(node.children)):
+                pending.append(((*steps, Step(side, node.feature, node.threshold)), child))
 
     def nodes(self) -> list[Node]:
+        """This node and all below it, in the order of :meth:`walk`."""
         return [node for _, node in self.walk()]
 
+    def by_path(self) -> dict[str, Node]:
+        """This node and all below it, by the sides taken to reach them, such as ``LRL``."""
+        return {"".join(step.side for step in steps): node for steps, node in self.walk()}
+
     def cut_at(self, depth: int) -> Node:
         """A copy that ends ``depth`` levels down. It is the tree that growing to that depth would give."""
-        return self._copy(depth, merge_agreeing=False).renumbered()
+        if depth == 0:
+            return self._as_leaf(self.prediction)
+        return replace(self, children=tuple(child.cut_at(depth - 1) for child in self.children)).renumbered()
 
     def pruned(self) -> Node:
         """A copy in which every subtree whose leaves agree is one leaf. It predicts the same."""
-        return self._copy(len(self.nodes()), merge_agreeing=True).renumbered()
+        predictions = {node.prediction for node in self.nodes() if not node.children}
+        if len(predictions) == 1:
+            return self._as_leaf(predictions.pop())
+        return replace(self, children=tuple(child.pruned() for child in self.children)).renumbered()
 
     def renumbered(self) -> Node:
         """Number the nodes from 0 in the order of :meth:`walk`, and return the tree."""
@@ -75,16 +109,8 @@ class Node:
             node.number = number
         return self
 
-    def _copy(self, depth: int, merge_agreeing: bool) -> Node:
-        copy = Node(self.number, self.n_on_time, self.n_delayed, self.prediction)
-        if not depth or not self.children:
-            return copy
-        left, right = (child._copy(depth - 1, merge_agreeing) for child in self.children)
-        if merge_agreeing and not left.children and not right.children and left.prediction == right.prediction:
-            copy.prediction = left.prediction
-        else:
-            copy.feature, copy.threshold, copy.children = self.feature, self.threshold, (left, right)
-        return copy
+    def _as_leaf(self, prediction: float) -> Node:
+        return Node(0, self.n_on_time, self.n_delayed, prediction)
 
 
 def node_table(spark: SparkSession, trees: Mapping[int, Node]) -> DataFrame:
@@ -122,6 +148,7 @@ def newest_model(nodes: DataFrame) -> DataFrame:
 
 
 def is_leaf() -> Column:
+    """True for a row of a node table that has no children."""
     return F.col("left_child") == NO_CHILD
 
 

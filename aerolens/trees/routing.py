@@ -1,72 +1,63 @@
-"""Sending rows down trees that are held in memory.
+"""Sending rows down trees that are held in memory, without a shuffle.
 
-Trees become nested ``CASE`` expressions, so a row costs one comparison per level and nothing is shuffled.
-The JVM only compiles short methods to machine code, so large trees are cut into stages that Spark
-generates as separate methods; each stage takes a row on from the node where the last one left it.
+The nodes become constant arrays, and every level is the same small expression that looks up a row's node
+and moves it on. The generated code therefore depends only on the depth, however many nodes there are.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from operator import attrgetter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from aerolens.functions.sql_text import sql_double, sql_name, sql_string
+from aerolens.functions.columns import as_rows, evaluated_once, item_at
 from aerolens.operators.features import FeatureSet
 from aerolens.trees.nodes import Node
 
-_SPLITS_PER_STAGE = 64
+# The column that tells where a row is: an index into the result of :func:`all_nodes`.
+POSITION = "_position"
 
+# A generator starts a new method of generated code. The JVM leaves methods of many more levels uncompiled.
+_LEVELS_PER_METHOD = 3
 
-def goes_left(features: FeatureSet, feature: str, threshold: float) -> str:
-    """SQL that is true where the row's value of ``feature`` is at most ``threshold``."""
-    column, category = features.resolve(feature)
-    if category is None:
-        return f"{sql_name(column)} <= {sql_double(threshold)}"
-    if not 0 <= threshold < 1:
-        return str(threshold >= 1)
-    return f"NOT (CAST({sql_name(column)} AS STRING) <=> {sql_string(category)})"
 
+def all_nodes(trees: Sequence[Node]) -> list[Node]:
+    """The nodes of one tree after another. A left child directly follows its parent."""
+    return [node for tree in trees for node in tree.nodes()]
 
-def with_leaves(
-    rows: DataFrame,
-    features: FeatureSet,
-    trees: Mapping[str, Node],
-    number: Callable[[Node], int] = attrgetter("number"),
-) -> DataFrame:
-    """Add a column per tree, named by its key, with the ``number`` of the leaf that the row reaches.
 
-    ``number`` must tell all nodes of a tree apart. The result means nothing for a row that lacks one of
-    its numeric features.
-    """
-    splits = [(name, node) for name, tree in trees.items() for node in tree.nodes() if node.children]
-    position = {name: f"{number(tree)}L" for name, tree in trees.items()}
-    routed = rows
-    for start in range(0, len(splits), _SPLITS_PER_STAGE):
-        stage = defaultdict(list)
-        for name, node in splits[start : start + _SPLITS_PER_STAGE]:
-            stage[name].append(node)
-        moves = []
-        for name, nodes in stage.items():
-            move = _advance(features, position[name], nodes, number)
-            position[name] = sql_name(f"_{name}_{start}")
-            moves.append(f"{move} AS {position[name]}")
-        # The generator keeps Catalyst from folding the stages back into one expression.
-        routed = routed.selectExpr("*", f"inline(array(struct({', '.join(moves)})))")
-    leaves = [f"{leaf} AS {sql_name(name)}" for name, leaf in position.items()]
-    return routed.selectExpr(*map(sql_name, rows.columns), *leaves)
-
-
-def _advance(features: FeatureSet, position: str, nodes: Sequence[Node], number: Callable[[Node], int]) -> str:
-    """SQL for the node that a row at ``position`` reaches through the splits of ``nodes``."""
-    in_stage = set(nodes)
-    below = {child for node in nodes for child in node.children}
+def route_to_leaves(rows: DataFrame, features: FeatureSet, trees: Sequence[Node]) -> DataFrame:
+    """Each row once per tree, with the ``POSITION`` of the leaf that it reaches.
 
-    def descend(node: Node) -> str:
-        if node not in in_stage:
-            return f"{number(node)}L"
-        left, right = map(descend, node.children)
-        return f"CASE WHEN {goes_left(features, node.feature, node.threshold)} THEN {left} ELSE {right} END"
-
-    entries = [f"WHEN {position} = {number(node)}L THEN {descend(node)}" for node in nodes if node not in below]
-    return f"CASE {' '.join(entries)} ELSE {position} END"
+    The result means nothing for a row that lacks one of its numeric features.
+    """
+    nodes = all_nodes(trees)
+    inputs = {
+        "_categories": F.array(*[F.col(column).cast("string") for column in features.categories]),
+        "_numbers": F.array(*[F.col(column).cast("double") for column in features.numbers]),
+    }
+    roots = F.lit([nodes.index(tree) for tree in trees])
+    routed = rows.select("*", as_rows([inputs])).withColumn(POSITION, F.explode(roots))
+    move = _next_position(features, nodes)
+    for level in range(1, max(tree.depth for tree in trees) + 1):
+        routed = routed.withColumn(POSITION, move if level % _LEVELS_PER_METHOD else evaluated_once(move))
+    return routed.select(*rows.columns, evaluated_once(F.col(POSITION)).alias(POSITION))
+
+
+def _next_position(features: FeatureSet, nodes: Sequence[Node]) -> Column:
+    """The position of the child that a row moves to. A row on a leaf stays there."""
+    positions = {node: position for position, node in enumerate(nodes)}
+    inputs, categories, right_children = [], [], []
+    for node in nodes:
+        column, category = features.resolve(node.feature) if node.children else (None, None)
+        columns = features.numbers if category is None else features.categories
+        inputs.append(columns.index(column) if node.children else None)
+        categories.append(category)
+        right_children.append(positions[node.children[1]] if node.children else None)
+
+    here = F.col(POSITION)
+    at_input, category = item_at(inputs, "int", here), item_at(categories, "string", here)
+    indicator = F.get("_categories", at_input).eqNullSafe(category).cast("double")
+    value = F.when(category.isNull(), F.get("_numbers", at_input)).otherwise(indicator)
+    threshold = item_at([node.threshold for node in nodes], "double", here)
+    right_child = item_at(right_children, "int", here)
+    return F.when(right_child.isNull(), here).when(value > threshold, right_child).otherwise(here + 1)

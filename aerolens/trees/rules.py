@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.operators.bounded import collect_if_small, local_frame
+from aerolens.functions.sql_text import sql_double, sql_name, sql_string
 from aerolens.operators.features import FeatureSet
-from aerolens.trees.nodes import MAX_COMPILED_NODES
-from aerolens.trees.routing import goes_left
+from aerolens.runtime.sizing import collect_if_small, local_frame
+from aerolens.trees.nodes import MAX_COMPILED_NODES, Step
 
 # As many rules as the deepest tree that can be grown has leaves.
 MAX_RULES = MAX_COMPILED_NODES // 2
@@ -25,14 +25,11 @@ def apply_rules(rows: DataFrame, features: FeatureSet, rules: DataFrame) -> Data
     listed.sort()
     cases = []
     for rule_no, rule in enumerate(listed):
-        conditions = [
-            f"{'' if step.side == 'L' else 'NOT '}({goes_left(features, step.feature, step.threshold)})"
-            for step in rule.steps
-        ]
-        cases.append(f"WHEN {' AND '.join(conditions) or 'TRUE'} THEN {rule_no}")
+        conditions = " AND ".join(_condition(features, Step(*step)) for step in rule.steps)
+        cases.append(f"WHEN {conditions or 'TRUE'} THEN {rule_no}")
 
     matched = rows.withColumn("_rule_no", F.when(~features.has_numbers(), -1))
-    # As with trees, generators keep the stages in separate methods, short enough for the JVM to compile.
+    # Generators keep the stages in separate methods, short enough for the JVM to compile.
     for start in range(0, len(cases), _RULES_PER_STAGE):
         stage = " ".join(cases[start : start + _RULES_PER_STAGE])
         matched = matched.withColumn("_rule_no", F.expr(f"explode(array(coalesce(_rule_no, CASE {stage} END)))"))
@@ -42,3 +39,10 @@ def apply_rules(rows: DataFrame, features: FeatureSet, rules: DataFrame) -> Data
         "_rule_no int, rule string, rule_prediction double",
     )
     return matched.join(F.broadcast(outcomes), "_rule_no", "left").drop("_rule_no")
+
+
+def _condition(features: FeatureSet, step: Step) -> str:
+    """SQL that is true for the rows that take ``step``."""
+    column, category = features.resolve(step.feature)
+    value = sql_name(column) if category is None else f"int(string({sql_name(column)}) <=> {sql_string(category)})"
+    return f"{value} {'<=' if step.side == 'L' else '>'} {sql_double(step.threshold)}"

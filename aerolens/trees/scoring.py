@@ -4,20 +4,22 @@ Node tables of a checked size are compiled into the query. Larger ones are desce
 level, which is slower but never holds a tree in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.functions.sql_text import sql_double
+from aerolens.functions.columns import item_at
 from aerolens.operators.features import FeatureSet
 from aerolens.operators.joins import lookup_join
 from aerolens.operators.merging import union_checked
-from aerolens.sources.folders import materialized
+from aerolens.runtime.scratch import materialized
+from aerolens.runtime.sizing import local_frame
 from aerolens.trees.nodes import Node, delayed_share, is_leaf, load_if_small
-from aerolens.trees.routing import with_leaves
+from aerolens.trees.routing import POSITION, all_nodes, route_to_leaves
 
 _SCORE_TYPES = {"leaf_no": "bigint", "prediction": "double", "p_delayed": "double"}
+_NODE_KEY = ["model_id", "node_no"]
 
 
 def score(rows: DataFrame, features: FeatureSet, tree: Node | None) -> DataFrame:
@@ -28,17 +30,13 @@ def score(rows: DataFrame, features: FeatureSet, tree: Node | None) -> DataFrame
     """
     if tree is None:
         return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _SCORE_TYPES.items()})
-    nodes = tree.nodes()
-    by_position = {
-        "leaf_no": [f"{node.number}L" for node in nodes],
-        "prediction": [sql_double(node.prediction) for node in nodes],
-        "p_delayed": [sql_double(node.n_delayed / max(1, node.n_rows)) for node in nodes],
+    nodes, leaf = tree.nodes(), F.when(features.has_numbers(), F.col(POSITION))
+    scores = {
+        "leaf_no": item_at([node.number for node in nodes], "bigint", leaf),
+        "prediction": item_at([node.prediction for node in nodes], "double", leaf),
+        "p_delayed": item_at([node.p_delayed for node in nodes], "double", leaf),
     }
-    positions = {node: position for position, node in enumerate(nodes)}
-    routed = with_leaves(rows, features, {"_leaf": tree}, positions.__getitem__)
-    position = F.when(features.has_numbers(), F.col("_leaf").cast("int"))
-    scores = {name: F.get(F.expr(f"array({', '.join(values)})"), position) for name, values in by_position.items()}
-    return routed.withColumns(scores).drop("_leaf")
+    return route_to_leaves(rows, features, [tree]).withColumns(scores).drop(POSITION)
 
 
 def score_stored(rows: DataFrame, features: FeatureSet, nodes: DataFrame) -> DataFrame:
@@ -50,9 +48,8 @@ def score_stored(rows: DataFrame, features: FeatureSet, nodes: DataFrame) -> Dat
         return score(rows, features, next(iter(trees.values()), None))
     if rows.isStreaming:
         raise ValueError("the tree is too large to compile into a stream; score it inside foreachBatch")
-    leaves = nodes.where(is_leaf()).select("model_id", "node_no", "prediction", delayed_share().alias("p_delayed"))
     reached = _descend(rows.where(features.has_numbers()), features, nodes, rows.columns)
-    scored = lookup_join(reached, leaves, ["model_id", "node_no"]).withColumnRenamed("node_no", "leaf_no")
+    scored = lookup_join(reached, _leaves(nodes), _NODE_KEY).withColumnRenamed("node_no", "leaf_no")
     return union_checked(score(rows.where(~features.has_numbers()), features, None), scored.drop("model_id"))
 
 
@@ -64,34 +61,39 @@ def tally_leaves(rows: DataFrame, features: FeatureSet, nodes: DataFrame) -> Dat
     """
     trees = load_if_small(nodes)
     if trees:
-        routed = with_leaves(rows, features, {f"_leaf_{position}": tree for position, tree in enumerate(trees.values())})
-        pairs = ", ".join(f"{model_id}L, _leaf_{position}" for position, model_id in enumerate(trees))
-        reached = routed.selectExpr("label", f"stack({len(trees)}, {pairs}) AS (model_id, node_no)")
-    else:
-        reached = _descend(rows, features, nodes, ["label"])
-    counts = reached.groupBy("model_id", "node_no").agg(
-        F.expr("count_if(label = 1) AS n_positive"), F.expr("count_if(label = 0) AS n_negative")
-    )
-    return (
-        nodes.where(is_leaf())
-        .join(counts, ["model_id", "node_no"], "left")
-        .select(
-            "model_id",
-            F.col("node_no").alias("leaf_no"),
-            "prediction",
-            delayed_share().alias("p_delayed"),
-            F.expr("coalesce(n_positive, 0) AS n_positive"),
-            F.expr("coalesce(n_negative, 0) AS n_negative"),
-        )
+        return _tally_compiled(rows, features, trees)
+    tallies = _tally(_leaves(nodes), _descend(rows, features, nodes, ["label"]), _NODE_KEY)
+    return tallies.withColumnRenamed("node_no", "leaf_no")
+
+
+def _leaves(nodes: DataFrame) -> DataFrame:
+    return nodes.where(is_leaf()).select(*_NODE_KEY, "prediction", delayed_share().alias("p_delayed"))
+
+
+def _tally(leaves: DataFrame, reached: DataFrame, key: list[str]) -> DataFrame:
+    counts = reached.groupBy(*key).agg(
+        F.expr("bigint(sum(label)) AS n_positive"), F.expr("count(*) - bigint(sum(label)) AS n_negative")
     )
+    return leaves.join(counts, key, "left").fillna(0, ["n_positive", "n_negative"])
+
+
+def _tally_compiled(rows: DataFrame, features: FeatureSet, trees: Mapping[int, Node]) -> DataFrame:
+    model_ids = {node: model_id for model_id, tree in trees.items() for node in tree.nodes()}
+    leaves = [
+        (position, model_ids[node], node.number, node.prediction, node.p_delayed)
+        for position, node in enumerate(all_nodes(list(trees.values())))
+        if not node.children
+    ]
+    schema = f"{POSITION} int, model_id bigint, leaf_no bigint, prediction double, p_delayed double"
+    reached = route_to_leaves(rows, features, list(trees.values()))
+    return _tally(local_frame(rows.sparkSession, leaves, schema), reached, [POSITION]).drop(POSITION)
 
 
 def _descend(rows: DataFrame, features: FeatureSet, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` once per row and tree, with ``model_id`` and the ``node_no`` of the leaf."""
-    position = ["model_id", "node_no"]
     carried = list(dict.fromkeys([*keep, *features.columns]))
     model_ids = nodes.where("node_no = 0").agg(F.collect_list("model_id")).scalar()
-    splits = nodes.select(*position, F.struct("left_child", "right_child", "feature", "threshold").alias("_split"))
+    splits = nodes.select(*_NODE_KEY, F.struct("left_child", "right_child", "feature", "threshold").alias("_split"))
     goes_left = features.value_of(F.col("_split.feature")) <= F.col("_split.threshold")
     child = F.when(goes_left, F.col("_split.left_child")).otherwise(F.col("_split.right_child"))
 
@@ -100,8 +102,8 @@ def _descend(rows: DataFrame, features: FeatureSet, nodes: DataFrame, keep: Sequ
     )
     arrived = []
     while True:
-        level = materialized(lookup_join(moving, splits, position).select(*carried, *position, child.alias("_child")))
-        arrived.append(level.where("_child < 0").select(*keep, *position))
+        level = materialized(lookup_join(moving, splits, _NODE_KEY).select(*carried, *_NODE_KEY, child.alias("_child")))
+        arrived.append(level.where("_child < 0").select(*keep, *_NODE_KEY))
         moving = level.where("_child >= 0").select(*carried, "model_id", F.col("_child").alias("node_no"))
         if moving.isEmpty():
             return union_checked(*arrived)

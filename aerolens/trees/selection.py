@@ -6,20 +6,20 @@ together to the greatest depth, stand for the whole grid and for the refit.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from aerolens.functions.hashing import hash_bucket
-from aerolens.operators.bounded import local_frame
 from aerolens.operators.features import FeatureSet
-from aerolens.operators.metrics import count_outcomes, n_outcomes, weighted_f1
-from aerolens.operators.vocabulary import Vocabulary
-from aerolens.session import run_together
+from aerolens.operators.metrics import n_outcomes, sum_outcomes, weighted_f1
+from aerolens.operators.sampling import with_fold
+from aerolens.runtime.session import run_together
+from aerolens.runtime.sizing import local_frame
 from aerolens.trees.growth import grow_trees
 from aerolens.trees.model import TreeModel
 from aerolens.trees.nodes import Node
-from aerolens.trees.routing import with_leaves
+from aerolens.trees.training_rows import TrainingRows, packed
 
 # The depths to try and the number of folds.
 DEPTHS = (4, 5, 6)
@@ -37,61 +37,44 @@ class DepthSelection:
     scores: DataFrame
 
 
-def with_fold(rows: DataFrame, key: str, n_folds: int = N_FOLDS) -> DataFrame:
-    """Add ``fold``. Rows with the same key share one, so that no copy is validated against itself."""
-    if n_folds < 2:
-        raise ValueError(f"need at least two folds, got {n_folds}")
-    return rows.withColumn("fold", hash_bucket(key, n_folds))
-
-
 def select_depth(
     rows: DataFrame, features: FeatureSet, key: str, depths: Sequence[int] = DEPTHS, n_folds: int = N_FOLDS
 ) -> DepthSelection:
     """Pick the depth with the highest mean weighted F1 over the folds, and the smallest on ties.
 
-    A fold without rows has no F1 and is left out of the mean.
+    Rows fall into folds by the hash of ``key``. A fold without rows has no F1 and is left out of the mean.
     """
     depths = sorted(set(depths))
-    folded = with_fold(rows, key, n_folds)
     subsets = [*(F.col("fold") != fold for fold in range(n_folds)), F.lit(True)]
-    (*fold_trees, full_tree), vocabulary = run_together(
-        rows.sparkSession,
-        lambda: grow_trees(folded, features, subsets, depths[-1]),
-        lambda: Vocabulary.fit(rows, features.categories),
-    )
-    results = _validate(folded, features, fold_trees, depths)
-    means = {}
-    for depth in depths:
-        known = [f1 for _, f1 in results[depth] if f1 is not None]
-        means[depth] = sum(known) / len(known) if known else None
+    with packed(with_fold(rows, key, n_folds), features, subsets) as training:
+        *fold_trees, full_tree = grow_trees(training, depths[-1])
+        trials, vocabulary = run_together(
+            training.spark, lambda: _validate(training, fold_trees, depths), lambda: training.vocabulary(subset=n_folds)
+        )
+    means = {depth: _mean_f1([trial for trial in trials if trial.max_depth == depth]) for depth in depths}
     best = max(depths, key=lambda depth: means[depth] or 0.0)
-    scores = [
-        (depth, fold, n_valid, f1, means[depth], depth == best)
-        for depth in depths
-        for fold, (n_valid, f1) in enumerate(results[depth])
-    ]
+    scores = [(*trial, means[trial.max_depth], trial.max_depth == best) for trial in sorted(trials)]
     model = TreeModel(features, full_tree.cut_at(best), vocabulary)
     return DepthSelection(best, model, local_frame(rows.sparkSession, scores, _SCORE_SCHEMA))
 
 
-def _validate(
-    folded: DataFrame, features: FeatureSet, trees: Sequence[Node], depths: Sequence[int]
-) -> dict[int, list[tuple[int, float | None]]]:
-    """For each depth, every fold's number of rows and F1. One pass routes each row down its fold's tree."""
-    predictions = []
-    for fold, tree in enumerate(trees):
-        at = dict(tree.walk())
-        leaves = [(path, node) for path, node in at.items() if not node.children]
-        predictions += [(fold, leaf.number, depth, at[path[:depth]].prediction) for path, leaf in leaves for depth in depths]
-    by_depth = local_frame(folded.sparkSession, predictions, "fold int, leaf bigint, max_depth int, prediction double")
-
-    names = [f"_leaf_{fold}" for fold in range(len(trees))]
-    routed = with_leaves(folded, features, dict(zip(names, trees)))
-    own_leaf = routed.selectExpr("fold", "label", f"get(array({', '.join(names)}), fold) AS leaf")
-    scored = own_leaf.join(F.broadcast(by_depth), ["fold", "leaf"], "left")
-    measured = count_outcomes(scored, ["max_depth", "fold"]).select("max_depth", "fold", n_outcomes(), weighted_f1())
-
-    results = {depth: [(0, None)] * len(trees) for depth in depths}
-    for depth, fold, n_valid, f1 in measured.collect():
-        results[depth][fold] = (n_valid, f1)
-    return results
+def _validate(training: TrainingRows, fold_trees: Sequence[Node], depths: Sequence[int]) -> list[Row]:
+    """``n_valid`` and ``f1`` per ``max_depth`` and ``fold``. One pass counts every fold into its tree's leaves."""
+    segments, leaves = [], []
+    for depth in depths:
+        for fold, tree in enumerate(fold_trees):
+            for steps, node in tree.cut_at(depth).walk():
+                if not node.children:
+                    leaves.append((len(segments), depth, fold, node.prediction))
+                    segments.append(training.segment(fold, steps, inside=False))
+    predictions = local_frame(training.spark, leaves, "segment int, max_depth int, fold int, prediction double")
+    tallies = training.histogram(segments, ["label"]).selectExpr(
+        "segment", "n_delayed AS n_positive", "n - n_delayed AS n_negative"
+    )
+    outcomes = sum_outcomes(predictions.join(tallies, "segment", "left").fillna(0), ["max_depth", "fold"])
+    return outcomes.select("max_depth", "fold", n_outcomes().alias("n_valid"), weighted_f1().alias("f1")).collect()
+
+
+def _mean_f1(trials: Sequence[Row]) -> float | None:
+    known = [trial.f1 for trial in trials if trial.f1 is not None]
+    return fmean(known) if known else None

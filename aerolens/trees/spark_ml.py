@@ -18,18 +18,20 @@ from pyspark.sql import DataFrame, Row
 
 from aerolens.functions.sql_text import sql_name
 from aerolens.operators.features import FeatureSet
+from aerolens.operators.sampling import with_fold
 from aerolens.operators.vectors import slot_names
 from aerolens.operators.vocabulary import Vocabulary
-from aerolens.sources.folders import scratch_path
-from aerolens.trees.growth import MAX_BINS, MAX_DEPTH
+from aerolens.runtime.scratch import scratch_path
+from aerolens.trees.growth import DEFAULT_DEPTH
 from aerolens.trees.nodes import INDICATOR_THRESHOLD, NO_CHILD, Node
-from aerolens.trees.selection import DEPTHS, N_FOLDS, with_fold
+from aerolens.trees.selection import DEPTHS, N_FOLDS
+from aerolens.trees.training_rows import MAX_BINS
 
 # Spark ML refuses an empty category name, so every value is given this prefix.
 _PREFIX = "="
 
 
-def tree_estimator(features: FeatureSet, vocabulary: Vocabulary, seed: int, max_depth: int = MAX_DEPTH) -> Pipeline:
+def tree_estimator(features: FeatureSet, vocabulary: Vocabulary, seed: int, max_depth: int = DEFAULT_DEPTH) -> Pipeline:
     """Stages that index, one-hot encode and assemble the features, and fit a Gini tree to ``label``.
 
     The vector has the slots of :func:`aerolens.operators.vectors.slot_names`.

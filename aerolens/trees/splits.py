@@ -1,95 +1,58 @@
 """The search for Gini splits.
 
-Rows are reduced to a histogram of class counts per node, column and value, mostly before the shuffle.
-Running totals over the histogram then rate every threshold of every node at once. A category column is
-counted as one column however many indicators it stands for, so no vectors are built.
+Running totals over the histogram of class counts rate every threshold of every node at once. A category
+column is counted as one column however many indicators it stands for, so no vectors are built.
 """
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from aerolens.functions.sql_text import sql_double, sql_name, sql_string
-from aerolens.operators.features import FeatureSet, indicator_name
+from aerolens.functions.columns import item_at
+from aerolens.functions.sql_text import sql_double, sql_string
+from aerolens.operators.features import indicator_name
 from aerolens.operators.ranking import with_preceding
+from aerolens.trees.blocks import Segment
 from aerolens.trees.nodes import INDICATOR_THRESHOLD, Node
+from aerolens.trees.training_rows import TrainingRows
 
 # Impurities this close count as equal, so that rounding noise never decides a split.
 TOLERANCE = 1e-12
 
-_CHOICE = ("feature", "threshold", "n_left", "n_left_delayed")
+# The candidates that one task holds together.
+_RANGE = ("segment", "column_name", "range_no")
 
 
-def candidate_splits(
-    routed: DataFrame, features: FeatureSet, nodes: Sequence[Node], binned: Collection[str], many_values: bool
-) -> DataFrame:
-    """Every way to split one of ``nodes`` in two, with the row-weighted Gini ``impurity`` that it leaves.
+def best_splits(training: TrainingRows, nodes: Mapping[Node, Segment]) -> dict[Node, Row]:
+    """The split of each node that has one worth making. Ties go to the first name, then the lowest threshold.
 
-    ``routed`` has the features, ``label`` and ``node``, the row's position in ``nodes``. A threshold lies
-    midway between neighbouring values. A column in ``binned`` holds bin numbers, and its threshold is the
-    last bin that goes left. Set ``many_values`` if some column has too many values for one task.
+    A split has a ``feature`` and a ``threshold``, and sends ``n_left`` rows left, ``n_left_delayed`` of them delayed.
     """
-    is_category = f"input < {len(features.categories)}"
-    is_binned = _item("input", [str(column in binned) for column in features.columns])
-    running = with_preceding(
-        _histogram(routed, features),
-        ["node", "input"],
-        ["value", "category"],
-        sums=["n", "n_delayed"],
-        maxima=["value"],
-        large_groups=many_values,
-    )
-    midpoint = "(value_before + value) / 2"
-    has_midpoint = f"NOT {is_binned} AND value_before <= {midpoint} AND {midpoint} < value"
-    sides = running.selectExpr(
-        "node",
-        "input",
-        "range_no",
-        "category",
-        f"{_item('node', [f'{node.n_rows}L' for node in nodes])} AS n_node",
-        f"{_item('node', [f'{node.n_delayed}L' for node in nodes])} AS n_node_delayed",
-        f"IF({is_category}, n_node - n, n_before) AS n_left",
-        f"IF({is_category}, n_node_delayed - n_delayed, n_delayed_before) AS n_left_delayed",
-        f"CASE WHEN {is_category} THEN {INDICATOR_THRESHOLD}D WHEN {has_midpoint} THEN {midpoint}"
-        " ELSE value_before END AS threshold",
-    ).where("n_left > 0")
-    column_name = F.expr(_item("input", list(map(sql_string, features.columns))))
-    left = gini_cost("n_left", "n_left_delayed")
-    right = gini_cost("n_node - n_left", "n_node_delayed - n_left_delayed")
-    return sides.withColumns(
-        {
-            "feature": F.when(F.expr(is_category), indicator_name(column_name, "category")).otherwise(column_name),
-            "impurity": (left + right) / F.col("n_node"),
-        }
-    )
-
-
-def best_splits(candidates: DataFrame, nodes: Sequence[Node]) -> dict[Node, Row]:
-    """The split of each node that has one worth making. Ties go to the first name, then the lowest threshold."""
-    own_impurity = _item("node", [sql_double(node.gini) for node in nodes])
-    # What is collected is one row per distinct floating-point number within the tolerance of a lowest.
+    improving = _candidates(training, nodes).where(f"impurity < {gini_cost('n_node', 'n_node_delayed')} / n_node")
+    # Only one row is collected per distinct floating-point number within the tolerance of a range's lowest.
     shortlist = (
-        _near_lowest(candidates.where(f"impurity < {own_impurity}"), ["node", "input", "range_no"])
-        .groupBy("node", "impurity")
-        .agg(F.min(F.struct(*_CHOICE)).alias("choice"))
+        _near_lowest(improving, _RANGE)
+        .groupBy("segment", "column_name", "impurity")
+        .agg(F.expr("min(struct(feature, threshold, n_left, n_left_delayed)) AS split"))
         .collect()
     )
-    by_node: dict[Node, list[Row]] = {}
+    by_node, in_order = defaultdict(list), list(nodes)
     for row in shortlist:
-        by_node.setdefault(nodes[row.node], []).append(row)
+        by_node[in_order[row.segment]].append(row)
     chosen = {}
     for node, rows in by_node.items():
         lowest = min(row.impurity for row in rows)
         if node.gini - lowest > TOLERANCE:
-            chosen[node] = min(row.choice for row in rows if row.impurity <= lowest + TOLERANCE)
+            chosen[node] = min(row.split for row in rows if row.impurity <= lowest + TOLERANCE)
     return chosen
 
 
-def best_per_feature(candidates: DataFrame) -> DataFrame:
-    """Of the candidates of one node, each feature's best; ties go to the lowest threshold."""
-    shortlist = _near_lowest(candidates, ["node", "input", "range_no", "feature"])
-    feature = ["node", "input", "feature"]
+def best_per_feature(training: TrainingRows, node: Node, segment: Segment) -> DataFrame:
+    """Each feature's best split of one node; ties go to the lowest threshold."""
+    feature = ("segment", "column_name", "feature")
+    shortlist = _near_lowest(_candidates(training, {node: segment}), (*_RANGE, "feature"))
     return (
         _near_lowest(shortlist, feature)
         .groupBy(*feature)
@@ -98,32 +61,58 @@ def best_per_feature(candidates: DataFrame) -> DataFrame:
     )
 
 
-def gini_cost(n_rows: str, n_delayed: str) -> Column:
-    """Gini impurity times rows, from SQL for the two counts."""
-    return F.expr(f"2D * ({n_delayed}) * (({n_rows}) - ({n_delayed})) / greatest({n_rows}, 1)")
+def gini_cost(n_rows: str, n_delayed: str) -> str:
+    """SQL for Gini impurity times rows, from SQL for the two counts."""
+    return f"(2D * ({n_delayed}) * (({n_rows}) - ({n_delayed})) / greatest({n_rows}, 1))"
 
 
-def _histogram(routed: DataFrame, features: FeatureSet) -> DataFrame:
-    """The rows and the delayed rows per ``node``, ``input`` (the column's position) and value."""
-    # The unused key is a constant and not null, because null keys miss Spark's fast aggregation map.
-    cells = [
-        f"{position}, 0D, CAST({sql_name(column)} AS STRING)"
-        if column in features.categories
-        else f"{position}, CAST({sql_name(column)} AS DOUBLE), ''"
-        for position, column in enumerate(features.columns)
-    ]
+def _candidates(training: TrainingRows, nodes: Mapping[Node, Segment]) -> DataFrame:
+    """Every way to split one of ``nodes`` in two, with the row-weighted Gini ``impurity`` that it leaves.
+
+    Each value of a number sends the lower values left. Each category sends all other rows left.
+    """
+    running = with_preceding(
+        training.histogram(list(nodes.values()), training.features.columns),
+        group=["segment", "column_name"],
+        order=["value", "category"],
+        sums=["n", "n_delayed"],
+        maxima=["value"],
+        large_groups=training.is_large,
+    )
+    own_counts = item_at([(node.n_rows, node.n_delayed) for node in nodes], "array<bigint>", "segment")
+    feature = F.coalesce(indicator_name("column_name", "category"), "column_name")
+    left_cost = gini_cost("n_left", "n_left_delayed")
+    right_cost = gini_cost("n_node - n_left", "n_node_delayed - n_left_delayed")
     return (
-        routed.selectExpr("node", "label", f"stack({len(cells)}, {', '.join(cells)}) AS (input, value, category)")
-        .where("category IS NOT NULL")
-        .groupBy("node", "input", "value", "category")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(label = 1) AS n_delayed"))
+        running.withColumns({"feature": feature, "own_counts": own_counts})
+        .selectExpr(
+            *_RANGE,
+            "feature",
+            f"{_threshold(list(training.bin_edges))} AS threshold",
+            "own_counts[0] AS n_node",
+            "own_counts[1] AS n_node_delayed",
+            "IF(category IS NULL, n_before, n_node - n) AS n_left",
+            "IF(category IS NULL, n_delayed_before, n_node_delayed - n_delayed) AS n_left_delayed",
+            f"({left_cost} + {right_cost}) / n_node AS impurity",
+        )
+        .where("n_left > 0")
     )
 
 
+def _threshold(binned: Sequence[str]) -> str:
+    """SQL for a threshold that parts ``value`` from ``value_before``.
+
+    It is the midpoint, unless the values are bin edges, or the midpoint overflows or rounds up to ``value``.
+    """
+    midpoint = "(value_before + value) / 2"
+    return f"""
+        CASE WHEN category IS NOT NULL THEN {sql_double(INDICATOR_THRESHOLD)}
+             WHEN array_contains(array({", ".join(map(sql_string, binned))}), column_name) THEN value_before
+             WHEN value_before <= {midpoint} AND {midpoint} < value THEN {midpoint}
+             ELSE value_before
+        END"""
+
+
 def _near_lowest(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
     lowest = F.min("impurity").over(Window.partitionBy(*group))
     return candidates.withColumn("lowest", lowest).where(f"impurity <= lowest + {sql_double(TOLERANCE)}")
-
-
-def _item(index: str, constants: Sequence[str]) -> str:
-    return f"get(array({', '.join(constants)}), {index})"

@@ -5,6 +5,7 @@ import hashlib
 import json
 import math
 import re
+from collections import defaultdict
 from datetime import datetime
 
 import numpy as np
@@ -58,6 +59,25 @@ def to_time(text: str | None) -> datetime | None:
         return None
 
 
+def join_outcomes(photos: list[dict], times: list[dict], patience: int, last_batch: int) -> list[tuple]:
+    """What becomes of rows that carry their ``batch`` when they wait ``patience`` batches for a partner."""
+    outcomes = []
+    for side, rows, others in (("photos", photos, times), ("times", times, photos)):
+        by_id = defaultdict(list)
+        for other in others:
+            by_id[other["photo_id"]].append(other)
+        for row in rows:
+            key, values = row["photo_id"], (row.get("created_dt"), row.get("likes"))
+            partners = [other for other in by_id[key] if abs(other["batch"] - row["batch"]) <= patience]
+            if not key:
+                outcomes.append(("no_id", side, key, *values))
+            elif not partners:
+                outcomes.append(("waiting" if row["batch"] + patience > last_batch else "overdue", side, key, *values))
+            elif side == "photos":
+                outcomes += [("joined", "both", key, time["created_dt"], row["likes"]) for time in partners]
+    return outcomes
+
+
 def id_hash(flight: dict) -> int:
     return int(hashlib.md5((flight["_id"] or "").encode()).hexdigest()[:8], 16)
 

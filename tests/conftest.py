@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from aerolens.session import build_session
+from aerolens.runtime.session import build_session
 from tests import odd_rows
 from tests.support import write_tables
 
@@ -67,7 +67,9 @@ def as_if_huge(monkeypatch, settings):
     """Lower every size limit, so that small tables take the paths meant for very large ones."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     monkeypatch.setattr("aerolens.operators.joins.MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr("aerolens.operators.vocabulary.MAX_INLINE_VALUES", 2)
     monkeypatch.setattr("aerolens.trees.nodes.MAX_COMPILED_NODES", 2)
-    monkeypatch.setattr("aerolens.trees.growth.MAX_VALUES_PER_TASK", 2)
+    monkeypatch.setattr("aerolens.trees.training_rows.MAX_COUNTS_PER_TASK", 2)
+    monkeypatch.setattr("aerolens.trees.training_rows.BLOCK_BYTES", 8000)

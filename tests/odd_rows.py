@@ -28,7 +28,8 @@ BROKEN_JSON = [
 BROKEN_PHOTO_LINES = [
     "", "  ", "\t", ",", ",,,", "UserId,PhotoId,Filter,Likes", "UserId,PhotoId", "x,PhotoId,y,5", "1,p1", "1,p1,f,",
     "1,,f,3", '1,"p1",f,3', '1,p1,"a, b",3', '1,p1,"say ""hi""",3', '1,p1,"open, 3', '1,p1,"",3', '1,p1,"""",3',
-    '1,p1,a"b,3', '1,p1,"a"b,3', '1,p1, "a,b",3', '"1",p1,f,"1,204"', '1,p1,f,"', '1,p1,f,""', "1,p1,f,3,", "1,p1,f,3,4,5",
+    '1,p1,a"b,3', '1,p1,"a"b,3', '1,p1, "a,b",3', '"1",p1,f,"1,204"', '1,p1,f,"', '1,p1,f,""',
+    "1,p1,f,3,", "1,p1,f,3,4,5",
     "+1,p1,f,-007", "1 ,p1,f, 3", "1,p1,f,1\t2", "1,p1,f,1.2k", "٣,p1,f,３", "1,p1,f,3 ", "1,#p,f,back\\", "1, ,f, ",
     "9223372036854775807,p1,f,-9223372036854775808", "9223372036854775808,p1,f,0000000000000000000000012",
     '1,p1,"' + 'long "" field, ' * 3000 + '",3',
@@ -36,11 +37,12 @@ BROKEN_PHOTO_LINES = [
 
 BROKEN_TIME_LINES = [
     "", " ", ",", "PhotoId,CreatedDtTime", "PhotoId,other", "p1", "p1,", ",2022-01-01 00:00:00", "#p,\t", " , ",
-    '"p1","2022-01-01 00:00:00"', 'p1,"04.01.2022, 16:51"', 'p2,"open', "p2,2022-02-30 00:00:00", "p2,2024-02-29 23:59:59",
-    "p2,2022-01-01 24:00:00", "p2,2022-01-01 23:59:60", "p2,2022-01-01T00:00:00", "p2,2022-1-1 00:00:00", "p3,2022-01-01",
+    '"p1","2022-01-01 00:00:00"', 'p1,"04.01.2022, 16:51"', 'p2,"open',
+    "p2,2022-02-30 00:00:00", "p2,2024-02-29 23:59:59", "p2,2022-01-01 24:00:00", "p2,2022-01-01 23:59:60",
+    "p2,2022-01-01T00:00:00", "p2,2022-1-1 00:00:00", "p3,2022-01-01",
     "p3, 2022-01-01 00:00:00", "p3,2022-01-01 00:00:00 ", "p3,2022-01-01 00:00:00.", "p3,2022-01-01 00:00:00.5,extra",
-    "p3,2022-01-01 00:00:00.123456", "p3,2022-01-01 00:00:00.1234567", "p4,0000-01-01 00:00:00", "p4,1500-03-01 12:00:00",
-    "p4,2022-03-13 02:30:00",
+    "p3,2022-01-01 00:00:00.123456", "p3,2022-01-01 00:00:00.1234567", "p4,0000-01-01 00:00:00",
+    "p4,1500-03-01 12:00:00", "p4,2022-03-13 02:30:00",
 ]
 
 

@@ -21,7 +21,7 @@ from aerolens.plans import (
     training,
     training_sql,
 )
-from aerolens.streaming import ingest, monitoring, photo_joins, streaming_sql
+from aerolens.streaming import ingest, monitoring, photo_joins, streaming_sql, upsert
 from tests.support import assert_matches_sql
 
 
@@ -49,7 +49,7 @@ SQL = {
     photo_join.photo_join_job: jobs_sql.JOINED_LINES,
     photo_join.photo_join_incremental: jobs_sql.JOINED_LINES_WITH_SOURCES,
     ingest.stream_flight_ingest: streaming_sql.INGESTED_FLIGHTS,
-    ingest.stream_flight_upsert: streaming_sql.CURRENT_FLIGHTS,
+    upsert.stream_flight_upsert: streaming_sql.CURRENT_FLIGHTS,
     monitoring.stream_carrier_delays: streaming_sql.CARRIER_DELAYS,
     monitoring.stream_delay_alerts: streaming_sql.DELAY_ALERTS,
     monitoring.stream_daily_model_quality: streaming_sql.DAILY_MODEL_QUALITY,
@@ -57,6 +57,7 @@ SQL = {
 }
 
 SIZE_DEPENDENT = [
+    delays.longest_delays_per_origin,
     photos.photo_time_join,
     photos.photo_join_dropped_rows,
     photos.likes_by_filter_and_hour,

@@ -8,9 +8,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from aerolens.operators.bounded import local_frame
+from aerolens.runtime.folders import publish, read_folders, write_tables
+from aerolens.runtime.scratch import checkpointed, scratch_path, shared_folder
+from aerolens.runtime.sizing import local_frame
 from aerolens.sources.exports import CSV, TSV
-from aerolens.sources.folders import checkpointed, publish, scratch_path, shared_folder, write_tables
 from aerolens.sources.lines import numbered, read_lines
 from tests import odd_rows
 from tests.support import assert_same_rows, write_lines
@@ -27,7 +28,10 @@ def test_lines_are_numbered_across_input_splits(spark, tmp_path, settings, reque
     write_lines(tmp_path / "empty.txt", [])
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"1\r\n2\r\n3"))
 
-    rows = numbered(read_lines(spark, str(tmp_path))).collect()
+    with numbered(read_lines(spark, str(tmp_path))) as lines:
+        # Files would now be split differently, as they are when the cluster has lost an executor.
+        settings("spark.sql.files.maxPartitionBytes", 450)
+        rows = lines.collect()
 
     assert len(rows) == 805
     assert all(row.line_no == int(row.raw_line.split()[0]) for row in rows)
@@ -81,7 +85,7 @@ def test_overwriting_keeps_the_old_output(spark, tmp_path):
 
 def test_tables_without_rows_can_be_read(spark, tmp_path):
     write_tables(spark.range(3).selectExpr("id", "'full' AS table"), str(tmp_path / "out"), ["full", "empty"])
-    counts = [spark.read.schema("id bigint").parquet(str(tmp_path / "out" / name)).count() for name in ("full", "empty")]
+    counts = [read_folders(spark, [str(tmp_path / "out" / name)], "id bigint").count() for name in ("full", "empty")]
     assert counts == [3, 0]
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from aerolens.cli import main
-from aerolens.flights import FEATURES, FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from aerolens.jobs import jobs_sql
 from aerolens.jobs.delay_rules import delay_rules_job
 from aerolens.jobs.delay_study import flight_delay_job
@@ -57,7 +57,8 @@ def test_delay_study_writes_every_result(spark, odd_dir, json_files, tmp_path):
         lines = [line for line in parsed_lines(odd_dir, data_set) if line["status"] != "blank"]
         unusable = [(line["raw_line"],) for line in lines if not brute_force.usable([line])]
         assert_same_rows(table("unusable").where(f"data_set = '{data_set}'").select("raw_line"), unusable)
-        assert sum(row["count"] for row in table("unusable_counts").collect() if row.data_set == data_set) == len(unusable)
+        counts = table("unusable_counts").where(f"data_set = '{data_set}'").collect()
+        assert sum(row["count"] for row in counts) == len(unusable)
     sizes = {"longest_delays": 5, "class_shares": 5, "category_counts": 4, "depth_scores": 9, "holdout_metrics": 1}
     assert {name: table(name).count() for name in sizes} == sizes
     n_kept = sum(row.n for row in table("class_shares").collect() if row.stage == "after")
@@ -92,8 +93,8 @@ def test_holdout_lines_do_not_influence_the_tree(spark, odd_dir, tmp_path):
 
 
 def test_rules_cover_every_usable_flight_once(spark, data_dir, sample_dir):
-    flights, rules = brute_force.usable(stored_rows(data_dir, "flights_train")), delay_rules_job(spark, data_dir).collect()
-    pairs = []
+    flights = brute_force.usable(stored_rows(data_dir, "flights_train"))
+    rules, pairs = delay_rules_job(spark, data_dir).collect(), []
     for rule in rules:
         labels = [brute_force.label(flight) for flight in flights if brute_force.meets(flight, rule.rule)]
         assert (rule.n_rows, rule.n_delayed) == (len(labels), sum(labels))
@@ -144,7 +145,8 @@ def test_training_set_keeps_vocabulary_and_unusable_rows(spark, odd_dir, tmp_pat
 
 
 def test_photo_join_writes_plain_tab_separated_lines(spark, tmp_path, capsys):
-    write_lines(tmp_path / "photos" / "a.csv", ["UserId,PhotoId,Filter,Likes", "1,p,f,5", "2,p,f,6", "3,lone,f,7", "4,p"])
+    photo_lines = ["UserId,PhotoId,Filter,Likes", "1,p,f,5", "2,p,f,6", "3,lone,f,7", "4,p"]
+    write_lines(tmp_path / "photos" / "a.csv", photo_lines)
     write_lines(tmp_path / "times" / "a.csv", ["PhotoId,CreatedDtTime", "p,2022-01-01 10:00:00", ",never"])
     arguments = "photo-join", tmp_path / "photos", tmp_path / "times", tmp_path / "out"
 
@@ -152,8 +154,8 @@ def test_photo_join_writes_plain_tab_separated_lines(spark, tmp_path, capsys):
     assert sorted(text_of(tmp_path / "out" / "joined")) == ["p\t2022-01-01 10:00:00\t5", "p\t2022-01-01 10:00:00\t6"]
     rejected = spark.read.parquet(str(tmp_path / "out" / "rejected"))
     assert_same_rows(
-        rejected.selectExpr("side", "substring_index(file_name, '/', -2)", "verdict", "raw_line"),
-        [("photos", "photos/a.csv", "short", "4,p"), ("times", "times/a.csv", "empty_field", ",never")],
+        rejected.selectExpr("side", "substring_index(file_name, '/', -2)", "line_no", "verdict", "raw_line"),
+        [("photos", "photos/a.csv", 5, "short", "4,p"), ("times", "times/a.csv", 3, "empty_field", ",never")],
     )
     assert run(*arguments) == 1
     assert "exists already" in capsys.readouterr().err

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aerolens.operators.joins import HotKey, balanced_join, find_hot_keys, lookup_join
+from aerolens.operators.joins import HotKey, balanced_join, find_hot_keys, lookup_join, many_to_few_join, salted_join
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -19,19 +19,27 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_keys_that_are_hot_on_both_sides_give_every_pair(spark):
+    left, right = skewed(spark, 600, "a", 3), skewed(spark, 200, "b", 4)
+    (hot, *_) = find_hot_keys(["key"], left, right)
+    assert hot.left_slices > hot.right_slices > 1
+    assert_same_rows(balanced_join(left, right, ["key"]), left.join(right, "key"))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_same_rows_as_a_plain_join(spark, how):
     left, right = skewed(spark, 600, "a", 3), skewed(spark, 200, "b", 4)
-    assert find_hot_keys(left, right, ["key"])
-    assert_same_rows(balanced_join(left, right, ["key"], how), left.join(right, "key", how))
+    assert find_hot_keys(["key"], left)
+    assert_same_rows(many_to_few_join(left, right, ["key"], how), left.join(right, "key", how))
 
 
 @pytest.mark.parametrize("slices", [(1, 1), (5, 1), (1, 5), (3, 4)])
 def test_any_grid_gives_the_same_rows(spark, slices):
     left, right = skewed(spark, 60, "a", 3), skewed(spark, 40, "b", 2)
     hot_keys = [HotKey(row[0], *slices) for row in left.select(F.xxhash64("key")).distinct().collect()]
-    assert_same_rows(balanced_join(left, right, ["key"], hot_keys=hot_keys), left.join(right, "key"))
+    assert_same_rows(salted_join(left, right, ["key"], hot_keys), left.join(right, "key"))
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -43,11 +51,18 @@ def test_copies_of_a_hot_row_are_spread(spark, hot_side):
     assert largest_share(balanced_join(left, right, ["key"])) < 0.25
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_hot_null_keys_of_an_outer_join_are_spread(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
+    table = spark.range(30_000).selectExpr("id AS key", "id AS b")
+    assert largest_share(many_to_few_join(rows, table, ["key"], "left")) < 0.25
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_even_keys_are_not_salted(spark):
     side = spark.range(50_000).selectExpr("id AS key")
-    assert find_hot_keys(side, side, ["key"]) == []
-    assert find_hot_keys(side.limit(0), side.limit(0), ["key"]) == []
+    assert find_hot_keys(["key"], side, side) == []
+    assert find_hot_keys(["key"], side.limit(0), side.limit(0)) == []
 
 
 def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch):
@@ -63,6 +78,8 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch
 def test_unsafe_joins_are_refused(spark):
     side = spark.range(1)
     with pytest.raises(ValueError, match="join type"):
-        balanced_join(side, side, ["id"], "full")
+        many_to_few_join(side, side, ["id"], "full")
+    with pytest.raises(ValueError, match="only an inner join"):
+        salted_join(side, side, ["id"], [HotKey(0, 2, 2)], "left_anti")
     with pytest.raises(ValueError, match="same types"):
         balanced_join(side, side.selectExpr("int(id) AS id"), ["id"])

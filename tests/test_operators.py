@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from aerolens.functions.binning import bin_index
 from aerolens.functions.numbers import one_decimal, percent
 from aerolens.operators import metrics
-from aerolens.operators.bounded import collect_if_small, local_frame
 from aerolens.operators.merging import union_checked
 from aerolens.operators.profiling import summarize_numbers
 from aerolens.operators.ranking import with_preceding
 from aerolens.operators.vectors import one_hot
 from aerolens.operators.vocabulary import Vocabulary
 from aerolens.plans import delays
+from aerolens.runtime.sizing import collect_if_small, local_frame
 from tests.support import assert_same_rows, write_tables
 
 SPLITS = (0.0, 40.0, 100.0)
@@ -77,7 +77,7 @@ def test_collecting_is_all_or_nothing(spark, monkeypatch):
     assert len(collect_if_small(spark.range(5), 5)) == 5
     assert collect_if_small(spark.range(0), 5) == []
     assert collect_if_small(spark.range(6), 5) is None
-    monkeypatch.setattr("aerolens.operators.bounded.MAX_COLLECTED_BYTES", 100)
+    monkeypatch.setattr("aerolens.runtime.sizing.MAX_COLLECTED_BYTES", 100)
     assert collect_if_small(spark.sql("SELECT repeat('x', 200) AS text"), 5) is None
 
 

@@ -5,10 +5,10 @@ import re
 
 import pytest
 
-from aerolens.flights import FLIGHT_COLUMNS
+from aerolens.flights.records import FLIGHT_COLUMNS
 from aerolens.functions.text import single_spaced
-from aerolens.operators.bounded import local_frame
 from aerolens.plans.scans import flight_json_scan, photo_csv_scan, photo_time_csv_scan
+from aerolens.runtime.sizing import local_frame
 from aerolens.sources.flight_json import parse_flight_lines, read_flights
 from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, physical_plan, stored_rows, write_lines, write_tables

@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from aerolens.flights import labelled
+from aerolens.flights.labels import labelled
+from aerolens.flights.rebalancing import rebalance_by_id
 from aerolens.operators.profiling import estimate_distinct
-from aerolens.operators.rebalancing import rebalance_by_id
 from aerolens.operators.sampling import downsample_to_smallest, keyed_draw
 from aerolens.plans import delays, photos, profiles, samples
 from aerolens.plans.common_sql import NUMBERS

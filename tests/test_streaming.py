@@ -1,26 +1,26 @@
 """Streams resume after a stop without losing or doubling rows. Their final results are tested against SQL."""
 
 from collections import Counter
-from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aerolens.plans import photos_sql
-from aerolens.sources import folders
+from aerolens.runtime import folders
 from aerolens.sources.lines import stream_lines
-from aerolens.sources.tables import SCHEMAS, read_table
-from aerolens.streaming import ingest, monitoring, photo_joins, streaming_sql, tree_refresh
-from aerolens.streaming.batches import BatchLog
-from aerolens.streaming.replay import replay
+from aerolens.sources.tables import SCHEMAS, read_table, table_path
+from aerolens.streaming import ingest, monitoring, photo_joins, streaming_sql, tree_refresh, upsert
+from aerolens.streaming.batches import BatchFolders
+from aerolens.streaming.replay import replay_table
 from aerolens.trees.nodes import newest_model
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, stored_rows, write_lines, write_rows
 
 JOBS = {
     "ingest": (ingest.start_ingest, ["flight_lines"], ingest.read_ingested, streaming_sql.INGESTED_FLIGHTS),
-    "upsert": (ingest.start_upsert, ["flight_lines"], ingest.read_current_flights, streaming_sql.CURRENT_FLIGHTS),
+    "upsert": (upsert.start_upsert, ["flight_lines"], upsert.read_current_flights, streaming_sql.CURRENT_FLIGHTS),
     "carriers": (
         monitoring.start_carrier_delays,
         ["flights_train"],
@@ -94,7 +94,7 @@ def test_a_batch_that_fails_halfway_is_redone(spark, tmp_path, monkeypatch):
     assert_same_rows(ingest.read_quarantine(spark, output).select("line_no", "raw_line"), [(3, "broken")])
 
 
-def test_upsert_ignores_older_lines_and_leaves_other_weeks_alone(spark, tmp_path):
+def test_upsert_ignores_older_lines_and_rewrites_nothing(spark, tmp_path):
     files = {
         "2.json": ['{"_id": "A_2023-01-02_1", "dist": 1}', '{"_id": "A_2023-02-06_2", "dist": 2, "dofW": 1}'],
         "3.json": ['{"_id": "A_2023-02-06_2", "dist": 3}'],
@@ -103,57 +103,95 @@ def test_upsert_ignores_older_lines_and_leaves_other_weeks_alone(spark, tmp_path
     }
     for name, lines in files.items():
         write_lines(tmp_path / "in" / name, lines)
-        ingest.start_upsert(stream_lines(spark, str(tmp_path / "in")), str(tmp_path / "out")).awaitTermination()
-    current = ingest.read_current_flights(spark, str(tmp_path / "out"))
+        upsert.start_upsert(stream_lines(spark, str(tmp_path / "in")), str(tmp_path / "out")).awaitTermination()
+    current = upsert.read_current_flights(spark, str(tmp_path / "out"))
     assert_same_rows(current.select("dist", "dofw"), [(1.0, None), (3.0, None)])
-    assert len(list(tmp_path.glob("out/batch=*/week=2023-01-02"))) == 1
-
-
-def test_replay_gives_several_batches(spark, sample_dir, tmp_path):
-    flights = read_table(spark, sample_dir, "flights_train")
-    monitoring.start_carrier_delays(replay(flights), str(tmp_path)).awaitTermination()
-    log = BatchLog(spark, str(tmp_path))
-    totals = [log.read("figures", "n_flights bigint", [batch]).groupBy().sum().first()[0] for batch in log.batch_ids()]
+    written = BatchFolders(spark, str(tmp_path / "out"))
+    assert_same_rows(written.read("records", "dist double"), zip([1.0, 2.0, 3.0, 4.0]))
+    assert_same_rows(written.read("superseded", "batch_id bigint"), zip([0, 2]))
+
+
+def test_upsert_keeps_one_of_a_line_that_is_delivered_again(spark, tmp_path):
+    line = {"file_name": "f", "line_no": 1, "data_set": "train", "raw_line": '{"_id": "undated"}'}
+    inbox, output = tmp_path / "inbox.parquet", str(tmp_path / "out")
+    for delivery in range(3):
+        write_rows(inbox / f"{delivery}.parquet", [line], SCHEMAS["flight_lines"])
+        upsert.start_upsert(stream_lines(spark, str(inbox)), output).awaitTermination()
+    assert upsert.read_current_flights(spark, output).count() == 1
+
+
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_replay_gives_several_batches(spark, sample_dir, tmp_path, n_files):
+    flights, output = read_table(spark, sample_dir, "flights_train"), str(tmp_path / "out")
+    flights.repartition(n_files).write.parquet(table_path(str(tmp_path), "flights_train"))
+    monitoring.start_carrier_delays(replay_table(spark, str(tmp_path), "flights_train"), output).awaitTermination()
+    written = BatchFolders(spark, output)
+    figures = [written.read("figures", "n_flights bigint", [batch_id]) for batch_id in written.batch_ids()]
+    totals = [table.groupBy().sum().first()[0] for table in figures]
     assert len(set(totals)) >= 3 and totals == sorted(totals) and totals[-1] == flights.count()
 
 
 def test_expiring_join_reports_overdue_rows_and_forgets_them(spark, tmp_path):
-    schemas = {
-        "photos": "photo_id string, likes bigint, arrived_at timestamp",
-        "times": "photo_id string, created_dt timestamp_ntz, arrived_at timestamp",
-    }
-
-    def arrive(day: int, **ids: list):
-        for side, schema in schemas.items():
-            moment = datetime(2024, 1, day, tzinfo=UTC)
-            rows = [{"photo_id": key, "likes": at, "arrived_at": moment} for at, key in enumerate(ids[side])]
-            write_rows(tmp_path / side / f"{day}.parquet", rows, schema)
-        streams = [spark.readStream.schema(schema).parquet(str(tmp_path / side)) for side, schema in schemas.items()]
-        query = photo_joins.start_expiring_photo_join(*streams, str(tmp_path / "out"), timedelta(days=2), n_salts=3)
-        query.awaitTermination()
-        return query.lastProgress
-
-    arrive(1, photos=["hot"] * 20 + ["photo first", "too early", None, ""], times=["hot", "time first", "lone", "lone", ""])
-    forget_last_commit(tmp_path / "out")
-    arrive(3, photos=["time first"], times=["photo first"])
-    progress = arrive(9, photos=["waiting"], times=["too early"])
-
-    outcomes = photo_joins.read_join_outcomes(spark, str(tmp_path / "out")).select("outcome", "photo_id")
+    output = tmp_path / "out"
+
+    def arrive(number: int, photos: list, photo_times: list) -> None:
+        streams = []
+        for table, ids in (("photos", photos), ("photo_times", photo_times)):
+            write_rows(tmp_path / table / f"{number}.parquet", [{"photo_id": key} for key in ids], SCHEMAS[table])
+            streams.append(spark.readStream.schema(SCHEMAS[table]).parquet(str(tmp_path / table)))
+        photo_joins.start_photo_join(*streams, str(output), patience=2).awaitTermination()
+
+    arrive(0, ["hot"] * 20 + ["photo first", "too early", None, ""], ["hot", "time first", "lone", "lone", ""])
+    arrive(1, ["time first"], [])
+    arrive(2, [], ["photo first"])
+    forget_last_commit(output)
+    arrive(3, ["hot"], ["too early"])
+    arrive(4, ["new"], [])
+
+    outcomes = photo_joins.read_join_outcomes(spark, str(output), patience=2).select("outcome", "side", "photo_id")
     assert Counter(map(tuple, outcomes.collect())) == {
-        ("joined", "hot"): 20,
-        ("joined", "photo first"): 1,
-        ("joined", "time first"): 1,
-        ("time_overdue", "too early"): 1,
-        ("photo_overdue", "lone"): 2,
-        ("no_id", None): 1,
-        ("no_id", ""): 2,
+        ("joined", "both", "hot"): 20,
+        ("joined", "both", "photo first"): 1,
+        ("joined", "both", "time first"): 1,
+        ("overdue", "photos", "too early"): 1,
+        ("overdue", "times", "lone"): 2,
+        ("waiting", "photos", "hot"): 1,
+        ("waiting", "photos", "new"): 1,
+        ("waiting", "times", "too early"): 1,
+        ("no_id", "photos", None): 1,
+        ("no_id", "photos", ""): 1,
+        ("no_id", "times", ""): 1,
     }
-    assert progress["stateOperators"][0]["numRowsTotal"] == 1 + 3
+
+    # The join no longer reads its first batch, so it does not notice that these files were spoiled.
+    for file in output.glob("batch=0/arrivals/part-*"):
+        file.write_bytes(b"spoiled for the test")
+    arrive(5, [], ["new"])
+    assert photo_joins.read_photo_pairs(spark, str(output)).where("photo_id = 'new'").count() == 1
+
+
+@pytest.mark.parametrize("case", ["sample", "odd", "empty", "huge"])
+def test_expiring_join_of_the_stored_tables(spark, tmp_path, monkeypatch, request, case):
+    if case == "huge":
+        request.getfixturevalue("as_if_huge")
+    data_dir = request.getfixturevalue("odd_dir" if case == "huge" else f"{case}_dir")
+    monkeypatch.setattr(photo_joins, "scratch_path", lambda *_: str(tmp_path))
+
+    outcomes = photo_joins.stream_photo_join_with_expiry(spark, data_dir)
+
+    photos, times = (
+        [row | {"batch": wave} for wave in range(4) for row in pq.read_table(side / f"wave-{wave}").to_pylist()]
+        for side in (tmp_path / "photos", tmp_path / "times")
+    )
+    for delivered, table in ((photos, "photos"), (times, "photo_times")):
+        assert [row["photo_id"] for row in delivered] == [row["photo_id"] for row in stored_rows(data_dir, table)]
+    assert_same_rows(outcomes, brute_force.join_outcomes(photos, times, patience=1, last_batch=3))
 
 
 def test_refreshed_trees_learn_only_from_earlier_training_lines(spark, odd_dir, tmp_path):
     lines = stored_rows(odd_dir, "flight_lines")
-    batches = [[line for line in lines if line["file_name"] == name] for name in ("train-0", "test-0", "train-1", "test-1")]
+    files = "train-0", "test-0", "train-1", "test-1"
+    batches = [[line for line in lines if line["file_name"] == name] for name in files]
     inbox, output = tmp_path / "inbox.parquet", tmp_path / "out"
     policy = tree_refresh.RefreshPolicy(min_new_flights=10, window=2, max_depth=2)
     for number, batch in enumerate(batches):
@@ -172,12 +210,13 @@ def test_refreshed_trees_learn_only_from_earlier_training_lines(spark, odd_dir,
             scored = model_id is not None and brute_force.has_numbers(flight)
             share = brute_force.delayed_share(trees[model_id], flight) if scored else None
             expected.append((flight["file_name"], flight["line_no"], model_id, share))
-    scores = tree_refresh.read_scored_flights(spark, str(output)).select("file_name", "line_no", "model_id", "p_delayed")
-    assert_same_rows(scores, expected)
+    scores = tree_refresh.read_scored_flights(spark, str(output))
+    assert_same_rows(scores.select("file_name", "line_no", "model_id", "p_delayed"), expected)
     assert tree_refresh.read_refreshed_trees(spark, str(output)).count() == sum(map(len, trees.values()))
 
 
 def test_refreshed_trees_predict_the_sample_holdout(spark, sample_dir):
     scored = tree_refresh.stream_tree_refresh(spark, sample_dir)
     assert scored.select("model_id").dropna().distinct().count() >= 2
-    assert brute_force.mean_recall(scored.where("data_set = 'test'").select("label", "prediction").dropna().collect()) > 0.65
+    holdout = scored.where("data_set = 'test'").select("label", "prediction").dropna()
+    assert brute_force.mean_recall(holdout.collect()) > 0.65

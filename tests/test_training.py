@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from aerolens.flights import usable
-from aerolens.operators.rebalancing import rebalance_at_random
+from aerolens.flights.labels import usable
+from aerolens.flights.rebalancing import rebalance_at_random
 from aerolens.plans import training
 from aerolens.sources.tables import read_table
 from tests import brute_force

@@ -8,12 +8,13 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from aerolens.flights import FEATURES, usable
-from aerolens.operators.bounded import local_frame
+from aerolens.flights.labels import usable
+from aerolens.flights.records import FEATURES
 from aerolens.operators.features import FeatureSet
 from aerolens.operators.vectors import assemble_vectors
 from aerolens.operators.vocabulary import Vocabulary
 from aerolens.plans.saved_trees import saved_tree_json
+from aerolens.runtime.sizing import local_frame
 from aerolens.sources.tables import read_table
 from aerolens.trees import spark_ml
 from aerolens.trees.describing import leaf_rules, paths_of, trace_paths
@@ -22,6 +23,7 @@ from aerolens.trees.model import TreeModel
 from aerolens.trees.nodes import NODE_SCHEMA, Node, load_if_small, node_table
 from aerolens.trees.rules import apply_rules
 from aerolens.trees.scoring import score, score_stored, tally_leaves
+from aerolens.trees.training_rows import packed
 from tests import brute_force
 from tests.support import assert_same_rows, stored_rows
 
@@ -41,7 +43,7 @@ def flight_rows(odd_dir):
 def by_path(tree: Node) -> dict[str, tuple]:
     return {
         path: (*((node.feature, node.threshold) if node.children else (None, None)), node.n_on_time, node.n_delayed)
-        for path, node in tree.walk()
+        for path, node in tree.by_path().items()
     }
 
 
@@ -59,7 +61,8 @@ def test_trees_grown_together_equal_brute_force(flights, flight_rows):
         [row for row in flight_rows if brute_force.label(row)],
         [],
     ]
-    trees = grow_trees(flights.repartition(5), FEATURES, subsets, max_depth=8)
+    with packed(flights.repartition(5), FEATURES, subsets) as training:
+        trees = grow_trees(training, max_depth=8)
     assert [by_path(tree) for tree in trees] == [brute_force.grow(part, 8) for part in parts]
     assert by_path(trees[0].cut_at(3)) == brute_force.grow(flight_rows, 3)
 
@@ -91,9 +94,9 @@ def test_bad_settings_are_refused(flights):
 
 def test_a_very_deep_tree(spark):
     depth = 150
-    tree = Node.leaf(0, 1, 0)
+    tree = Node.leaf(1, 0)
     for limit in range(depth):
-        tree = Node(0, limit + 2, 0, 0.0, "x", limit + 0.5, (tree, Node.leaf(0, 1, 0)))
+        tree = Node(0, limit + 2, 0, 0.0, "x", limit + 0.5, (tree, Node.leaf(1, 0)))
     nodes = node_table(spark, {0: tree.renumbered()})
     scored = score_stored(spark.range(depth + 1).selectExpr("double(id) AS x"), ONE_NUMBER, nodes)
     assert_same_rows(scored.select("x", "leaf_no"), [(float(x), depth + x) for x in range(depth + 1)])
