@@ -1,4 +1,8 @@
-"""Splitting of comma-separated lines into fields."""
+"""Splitting of comma-separated lines into fields.
+
+Spark's ``from_csv`` pads or cuts a line to the schema. These functions keep all its fields, so that a
+caller can tell a short or over-long line from a sound one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +19,13 @@ def split_plain(line: ColumnOrName) -> Column:
 
 
 def split_quoted(line: ColumnOrName) -> Column:
-    """The fields of a line in which a field that starts with a quote may hold commas.
+    """The fields of a line in which a field that starts with a quote may hold commas and doubled quotes.
 
-    An unclosed quote runs to the end of the line. Fields keep their quotes; see :func:`unquote`.
+    An unclosed quote runs to the end of the line. Only lines that have a quote pay for the patterns.
     """
     field_pattern = F.lit(rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)')
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), field_pattern, 1)
-    return F.when(as_column(line).contains('"'), quoted).otherwise(split_plain(line))
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), field_pattern, 1)
+    return F.when(as_column(line).contains('"'), F.transform(as_written, _unquote)).otherwise(split_plain(line))
 
 
 def field_at(fields: ColumnOrName, position: int) -> Column:
@@ -29,9 +33,7 @@ def field_at(fields: ColumnOrName, position: int) -> Column:
     return F.nullif(F.get(fields, position), F.lit(""))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field without its enclosing quotes and with doubled quotes undone; null if empty."""
+def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    text = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), F.nullif(text, F.lit(""))).otherwise(field)
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)

@@ -53,18 +53,22 @@ def run_photo_join(spark: SparkSession, photos: str, times: str, output: str) ->
 def run_incremental_photo_join(spark: SparkSession, photos: str, times: str, output: str) -> DataFrame:
     """Take in the files that no earlier run on ``output`` has seen, and add the pairs that they complete.
 
-    Returns all pairs so far, each with the file and line of both its sources. A run without new files
-    changes nothing, and one that was stopped is finished by the next. Files must not change once they have
-    arrived, and both locations must be of one kind: text files or archives.
+    Returns all pairs so far. A run without new files changes nothing, and one that was stopped is finished
+    by the next. Files must not change once they have arrived, and both locations must be of one kind: text
+    files or archives.
     """
-    folders = BatchFolders(spark, output)
     arriving = union_checked(
         stream_lines(spark, photos).withColumn("side", F.lit(PHOTOS.side)),
         stream_lines(spark, times).withColumn("side", F.lit(TIMES.side)),
     )
-    folders.follow(arriving, _add_files).awaitTermination()
+    BatchFolders(spark, output).follow(arriving, _add_files).awaitTermination()
+    return read_line_pairs(spark, output)
+
+
+def read_line_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """All pairs of an incremental join so far, each with the file and line of both its sources."""
     sources = "photo_file", "photo_line", "time_file", "time_line"
-    return _LINE_JOIN.pairs(folders).select(*sources, "photo_id", "created_dt", "likes")
+    return _LINE_JOIN.pairs(BatchFolders(spark, output)).select(*sources, "photo_id", "created_dt", "likes")
 
 
 def photo_join_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,7 @@ def saved_tree_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics.accuracy().alias("accuracy"),
         metrics.weighted_f1().alias("weighted_f1"),
     )
+    # This window holds one row per tree.
     return scores.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("weighted_f1"), "model_id")) == 1)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import evaluated_once
-from aerolens.functions.delimited import field_at, split_plain, split_quoted, unquote
+from aerolens.functions.delimited import field_at, split_plain, split_quoted
 from aerolens.functions.text import strict_bigint, strict_timestamp
 
 
@@ -117,6 +117,6 @@ def _quoted_fields(lines: DataFrame, layout: Layout) -> DataFrame:
             "file_name",
             "line_no",
             F.size("fields").alias("n_fields"),
-            *[unquote(field_at("fields", position)).alias(name) for position, name in enumerate(layout.header)],
+            *[field_at("fields", position).alias(name) for position, name in enumerate(layout.header)],
         )
     )

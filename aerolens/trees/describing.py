@@ -111,6 +111,7 @@ def as_json(paths: DataFrame, exact: bool = True) -> DataFrame:
     separator = F.when(last_step["side"] == "R", ",").otherwise("")
     branch = F.concat(separator, opened(F.translate(_condition(last_step, exact), "()", "")))
     pieces = _pieces(paths, opening=branch, leaf=named(_outcome()), closing=F.lit("]}"))
+    # What is gathered for a tree is the very text of its output row.
     body = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "")
     return pieces.groupBy("model_id").agg(F.concat(opened(F.lit("Root")), body, F.lit("]}")).alias("tree_json"))
 

@@ -30,10 +30,9 @@ def best_splits(training: TrainingRows, nodes: Mapping[Node, Segment]) -> dict[N
 
     A split has a ``feature`` and a ``threshold``, and sends ``n_left`` rows left, ``n_left_delayed`` of them delayed.
     """
-    improving = _candidates(training, nodes).where(f"impurity < {gini_cost('n_node', 'n_node_delayed')} / n_node")
     # Only one row is collected per distinct floating-point number within the tolerance of a range's lowest.
     shortlist = (
-        _near_lowest(improving, _RANGE)
+        _near_lowest(_candidates(training, nodes), _RANGE)
         .groupBy("segment", "column_name", "impurity")
         .agg(F.expr("min(struct(feature, threshold, n_left, n_left_delayed)) AS split"))
         .collect()
@@ -69,7 +68,8 @@ def gini_cost(n_rows: str, n_delayed: str) -> str:
 def _candidates(training: TrainingRows, nodes: Mapping[Node, Segment]) -> DataFrame:
     """Every way to split one of ``nodes`` in two, with the row-weighted Gini ``impurity`` that it leaves.
 
-    Each value of a number sends the lower values left. Each category sends all other rows left.
+    Each value of a number sends the lower values left, and each category sends all other rows left. Where
+    there are none, that is no split, and the impurity is null.
     """
     running = with_preceding(
         training.histogram(list(nodes.values()), training.features.columns),
@@ -83,19 +83,15 @@ def _candidates(training: TrainingRows, nodes: Mapping[Node, Segment]) -> DataFr
     feature = F.coalesce(indicator_name("column_name", "category"), "column_name")
     left_cost = gini_cost("n_left", "n_left_delayed")
     right_cost = gini_cost("n_node - n_left", "n_node_delayed - n_left_delayed")
-    return (
-        running.withColumns({"feature": feature, "own_counts": own_counts})
-        .selectExpr(
-            *_RANGE,
-            "feature",
-            f"{_threshold(list(training.bin_edges))} AS threshold",
-            "own_counts[0] AS n_node",
-            "own_counts[1] AS n_node_delayed",
-            "IF(category IS NULL, n_before, n_node - n) AS n_left",
-            "IF(category IS NULL, n_delayed_before, n_node_delayed - n_delayed) AS n_left_delayed",
-            f"({left_cost} + {right_cost}) / n_node AS impurity",
-        )
-        .where("n_left > 0")
+    return running.withColumns({"feature": feature, "own_counts": own_counts}).selectExpr(
+        *_RANGE,
+        "feature",
+        f"{_threshold(list(training.bin_edges))} AS threshold",
+        "own_counts[0] AS n_node",
+        "own_counts[1] AS n_node_delayed",
+        "IF(category IS NULL, n_before, n_node - n) AS n_left",
+        "IF(category IS NULL, n_delayed_before, n_node_delayed - n_delayed) AS n_left_delayed",
+        f"IF(n_left > 0, ({left_cost} + {right_cost}) / n_node, NULL) AS impurity",
     )
 
 

@@ -13,6 +13,7 @@ from aerolens.jobs.delay_rules import delay_rules_job
 from aerolens.jobs.delay_study import flight_delay_job
 from aerolens.jobs.photo_join import run_incremental_photo_join
 from aerolens.operators.vocabulary import Vocabulary
+from aerolens.plans import delays_sql
 from aerolens.sources.exports import CSV, DelimitedFormat
 from aerolens.sources.tables import table_path
 from tests import brute_force
@@ -67,6 +68,7 @@ def test_delay_study_writes_every_result(spark, odd_dir, json_files, tmp_path):
     assert text_of(output / "tree_text")[0] == f"  If ({root.feature} <= {root.threshold})"
     assert json.loads(*text_of(output / "tree_json"))["children"][1]["name"] == f"{root.feature} > {root.threshold}"
     assert table("features").count() == table("model/vocabulary").count() + 5
+    assert_same_rows(table("predictions"), flight_delay_job(spark, odd_dir))
 
     assert run("score", output / "model", table_path(odd_dir, "flights_test"), tmp_path / "scored") == 0
     scored = brute_force.usable(spark.read.parquet(str(tmp_path / "scored")).collect())
@@ -120,6 +122,16 @@ def test_exploration_offers_its_rows_to_sql(spark, odd_dir, json_files, tmp_path
     assert_same_rows(spark.sql("SELECT * FROM train_flights"), expected)
 
 
+def test_sql_text_and_named_reports(spark, odd_dir, json_files, tmp_path):
+    query = "SELECT count(depdelay) AS n FROM train_flights WHERE dofW = 1"
+    assert run("sql", json_files / "train", tmp_path / "answer", "--query", query) == 0
+    n = sum(line["dofw"] == 1 and line["depdelay"] is not None for line in parsed_lines(odd_dir, "train"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [(n,)])
+
+    assert run("report", odd_dir, tmp_path / "report", "--name", "late_count_by_carrier") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "report")), odd_dir, delays_sql.LATE_COUNT_BY_CARRIER)
+
+
 @pytest.mark.parametrize("job", ["load", "strict-load"])
 def test_loaded_rows(spark, odd_dir, json_files, tmp_path, job):
     assert run(job, json_files / "train", tmp_path / "out", "--data-set", "train") == 0

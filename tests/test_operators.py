@@ -12,12 +12,12 @@ from aerolens.functions.numbers import one_decimal, percent
 from aerolens.operators import metrics
 from aerolens.operators.merging import union_checked
 from aerolens.operators.profiling import summarize_numbers
-from aerolens.operators.ranking import with_preceding
+from aerolens.operators.ranking import contenders, top_rows, with_preceding
 from aerolens.operators.vectors import one_hot
 from aerolens.operators.vocabulary import Vocabulary
 from aerolens.plans import delays
-from aerolens.runtime.sizing import collect_if_small, local_frame
-from tests.support import assert_same_rows, write_tables
+from aerolens.runtime.sizing import collect_if_small, local_frame, spread_if_small
+from tests.support import assert_same_rows, physical_plan, write_tables
 
 SPLITS = (0.0, 40.0, 100.0)
 VALUES = [-1.0, -0.0, 39.9, 40.0, 100.0, 100.5, math.inf, math.nan, None]
@@ -73,6 +73,21 @@ def test_carriers_come_worst_first(spark, odd_dir):
     assert counts == sorted(counts, reverse=True)
 
 
+@pytest.mark.parametrize("k", [1, 5])
+def test_contenders_hold_the_top_rows_and_little_else(spark, k):
+    groups = {"spread": range(3000), "tied": [7] * 20 + [3] * 20, "few": [1, 2], None: [5, 6, 6]}
+    values = [(group, value, at) for group, members in groups.items() for at, value in enumerate(members)]
+    rows, order = local_frame(spark, values, "part string, x int, at int"), [F.desc("x"), "at"]
+    kept = contenders(rows, "x", k, ["part"])
+    assert_same_rows(top_rows(kept, order, k, ["part"]), top_rows(rows, order, k, ["part"]))
+    assert kept.where("part = 'spread'").count() <= 2 * k
+
+
+def test_only_small_inputs_are_spread(spark):
+    sizes = {10: False, 200_000: spark.sparkContext.defaultParallelism > 1, 10**10: False}
+    assert {n: "Exchange" in physical_plan(spread_if_small(spark.range(n))) for n in sizes} == sizes
+
+
 def test_collecting_is_all_or_nothing(spark, monkeypatch):
     assert len(collect_if_small(spark.range(5), 5)) == 5
     assert collect_if_small(spark.range(0), 5) == []

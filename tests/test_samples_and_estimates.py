@@ -4,7 +4,10 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aerolens.flights.labels import labelled
 from aerolens.flights.rebalancing import rebalance_by_id
@@ -12,7 +15,7 @@ from aerolens.operators.profiling import estimate_distinct
 from aerolens.operators.sampling import downsample_to_smallest, keyed_draw
 from aerolens.plans import delays, photos, profiles, samples
 from aerolens.plans.common_sql import NUMBERS
-from aerolens.sources.tables import read_table
+from aerolens.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, stored_rows
 
@@ -127,3 +130,15 @@ def test_monthly_users(spark, data_dir):
     for month, n_rows, *distinct in exact:
         assert estimates[month].n_rows == n_rows
         assert list(estimates[month][2:]) == pytest.approx(distinct, rel=0.05, abs=2)
+
+
+@pytest.mark.parametrize("sample", [samples.flight_random_sample, samples.stratified_downsample])
+def test_random_samples_part_copies_and_ignore_input_splits(spark, tmp_path, settings, sample):
+    copies = pa.table({"_id": ["same"] * 20_000, "depdelay": [0.0] * 20_000, "dist": [0.0] * 10_000 + [1.0] * 10_000})
+    pq.write_table(copies, table_path(str(tmp_path), "flights_train"), row_group_size=500)
+    whole = sample(spark, str(tmp_path)).collect()
+    assert 0 < sum(row.dist for row in whole) < 10_000
+
+    settings("spark.sql.files.maxPartitionBytes", 1000)
+    assert sample(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(sample(spark, str(tmp_path)), whole)

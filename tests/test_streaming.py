@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aerolens.cli import main
 from aerolens.plans import photos_sql
 from aerolens.runtime import folders
 from aerolens.sources.lines import stream_lines
@@ -14,37 +15,21 @@ from aerolens.sources.tables import SCHEMAS, read_table, table_path
 from aerolens.streaming import ingest, monitoring, photo_joins, streaming_sql, tree_refresh, upsert
 from aerolens.streaming.batches import BatchFolders
 from aerolens.streaming.replay import replay_table
-from aerolens.trees.nodes import newest_model
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, stored_rows, write_lines, write_rows
 
+# Each command's input tables, the reader of its output, and the SQL for its final result.
 JOBS = {
-    "ingest": (ingest.start_ingest, ["flight_lines"], ingest.read_ingested, streaming_sql.INGESTED_FLIGHTS),
-    "upsert": (upsert.start_upsert, ["flight_lines"], upsert.read_current_flights, streaming_sql.CURRENT_FLIGHTS),
-    "carriers": (
-        monitoring.start_carrier_delays,
-        ["flights_train"],
-        monitoring.read_carrier_delays,
-        streaming_sql.CARRIER_DELAYS,
-    ),
-    "alerts": (
-        monitoring.start_delay_alerts,
-        ["flights_test", "saved_trees"],
-        monitoring.read_delay_alerts,
-        streaming_sql.DELAY_ALERTS,
-    ),
-    "quality": (
-        monitoring.start_model_quality,
+    "ingest": (["flight_lines"], ingest.read_ingested, streaming_sql.INGESTED_FLIGHTS),
+    "upsert": (["flight_lines"], upsert.read_current_flights, streaming_sql.CURRENT_FLIGHTS),
+    "carrier-delays": (["flights_train"], monitoring.read_carrier_delays, streaming_sql.CARRIER_DELAYS),
+    "alerts": (["flights_test", "saved_trees"], monitoring.read_delay_alerts, streaming_sql.DELAY_ALERTS),
+    "model-quality": (
         ["flights_test", "saved_trees"],
         monitoring.read_model_quality,
         streaming_sql.DAILY_MODEL_QUALITY,
     ),
-    "join": (
-        photo_joins.start_photo_join,
-        ["photos", "photo_times"],
-        photo_joins.read_photo_pairs,
-        photos_sql.PHOTO_TIME_JOIN,
-    ),
+    "photo-stream": (["photos", "photo_times"], photo_joins.read_photo_pairs, photos_sql.PHOTO_TIME_JOIN),
 }
 
 
@@ -58,17 +43,18 @@ def forget_last_commit(output: Path) -> None:
 
 @pytest.mark.parametrize("job", JOBS)
 def test_a_repeated_batch_changes_nothing(spark, odd_dir, tmp_path, job):
-    start, tables, read, sql = JOBS[job]
+    tables, read, sql = JOBS[job]
     output = tmp_path / "output"
 
-    def source(table: str, half: int):
+    def deliver(table: str, half: int) -> str:
         if table == "saved_trees":
-            return newest_model(read_table(spark, odd_dir, table))
-        write_rows(tmp_path / table / f"{half}.parquet", stored_rows(odd_dir, table)[half::2], SCHEMAS[table])
-        return spark.readStream.schema(SCHEMAS[table]).parquet(str(tmp_path / table))
+            return table_path(odd_dir, table)
+        inbox = table_path(str(tmp_path), table)
+        write_rows(Path(inbox, f"{half}.parquet"), stored_rows(odd_dir, table)[half::2], SCHEMAS[table])
+        return inbox
 
     for half in (1, 0):
-        start(*(source(table, half) for table in tables), str(output)).awaitTermination()
+        assert main([job, *(deliver(table, half) for table in tables), str(output)]) == 0
         assert read(spark, str(output)).count() > 0
         forget_last_commit(output)
     assert_matches_sql(read(spark, str(output)), odd_dir, sql)

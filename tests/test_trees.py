@@ -2,13 +2,17 @@
 
 import json
 import math
+import subprocess
+import sys
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from aerolens.flights.labels import usable
+from aerolens.flights.rebalancing import rebalance_at_random
 from aerolens.flights.records import FEATURES
 from aerolens.operators.features import FeatureSet
 from aerolens.operators.vectors import assemble_vectors
@@ -16,13 +20,14 @@ from aerolens.operators.vocabulary import Vocabulary
 from aerolens.plans.saved_trees import saved_tree_json
 from aerolens.runtime.sizing import local_frame
 from aerolens.sources.tables import read_table
-from aerolens.trees import spark_ml
+from aerolens.trees import blocks, spark_ml
 from aerolens.trees.describing import leaf_rules, paths_of, trace_paths
 from aerolens.trees.growth import grow_tree, grow_trees
 from aerolens.trees.model import TreeModel
 from aerolens.trees.nodes import NODE_SCHEMA, Node, load_if_small, node_table
 from aerolens.trees.rules import apply_rules
 from aerolens.trees.scoring import score, score_stored, tally_leaves
+from aerolens.trees.splits import best_splits
 from aerolens.trees.training_rows import packed
 from tests import brute_force
 from tests.support import assert_same_rows, stored_rows
@@ -67,7 +72,30 @@ def test_trees_grown_together_equal_brute_force(flights, flight_rows):
     assert by_path(trees[0].cut_at(3)) == brute_force.grow(flight_rows, 3)
 
 
-def test_binned_numbers_keep_exact_counts(spark):
+def test_training_survives_the_loss_of_its_cache(spark, flights, monkeypatch):
+    kept, context, lost = rebalance_at_random(flights), spark.sparkContext._jsc, []
+
+    def lose_cache_and_search(*arguments):
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        return best_splits(*arguments)
+
+    monkeypatch.setattr("aerolens.trees.growth.best_splits", lose_cache_and_search)
+    assert by_path(grow_tree(kept, FEATURES, max_depth=3)) == brute_force.grow(kept.collect(), 3)
+    assert len(lost) >= 3
+
+
+def test_executors_do_not_need_the_package(tmp_path):
+    task = cloudpickle.dumps((blocks.pack, blocks.count, blocks.Condition("x", None, 0.5, True)))
+    load = "import pickle, sys; sys.modules['aerolens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_binned_numbers_keep_exact_counts(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
     rows = spark.range(20_000).selectExpr("sin(id) AS x", "double(sin(id) > 0.3 OR id % 10 = 0) AS label")
     tree = grow_tree(rows, ONE_NUMBER, max_depth=3, max_bins=64)
     assert tree.threshold == pytest.approx(0.3, abs=0.05)
