@@ -22,6 +22,7 @@ from aerolens.jobs.training_set import run_training_set
 from aerolens.plans import delays, encodings, photos, profiles, samples, saved_trees, scans, training
 from aerolens.runtime.folders import publish
 from aerolens.runtime.session import build_session
+from aerolens.sources.arrivals import stream_table
 from aerolens.sources.flight_json import read_flights
 from aerolens.sources.lines import stream_lines
 from aerolens.sources.tables import SCHEMAS, read_typed_flights
@@ -159,15 +160,15 @@ def _follow_lines(start: Callable, spark: SparkSession, source: str, data_set: s
 
 
 def _follow_carriers(spark: SparkSession, flights: str, **options: str) -> None:
-    start_carrier_delays(spark.readStream.schema(FLIGHT_SCHEMA).parquet(flights), **options).awaitTermination()
+    start_carrier_delays(stream_table(spark, flights, FLIGHT_SCHEMA), **options).awaitTermination()
 
 
 def _follow_scores(start: Callable, spark: SparkSession, flights: str, nodes: str, **options: str) -> None:
     tree = newest_model(spark.read.schema(NODE_SCHEMA).parquet(nodes))
-    start(spark.readStream.schema(FLIGHT_SCHEMA).parquet(flights), tree, **options).awaitTermination()
+    start(stream_table(spark, flights, FLIGHT_SCHEMA), tree, **options).awaitTermination()
 
 
 def _follow_photos(spark: SparkSession, photo_table: str, time_table: str, **options: str | int) -> None:
-    arriving_photos = spark.readStream.schema(SCHEMAS["photos"]).parquet(photo_table)
-    arriving_times = spark.readStream.schema(SCHEMAS["photo_times"]).parquet(time_table)
+    arriving_photos = stream_table(spark, photo_table, SCHEMAS["photos"])
+    arriving_times = stream_table(spark, time_table, SCHEMAS["photo_times"])
     start_photo_join(arriving_photos, arriving_times, **options).awaitTermination()

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from aerolens.operators.joins import lookup_join
 from aerolens.runtime.scratch import cached
+from aerolens.sources.arrivals import file_stream
 
 # The columns that tell numbered lines apart.
 LINE_POSITION = ("file_name", "line_no")
@@ -31,7 +32,7 @@ def read_lines(spark: SparkSession, location: str, data_set: str | None = None)
 
 def stream_lines(spark: SparkSession, location: str, data_set: str | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that arrive. Number the lines batch by batch."""
-    return _lines(spark.readStream, location, data_set)
+    return _lines(file_stream(spark), location, data_set)
 
 
 @contextmanager

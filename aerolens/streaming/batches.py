@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aerolens.runtime.folders import exists, partition_values, publish, read_folders, write_table
+from aerolens.runtime.folders import exists, partition_values, publish, read_folders
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -67,7 +67,9 @@ class OpenBatch:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as this batch's part of ``table``, and return them as stored."""
-        return write_table(rows, f"{self.folder}/{table}")
+        rows.write.parquet(f"{self.folder}/{table}")
+        # The stream's private session has its own Python workers and generated code; the caller's are warm.
+        return read_folders(self.finished.spark, [f"{self.folder}/{table}"], rows.schema)
 
     def earlier(self, table: str, schema: str, n_batches: int | None = None) -> DataFrame:
         """The rows that all earlier batches, or the last ``n_batches`` of them, wrote to ``table``."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from aerolens.operators.joins import balanced_join, unmatched_rows
-from aerolens.operators.merging import union_checked
+from aerolens.operators.merging import union_checked, union_tagged
 from aerolens.runtime.session import run_together
 from aerolens.sources.photo_csv import has_photo_id, is_photo
 from aerolens.streaming.batches import BatchFolders, OpenBatch
@@ -45,26 +45,30 @@ class GrowingJoin:
             steps.append(lambda: batch.write("overdue", self._newly_overdue(new, batch)))
         run_together(new.sparkSession, *steps)
 
-    def arrivals(self, output: BatchFolders) -> DataFrame:
-        """All rows so far."""
-        return output.read("arrivals", self._arrival_schema)
-
     def pairs(self, output: BatchFolders) -> DataFrame:
         """All pairs so far."""
         return output.read("pairs", self._pair_schema)
 
-    def overdue(self, output: BatchFolders) -> DataFrame:
-        """The rows that a join with a patience has given up on."""
-        return output.read("overdue", self._arrival_schema, output.batch_ids()[self.patience :])
+    def outcomes(self, output: BatchFolders) -> DataFrame:
+        """What has become of every row of a join with a patience, as of its last finished batch.
 
-    def waiting(self, output: BatchFolders) -> DataFrame:
-        """The rows that are in no pair yet, and that a join with a patience has not given up on."""
+        The ``outcome`` is ``joined`` for a pair. For a row of one ``side`` it is ``overdue`` if no partner
+        came in time, ``waiting`` if one still may, and ``no_id`` if none can.
+        """
+        if self.patience is None:
+            raise ValueError("only a join with a patience gives up on rows; read its pairs instead")
         batch_ids = output.batch_ids()
-        lone = [
+        waiting = [
             _unmatched(self._read(output, [own]), self._read(output, batch_ids[max(0, own - self.patience) :]))
             for own in batch_ids[-self.patience :]
         ]
-        return union_checked(self._read(output, []), *lone)
+        outcomes = {
+            "joined": output.read("pairs", self._pair_schema, batch_ids).selectExpr("'both' AS side", "*"),
+            "overdue": output.read("overdue", self._arrival_schema, batch_ids[self.patience :]),
+            "waiting": union_checked(self._read(output, []), *waiting),
+            "no_id": output.read("arrivals", self._arrival_schema, batch_ids).where(~has_photo_id()),
+        }
+        return union_tagged(outcomes, "outcome")
 
     @property
     def _pair_schema(self) -> str:

@@ -3,13 +3,12 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolens.operators.merging import union_tagged
 from aerolens.runtime.scratch import scratch_path
 from aerolens.runtime.session import run_together
-from aerolens.sources.photo_csv import both_sides, has_photo_id
+from aerolens.sources.arrivals import stream_table
+from aerolens.sources.photo_csv import both_sides
 from aerolens.sources.tables import read_table
 from aerolens.streaming.batches import BatchFolders
 from aerolens.streaming.growing_join import GrowingJoin
@@ -38,19 +37,8 @@ def read_photo_pairs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_join_outcomes(spark: SparkSession, output: str, patience: int) -> DataFrame:
-    """What has become of every row of a join with a patience.
-
-    The ``outcome`` is ``joined`` for a pair. For a row of one ``side`` it is ``overdue`` if no partner came
-    in time, ``waiting`` if one still may, and ``no_id`` if none can.
-    """
-    join, folders = replace(_JOIN, patience=patience), BatchFolders(spark, output)
-    outcomes = {
-        "joined": join.pairs(folders).select(F.lit("both").alias("side"), "*"),
-        "overdue": join.overdue(folders),
-        "waiting": join.waiting(folders),
-        "no_id": join.arrivals(folders).where(~has_photo_id()),
-    }
-    return union_tagged(outcomes, "outcome")
+    """Every pair as ``joined``, and every other row as ``overdue``, ``waiting`` or ``no_id``."""
+    return replace(_JOIN, patience=patience).outcomes(BatchFolders(spark, output))
 
 
 def stream_photo_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +66,7 @@ def stream_photo_join_with_expiry(
         lambda: deliver_rows(times, f"{folder}/times", n_batches),
     )
     for _ in zip(*deliveries):
-        arriving_photos = spark.readStream.schema(photos.schema).parquet(f"{folder}/photos", recursiveFileLookup=True)
-        arriving_times = spark.readStream.schema(times.schema).parquet(f"{folder}/times", recursiveFileLookup=True)
+        arriving_photos = stream_table(spark, f"{folder}/photos", photos.schema)
+        arriving_times = stream_table(spark, f"{folder}/times", times.schema)
         start_photo_join(arriving_photos, arriving_times, f"{folder}/output", patience).awaitTermination()
     return read_join_outcomes(spark, f"{folder}/output", patience)

@@ -17,6 +17,8 @@ import pyarrow as pa
 BLOCK_SCHEMA = "block binary"
 COUNT_SCHEMA = "segment int, column_name string, value double, category string, n bigint, n_delayed bigint"
 
+_COUNTS_PER_BATCH = 2**16
+
 
 class Condition(NamedTuple):
     """One side of a split on a number or, if ``category`` is given, on that category's 0/1 indicator."""
@@ -30,6 +32,8 @@ class Condition(NamedTuple):
 # The rows that meet all of some conditions, such as those that reach one node of a tree.
 Segment = tuple[Condition, ...]
 
+_IS_DELAYED = Condition("label", None, 0, at_most=False)
+
 
 class _Coded(NamedTuple):
     """A column as its different ``values``, and for each row the position of its value among them."""
@@ -60,10 +64,10 @@ def count(
     """The rows and the delayed rows per block, segment, column and value. A bin counts under its upper edge."""
     for packed in (cell for batch in batches for cell in batch["block"]):
         block = _unpacked(packed.as_buffer(), bin_edges)
-        for number, rows in _select(block, np.arange(len(block["label"].codes)), dict(enumerate(segments))):
-            delayed = _meeting(block, rows, Condition("label", None, 0, at_most=False))
-            for name in columns:
-                yield _counts(number, name, block[name], rows, delayed)
+        selected = _select(block, np.arange(len(block["label"].codes)), dict(enumerate(segments)))
+        members = {number: (rows, _meeting(block, rows, _IS_DELAYED)) for number, rows in selected}
+        for name in columns:
+            yield from _counts(name, block[name], members).to_batches(_COUNTS_PER_BATCH)
 
 
 def _packed(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
@@ -111,17 +115,22 @@ def _meeting(block: Mapping[str, _Coded], rows: np.ndarray, condition: Condition
     return rows.compress(is_met.take(codes.take(rows)))
 
 
-def _counts(segment: int, name: str, column: _Coded, rows: np.ndarray, delayed: np.ndarray) -> pa.RecordBatch:
-    n, n_delayed = (np.bincount(column.codes.take(part), minlength=len(column.values)) for part in (rows, delayed))
-    seen = np.flatnonzero(n)
-    values, is_text = column.values.take(seen), not pa.types.is_primitive(column.values.type)
-    return pa.record_batch(
+def _counts(name: str, column: _Coded, members: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """The counts of one column, from each segment's rows and its delayed rows."""
+    cells = []
+    for number, parts in members.items():
+        n, n_delayed = (np.bincount(column.codes.take(part), minlength=len(column.values)) for part in parts)
+        seen = np.flatnonzero(n)
+        cells.append((np.full(len(seen), number, np.int32), seen, n[seen], n_delayed[seen]))
+    segments, codes, n, n_delayed = map(np.concatenate, zip(*cells))
+    values, is_number = column.values.take(codes), pa.types.is_floating(column.values.type)
+    return pa.table(
         {
-            "segment": np.full(len(seen), segment, np.int32),
-            "column_name": pa.repeat(name, len(seen)),
-            "value": pa.nulls(len(seen), pa.float64()) if is_text else values,
-            "category": values if is_text else pa.nulls(len(seen), pa.string()),
-            "n": n[seen],
-            "n_delayed": n_delayed[seen],
+            "segment": segments,
+            "column_name": pa.repeat(name, len(values)),
+            "value": values if is_number else pa.nulls(len(values), pa.float64()),
+            "category": pa.nulls(len(values), pa.string()) if is_number else values,
+            "n": n,
+            "n_delayed": n_delayed,
         }
     )

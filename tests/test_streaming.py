@@ -1,5 +1,7 @@
 """Streams resume after a stop without losing or doubling rows. Their final results are tested against SQL."""
 
+import json
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -80,6 +82,28 @@ def test_a_batch_that_fails_halfway_is_redone(spark, tmp_path, monkeypatch):
     assert_same_rows(ingest.read_quarantine(spark, output).select("line_no", "raw_line"), [(3, "broken")])
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
+    for name, days_old in (("prompt", 0), ("held up", 400)):
+        file = tmp_path / "in" / name
+        write_lines(file, [json.dumps({"_id": name})])
+        os.utime(file, (0, file.stat().st_mtime - days_old * 86_400))
+        assert main(["ingest", str(file.parent), str(tmp_path / "out")]) == 0
+    assert_same_rows(ingest.read_ingested(spark, str(tmp_path / "out")).select("_id"), [("prompt",), ("held up",)])
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    query = ingest.start_ingest(stream_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"), "1 second")
+    try:
+        for n_files in (1, 2):
+            write_lines(tmp_path / "staged", ["{}"])
+            (tmp_path / "staged").rename(tmp_path / "in" / f"{n_files}.json")
+            query.processAllAvailable()
+            assert ingest.read_ingested(spark, str(tmp_path / "out")).count() == n_files
+    finally:
+        query.stop()
+
+
 def test_upsert_ignores_older_lines_and_rewrites_nothing(spark, tmp_path):
     files = {
         "2.json": ['{"_id": "A_2023-01-02_1", "dist": 1}', '{"_id": "A_2023-02-06_2", "dist": 2, "dofW": 1}'],
