@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.columns import ColumnOrName, as_rows
 from aerolens.functions.numbers import known
+from aerolens.runtime.sizing import in_large_tasks
 
 # A sketch keeps 2**14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -70,13 +71,28 @@ def estimate_distinct(value: ColumnOrName, count_null: bool = False) -> Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_BITS))
 
 
+def estimate_distinct_values(rows: DataFrame) -> DataFrame:
+    """For each column, its non-null values and an estimate of its different ones, of which null is one."""
+    return in_large_tasks(rows).agg(
+        as_rows(
+            {
+                "column_name": column,
+                "n_filled": F.count(column),
+                "approx_distinct": estimate_distinct(column, count_null=True),
+            }
+            for column in rows.columns
+        )
+    )
+
+
 def estimate_split_points(rows: DataFrame, columns: Sequence[str], n_bins: int, rank_error: float) -> DataFrame:
     """Values that cut each column into ``n_bins`` bins of about equal size, skipping null and NaN.
 
     Split point ``k`` lies within ``rank_error`` of the quantile ``k / n_bins``; ``n`` counts the values.
     """
     quantiles = F.expr(f"array({', '.join(f'{k / n_bins!r}D' for k in range(1, n_bins))})")
-    sketches = rows.select(*[known(F.col(column).cast("double")).alias(column) for column in columns]).agg(
+    values = rows.select(*[known(F.col(column).cast("double")).alias(column) for column in columns])
+    sketches = in_large_tasks(values).agg(
         as_rows(
             {
                 "feature": column,
@@ -86,6 +102,5 @@ def estimate_split_points(rows: DataFrame, columns: Sequence[str], n_bins: int,
             for column in columns
         )
     )
-    return sketches.select("feature", F.posexplode("points").alias("k", "split_point"), "n").withColumn(
-        "k", F.col("k") + 1
-    )
+    points = sketches.select("feature", F.posexplode("points").alias("k", "split_point"), "n")
+    return points.withColumn("k", F.col("k") + 1)

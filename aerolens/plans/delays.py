@@ -11,6 +11,7 @@ from aerolens.functions.binning import bin_index
 from aerolens.functions.numbers import is_known, known
 from aerolens.operators.merging import union_tagged
 from aerolens.operators.profiling import values_as_text
+from aerolens.runtime.sizing import in_large_tasks
 from aerolens.sources.tables import read_all_flights, read_flight_sets, read_table
 
 # The lower limits, in minutes, of the delay bands.
@@ -147,10 +148,11 @@ def delay_recovery_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of departure delays at every airport, to a rank error of 0.1%."""
+    delays = read_all_flights(spark, data_dir).where(is_known("depdelay")).select("origin", "depdelay")
+    points = F.percentile_approx("depdelay", [0.5, 0.9, 0.99], accuracy=1250)
     return (
-        read_all_flights(spark, data_dir)
-        .where(is_known("depdelay"))
+        in_large_tasks(delays)
         .groupBy("origin")
-        .agg(F.count("*").alias("n"), F.percentile_approx("depdelay", [0.5, 0.9, 0.99], 1250).alias("points"))
+        .agg(F.count("*").alias("n"), points.alias("points"))
         .selectExpr("origin", "n", "points[0] AS p50", "points[1] AS p90", "points[2] AS p99")
     )

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, TRAIN
 from aerolens.flights.reports import SUMMARY_COLUMNS
-from aerolens.functions.columns import as_rows
 from aerolens.functions.numbers import known
 from aerolens.operators.merging import union_checked, union_tagged
 from aerolens.operators.profiling import (
     count_distinct_values,
     count_missing,
-    estimate_distinct,
+    estimate_distinct_values,
     estimate_split_points,
     summarize_numbers,
 )
@@ -76,16 +75,7 @@ def distinct_carrier_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_flight_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the different values in every flight column. Only sketches are shuffled."""
-    return read_all_flights(spark, data_dir).agg(
-        as_rows(
-            {
-                "column_name": column,
-                "n_filled": F.count(column),
-                "approx_distinct": estimate_distinct(column, count_null=True),
-            }
-            for column in FLIGHT_COLUMNS
-        )
-    )
+    return estimate_distinct_values(read_all_flights(spark, data_dir))
 
 
 def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:

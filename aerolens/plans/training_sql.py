@@ -8,7 +8,7 @@ _ROOT = f"(SELECT *, {LABEL} AS label, '' AS path FROM flights_train WHERE {LABE
 def _candidates(flights: str) -> str:
     """Every split of every node, where the column ``path`` names each flight's node."""
     thresholds = [
-        f"""SELECT path, '{number}' AS feature, ({number} + lead({number}) OVER w) / 2 AS threshold,
+        f"""SELECT path, '{number}' AS feature, ({number}::DOUBLE + lead({number}) OVER w) / 2 AS threshold,
                    sum(count(*)) OVER w AS n_left, sum(sum(label)) OVER w AS p_left
             FROM {flights} GROUP BY path, {number} WINDOW w AS (PARTITION BY path ORDER BY {number})"""
         for number in NUMBERS

@@ -13,6 +13,8 @@ MAX_COLLECTED_BYTES = 32 * 2**20
 # Spark starts a scan task for about every 4 MiB of files. Costly work on lines is worth a task much sooner.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
 _BYTES_PER_COSTLY_TASK = 2**18
+_BYTES_PER_LARGE_TASK = 2**30
+_LARGE_TASKS_PER_CORE = 4
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
@@ -45,6 +47,16 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(wanted) if wanted >= 2 * max(1, size // _BYTES_PER_SCAN_TASK) else rows
 
 
+def in_large_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in fewer partitions, without a shuffle, while still several per core.
+
+    This is for aggregates whose partial results are big, such as sketches: the fewer tasks make them, the
+    fewer have to be shuffled and merged.
+    """
+    fewest = _LARGE_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(fewest, estimated_bytes(rows) // _BYTES_PER_LARGE_TASK), 2**31 - 1))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table that lives in the plan. Going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -45,19 +45,20 @@ def numbered(lines: DataFrame) -> Iterator[DataFrame]:
     if "line_no" in lines.columns:
         yield lines
         return
-    split = ["file_name", "split_start"]
-    first_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines") + 1
+    # A split is known by its hash, which keeps the table of shifts small enough to broadcast for millions.
+    places = {"split": F.xxhash64("file_name", "split_start"), "position": F.monotonically_increasing_id()}
+    lines_up_to_here = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     # Spark cuts files by the number of cores alive, so only a cache makes both passes see the same splits.
-    with cached(lines.withColumn("position", F.monotonically_increasing_id()), StorageLevel.DISK_ONLY) as placed:
+    with cached(lines.withColumns(places), StorageLevel.DISK_ONLY) as placed:
         shifts = (
-            placed.groupBy(*split)
-            .agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
-            .select(*split, (first_line_no - F.col("first_position")).alias("shift"))
+            placed.groupBy("file_name", "split_start", "split")
+            .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
+            .select("split", (lines_up_to_here - F.col("last_position")).alias("shift"))
         )
         yield (
-            lookup_join(placed, shifts, split)
+            lookup_join(placed, shifts, ["split"])
             .withColumn("line_no", F.col("position") + F.col("shift"))
-            .drop("split_start", "position", "shift")
+            .drop("split", "split_start", "position", "shift")
         )
 
 

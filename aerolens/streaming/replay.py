@@ -3,17 +3,19 @@
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.operators.sampling import PARQUET_POSITION
+from aerolens.functions.columns import item_at
+from aerolens.operators.sampling import PARQUET_POSITION, random_draw
 from aerolens.runtime.folders import move, read_folders, write_tables
 from aerolens.runtime.scratch import scratch_path
+from aerolens.sources.arrivals import file_stream
 from aerolens.sources.lines import LINE_POSITION
 from aerolens.sources.tables import read_table, table_path
 
 _MIN_ROWS_PER_TASK = 100_000
-_POSITIONS_SAMPLED = 1000
+_ROWS_SAMPLED = 1000
 
 
 def replay_table(
@@ -25,13 +27,12 @@ def replay_table(
     is first copied into smaller ones.
     """
     rows, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    if len(rows.inputFiles()) < n_batches:
-        folder, rows_per_batch = scratch_path(spark, "inbox"), rows.count() / n_batches
-        files_per_batch = min(spark.sparkContext.defaultParallelism, max(1, rows_per_batch // _MIN_ROWS_PER_TASK))
-        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(folder)
-        rows = read_folders(spark, [folder], rows.schema)
-    files_per_batch = max(1, round(len(rows.inputFiles()) / n_batches))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    n_files = len(rows.inputFiles())
+    if n_files < n_batches:
+        folder = scratch_path(spark, "inbox")
+        n_files = _copy_in_pieces(rows, folder, n_batches)
+    files_per_batch = max(1, round(n_files / n_batches))
+    return file_stream(spark).schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def deliver_files(lines: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
@@ -40,25 +41,36 @@ def deliver_files(lines: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
     Each step of the result puts the next of ``n_waves`` folders into ``inbox``. They hold about equally many
     lines, and the same ones on any cluster.
     """
-    return _deliver(lines, LINE_POSITION, ["file_name"], inbox, n_waves)
+    return _deliver(lines, _wave(lines, LINE_POSITION, ["file_name"], n_waves), inbox, n_waves)
 
 
 def deliver_rows(rows: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
     """Like :func:`deliver_files`, for the rows of a Parquet table in their stored order."""
-    return _deliver(rows, PARQUET_POSITION, PARQUET_POSITION, inbox, n_waves)
+    return _deliver(rows, _wave(rows, PARQUET_POSITION, PARQUET_POSITION, n_waves), inbox, n_waves)
 
 
-def _deliver(
-    rows: DataFrame, position: Sequence[str], order: Sequence[str], inbox: str, n_waves: int
-) -> Iterator[None]:
-    spark, waiting = rows.sparkSession, scratch_path(rows.sparkSession, "waiting")
-    draws = rows.select(F.xxhash64(*position).alias("draw"), F.struct(*order).alias("place"))
-    sample = sorted(row.place for row in draws.orderBy("draw").take(_POSITIONS_SAMPLED))
+def _copy_in_pieces(rows: DataFrame, folder: str, n_batches: int) -> int:
+    """Write ``rows`` in enough files for every batch to occupy the cores, and return their number."""
+    spark, rows_per_batch = rows.sparkSession, rows.count() / n_batches
+    files_per_batch = min(spark.sparkContext.defaultParallelism, max(1, rows_per_batch // _MIN_ROWS_PER_TASK))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(folder)
+    return len(read_folders(spark, [folder], rows.schema).inputFiles())
+
+
+def _wave(rows: DataFrame, position: Sequence[str], order: Sequence[str], n_waves: int) -> Column:
+    """The wave of each row. Waves follow ``order``, and start at the quantiles of a repeatable sample."""
+    rate = min(1.0, _ROWS_SAMPLED / max(1, rows.count()))
+    places = rows.where(random_draw(rate, 0, position)).select(*order)
+    sample = sorted(places.collect())
     wave = F.lit(0)
-    for number in range(1, n_waves) if sample else ():
-        start = F.struct(*map(F.lit, sample[len(sample) * number // n_waves])).cast(draws.schema["place"].dataType)
+    for number in range(1, n_waves if sample else 0):
+        start = F.struct(*map(F.lit, sample[len(sample) * number // n_waves])).cast(places.schema)
         wave = F.when(F.struct(*order) >= start, number).otherwise(wave)
+    return wave
 
+
+def _deliver(rows: DataFrame, wave: Column, inbox: str, n_waves: int) -> Iterator[None]:
+    spark, waiting = rows.sparkSession, scratch_path(rows.sparkSession, "waiting")
     names = [f"wave-{number}" for number in range(n_waves)]
-    write_tables(rows.withColumn("table", F.concat(F.lit("wave-"), wave.cast("string"))), waiting, names)
+    write_tables(rows.withColumn("table", item_at(names, "string", wave)), waiting, names)
     return (move(spark, f"{waiting}/{name}", f"{inbox}/{name}") for name in names)

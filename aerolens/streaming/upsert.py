@@ -12,14 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolens.flights.records import FLIGHT_COLUMNS, FLIGHT_SCHEMA, flight_date
 from aerolens.operators.ranking import top_rows
 from aerolens.runtime.scratch import scratch_path
+from aerolens.runtime.sizing import collect_if_small
 from aerolens.sources.flight_json import parse_flight_lines
 from aerolens.sources.lines import LINE_POSITION, numbered
 from aerolens.streaming.batches import BatchFolders, OpenBatch
 from aerolens.streaming.replay import replay_table
 
-_RECORD_SCHEMA = f"{FLIGHT_SCHEMA}, file_name string, line_no bigint, flight_date date, batch_id bigint"
+_RECORD_SCHEMA = f"{FLIGHT_SCHEMA}, file_name string, line_no bigint, day string, batch_id bigint"
 _KEY_SCHEMA = "_id string, batch_id bigint"
 
+_MAX_LISTED_DAYS = 1000
+
 
 def start_upsert(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep one record per ``_id``: that of its last line, by file name and then line number, whenever it came."""
@@ -45,13 +48,10 @@ def _merge(arrived: DataFrame, batch: OpenBatch) -> None:
     with numbered(arrived) as lines:
         records = parse_flight_lines(lines).where(F.isnotnull("_id")).select(*FLIGHT_COLUMNS, *LINE_POSITION)
         latest = top_rows(records, [F.desc(column) for column in LINE_POSITION], 1, per=["_id"]).drop("place")
-        stamps = {"flight_date": flight_date(), "batch_id": F.lit(batch.batch_id).cast("bigint")}
-        new = batch.write("records", latest.withColumns(stamps))
-
-    # Equal ids have equal dates, and flights come roughly by date, so this skips most of the stored files.
-    first, last = new.agg(F.min("flight_date"), F.max("flight_date")).first()
-    may_match = F.col("flight_date").between(first, last) | F.isnull("flight_date")
-    old = _current(batch.earlier("records", _RECORD_SCHEMA).where(may_match), batch.earlier("superseded", _KEY_SCHEMA))
+        day = F.coalesce(flight_date().cast("string"), F.lit("undated"))
+        new = batch.write("records", latest.withColumns({"day": day, "batch_id": F.lit(batch.batch_id).cast("bigint")}))
+    stored = _on_the_days_of(new, batch.earlier("records", _RECORD_SCHEMA))
+    old = _current(stored, batch.earlier("superseded", _KEY_SCHEMA))
 
     # Both sides have each id once, so no key is hot.
     version = F.struct(*LINE_POSITION, "batch_id")
@@ -59,5 +59,14 @@ def _merge(arrived: DataFrame, batch: OpenBatch) -> None:
     batch.write("superseded", rivals.select("_id", F.least("old", "new")["batch_id"].alias("batch_id")))
 
 
+def _on_the_days_of(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored records that can share an id with a new one; all of them if the new ones have very many days.
+
+    An id holds its day, and flights come roughly by date, so the scan skips most of the stored files.
+    """
+    days = collect_if_small(new.select("day").distinct(), _MAX_LISTED_DAYS)
+    return stored if days is None else stored.where(F.col("day").isin([row.day for row in days]))
+
+
 def _current(records: DataFrame, superseded: DataFrame) -> DataFrame:
     return records.join(superseded, ["_id", "batch_id"], "left_anti")

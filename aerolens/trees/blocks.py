@@ -129,7 +129,7 @@ def _counts(name: str, column: _Coded, members: Mapping[int, tuple[np.ndarray, n
             "segment": segments,
             "column_name": pa.repeat(name, len(values)),
             "value": values if is_number else pa.nulls(len(values), pa.float64()),
-            "category": pa.nulls(len(values), pa.string()) if is_number else values,
+            "category": pa.nulls(len(values), pa.string()) if is_number else values.cast(pa.string()),
             "n": n,
             "n_delayed": n_delayed,
         }

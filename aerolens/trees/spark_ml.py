@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, Row
 
 from aerolens.functions.sql_text import sql_name
@@ -61,10 +61,9 @@ def cross_validate(
     rows: DataFrame, estimator: Pipeline, key: str, depths: Sequence[int] = DEPTHS, n_folds: int = N_FOLDS
 ) -> CrossValidatorModel:
     """Choose the depth of a :func:`tree_estimator` by weighted F1, on folds given by the hash of ``key``."""
-    depth = estimator.getStages()[-1].maxDepth
     validator = CrossValidator(
         estimator=estimator,
-        estimatorParamMaps=[{depth: value} for value in depths],
+        estimatorParamMaps=ParamGridBuilder().addGrid(estimator.getStages()[-1].maxDepth, list(depths)).build(),
         evaluator=MulticlassClassificationEvaluator(),
         numFolds=n_folds,
         foldCol="fold",

@@ -18,6 +18,7 @@ from aerolens.operators.features import FeatureSet
 from aerolens.operators.profiling import estimate_distinct, estimate_split_points
 from aerolens.operators.vocabulary import Vocabulary
 from aerolens.runtime.scratch import cached
+from aerolens.runtime.sizing import in_large_tasks
 from aerolens.trees import blocks
 from aerolens.trees.blocks import Condition, Segment
 from aerolens.trees.nodes import Step
@@ -31,7 +32,6 @@ MAX_BINS = 7000
 BLOCK_BYTES = 96 * 2**20
 # The most counts of one column, over all blocks, that a single task is given to sort.
 MAX_COUNTS_PER_TASK = 1_000_000
-_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -62,14 +62,11 @@ class TrainingRows:
 
         ``segment`` is a position in ``segments``. A number is in ``value`` and a category in ``category``.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.is_large:
-            # The more blocks a task has, the more counts it adds up before the shuffle.
-            counts = _count(self.blocks.coalesce(_TASKS_PER_CORE * cores), segments, columns, self.bin_edges)
-        else:
+        counts = _count(self.blocks, segments, columns, self.bin_edges)
+        if not self.is_large:
             # This one shuffle serves both the sums and any window over a column.
-            counts = _count(self.blocks, segments, columns, self.bin_edges)
-            counts = counts.repartition(min(cores, len(segments)), "segment", "column_name")
+            n_partitions = min(self.spark.sparkContext.defaultParallelism, len(segments))
+            counts = counts.repartition(n_partitions, "segment", "column_name")
         return (
             counts.where("value IS NOT NULL OR category IS NOT NULL")
             .groupBy("segment", "column_name", "value", "category")
@@ -115,7 +112,7 @@ def packed(
         crowded = sorted({row.column_name for row in census if max_bins and row.n_values > max_bins})
         yield TrainingRows(
             features,
-            stored,
+            in_large_tasks(stored),
             class_counts=[class_counts.get(subset, (0, 0)) for subset in range(len(subsets))],
             bin_edges=_bin_edges(rows, crowded, max_bins) if crowded else {},
             is_large=any(row.n_counts > MAX_COUNTS_PER_TASK for row in census),

@@ -68,6 +68,7 @@ def as_if_huge(monkeypatch, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    settings("spark.sql.execution.arrow.useLargeVarTypes", True)
     monkeypatch.setattr("aerolens.operators.joins.MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr("aerolens.operators.vocabulary.MAX_INLINE_VALUES", 2)
     monkeypatch.setattr("aerolens.trees.nodes.MAX_COMPILED_NODES", 2)

@@ -110,7 +110,8 @@ def flights(chance: random.Random, count: int, extra_codes=()) -> list[dict]:
                 "dist": mostly([float(chance.randrange(1, 60) * 50)], [0.0]),
             }
         )
-    return [*rows, *rows[:20], dict.fromkeys(rows[0]), {**dict.fromkeys(rows[0]), "carrier": "NEVER_LEFT"}]
+    ancient = {**rows[0], "_id": "AA_0001-01-01_X_Y"}
+    return [*rows, *rows[:20], ancient, dict.fromkeys(rows[0]), {**dict.fromkeys(rows[0]), "carrier": "NEVER_LEFT"}]
 
 
 def as_json(flight: dict) -> str:
