@@ -1,7 +1,7 @@
 """Helpers for shaping column expressions."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def item_at(constants: Sequence[object], data_type: str, index: ColumnOrName) ->
     return F.get(F.from_json(F.lit(json.dumps(constants)), f"array<{data_type}>"), index)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def evaluated_once(value: Column) -> Column:
     """``value``, shielded from being copied into later filters.
 

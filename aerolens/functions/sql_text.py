@@ -5,7 +5,6 @@ from ``Column`` objects.
 """
 
 import math
-from collections.abc import Mapping
 
 
 def sql_name(name: str) -> str:
@@ -23,10 +22,3 @@ def sql_string(text: str) -> str:
 def sql_double(number: float) -> str:
     """A double constant that reads back as exactly ``number``."""
     return f"{number!r}D" if math.isfinite(number) else f"CAST('{number}' AS DOUBLE)"
-
-
-def sql_let(values: Mapping[str, str], result: str) -> str:
-    """``result``, in which each of ``values`` is computed once and known by its name, also to later ones."""
-    for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result

@@ -8,7 +8,7 @@ Nothing is sampled where one side is so small that Spark broadcasts it, as there
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from aerolens.runtime.scratch import checkpointed
 from aerolens.runtime.sizing import estimated_bytes, is_auto_broadcast, local_frame, measured_bytes
 
 LeftJoinType = Literal["inner", "left", "left_semi", "left_anti"]
+Reduction = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -43,29 +44,38 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return salted_join(left, right, keys, hot_keys)
 
 
-def many_to_few_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: LeftJoinType = "inner",
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` of any size that has few rows per key.
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: LeftJoinType = "inner") -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``table`` that has few rows per key.
 
-    If ``rows`` are an aggregate, pass its input as ``sample_from``, so that it is not computed twice.
+    The table is broadcast if it measures small enough. Otherwise both are shuffled, with the hot keys salted.
     """
-    hot_keys = [] if is_auto_broadcast(table) else find_hot_keys(keys, rows if sample_from is None else sample_from)
-    return salted_join(rows, table, keys, hot_keys, how)
-
-
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: LeftJoinType = "inner") -> DataFrame:
-    """Like :func:`many_to_few_join`, for a table that is usually small: it is broadcast if it measures so."""
     if is_auto_broadcast(table):
         return rows.join(table, list(keys), how)
     table = checkpointed(table)
     if measured_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return many_to_few_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, find_hot_keys(keys, rows), how)
+
+
+def join_reduced(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], reduce_left: Reduction, reduce_right: Reduction
+) -> DataFrame:
+    """The inner join of ``reduce_left(left)`` and ``reduce_right(right)``, with one shuffle per side.
+
+    A reduction may aggregate, but only rows of one key, and ``reduce_right`` must leave few rows per key.
+    Ordinary keys are shuffled first, which serves both the aggregates and the join. Hot keys are aggregated
+    first, and then looked up.
+    """
+    _check_key_types(left, right, keys)
+    if is_auto_broadcast(right):
+        return reduce_left(left).join(reduce_right(right), list(keys))
+    hashes = [hot.key_hash for hot in find_hot_keys(keys, left.select(*keys).union(right.select(*keys)))]
+    is_hot = F.xxhash64(*keys).isin(hashes)
+    ordinary_left, ordinary_right = (side.where(~is_hot).repartition(*keys) for side in (left, right))
+    ordinary = reduce_left(ordinary_left).join(reduce_right(ordinary_right), list(keys))
+    if not hashes:
+        return ordinary
+    return ordinary.union(lookup_join(reduce_left(left.where(is_hot)), reduce_right(right.where(is_hot)), keys))
 
 
 def unmatched_rows(rows: DataFrame, key: str, is_left: Column, among: DataFrame | None = None) -> DataFrame:
@@ -74,7 +84,7 @@ def unmatched_rows(rows: DataFrame, key: str, is_left: Column, among: DataFrame
     Partners are looked for in ``among``, which must include ``rows`` and by default is just them.
     """
     sides = (rows if among is None else among).groupBy(key).agg((F.min(is_left) == F.max(is_left)).alias("one_sided"))
-    return many_to_few_join(rows, sides.where("one_sided").select(key), [key], "left_semi")
+    return lookup_join(rows, sides.where("one_sided").select(key), [key], "left_semi")
 
 
 def salted_join(
@@ -85,8 +95,7 @@ def salted_join(
         raise ValueError(f"the join type must be one of {get_args(LeftJoinType)}, got {how!r}")
     if how != "inner" and any(hot.right_slices > 1 for hot in hot_keys):
         raise ValueError("only an inner join can copy left rows: the others must see all partners of a row at once")
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
-        raise ValueError(f"the join keys {list(keys)} must have the same types on both sides")
+    _check_key_types(left, right, keys)
     if not hot_keys:
         return left.join(right, list(keys), how)
 
@@ -130,6 +139,12 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
     return [_grid(key, n, m, work_per_cell) for key, (n, m) in sizes.items() if n * m > work_per_cell]
 
 
+def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, so a key could be hot on one side only."""
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise ValueError(f"the join keys {list(keys)} must have the same types on both sides")
+
+
 def _grid(key_hash: int, n_left: float, n_right: float, work_per_cell: float) -> HotKey:
     """The grid with enough cells for a key that copies the fewest of its rows."""
     cells = math.ceil(n_left * n_right / work_per_cell)

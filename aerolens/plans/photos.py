@@ -7,7 +7,7 @@ reduce each side first and weight the rows that remain by how many pairs they st
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.operators.joins import balanced_join, many_to_few_join, unmatched_rows
+from aerolens.operators.joins import balanced_join, join_reduced, unmatched_rows
 from aerolens.operators.merging import union_tagged
 from aerolens.operators.profiling import estimate_distinct
 from aerolens.operators.ranking import top_rows
@@ -87,13 +87,17 @@ def top_liked_photos_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def likes_by_filter_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows, their photos and their mean likes, by picture filter and hour of creation."""
-    photos, times = _sides(spark, data_dir)
-    by_filter = photos.groupBy("photo_id", "filter_name").agg(
-        F.count("*").alias("n_readings"), F.count("likes").alias("n_likes"), F.expr("sum(double(likes)) AS likes")
-    )
-    by_hour = times.groupBy("photo_id", F.hour("created_dt").alias("created_hour")).agg(F.count("*").alias("n_times"))
+
+    def by_filter(photos: DataFrame) -> DataFrame:
+        return photos.groupBy("photo_id", "filter_name").agg(
+            F.count("*").alias("n_readings"), F.count("likes").alias("n_likes"), F.expr("sum(double(likes)) AS likes")
+        )
+
+    def by_hour(times: DataFrame) -> DataFrame:
+        return times.groupBy("photo_id", F.hour("created_dt").alias("created_hour")).agg(F.count("*").alias("n_times"))
+
     return (
-        many_to_few_join(by_filter, by_hour, _KEY, sample_from=photos)
+        join_reduced(*_sides(spark, data_dir), _KEY, by_filter, by_hour)
         .groupBy("filter_name", "created_hour")
         .agg(
             F.expr("sum(n_readings * n_times) AS n_rows"),
@@ -105,13 +109,19 @@ def likes_by_filter_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_photo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's joined rows, photos, first and last creation time, and best like count."""
-    photos, times = _sides(spark, data_dir)
-    by_user = photos.groupBy("photo_id", "user_id").agg(F.count("*").alias("n_readings"), F.max("likes").alias("likes"))
-    periods = times.groupBy("photo_id").agg(
-        F.count("*").alias("n_times"), F.min("created_dt").alias("first"), F.max("created_dt").alias("last")
-    )
+
+    def by_user(photos: DataFrame) -> DataFrame:
+        return photos.groupBy("photo_id", "user_id").agg(
+            F.count("*").alias("n_readings"), F.max("likes").alias("likes")
+        )
+
+    def periods(times: DataFrame) -> DataFrame:
+        return times.groupBy("photo_id").agg(
+            F.count("*").alias("n_times"), F.min("created_dt").alias("first"), F.max("created_dt").alias("last")
+        )
+
     return (
-        many_to_few_join(by_user, periods, _KEY, sample_from=photos)
+        join_reduced(*_sides(spark, data_dir), _KEY, by_user, periods)
         .groupBy("user_id")
         .agg(
             F.expr("sum(n_readings * n_times) AS n_rows"),
@@ -125,10 +135,15 @@ def user_photo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_photo_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month of creation: the joined rows, and estimates of their different users and photos."""
-    photos, times = _sides(spark, data_dir)
-    by_month = times.groupBy("photo_id", _created_month().alias("created_month")).agg(F.count("*").alias("n_times"))
+
+    def posters(photos: DataFrame) -> DataFrame:
+        return photos.select("photo_id", "user_id")
+
+    def by_month(times: DataFrame) -> DataFrame:
+        return times.groupBy("photo_id", _created_month().alias("created_month")).agg(F.count("*").alias("n_times"))
+
     return (
-        many_to_few_join(photos.select("photo_id", "user_id"), by_month, _KEY)
+        join_reduced(*_sides(spark, data_dir), _KEY, posters, by_month)
         .groupBy("created_month")
         .agg(
             F.sum("n_times").alias("n_rows"),

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_COLLECTED_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 48
 
 # Spark starts a scan task for about every 4 MiB of files. Costly work on lines is worth a task much sooner.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
@@ -24,7 +25,7 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of ``rows``, found by reading them."""
+    """About the memory that ``rows`` would take, found by reading them."""
     return rows.agg(_total_bytes()).collect()[0][0]
 
 
@@ -65,4 +66,4 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def _total_bytes() -> Column:
-    return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    return F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {_BYTES_PER_ROW}), 0)")

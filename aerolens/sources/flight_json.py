@@ -6,14 +6,16 @@ typed parse, and only those it cannot vouch for are parsed again with their numb
 the JSON type of each value.
 """
 
+import math
+from collections.abc import Mapping
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.flights.records import FLIGHT_COLUMNS, FLIGHT_TYPES
-from aerolens.functions.columns import evaluated_once
-from aerolens.functions.sql_text import sql_let, sql_name
+from aerolens.functions.columns import let
 from aerolens.functions.text import is_blank
 from aerolens.runtime.sizing import spread_if_small
 from aerolens.sources.lines import read_lines
@@ -37,20 +39,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     ``bad_field`` if a numeric field has the wrong type, and ``ok`` otherwise. A wrong field is null and
     leaves the others intact; ``bad_fields`` joins the JSON names of such fields with commas.
     """
-    parsed = spread_if_small(lines).withColumn("quick", evaluated_once(F.expr(_quick_parse())))
-    parsed = parsed.withColumn("checked", evaluated_once(F.expr(f"IF({_is_plain()}, NULL, {_checked_parse()})")))
-    status = (
-        F.when(F.col("checked.faults") != "", BAD_FIELD)
-        .when(F.isnull("checked") | F.col("checked.whole"), OK)
-        .when(is_blank("raw_line"), BLANK)
-        .otherwise(UNREADABLE)
-    )
-    return parsed.withColumn("status", status).selectExpr(
-        *map(sql_name, lines.columns),
-        "status",
-        "nullif(checked.faults, '') AS bad_fields",
-        *[f"IF(checked IS NULL, quick.{name}, checked.flight.{name}) AS {name.lower()}" for name in _TYPES],
-    )
+    return spread_if_small(lines).select("*", F.inline(F.array(_parsed_line())))
 
 
 def is_record() -> Column:
@@ -82,49 +71,73 @@ def read_flights(
     return parse_flight_lines(read_lines(spark, location, data_set)).where(conditions[mode]).select(*FLIGHT_COLUMNS)
 
 
-def _quick_parse() -> str:
-    return _from_json("raw_line", ", ".join(f"{name} {kind}" for name, kind in _TYPES.items()))
+@cache
+def _parsed_line() -> Column:
+    """The struct of ``status``, ``bad_fields`` and the flight. It is built once, as streams use it per batch."""
+    line = F.col("raw_line")
 
+    def accept_or_check(typed: Column) -> Column:
+        accepted = _result(F.lit(OK), F.lit(None), {name: typed[name] for name in _TYPES})
+        return F.when(_is_plain(line, typed), accepted).otherwise(_checked_parse(line))
 
-def _is_plain() -> str:
-    """True if the typed parse met no fault, only finite numbers, and the line's end at the first ``}``."""
-    doubles = " + ".join(f"coalesce(quick.{name}, 0D)" for name, kind in _TYPES.items() if kind == "double")
-    ends_at_brace = "octet_length(substring_index(raw_line, '}', 1)) + 1 = octet_length(rtrim(raw_line))"
-    return f"quick.corrupt IS NULL AND ({doubles}) * 0D = 0D AND {ends_at_brace}"
+    return let(_from_json(line, _fields(_TYPES)), accept_or_check)
 
 
-def _checked_parse() -> str:
-    """For any line: whether it is one ``whole`` object, its wrong fields in ``faults``, and the ``flight``."""
+def _is_plain(line: Column, typed: Column) -> Column:
+    """True if the typed parse met no fault and only finite numbers, and the line ends at its first ``}``."""
+    total = sum(F.coalesce(typed[name], F.lit(0.0)) for name, kind in _TYPES.items() if kind == "double")
+    ends_at_first_brace = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(F.rtrim(line))
+    return typed["corrupt"].isNull() & (F.abs(total) < math.inf) & ends_at_first_brace
+
+
+def _checked_parse(line: Column) -> Column:
+    def check(record: Column) -> Column:
+        values = {name: _in_declared_type(record[name], kind) for name, kind in _TYPES.items()}
+        faults = F.concat_ws(",", *[F.when(_is_given(record[name]) & values[name].isNull(), name) for name in _NUMBERS])
+
+        def describe(faults: Column) -> Column:
+            status = F.when(faults != "", BAD_FIELD).when(record.isNotNull(), OK).when(is_blank(line), BLANK)
+            return _result(status.otherwise(UNREADABLE), F.when(faults != "", faults), values)
+
+        return let(faults, describe)
+
+    return let(_whole_object(line), check)
+
+
+def _whole_object(line: Column) -> Column:
+    """The line's fields, with the numeric ones as variants; null unless the line is one whole JSON object."""
     # The line is parsed as the first of two list items. The second is reached only if the line is one value.
-    wrapped = f"""concat('{{"items":[', raw_line, ',{{"{_END_MARK}":true}}]}}')"""
-    fields = ", ".join(f"{name} {'variant' if name in _NUMBERS else kind}" for name, kind in _TYPES.items())
-    is_whole = f"parsed.corrupt IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).{_END_MARK}"
-    values = ", ".join(f"'{name}', {_checked_value(name)}" for name in _TYPES)
-    faults = ", ".join(f"IF({_is_given(name)} AND flight.{name} IS NULL, '{name}', NULL)" for name in _NUMBERS)
-    return sql_let(
-        {
-            "parsed": _from_json(wrapped, f"items array<struct<{fields}, {_END_MARK} boolean>>"),
-            "record": f"IF({is_whole}, get(parsed.items, 0), NULL)",
-            "flight": f"named_struct({values})",
-        },
-        f"named_struct('whole', record IS NOT NULL, 'faults', concat_ws(',', {faults}), 'flight', flight)",
-    )
-
-
-def _is_given(name: str) -> str:
-    return f"record.{name} IS NOT NULL AND NOT is_variant_null(record.{name})"
-
-
-def _checked_value(name: str) -> str:
-    """The field of ``record`` in its declared type; null if its JSON type is another."""
-    kind = _TYPES[name]
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    item_types = {**_TYPES, **dict.fromkeys(_NUMBERS, "variant"), _END_MARK: "boolean"}
+
+    def first_if_whole(parsed: Column) -> Column:
+        items = parsed["items"]
+        return F.when(parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+
+    return let(_from_json(wrapped, f"items array<struct<{_fields(item_types)}>>"), first_if_whole)
+
+
+def _in_declared_type(value: Column, kind: str) -> Column:
+    """A field of :func:`_whole_object` as ``kind``; null if its JSON type is another."""
     if kind == "string":
-        return f"record.{name}"
-    accepted = f"schema_of_variant(record.{name}) RLIKE '{_ACCEPTED_VARIANTS[kind]}'"
-    return f"IF({accepted}, try_cast(record.{name} AS {kind}), NULL)"
+        return value
+    return F.when(F.schema_of_variant(value).rlike(_ACCEPTED_VARIANTS[kind]), value.try_cast(kind))
+
+
+def _is_given(variant: Column) -> Column:
+    return variant.isNotNull() & ~F.is_variant_null(variant)
 
 
-def _from_json(text: str, fields: str) -> str:
+def _result(status: Column, bad_fields: Column, values: Mapping[str, Column]) -> Column:
+    flight = [value.alias(name.lower()) for name, value in values.items()]
+    return F.struct(status.alias("status"), bad_fields.cast("string").alias("bad_fields"), *flight)
+
+
+def _from_json(text: Column, fields: str) -> Column:
     """The struct of ``fields`` in ``text``, with ``corrupt``, which is null unless the parser met a fault."""
-    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
-    return f"from_json({text}, '{fields}, corrupt string', {options})"
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+    return F.from_json(text, f"{fields}, corrupt string", options)
+
+
+def _fields(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())

@@ -8,6 +8,7 @@ finds its own hot ids. It scans the remembered rows, and shuffles them only if i
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolens.operators.joins import balanced_join, unmatched_rows
@@ -19,30 +20,27 @@ from aerolens.streaming.batches import BatchFolders, OpenBatch
 
 @dataclass(frozen=True)
 class GrowingJoin:
-    """The fields that each side brings besides ``photo_id``, and for how many batches a row waits.
-
-    Two rows with one id are a pair if they arrive at most ``patience`` batches apart. With None they always
-    are, and so every row has to be remembered. Each batch writes these tables:
+    """The join of two sides that bring these fields besides ``photo_id``. Each batch writes these tables:
 
     * ``arrivals``: its own rows, also those without an id;
     * ``pairs``: the pairs that it completes;
-    * ``overdue``: with a patience, the rows whose time ran out with this batch and that are in no pair.
+    * ``unmatched``: with a patience, the rows that are in no pair, and the ``batches_left`` for them to wait.
     """
 
     photo_fields: str
     time_fields: str
-    patience: int | None = None
 
-    def __post_init__(self) -> None:
-        if self.patience is not None and self.patience < 1:
-            raise ValueError(f"patience must be at least one batch, got {self.patience}")
+    def add(self, arrivals: DataFrame, batch: OpenBatch, patience: int | None = None) -> None:
+        """Take in a batch of rows from both inputs, whose column ``side`` tells them apart.
 
-    def add(self, arrivals: DataFrame, batch: OpenBatch) -> None:
-        """Take in a batch of rows from both inputs, whose column ``side`` tells them apart."""
+        Two rows with one id are a pair if they arrive at most ``patience`` batches apart, so older batches
+        are not read. With None they always are, and every row has to be remembered.
+        """
         new = self._joinable(batch.write("arrivals", arrivals))
-        steps = [lambda: batch.write("pairs", self._new_pairs(new, batch))]
-        if self.patience is not None and batch.batch_id >= self.patience:
-            steps.append(lambda: batch.write("overdue", self._newly_overdue(new, batch)))
+        old = self._joinable(batch.earlier("arrivals", self._arrival_schema, patience))
+        steps = [lambda: batch.write("pairs", self._new_pairs(old, new))]
+        if patience is not None:
+            steps.append(lambda: batch.write("unmatched", self._still_unmatched(old, new, batch, patience)))
         run_together(new.sparkSession, *steps)
 
     def pairs(self, output: BatchFolders) -> DataFrame:
@@ -55,17 +53,13 @@ class GrowingJoin:
         The ``outcome`` is ``joined`` for a pair. For a row of one ``side`` it is ``overdue`` if no partner
         came in time, ``waiting`` if one still may, and ``no_id`` if none can.
         """
-        if self.patience is None:
-            raise ValueError("only a join with a patience gives up on rows; read its pairs instead")
         batch_ids = output.batch_ids()
-        waiting = [
-            _unmatched(self._read(output, [own]), self._read(output, batch_ids[max(0, own - self.patience) :]))
-            for own in batch_ids[-self.patience :]
-        ]
+        overdue = output.read("unmatched", self._unmatched_schema, batch_ids).where("batches_left = 0")
+        waiting = output.read("unmatched", self._unmatched_schema, batch_ids[-1:]).where("batches_left > 0")
         outcomes = {
             "joined": output.read("pairs", self._pair_schema, batch_ids).selectExpr("'both' AS side", "*"),
-            "overdue": output.read("overdue", self._arrival_schema, batch_ids[self.patience :]),
-            "waiting": union_checked(self._read(output, []), *waiting),
+            "overdue": overdue.drop("batches_left"),
+            "waiting": waiting.drop("batches_left"),
             "no_id": output.read("arrivals", self._arrival_schema, batch_ids).where(~has_photo_id()),
         }
         return union_tagged(outcomes, "outcome")
@@ -78,20 +72,24 @@ class GrowingJoin:
     def _arrival_schema(self) -> str:
         return f"side string, {self._pair_schema}"
 
-    def _new_pairs(self, new: DataFrame, batch: OpenBatch) -> DataFrame:
-        old = self._joinable(batch.earlier("arrivals", self._arrival_schema, self.patience))
+    @property
+    def _unmatched_schema(self) -> str:
+        return f"{self._arrival_schema}, batches_left int"
+
+    def _new_pairs(self, old: DataFrame, new: DataFrame) -> DataFrame:
         (old_photos, old_times), (new_photos, new_times) = self._sides(old), self._sides(new)
         return union_checked(
             balanced_join(old_photos.union(new_photos), new_times, ["photo_id"]),
             balanced_join(new_photos, old_times, ["photo_id"]),
         )
 
-    def _newly_overdue(self, new: DataFrame, batch: OpenBatch) -> DataFrame:
-        within_reach = self._joinable(batch.earlier("arrivals", self._arrival_schema, 2 * self.patience)).union(new)
-        return _unmatched(self._read(batch.finished, [batch.batch_id - self.patience]), within_reach)
-
-    def _read(self, output: BatchFolders, batch_ids: list[int]) -> DataFrame:
-        return self._joinable(output.read("arrivals", self._arrival_schema, batch_ids))
+    def _still_unmatched(self, old: DataFrame, new: DataFrame, batch: OpenBatch, patience: int) -> DataFrame:
+        waiting = batch.earlier("unmatched", self._unmatched_schema, n_batches=1).where("batches_left > 0")
+        candidates = union_checked(
+            new.withColumn("batches_left", F.lit(patience)),
+            waiting.withColumn("batches_left", F.col("batches_left") - 1),
+        )
+        return unmatched_rows(candidates, "photo_id", is_photo(), among=old.union(new))
 
     def _joinable(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(has_photo_id()).select(_names(self._arrival_schema))
@@ -102,9 +100,5 @@ class GrowingJoin:
         return photos, times
 
 
-def _unmatched(rows: DataFrame, among: DataFrame) -> DataFrame:
-    return unmatched_rows(rows, "photo_id", is_photo(), among)
-
-
 def _names(fields: str) -> list[str]:
     return StructType.fromDDL(fields).fieldNames()

@@ -1,6 +1,6 @@
 """Joining a stream of photos to a stream of creation times, whichever side comes first."""
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,8 +27,10 @@ def start_photo_join(
     of the stream. Waiting is counted in batches, so that no row expires while the job is down. The patience
     must stay the same when the job is resumed.
     """
+    if patience is not None and patience < 0:
+        raise ValueError(f"patience must not be negative, got {patience}")
     arrivals = both_sides(photos.select("photo_id", "likes"), times.select("photo_id", "created_dt"))
-    return BatchFolders(photos.sparkSession, output).follow(arrivals, replace(_JOIN, patience=patience).add, interval)
+    return BatchFolders(photos.sparkSession, output).follow(arrivals, partial(_JOIN.add, patience=patience), interval)
 
 
 def read_photo_pairs(spark: SparkSession, output: str) -> DataFrame:
@@ -36,9 +38,9 @@ def read_photo_pairs(spark: SparkSession, output: str) -> DataFrame:
     return _JOIN.pairs(BatchFolders(spark, output))
 
 
-def read_join_outcomes(spark: SparkSession, output: str, patience: int) -> DataFrame:
-    """Every pair as ``joined``, and every other row as ``overdue``, ``waiting`` or ``no_id``."""
-    return replace(_JOIN, patience=patience).outcomes(BatchFolders(spark, output))
+def read_join_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """For a join with a patience: every pair as ``joined``, every other row as ``overdue``, ``waiting`` or ``no_id``."""
+    return _JOIN.outcomes(BatchFolders(spark, output))
 
 
 def stream_photo_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +71,4 @@ def stream_photo_join_with_expiry(
         arriving_photos = stream_table(spark, f"{folder}/photos", photos.schema)
         arriving_times = stream_table(spark, f"{folder}/times", times.schema)
         start_photo_join(arriving_photos, arriving_times, f"{folder}/output", patience).awaitTermination()
-    return read_join_outcomes(spark, f"{folder}/output", patience)
+    return read_join_outcomes(spark, f"{folder}/output")

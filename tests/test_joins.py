@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aerolens.operators.joins import HotKey, balanced_join, find_hot_keys, lookup_join, many_to_few_join, salted_join
+from aerolens.operators.joins import HotKey, balanced_join, find_hot_keys, join_reduced, lookup_join, salted_join
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -32,7 +32,7 @@ def test_keys_that_are_hot_on_both_sides_give_every_pair(spark):
 def test_same_rows_as_a_plain_join(spark, how):
     left, right = skewed(spark, 600, "a", 3), skewed(spark, 200, "b", 4)
     assert find_hot_keys(["key"], left)
-    assert_same_rows(many_to_few_join(left, right, ["key"], how), left.join(right, "key", how))
+    assert_same_rows(lookup_join(left, right, ["key"], how), left.join(right, "key", how))
 
 
 @pytest.mark.parametrize("slices", [(1, 1), (5, 1), (1, 5), (3, 4)])
@@ -55,7 +55,26 @@ def test_copies_of_a_hot_row_are_spread(spark, hot_side):
 def test_hot_null_keys_of_an_outer_join_are_spread(spark):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
     table = spark.range(30_000).selectExpr("id AS key", "id AS b")
-    assert largest_share(many_to_few_join(rows, table, ["key"], "left")) < 0.25
+    assert largest_share(lookup_join(rows, table, ["key"], "left")) < 0.25
+
+
+@pytest.mark.parametrize("hot_every", [3, 10**9])
+def test_reduced_join_shuffles_each_side_once(spark, settings, hot_every):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    left = spark.range(30_000).selectExpr(f"IF(id % {hot_every} = 0, 0, id div 2) AS key", "id div 4 AS a")
+    right = spark.range(30_000).selectExpr(f"IF(id % {hot_every} = 0, 0, nullif(id, 7)) AS key", "id AS b")
+
+    def by_value(rows):
+        return rows.groupBy("key", "a").count()
+
+    def totals(rows):
+        return rows.groupBy("key").sum("b")
+
+    joined = join_reduced(left, right, ["key"], by_value, totals)
+    assert physical_plan(joined).count("Exchange hashpartitioning") == (3 if hot_every == 3 else 2)
+    assert largest_share(joined) < 0.25
+    assert_same_rows(joined, by_value(left).join(totals(right), "key"))
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -78,7 +97,7 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch
 def test_unsafe_joins_are_refused(spark):
     side = spark.range(1)
     with pytest.raises(ValueError, match="join type"):
-        many_to_few_join(side, side, ["id"], "full")
+        salted_join(side, side, ["id"], [], "full")
     with pytest.raises(ValueError, match="only an inner join"):
         salted_join(side, side, ["id"], [HotKey(0, 2, 2)], "left_anti")
     with pytest.raises(ValueError, match="same types"):

@@ -158,7 +158,7 @@ def test_expiring_join_reports_overdue_rows_and_forgets_them(spark, tmp_path):
     arrive(3, ["hot"], ["too early"])
     arrive(4, ["new"], [])
 
-    outcomes = photo_joins.read_join_outcomes(spark, str(output), patience=2).select("outcome", "side", "photo_id")
+    outcomes = photo_joins.read_join_outcomes(spark, str(output)).select("outcome", "side", "photo_id")
     assert Counter(map(tuple, outcomes.collect())) == {
         ("joined", "both", "hot"): 20,
         ("joined", "both", "photo first"): 1,
