@@ -25,8 +25,8 @@ def offer_to_sql(flights: DataFrame) -> None:
 def rank_delays(flights: DataFrame, ties: Sequence[str], k: int, per: Sequence[str] = ()) -> DataFrame:
     """The ``k`` longest known departure delays. Equal delays are ordered by ``ties``, nulls last."""
     order = [F.desc("depdelay"), *map(F.asc_nulls_last, ties)]
-    delayed = flights.where(is_known("depdelay"))
-    return top_rows(contenders(delayed, "depdelay", k, per) if per else delayed, order, k, per)
+    departed = flights.where(is_known("depdelay"))
+    return top_rows(contenders(departed, "depdelay", k, per) if per else departed, order, k, per)
 
 
 def longest_delays(flights: DataFrame, k: int = 5) -> DataFrame:

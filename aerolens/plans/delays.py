@@ -20,7 +20,10 @@ DELAY_FACTORS = ("carrier", "origin", "dest", "dofw", "crsdephour")
 
 
 def avg_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carriers of the training flights by mean departure delay, worst first."""
+    """The carriers of the training flights by mean departure delay, worst first.
+
+    Early departures lower the mean. A carrier without a known delay has a null mean and comes last.
+    """
     return mean_delays(read_table(spark, data_dir, "flights_train")).orderBy(F.desc_nulls_last("avg_delay"))
 
 
@@ -48,7 +51,10 @@ def longest_departure_delays_sql(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def longest_delays_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five longest departure delays at every airport, over both flight sets."""
+    """The five longest departure delays at every airport, over both flight sets.
+
+    Equal delays are ordered by id, carrier and destination, and each copy of a row takes a place.
+    """
     ranked = rank_delays(read_all_flights(spark, data_dir), ("_id", "carrier", "dest"), 5, per=["origin"])
     return ranked.select("origin", "place", "_id", "carrier", "dest", "depdelay")
 
@@ -75,7 +81,11 @@ def delay_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 
 def delay_bands_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each carrier's training flights spread over the delay bands."""
+    """How each carrier's training flights spread over the delay bands.
+
+    The bands start at 0, 15, 40 and 120 minutes. Early and unknown departures have a null band and count
+    towards the carrier's total, so its shares add up to 1.
+    """
     return (
         read_table(spark, data_dir, "flights_train")
         .groupBy("carrier", bin_index("depdelay", DELAY_BANDS).alias("band"))
@@ -85,7 +95,10 @@ def delay_bands_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of delayed training flights by carrier, airports, weekday and hour, in one pass."""
+    """The share of delayed training flights by carrier, airports, weekday and hour, in one pass.
+
+    It shows which inputs a delay model can profit from. Only labelled flights count, and null is a value.
+    """
     flights = labelled(read_table(spark, data_dir, "flights_train"))
     return (
         values_as_text(flights, DELAY_FACTORS, keep=["label", "depdelay"])
@@ -100,7 +113,11 @@ def delay_rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and delays on every route, over both flight sets."""
+    """Traffic and delays on every route, over both flight sets.
+
+    A route is an origin and a destination, in that direction. ``n_late`` counts departures over 40 minutes
+    late.
+    """
     delay = known("depdelay")
     return (
         read_all_flights(spark, data_dir)
@@ -118,7 +135,10 @@ def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_delay_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's flights, delay rate and mean delay in the training period and in the hold-out."""
+    """Each carrier's flights, delay rate and mean delay in the training period and in the hold-out.
+
+    A large difference warns that a model will do worse on the hold-out. Only labelled flights count.
+    """
     sets = read_flight_sets(spark, data_dir)
     measures = {"n": "count(*)", "rate": "avg(label)", "avg": "avg(depdelay)"}
     per_set = [

@@ -16,7 +16,10 @@ from aerolens.sources.tables import read_flight_sets, read_table
 
 
 def category_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index and the number of training flights of every carrier, airport and weekday."""
+    """The index and the number of training flights of every carrier, airport and weekday.
+
+    Indices start at 0 with the most frequent value of each column. Ties go by code point, and null has none.
+    """
     return _vocabulary(spark, data_dir).entries
 
 
@@ -31,7 +34,10 @@ def category_index(spark: SparkSession, data_dir: str, unknown: Unknown = "keep"
 
 
 def unseen_holdout_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category values of the hold-out that the training flights never showed, and how common they are."""
+    """The category values of the hold-out that the training flights never showed, and how common they are.
+
+    A model has no indicator for them, so it scores such flights on their other features alone.
+    """
     sets = read_flight_sets(spark, data_dir)
     n_holdout = sets[HOLDOUT].groupBy().count().scalar()
     return (
@@ -45,7 +51,10 @@ def unseen_holdout_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training flight's carrier as a 0/1 vector, with all carriers and with the last one dropped."""
+    """Each training flight's carrier as a 0/1 vector, with all carriers and with the last one dropped.
+
+    Dropping one entry keeps the vector's entries linearly independent. A null carrier has no vectors.
+    """
     flights = read_table(spark, data_dir, "flights_train").select("_id", "carrier")
     vocabulary = Vocabulary.fit(flights, ["carrier"])
     size = vocabulary.sizes["carrier"]
@@ -58,12 +67,18 @@ def carrier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name of every slot of the feature vector."""
+    """The name of every slot of the feature vector.
+
+    The values of carrier, destination, origin and weekday come first, in that order, and then the numbers.
+    """
     return slot_names(_vocabulary(spark, data_dir), FEATURES.numbers)
 
 
 def holdout_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sparse feature vector of every hold-out flight that has all its numbers."""
+    """The sparse feature vector of every hold-out flight that has all its numbers.
+
+    The layout is that of the training flights, so a model trained on them can read these vectors.
+    """
     holdout = read_table(spark, data_dir, "flights_test").where(FEATURES.has_numbers())
     vectors = assemble_vectors(holdout, _vocabulary(spark, data_dir), FEATURES.numbers)
     return vectors.select("_id", "n_slots", "slots", "entries")

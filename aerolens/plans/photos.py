@@ -29,12 +29,18 @@ def matched_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def photo_join_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every id, its rows on each side and in the join."""
+    """For every id, its rows on each side and in the join.
+
+    An id with no rows on one side is dropped by the join, and one with several on both multiplies.
+    """
     return _per_id(spark, data_dir).selectExpr("photo_id", "n_photos", "n_times", "n_photos * n_times AS joined_rows")
 
 
 def photo_join_fanout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the join by kind of id (unmatched, one-to-one, one-to-many, ...), without running it."""
+    """The size of the join by kind of id (unmatched, one-to-one, one-to-many, ...), without running it.
+
+    ``heaviest_id`` is the id of its kind with the most rows on both sides together.
+    """
 
     def multiplicity(count: str) -> Column:
         return F.when(F.col(count) == 0, "zero").when(F.col(count) == 1, "one").otherwise("many")
@@ -65,7 +71,10 @@ def photo_join_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def likes_by_creation_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, how many photos were created and how many likes they reached."""
+    """Day by day, how many photos were created and how many likes they reached.
+
+    Each photo counts once, as in :func:`matched_photos`. Those without a time are under a null day.
+    """
     return (
         matched_photos(spark, data_dir)
         .groupBy(F.col("created_dt").cast("date").alias("created_day"))
@@ -79,7 +88,10 @@ def likes_by_creation_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_liked_photos_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most liked photos of each month of creation."""
+    """The five most liked photos of each month of creation.
+
+    Each photo counts once, as in :func:`matched_photos`. Ties go to the lower id.
+    """
     photos = matched_photos(spark, data_dir).dropna().withColumn("created_month", _created_month())
     ranked = top_rows(photos, [F.desc("likes"), "photo_id"], 5, per=["created_month"])
     return ranked.select("created_month", "place", "photo_id", "created_dt", "likes")
@@ -108,7 +120,10 @@ def likes_by_filter_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_photo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's joined rows, photos, first and last creation time, and best like count."""
+    """Each user's joined rows, photos, first and last creation time, and best like count.
+
+    A photo that several users posted counts for each. Photos without a time row do not count.
+    """
 
     def by_user(photos: DataFrame) -> DataFrame:
         return photos.groupBy("photo_id", "user_id").agg(

@@ -29,7 +29,10 @@ def flight_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of the distance, scheduled duration and both delays of the training flights."""
+    """Statistics of the distance, scheduled duration and both delays of the training flights.
+
+    Null and NaN are skipped, and the standard deviation is that of a sample.
+    """
     return summarize_numbers(read_table(spark, data_dir, "flights_train"), SUMMARY_COLUMNS)
 
 
@@ -79,6 +82,9 @@ def approx_flight_distinct_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split points that cut each numeric feature of the training flights into 32 even bins."""
+    """Split points that cut each numeric feature of the training flights into 32 even bins.
+
+    Each is a value of the feature whose rank is within 0.1% of its quantile. A frequent value may repeat.
+    """
     flights = read_table(spark, data_dir, "flights_train")
     return estimate_split_points(flights, FEATURES.numbers, n_bins=32, rank_error=0.0004)

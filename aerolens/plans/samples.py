@@ -14,7 +14,10 @@ SAMPLE_RATE, SMALL_SAMPLE_RATE = 0.01, 0.001
 
 
 def flight_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seeded random 1% of the flights."""
+    """A seeded random 1% of the flights.
+
+    Each row has its own chance. The same files give the same rows on any cluster.
+    """
     return read_table(spark, data_dir, "flights_train").where(random_draw(SAMPLE_RATE, SEED))
 
 
@@ -26,13 +29,20 @@ def repeatable_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delayed flight and a random 29% of the on-time ones."""
+    """Every delayed flight and a random 29% of the on-time ones.
+
+    This brings the classes closer in size, so that a tree learns to predict delays. Unlabelled flights are left
+    out.
+    """
     flights = labelled(read_table(spark, data_dir, "flights_train"))
     return rebalance_at_random(flights).withColumnRenamed("label", "delayed")
 
 
 def repeatable_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delayed flight and 29% of the on-time ones, chosen by id."""
+    """Every delayed flight and 29% of the on-time ones, chosen by id.
+
+    Unlike :func:`stratified_downsample` it keeps the same flights after the table was rewritten or extended.
+    """
     flights = labelled(read_table(spark, data_dir, "flights_train"))
     return rebalance_by_id(flights).withColumnRenamed("label", "delayed")
 
@@ -45,11 +55,17 @@ def balanced_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of delayed and on-time flights before and after rebalancing by id."""
+    """The shares of delayed and on-time flights before and after rebalancing by id.
+
+    Before, the unlabelled flights form a class of their own. Percentages have two decimals, halves to even.
+    """
     flights = read_table(spark, data_dir, "flights_train")
     return class_shares_by_stage(flights, rebalance_by_id(labelled(flights)))
 
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validation fold of every flight."""
+    """The cross-validation fold of every flight.
+
+    It follows from the hash of the id, so all copies and revisions of a flight are in the same one of three.
+    """
     return with_fold(read_table(spark, data_dir, "flights_train"), "_id", N_FOLDS).select("_id", "fold")

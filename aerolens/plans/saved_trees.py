@@ -30,17 +30,26 @@ def saved_tree_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored tree as rules, one per leaf."""
+    """Each stored tree as rules, one per leaf.
+
+    A rule joins the conditions from the root with ``AND``, and has the training flights that met it.
+    """
     return leaf_rules(trace_paths(read_table(spark, data_dir, "saved_trees")), exact=False).drop("steps")
 
 
 def saved_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that each stored tree relies on, and how much."""
+    """The features that each stored tree relies on, and how much.
+
+    A feature's importance is its share of the Gini impurity that all splits of the tree remove.
+    """
     return split_importance(read_table(spark, data_dir, "saved_trees"))
 
 
 def saved_tree_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hold-out flight scored with the newest stored tree."""
+    """Every hold-out flight scored with the newest stored tree.
+
+    ``p_delayed`` is the share of delayed training flights in its leaf. A flight that lacks a number has nulls.
+    """
     scored = _score_with_newest(read_table(spark, data_dir, "flights_test"), data_dir)
     return scored.select("_id", "leaf_no", "prediction", "p_delayed")
 
@@ -59,7 +68,10 @@ def saved_tree_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def saved_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The right and wrong hold-out predictions of each stored tree."""
+    """The right and wrong hold-out predictions of each stored tree.
+
+    There are always four rows per tree. Here and in the other comparisons, only usable flights count.
+    """
     return metrics.confusion_table(_outcomes(spark, data_dir), _MODEL)
 
 
@@ -81,12 +93,19 @@ def saved_tree_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_tree_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each stored tree ranks delayed hold-out flights above on-time ones."""
+    """How well each stored tree ranks delayed hold-out flights above on-time ones.
+
+    The area under the ROC curve is 0.5 for guessing and 1 for a perfect ranking; null if a class is missing.
+    """
     return metrics.roc_area(_tallies(spark, data_dir), _MODEL, "p_delayed")
 
 
 def saved_tree_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every stored rule: the hold-out flights it covers, how often they are delayed, and its lift."""
+    """For every stored rule: the hold-out flights it covers, how often they are delayed, and its lift.
+
+    The lift is the rule's delay rate over that of the whole hold-out. Rules that no flight meets are listed
+    too.
+    """
     rate, model = F.try_divide("n_positive", "n_flights"), Window.partitionBy(_MODEL)
     overall_rate = F.try_divide(F.sum("n_positive").over(model), F.sum("n_flights").over(model))
     return (

@@ -18,17 +18,26 @@ def flight_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def photo_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The photo files as typed rows, with malformed lines flagged."""
+    """The photo files as typed rows, with malformed lines flagged.
+
+    Quotes are honoured. Empty lines and headers give no row, and a number that is not plain digits is null.
+    """
     return parse_photo_lines(read_table(spark, data_dir, "photo_lines"))
 
 
 def photo_time_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The creation-time files as timestamps, next to the text that they were read from."""
+    """The creation-time files as timestamps, next to the text that they were read from.
+
+    Only ``YYYY-MM-DD hh:mm:ss`` with up to six decimals is read. Other forms are ambiguous and give null.
+    """
     return parse_time_lines(read_table(spark, data_dir, "photo_time_lines"))
 
 
 def photo_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each input file of the photo join, how many lines get each verdict, and the first such line."""
+    """For each input file of the photo join, how many lines get each verdict, and the first such line.
+
+    Run it before the join to see which files have lines that the join would reject or misread.
+    """
     sides = [
         classify_lines(read_table(spark, data_dir, table), layout).select("side", "file_name", "verdict", "line_no")
         for table, layout in (("photo_lines", PHOTOS), ("photo_time_lines", TIMES))
@@ -41,5 +50,8 @@ def photo_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its line margins stripped and its white space collapsed."""
+    """Every document with its line margins stripped and its white space collapsed.
+
+    A margin is a line break, indentation and a bar. Nothing is trimmed, and Unicode spaces are kept.
+    """
     return read_table(spark, data_dir, "documents").select("doc_id", single_spaced("text").alias("clean_text"))

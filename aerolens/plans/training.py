@@ -24,7 +24,10 @@ from aerolens.trees.training_rows import packed
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well one split on each feature separates delayed from on-time training flights."""
+    """How well one split on each feature separates delayed from on-time training flights.
+
+    The lower the Gini ``impurity`` that a feature's best threshold leaves, the more it tells on its own.
+    """
     return rank_features(_usable(spark, data_dir, "flights_train"), FEATURES)
 
 
@@ -61,7 +64,10 @@ def tree_depth_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hold-out flight scored by a model that was trained, saved and loaded again."""
+    """Every hold-out flight scored by a model that was trained, saved and loaded again.
+
+    The tree has depth 5 and learns from the rebalanced flights. A flight that lacks a number has no scores.
+    """
     path = scratch_path(spark, "model")
     TreeModel.fit(rebalance_at_random(_usable(spark, data_dir, "flights_train")), FEATURES).save(path)
     scored = TreeModel.load(spark, path, FEATURES).score(read_table(spark, data_dir, "flights_test"))
@@ -69,7 +75,10 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explained_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable hold-out flight with the tree's prediction, and the rule that the rule table finds for it."""
+    """Each usable hold-out flight with the tree's prediction, and the rule that the rule table finds for it.
+
+    The rules are applied without the tree, so the two predictions check each other.
+    """
     tree = grow_tree(rebalance_at_random(_usable(spark, data_dir, "flights_train")), FEATURES)
     scored = score(_usable(spark, data_dir, "flights_test"), FEATURES, tree)
     explained = apply_rules(scored, FEATURES, leaf_rules(paths_of(spark, tree.pruned())))
@@ -77,7 +86,10 @@ def explained_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The importance of every feature of the usable training flights in a freshly trained tree."""
+    """The importance of every feature of the usable training flights in a freshly trained tree.
+
+    Importances add up to 1. A feature that the tree does not split on has 0.
+    """
     flights = _usable(spark, data_dir, "flights_train")
     tree, vocabulary = run_together(
         spark,
@@ -88,7 +100,10 @@ def delay_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalancing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out hits and misses of a tree trained on 29% of the on-time flights, and of one trained on all."""
+    """Hold-out hits and misses of a tree trained on 29% of the on-time flights, and of one trained on all.
+
+    Rebalancing finds more of the delays at the price of more false alarms; this measures both.
+    """
     subsets = {round(100 * KEEP_RATES[ON_TIME]): is_kept_at_random(), 100: F.lit(True)}
     with packed(_usable(spark, data_dir, "flights_train"), FEATURES, list(subsets.values())) as training:
         nodes = node_table(spark, dict(zip(subsets, grow_trees(training))))

@@ -29,7 +29,7 @@ OK, BAD_FIELD, UNREADABLE, BLANK = "ok", "bad_field", "unreadable", "blank"
 _TYPES = {"dofW" if column == "dofw" else column: kind for column, kind in FLIGHT_TYPES.items()}
 _NUMBERS = sorted(name for name, kind in _TYPES.items() if kind != "string")
 _ACCEPTED_VARIANTS = {"int": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
-_END_MARK = "aerolens_end_of_line"
+_END_MARK = "end of line"
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
@@ -91,15 +91,17 @@ def _is_plain(line: Column, typed: Column) -> Column:
 
 
 def _checked_parse(line: Column) -> Column:
+    """The result for any line, from the JSON types of its values."""
+
     def check(record: Column) -> Column:
         values = {name: _in_declared_type(record[name], kind) for name, kind in _TYPES.items()}
-        faults = F.concat_ws(",", *[F.when(_is_given(record[name]) & values[name].isNull(), name) for name in _NUMBERS])
+        faults = [F.when(_is_given(record[name]) & values[name].isNull(), name) for name in _NUMBERS]
 
-        def describe(faults: Column) -> Column:
-            status = F.when(faults != "", BAD_FIELD).when(record.isNotNull(), OK).when(is_blank(line), BLANK)
-            return _result(status.otherwise(UNREADABLE), F.when(faults != "", faults), values)
+        def describe(bad_fields: Column) -> Column:
+            status = F.when(bad_fields != "", BAD_FIELD).when(record.isNotNull(), OK).when(is_blank(line), BLANK)
+            return _result(status.otherwise(UNREADABLE), F.when(bad_fields != "", bad_fields), values)
 
-        return let(faults, describe)
+        return let(F.concat_ws(",", *faults), describe)
 
     return let(_whole_object(line), check)
 
@@ -107,12 +109,13 @@ def _checked_parse(line: Column) -> Column:
 def _whole_object(line: Column) -> Column:
     """The line's fields, with the numeric ones as variants; null unless the line is one whole JSON object."""
     # The line is parsed as the first of two list items. The second is reached only if the line is one value.
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    item_types = {**_TYPES, **dict.fromkeys(_NUMBERS, "variant"), _END_MARK: "boolean"}
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"_id":"{_END_MARK}"}}]}}'))
+    item_types = {**_TYPES, **dict.fromkeys(_NUMBERS, "variant")}
 
     def first_if_whole(parsed: Column) -> Column:
         items = parsed["items"]
-        return F.when(parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+        reached_end = (F.size(items) == 2) & (F.get(items, 1)["_id"] == _END_MARK)
+        return F.when(parsed["corrupt"].isNull() & reached_end, F.get(items, 0))
 
     return let(_from_json(wrapped, f"items array<struct<{_fields(item_types)}>>"), first_if_whole)
 

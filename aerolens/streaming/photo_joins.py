@@ -39,7 +39,7 @@ def read_photo_pairs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_join_outcomes(spark: SparkSession, output: str) -> DataFrame:
-    """For a join with a patience: every pair as ``joined``, every other row as ``overdue``, ``waiting`` or ``no_id``."""
+    """For a join with a patience: pairs as ``joined``, and other rows as ``overdue``, ``waiting`` or ``no_id``."""
     return _JOIN.outcomes(BatchFolders(spark, output))
 
 
