@@ -16,7 +16,7 @@ from aerolens.runtime.scratch import scratch_path
 from aerolens.runtime.session import run_together
 from aerolens.sources.exports import TSV
 from aerolens.sources.lines import LINE_POSITION, numbered, read_lines, stream_lines
-from aerolens.sources.photo_csv import PHOTOS, TIMES, Layout, both_sides, classify_lines, is_joinable, is_rejected
+from aerolens.sources.photo_csv import PHOTOS, TIMES, classify_lines, is_joinable, is_photo, is_rejected
 from aerolens.sources.tables import read_table, table_path
 from aerolens.streaming.batches import BatchFolders, OpenBatch
 from aerolens.streaming.growing_join import GrowingJoin
@@ -57,10 +57,9 @@ def run_incremental_photo_join(spark: SparkSession, photos: str, times: str, out
     by the next. Files must not change once they have arrived, and both locations must be of one kind: text
     files or archives.
     """
-    arriving = union_checked(
-        stream_lines(spark, photos).withColumn("side", F.lit(PHOTOS.side)),
-        stream_lines(spark, times).withColumn("side", F.lit(TIMES.side)),
-    )
+    photo_lines = classify_lines(stream_lines(spark, photos), PHOTOS)
+    time_lines = classify_lines(stream_lines(spark, times), TIMES)
+    arriving = photo_lines.unionByName(time_lines, allowMissingColumns=True)
     BatchFolders(spark, output).follow(arriving, _add_files).awaitTermination()
     return read_line_pairs(spark, output)
 
@@ -95,18 +94,18 @@ def _join(photo_lines: DataFrame, time_lines: DataFrame) -> DataFrame:
     return balanced_join(likes, created, ["photo_id"]).select("photo_id", "created_dt", "likes")
 
 
-def _add_files(arrived: DataFrame, batch: OpenBatch) -> None:
-    with numbered(arrived) as lines:
-        _LINE_JOIN.add(both_sides(_one_side(lines, PHOTOS, "photo"), _one_side(lines, TIMES, "time")), batch)
-
-
-def _one_side(lines: DataFrame, layout: Layout, prefix: str) -> DataFrame:
-    """One side's lines other than headers. A rejected one keeps its ``raw_line`` and has no id."""
-    classified = classify_lines(lines.where(F.col("side") == layout.side).drop("side"), layout)
-    return classified.where(is_joinable() | is_rejected()).select(
-        F.when(is_joinable(), F.col("photo_id")).alias("photo_id"),
-        F.col("file_name").alias(f"{prefix}_file"),
-        F.col("line_no").alias(f"{prefix}_line"),
-        layout.value_column,
-        F.when(is_rejected(), F.col("raw_line")).alias("raw_line"),
-    )
+def _add_files(classified: DataFrame, batch: OpenBatch) -> None:
+    """Hand the lines other than headers to the join. A rejected one keeps its ``raw_line`` and has no id."""
+    with numbered(classified) as lines:
+        arrivals = lines.where(is_joinable() | is_rejected()).select(
+            "side",
+            F.when(is_joinable(), F.col("photo_id")).alias("photo_id"),
+            F.when(is_photo(), F.col("file_name")).alias("photo_file"),
+            F.when(is_photo(), F.col("line_no")).alias("photo_line"),
+            "likes",
+            F.when(~is_photo(), F.col("file_name")).alias("time_file"),
+            F.when(~is_photo(), F.col("line_no")).alias("time_line"),
+            "created_dt",
+            F.when(is_rejected(), F.col("raw_line")).alias("raw_line"),
+        )
+        _LINE_JOIN.add(arrivals, batch)

@@ -14,6 +14,7 @@ from typing import Literal, NamedTuple, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolens.functions.sql_text import sql_name
 from aerolens.runtime.scratch import checkpointed
 from aerolens.runtime.sizing import estimated_bytes, is_auto_broadcast, local_frame, measured_bytes
 
@@ -29,6 +30,10 @@ _MIN_SAMPLE_FRACTION = 1e-4
 # Fewer sightings of a key in the sample say nothing about its size.
 _MIN_SIGHTINGS = 10
 
+# A Bloom filter has 8 bits per key, which lets about 4% of the other keys through.
+_KEYS_PER_FILTER_WORD = 8
+MAX_FILTER_WORDS = 2**21
+
 
 class HotKey(NamedTuple):
     """A hot key, known by its 64-bit hash, and the shape of its grid."""
@@ -87,6 +92,23 @@ def unmatched_rows(rows: DataFrame, key: str, is_left: Column, among: DataFrame
     return lookup_join(rows, sides.where("one_sided").select(key), [key], "left_semi")
 
 
+def possible_partners(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All of ``rows`` whose key occurs in ``other``, and few of the rest, without shuffling ``rows``.
+
+    The keys of ``other`` are broadcast as a Bloom filter. If they are too many for that, all rows are kept.
+    """
+    _check_key_types(rows, other, [key])
+    n_words = other.count() // _KEYS_PER_FILTER_WORD + 1
+    if n_words > MAX_FILTER_WORDS:
+        return rows
+    key_hash = f"xxhash64({sql_name(key)})"
+    word = F.expr(f"pmod({key_hash}, {n_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >>> {start} & 63))" for start in (46, 52, 58)))
+    words = checkpointed(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: Sequence[HotKey], how: LeftJoinType = "inner"
 ) -> DataFrame:

@@ -57,13 +57,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_folders(rows.sparkSession, [path], rows.schema)
 
 
-def write_tables(rows: DataFrame, path: str, names: Sequence[str]) -> None:
+def write_tables(rows: DataFrame, path: str, names: Sequence[str], **options: int | str) -> None:
     """Deal rows out to the Parquet tables ``path/NAME`` by their column ``table``, in a single pass.
 
-    The tables share one schema. A column that is null throughout a table takes no room in it.
+    The tables share one schema. A column that is null throughout a table takes no room in it. ``options``
+    go to the writer.
     """
     spark = rows.sparkSession
-    rows.write.partitionBy("table").parquet(path)
+    rows.write.options(**options).partitionBy("table").parquet(path)
     filled = partition_values(spark, path, "table")
     for name in names:
         if name in filled:

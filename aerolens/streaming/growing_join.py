@@ -2,21 +2,26 @@
 
 Rows that may still find a partner are kept as Parquet and not in Spark's state store. There, all rows of a
 hot id would sit in one partition, and a stream cannot be repartitioned once it has started. Here each batch
-finds its own hot ids. It scans the remembered rows, and shuffles them only if it is too large to broadcast.
+finds its own hot ids. It scans the remembered rows, and of a long history shuffles only possible partners.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolens.operators.joins import balanced_join, unmatched_rows
+from aerolens.operators.joins import balanced_join, possible_partners, unmatched_rows
 from aerolens.operators.merging import union_checked, union_tagged
 from aerolens.runtime.session import run_together
+from aerolens.runtime.sizing import estimated_bytes, is_auto_broadcast
 from aerolens.sources.photo_csv import has_photo_id, is_photo
 from aerolens.streaming.batches import BatchFolders, OpenBatch
 
+# Once the remembered rows are this many times a batch, filtering them is cheaper than shuffling them all.
+_LONG_HISTORY = 3
+
 
 @dataclass(frozen=True)
 class GrowingJoin:
@@ -78,6 +83,12 @@ class GrowingJoin:
 
     def _new_pairs(self, old: DataFrame, new: DataFrame) -> DataFrame:
         (old_photos, old_times), (new_photos, new_times) = self._sides(old), self._sides(new)
+        if estimated_bytes(old) > _LONG_HISTORY * estimated_bytes(new) and not is_auto_broadcast(new):
+            old_photos, old_times = run_together(
+                new.sparkSession,
+                partial(possible_partners, old_photos, new_times, "photo_id"),
+                partial(possible_partners, old_times, new_photos, "photo_id"),
+            )
         return union_checked(
             balanced_join(old_photos.union(new_photos), new_times, ["photo_id"]),
             balanced_join(new_photos, old_times, ["photo_id"]),

@@ -14,7 +14,7 @@ from aerolens.sources.arrivals import file_stream
 from aerolens.sources.lines import LINE_POSITION
 from aerolens.sources.tables import read_table, table_path
 
-_MIN_ROWS_PER_TASK = 100_000
+_MIN_ROWS_PER_TASK = 50_000
 _ROWS_SAMPLED = 1000
 
 
@@ -30,7 +30,8 @@ def replay_table(
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
         folder = scratch_path(spark, "inbox")
-        n_files = _copy_in_pieces(rows, folder, n_batches)
+        rows.write.option("maxRecordsPerFile", _rows_per_file(spark, rows.count() / n_batches)).parquet(folder)
+        n_files = len(read_folders(spark, [folder], rows.schema).inputFiles())
     files_per_batch = max(1, round(n_files / n_batches))
     return file_stream(spark).schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -41,36 +42,35 @@ def deliver_files(lines: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
     Each step of the result puts the next of ``n_waves`` folders into ``inbox``. They hold about equally many
     lines, and the same ones on any cluster.
     """
-    return _deliver(lines, _wave(lines, LINE_POSITION, ["file_name"], n_waves), inbox, n_waves)
+    return _deliver(lines, LINE_POSITION, ["file_name"], inbox, n_waves)
 
 
 def deliver_rows(rows: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
     """Like :func:`deliver_files`, for the rows of a Parquet table in their stored order."""
-    return _deliver(rows, _wave(rows, PARQUET_POSITION, PARQUET_POSITION, n_waves), inbox, n_waves)
+    return _deliver(rows, PARQUET_POSITION, PARQUET_POSITION, inbox, n_waves)
 
 
-def _copy_in_pieces(rows: DataFrame, folder: str, n_batches: int) -> int:
-    """Write ``rows`` in enough files for every batch to occupy the cores, and return their number."""
-    spark, rows_per_batch = rows.sparkSession, rows.count() / n_batches
-    files_per_batch = min(spark.sparkContext.defaultParallelism, max(1, rows_per_batch // _MIN_ROWS_PER_TASK))
-    rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(folder)
-    return len(read_folders(spark, [folder], rows.schema).inputFiles())
-
-
-def _wave(rows: DataFrame, position: Sequence[str], order: Sequence[str], n_waves: int) -> Column:
-    """The wave of each row. Waves follow ``order``, and start at the quantiles of a repeatable sample."""
-    rate = min(1.0, _ROWS_SAMPLED / max(1, rows.count()))
-    places = rows.where(random_draw(rate, 0, position)).select(*order)
-    sample = sorted(places.collect())
-    wave = F.lit(0)
-    for number in range(1, n_waves if sample else 0):
-        start = F.struct(*map(F.lit, sample[len(sample) * number // n_waves])).cast(places.schema)
-        wave = F.when(F.struct(*order) >= start, number).otherwise(wave)
+def _deliver(
+    rows: DataFrame, position: Sequence[str], order: Sequence[str], inbox: str, n_waves: int
+) -> Iterator[None]:
+    spark, n_rows = rows.sparkSession, rows.count()
+    sample = rows.where(random_draw(min(1.0, _ROWS_SAMPLED / max(1, n_rows)), 0, position)).select(*order)
+    waiting, names = scratch_path(spark, "waiting"), [f"wave-{number}" for number in range(n_waves)]
+    in_waves = rows.withColumn("table", item_at(names, "string", _wave(F.struct(*order), sample, n_waves)))
+    write_tables(in_waves, waiting, names, maxRecordsPerFile=_rows_per_file(spark, n_rows / n_waves))
+    return (move(spark, f"{waiting}/{name}", f"{inbox}/{name}") for name in names)
+
+
+def _wave(place: Column, sample: DataFrame, n_waves: int) -> Column:
+    """The wave of the row at ``place``. Waves start at the quantiles of a small ``sample`` of places."""
+    places, wave = sorted(sample.collect()), F.lit(0)
+    for number in range(1, n_waves if places else 0):
+        start = F.struct(*map(F.lit, places[len(places) * number // n_waves])).cast(sample.schema)
+        wave = F.when(place >= start, number).otherwise(wave)
     return wave
 
 
-def _deliver(rows: DataFrame, wave: Column, inbox: str, n_waves: int) -> Iterator[None]:
-    spark, waiting = rows.sparkSession, scratch_path(rows.sparkSession, "waiting")
-    names = [f"wave-{number}" for number in range(n_waves)]
-    write_tables(rows.withColumn("table", item_at(names, "string", wave)), waiting, names)
-    return (move(spark, f"{waiting}/{name}", f"{inbox}/{name}") for name in names)
+def _rows_per_file(spark: SparkSession, rows_per_batch: float) -> int:
+    """A file size at which a batch that is large enough has a file for every core."""
+    files_per_batch = min(spark.sparkContext.defaultParallelism, max(1, rows_per_batch // _MIN_ROWS_PER_TASK))
+    return math.ceil(rows_per_batch / files_per_batch)

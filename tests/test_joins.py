@@ -3,7 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aerolens.operators.joins import HotKey, balanced_join, find_hot_keys, join_reduced, lookup_join, salted_join
+from aerolens.operators.joins import (
+    HotKey,
+    balanced_join,
+    find_hot_keys,
+    join_reduced,
+    lookup_join,
+    possible_partners,
+    salted_join,
+)
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -94,6 +102,17 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch
     assert_same_rows(shuffled, rows.join(table, "key"))
 
 
+def test_possible_partners_are_few_and_never_lost(spark, monkeypatch):
+    rows = spark.range(50_000).selectExpr("string(id) AS key", "id")
+    other = rows.where("id % 10 = 0").select("key")
+    kept = possible_partners(rows, other, "key")
+    assert kept.where("id % 10 = 0").count() == 5000 and kept.count() < 8000
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert possible_partners(rows, other.limit(0), "key").count() == 0
+    monkeypatch.setattr("aerolens.operators.joins.MAX_FILTER_WORDS", 10)
+    assert possible_partners(rows, other, "key").count() == 50_000
+
+
 def test_unsafe_joins_are_refused(spark):
     side = spark.range(1)
     with pytest.raises(ValueError, match="join type"):

@@ -4,12 +4,14 @@ import json
 import os
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aerolens.cli import main
+from aerolens.operators.joins import possible_partners
 from aerolens.plans import photos_sql
 from aerolens.runtime import folders
 from aerolens.sources.lines import stream_lines
@@ -141,6 +143,20 @@ def test_replay_gives_several_batches(spark, sample_dir, tmp_path, n_files):
     assert len(set(totals)) >= 3 and totals == sorted(totals) and totals[-1] == flights.count()
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_small_batch_finds_its_partners_in_a_long_history(spark, sample_dir, tmp_path, monkeypatch):
+    filtered = Mock(wraps=possible_partners)
+    monkeypatch.setattr("aerolens.streaming.growing_join.possible_partners", filtered)
+    for is_late in (False, True):
+        for table, every in (("photos", 20), ("photo_times", 17)):
+            rows = [row for at, row in enumerate(stored_rows(sample_dir, table)) if (at % every == 0) == is_late]
+            write_rows(tmp_path / table / f"{is_late}.parquet", rows, SCHEMAS[table])
+        assert main(["photo-stream", *(str(tmp_path / name) for name in ("photos", "photo_times", "out"))]) == 0
+    assert filtered.call_count == 2
+    pairs = photo_joins.read_photo_pairs(spark, str(tmp_path / "out"))
+    assert_matches_sql(pairs, sample_dir, photos_sql.PHOTO_TIME_JOIN)
+
+
 def test_expiring_join_reports_overdue_rows_and_forgets_them(spark, tmp_path):
     output = tmp_path / "out"
 
