@@ -45,7 +45,7 @@ def flight_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def repeated_flight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the merged flights have more than once, and whether as copies or as revised versions.
 
-    An id that is ``in_both_sets`` lets a model be judged on a flight that it has learned from.
+    An id that is ``in_both_sets`` lets a model be tested on a flight that it has learned from.
     """
     versions = (
         union_tagged(read_flight_sets(spark, data_dir), "data_set")

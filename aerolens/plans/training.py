@@ -1,4 +1,4 @@
-"""Training delay trees, and judging them on the hold-out."""
+"""Training delay trees, and evaluating them on the hold-out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
