@@ -19,13 +19,14 @@ from aerolens.jobs.loading import run_quarantine_load, run_strict_load
 from aerolens.jobs.merge_export import run_merge_export
 from aerolens.jobs.photo_join import run_incremental_photo_join, run_photo_join
 from aerolens.jobs.training_set import run_training_set
+from aerolens.photos.records import PHOTO_SCHEMA, TIME_SCHEMA
 from aerolens.plans import delays, encodings, photos, profiles, samples, saved_trees, scans, training
 from aerolens.runtime.folders import publish
 from aerolens.runtime.session import build_session
 from aerolens.sources.arrivals import stream_table
 from aerolens.sources.flight_json import read_flights
 from aerolens.sources.lines import stream_lines
-from aerolens.sources.tables import SCHEMAS, read_typed_flights
+from aerolens.sources.tables import read_typed_flights
 from aerolens.streaming.ingest import start_ingest
 from aerolens.streaming.monitoring import start_carrier_delays, start_delay_alerts, start_model_quality
 from aerolens.streaming.photo_joins import start_photo_join
@@ -169,6 +170,6 @@ def _follow_scores(start: Callable, spark: SparkSession, flights: str, nodes: st
 
 
 def _follow_photos(spark: SparkSession, photo_table: str, time_table: str, **options: str | int) -> None:
-    arriving_photos = stream_table(spark, photo_table, SCHEMAS["photos"])
-    arriving_times = stream_table(spark, time_table, SCHEMAS["photo_times"])
+    arriving_photos = stream_table(spark, photo_table, PHOTO_SCHEMA)
+    arriving_times = stream_table(spark, time_table, TIME_SCHEMA)
     start_photo_join(arriving_photos, arriving_times, **options).awaitTermination()

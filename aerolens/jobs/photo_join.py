@@ -9,14 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.operators.joins import balanced_join
 from aerolens.operators.merging import union_checked
+from aerolens.photos.matching import join_photos
+from aerolens.photos.records import is_photo
 from aerolens.runtime.folders import publish
 from aerolens.runtime.scratch import scratch_path
 from aerolens.runtime.session import run_together
 from aerolens.sources.exports import TSV
 from aerolens.sources.lines import LINE_POSITION, numbered, read_lines, stream_lines
-from aerolens.sources.photo_csv import PHOTOS, TIMES, classify_lines, is_joinable, is_photo, is_rejected
+from aerolens.sources.photo_csv import PHOTOS, TIMES, classify_lines, is_joinable, is_rejected
 from aerolens.sources.tables import read_table, table_path
 from aerolens.streaming.batches import BatchFolders, OpenBatch
 from aerolens.streaming.growing_join import GrowingJoin
@@ -41,10 +42,11 @@ def run_photo_join(spark: SparkSession, photos: str, times: str, output: str) ->
         numbered(read_lines(spark, times)) as time_lines,
     ):
         sides = classify_lines(photo_lines, PHOTOS), classify_lines(time_lines, TIMES)
+        joinable = [lines.where(is_joinable()) for lines in sides]
         rejected = [lines.where(is_rejected()).select("side", *LINE_POSITION, "verdict", "raw_line") for lines in sides]
         run_together(
             spark,
-            lambda: TSV.write(_join(*sides), f"{folder}/joined"),
+            lambda: TSV.write(join_photos(*joinable), f"{folder}/joined"),
             lambda: union_checked(*rejected).write.parquet(f"{folder}/rejected"),
         )
     return TSV.read(spark, f"{output}/joined", _JOINED_SCHEMA)
@@ -88,12 +90,6 @@ def photo_join_incremental(spark: SparkSession, data_dir: str, n_runs: int = 3)
     return joined
 
 
-def _join(photo_lines: DataFrame, time_lines: DataFrame) -> DataFrame:
-    likes = photo_lines.where(is_joinable()).select("photo_id", "likes")
-    created = time_lines.where(is_joinable()).select("photo_id", "created_dt")
-    return balanced_join(likes, created, ["photo_id"]).select("photo_id", "created_dt", "likes")
-
-
 def _add_files(classified: DataFrame, batch: OpenBatch) -> None:
     """Hand the lines other than headers to the join. A rejected one keeps its ``raw_line`` and has no id."""
     with numbered(classified) as lines:

@@ -1,23 +1,20 @@
 """Who is delayed, where, and by how much."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights.labels import DELAY_MINUTES, DELAYED, delay_label, is_late, labelled
+from aerolens.flights.labels import delay_label
+from aerolens.flights.patterns import (
+    compare_periods,
+    delay_bands,
+    delay_rates,
+    delay_recovery,
+    estimate_delay_quantiles,
+    route_profile,
+)
 from aerolens.flights.reports import SQL_VIEW, late_counts, longest_delays, mean_delays, offer_to_sql, rank_delays
-from aerolens.functions.binning import bin_index
-from aerolens.functions.numbers import is_known, known
-from aerolens.operators.merging import union_tagged
-from aerolens.operators.profiling import values_as_text
-from aerolens.runtime.sizing import in_large_tasks
 from aerolens.sources.tables import read_all_flights, read_flight_sets, read_table
 
-# The lower limits, in minutes, of the delay bands.
-DELAY_BANDS = (0.0, 15.0, 40.0, 120.0, math.inf)
-DELAY_FACTORS = ("carrier", "origin", "dest", "dofw", "crsdephour")
-
 
 def avg_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers of the training flights by mean departure delay, worst first.
@@ -86,12 +83,7 @@ def delay_bands_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     The bands start at 0, 15, 40 and 120 minutes. Early and unknown departures have a null band and count
     towards the carrier's total, so its shares add up to 1.
     """
-    return (
-        read_table(spark, data_dir, "flights_train")
-        .groupBy("carrier", bin_index("depdelay", DELAY_BANDS).alias("band"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("carrier_share", F.col("n") / F.sum("n").over(Window.partitionBy("carrier")))
-    )
+    return delay_bands(read_table(spark, data_dir, "flights_train"))
 
 
 def delay_rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +91,7 @@ def delay_rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows which inputs a delay model can profit from. Only labelled flights count, and null is a value.
     """
-    flights = labelled(read_table(spark, data_dir, "flights_train"))
-    return (
-        values_as_text(flights, DELAY_FACTORS, keep=["label", "depdelay"])
-        .groupBy(F.col("column_name").alias("factor"), F.col("category").alias("factor_value"))
-        .agg(
-            F.count("*").alias("n_flights"),
-            F.count_if(F.col("label") == DELAYED).alias("n_delayed"),
-            F.avg("label").alias("delay_rate"),
-            F.avg("depdelay").alias("avg_delay"),
-        )
-    )
+    return delay_rates(read_table(spark, data_dir, "flights_train"))
 
 
 def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,20 +100,7 @@ def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A route is an origin and a destination, in that direction. ``n_late`` counts departures over 40 minutes
     late.
     """
-    delay = known("depdelay")
-    return (
-        read_all_flights(spark, data_dir)
-        .groupBy("origin", "dest")
-        .agg(
-            F.count("*").alias("n_flights"),
-            F.count_distinct("carrier").alias("n_carriers"),
-            F.avg(delay).alias("avg_depdelay"),
-            F.stddev_samp(delay).alias("stddev_depdelay"),
-            F.max(delay).alias("max_depdelay"),
-            F.avg(known("arrdelay")).alias("avg_arrdelay"),
-            F.count_if(is_late()).alias("n_late"),
-        )
-    )
+    return route_profile(read_all_flights(spark, data_dir))
 
 
 def carrier_delay_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +108,7 @@ def carrier_delay_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A large difference warns that a model will do worse on the hold-out. Only labelled flights count.
     """
-    sets = read_flight_sets(spark, data_dir)
-    measures = {"n": "count(*)", "rate": "avg(label)", "avg": "avg(depdelay)"}
-    per_set = [
-        F.expr(f"{measure} FILTER (WHERE data_set = '{data_set}') AS {name}_{data_set}")
-        for name, measure in measures.items()
-        for data_set in sets
-    ]
-    return labelled(union_tagged(sets, "data_set")).groupBy("carrier").agg(*per_set)
+    return compare_periods(read_flight_sets(spark, data_dir))
 
 
 def delay_recovery_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,25 +116,9 @@ def delay_recovery_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A flight has recovered if it arrives under 40 minutes late. Those without a known arrival are left out.
     """
-    return (
-        labelled(read_all_flights(spark, data_dir))
-        .where((F.col("label") == DELAYED) & is_known("arrdelay"))
-        .groupBy("carrier")
-        .agg(
-            F.count("*").alias("n_delayed"),
-            F.count_if(F.col("arrdelay") < DELAY_MINUTES).alias("n_recovered"),
-            F.avg(F.col("depdelay") - F.col("arrdelay")).alias("avg_minutes_gained"),
-        )
-    )
+    return delay_recovery(read_all_flights(spark, data_dir))
 
 
 def approx_delay_quantiles_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of departure delays at every airport, to a rank error of 0.1%."""
-    delays = read_all_flights(spark, data_dir).where(is_known("depdelay")).select("origin", "depdelay")
-    points = F.percentile_approx("depdelay", [0.5, 0.9, 0.99], accuracy=1250)
-    return (
-        in_large_tasks(delays)
-        .groupBy("origin")
-        .agg(F.count("*").alias("n"), points.alias("points"))
-        .selectExpr("origin", "n", "points[0] AS p50", "points[1] AS p90", "points[2] AS p99")
-    )
+    return estimate_delay_quantiles(read_all_flights(spark, data_dir), by="origin")

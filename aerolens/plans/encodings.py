@@ -1,15 +1,10 @@
 """Categories as indices and vectors, by the vocabulary of the training flights."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aerolens.flights.labels import delay_label
-from aerolens.flights.records import FEATURES, HOLDOUT, TRAIN
+from aerolens.flights.checks import model_input_faults, unseen_categories
+from aerolens.flights.records import FEATURES
 from aerolens.operators.merging import union_tagged
-from aerolens.operators.profiling import values_as_text
 from aerolens.operators.vectors import assemble_vectors, one_hot, slot_names
 from aerolens.operators.vocabulary import Unknown, Vocabulary
 from aerolens.sources.tables import read_flight_sets, read_table
@@ -38,16 +33,7 @@ def unseen_holdout_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A model has no indicator for them, so it scores such flights on their other features alone.
     """
-    sets = read_flight_sets(spark, data_dir)
-    n_holdout = sets[HOLDOUT].groupBy().count().scalar()
-    return (
-        values_as_text(union_tagged(sets, "data_set"), FEATURES.categories, keep=["data_set"])
-        .where(F.isnotnull("category"))
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("n_rows"), F.bool_and(F.col("data_set") == HOLDOUT).alias("unseen"))
-        .where("unseen")
-        .select("column_name", "category", "n_rows", (F.col("n_rows") / n_holdout).alias("holdout_share"))
-    )
+    return unseen_categories(*read_flight_sets(spark, data_dir).values())
 
 
 def carrier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,23 +72,7 @@ def holdout_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights on which strict labelling, encoding or scoring would fail, with a flag per cause."""
-    sets = read_flight_sets(spark, data_dir)
-    unseen = [F.isnotnull(column) & F.isnull(f"{column}_indexed") for column in FEATURES.categories]
-    faults = {
-        "bad_delay": delay_label().isNull(),
-        "missing_number": ~FEATURES.has_numbers(),
-        "missing_category": ~FEATURES.has_categories(),
-    }
-    # The training flights define the vocabulary, so only the hold-out is looked up in it.
-    checked = {
-        TRAIN: sets[TRAIN].withColumns({**faults, "unseen_category": F.lit(False)}),
-        HOLDOUT: _vocabulary(spark, data_dir)
-        .index(sets[HOLDOUT])
-        .withColumns({**faults, "unseen_category": reduce(operator.or_, unseen)}),
-    }
-    flags = [*faults, "unseen_category"]
-    flagged = union_tagged({name: flights.select("_id", *flags) for name, flights in checked.items()}, "data_set")
-    return flagged.where(" OR ".join(flags))
+    return model_input_faults(*read_flight_sets(spark, data_dir).values())
 
 
 def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:

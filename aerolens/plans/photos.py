@@ -1,31 +1,19 @@
-"""Photos joined to their creation times: the join, what it drops and multiplies, and reports on it.
+"""Photos joined to their creation times: the join, what it drops and multiplies, and reports on it."""
 
-Ids match byte for byte; null and empty ids match nothing. The reports never build the joined rows. They
-reduce each side first and weight the rows that remain by how many pairs they stand for.
-"""
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from aerolens.operators.joins import balanced_join, join_reduced, unmatched_rows
-from aerolens.operators.merging import union_tagged
-from aerolens.operators.profiling import estimate_distinct
-from aerolens.operators.ranking import top_rows
-from aerolens.sources.photo_csv import both_sides, has_photo_id, is_photo
-from aerolens.sources.tables import read_table
-
-_KEY = ["photo_id"]
+from aerolens.photos import matching, reports
+from aerolens.sources.tables import read_photo_sides
 
 
 def photo_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pair of a photo row and a time row with the same id."""
-    photos, times = _sides(spark, data_dir)
-    return balanced_join(photos.select("photo_id", "likes"), times, _KEY).select("photo_id", "created_dt", "likes")
+    return matching.join_photos(*read_photo_sides(spark, data_dir))
 
 
 def matched_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join with one row per id however often it repeats: its earliest creation time and its most likes."""
-    return _per_id(spark, data_dir).where("n_photos > 0 AND n_times > 0").select("photo_id", "created_dt", "likes")
+    return matching.one_per_photo(*read_photo_sides(spark, data_dir))
 
 
 def photo_join_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +21,7 @@ def photo_join_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An id with no rows on one side is dropped by the join, and one with several on both multiplies.
     """
-    return _per_id(spark, data_dir).selectExpr("photo_id", "n_photos", "n_times", "n_photos * n_times AS joined_rows")
+    return matching.key_report(*read_photo_sides(spark, data_dir))
 
 
 def photo_join_fanout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,33 +29,12 @@ def photo_join_fanout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``heaviest_id`` is the id of its kind with the most rows on both sides together.
     """
-
-    def multiplicity(count: str) -> Column:
-        return F.when(F.col(count) == 0, "zero").when(F.col(count) == 1, "one").otherwise("many")
-
-    return (
-        photo_join_key_report(spark, data_dir)
-        .groupBy(multiplicity("n_photos").alias("photo_side"), multiplicity("n_times").alias("time_side"))
-        .agg(
-            F.count("*").alias("n_keys"),
-            F.sum("n_photos").alias("n_photo_rows"),
-            F.sum("n_times").alias("n_time_rows"),
-            F.sum("joined_rows").alias("joined_rows"),
-            F.max("joined_rows").alias("max_joined_rows"),
-            F.expr("min(struct(-n_photos - n_times, photo_id)).photo_id AS heaviest_id"),
-        )
-    )
+    return matching.fanout_summary(*read_photo_sides(spark, data_dir))
 
 
 def photo_join_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of either side that the join loses, because they have no id or no partner."""
-    rows = both_sides(read_table(spark, data_dir, "photos"), read_table(spark, data_dir, "photo_times"))
-    rows = rows.select("side", "photo_id", "likes", "created_dt")
-    dropped = {
-        "no_id": rows.where(~has_photo_id()),
-        "no_partner": unmatched_rows(rows.where(has_photo_id()), "photo_id", is_photo()),
-    }
-    return union_tagged(dropped, "reason").select("side", "reason", "photo_id", "likes", "created_dt")
+    return matching.dropped_rows(*read_photo_sides(spark, data_dir))
 
 
 def likes_by_creation_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +42,7 @@ def likes_by_creation_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each photo counts once, as in :func:`matched_photos`. Those without a time are under a null day.
     """
-    return (
-        matched_photos(spark, data_dir)
-        .groupBy(F.col("created_dt").cast("date").alias("created_day"))
-        .agg(
-            F.count("*").alias("n_photos"),
-            F.sum("likes").alias("total_likes"),
-            F.avg("likes").alias("avg_likes"),
-            F.max("likes").alias("max_likes"),
-        )
-    )
+    return reports.daily_likes(*read_photo_sides(spark, data_dir))
 
 
 def top_liked_photos_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,31 +50,12 @@ def top_liked_photos_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each photo counts once, as in :func:`matched_photos`. Ties go to the lower id.
     """
-    photos = matched_photos(spark, data_dir).dropna().withColumn("created_month", _created_month())
-    ranked = top_rows(photos, [F.desc("likes"), "photo_id"], 5, per=["created_month"])
-    return ranked.select("created_month", "place", "photo_id", "created_dt", "likes")
+    return reports.monthly_favourites(*read_photo_sides(spark, data_dir))
 
 
 def likes_by_filter_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows, their photos and their mean likes, by picture filter and hour of creation."""
-
-    def by_filter(photos: DataFrame) -> DataFrame:
-        return photos.groupBy("photo_id", "filter_name").agg(
-            F.count("*").alias("n_readings"), F.count("likes").alias("n_likes"), F.expr("sum(double(likes)) AS likes")
-        )
-
-    def by_hour(times: DataFrame) -> DataFrame:
-        return times.groupBy("photo_id", F.hour("created_dt").alias("created_hour")).agg(F.count("*").alias("n_times"))
-
-    return (
-        join_reduced(*_sides(spark, data_dir), _KEY, by_filter, by_hour)
-        .groupBy("filter_name", "created_hour")
-        .agg(
-            F.expr("sum(n_readings * n_times) AS n_rows"),
-            F.count("*").alias("n_photos"),
-            F.expr("try_divide(sum(likes * n_times), sum(n_likes * n_times)) AS avg_likes"),
-        )
-    )
+    return reports.filter_and_hour_likes(*read_photo_sides(spark, data_dir))
 
 
 def user_photo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,68 +63,9 @@ def user_photo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A photo that several users posted counts for each. Photos without a time row do not count.
     """
-
-    def by_user(photos: DataFrame) -> DataFrame:
-        return photos.groupBy("photo_id", "user_id").agg(
-            F.count("*").alias("n_readings"), F.max("likes").alias("likes")
-        )
-
-    def periods(times: DataFrame) -> DataFrame:
-        return times.groupBy("photo_id").agg(
-            F.count("*").alias("n_times"), F.min("created_dt").alias("first"), F.max("created_dt").alias("last")
-        )
-
-    return (
-        join_reduced(*_sides(spark, data_dir), _KEY, by_user, periods)
-        .groupBy("user_id")
-        .agg(
-            F.expr("sum(n_readings * n_times) AS n_rows"),
-            F.count("*").alias("n_photos"),
-            F.min("first").alias("first_created"),
-            F.max("last").alias("last_created"),
-            F.max("likes").alias("max_likes"),
-        )
-    )
+    return reports.user_activity(*read_photo_sides(spark, data_dir))
 
 
 def approx_monthly_photo_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month of creation: the joined rows, and estimates of their different users and photos."""
-
-    def posters(photos: DataFrame) -> DataFrame:
-        return photos.select("photo_id", "user_id")
-
-    def by_month(times: DataFrame) -> DataFrame:
-        return times.groupBy("photo_id", _created_month().alias("created_month")).agg(F.count("*").alias("n_times"))
-
-    return (
-        join_reduced(*_sides(spark, data_dir), _KEY, posters, by_month)
-        .groupBy("created_month")
-        .agg(
-            F.sum("n_times").alias("n_rows"),
-            estimate_distinct("user_id").alias("approx_users"),
-            estimate_distinct("photo_id").alias("approx_photos"),
-        )
-    )
-
-
-def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    photos, times = read_table(spark, data_dir, "photos"), read_table(spark, data_dir, "photo_times")
-    return photos.where(has_photo_id()), times.where(has_photo_id())
-
-
-def _per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id once, with its rows per side, most likes and earliest time. One shuffle, and no join."""
-    return (
-        both_sides(*_sides(spark, data_dir))
-        .groupBy("photo_id")
-        .agg(
-            F.count_if(is_photo()).alias("n_photos"),
-            F.count_if(~is_photo()).alias("n_times"),
-            F.max("likes").alias("likes"),
-            F.min("created_dt").alias("created_dt"),
-        )
-    )
-
-
-def _created_month() -> Column:
-    return F.trunc(F.col("created_dt").cast("date"), "month")
+    return reports.estimate_monthly_users(*read_photo_sides(spark, data_dir))

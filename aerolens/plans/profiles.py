@@ -1,11 +1,10 @@
 """A first look at the flight tables: their rows, gaps, value counts and distributions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, TRAIN
+from aerolens.flights.checks import repeated_ids
+from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS
 from aerolens.flights.reports import SUMMARY_COLUMNS
-from aerolens.functions.numbers import known
 from aerolens.operators.merging import union_checked, union_tagged
 from aerolens.operators.profiling import (
     count_distinct_values,
@@ -47,23 +46,7 @@ def repeated_flight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An id that is ``in_both_sets`` lets a model be tested on a flight that it has learned from.
     """
-    versions = (
-        union_tagged(read_flight_sets(spark, data_dir), "data_set")
-        .where(F.isnotnull("_id"))
-        .groupBy(*FLIGHT_COLUMNS)
-        .agg(F.count("*").alias("n_copies"), F.count_if(F.col("data_set") == TRAIN).alias("n_train"))
-    )
-    return (
-        versions.groupBy("_id")
-        .agg(
-            F.sum("n_copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.min(known("depdelay")).alias("min_depdelay"),
-            F.max(known("depdelay")).alias("max_depdelay"),
-            F.expr("sum(n_train) BETWEEN 1 AND sum(n_copies) - 1 AS in_both_sets"),
-        )
-        .where("n_rows > 1")
-    )
+    return repeated_ids(*read_flight_sets(spark, data_dir).values())
 
 
 def category_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_COLLECTED_BYTES = 32 * 2**20
+
+# What a row costs in memory besides its values.
 _BYTES_PER_ROW = 48
 
 # Spark starts a scan task for about every 4 MiB of files. Costly work on lines is worth a task much sooner.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
 _BYTES_PER_COSTLY_TASK = 2**18
+
 _BYTES_PER_LARGE_TASK = 2**30
 _LARGE_TASKS_PER_CORE = 4
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aerolens.functions.columns import evaluated_once
 from aerolens.functions.delimited import field_at, split_plain, split_quoted
 from aerolens.functions.text import strict_bigint, strict_timestamp
+from aerolens.photos.records import PHOTO_SIDE, TIME_SIDE
 
 
 @dataclass(frozen=True)
@@ -26,24 +27,8 @@ class Layout:
 
 # The fields of both inputs, as their header lines name them.
 ID_FIELD = "PhotoId"
-PHOTOS = Layout("photos", ("UserId", "PhotoId", "Filter", "Likes"), "Likes", "likes")
-TIMES = Layout("times", ("PhotoId", "CreatedDtTime"), "CreatedDtTime", "created_dt")
-
-
-def has_photo_id() -> Column:
-    """True for a row that can be joined: null and empty ids match nothing."""
-    return F.isnotnull("photo_id") & (F.col("photo_id") != "")
-
-
-def both_sides(photos: DataFrame, times: DataFrame) -> DataFrame:
-    """The rows of both inputs as one table, with their ``side`` and with nulls in the other side's columns."""
-    tagged_photos = photos.select(F.lit(PHOTOS.side).alias("side"), "*")
-    return tagged_photos.unionByName(times.withColumn("side", F.lit(TIMES.side)), allowMissingColumns=True)
-
-
-def is_photo() -> Column:
-    """True for a row of :func:`both_sides` that came from the photos."""
-    return F.col("side") == PHOTOS.side
+PHOTOS = Layout(PHOTO_SIDE, ("UserId", "PhotoId", "Filter", "Likes"), "Likes", "likes")
+TIMES = Layout(TIME_SIDE, ("PhotoId", "CreatedDtTime"), "CreatedDtTime", "created_dt")
 
 
 def parse_photo_lines(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.flights.records import FLIGHT_SCHEMA, HOLDOUT, TRAIN
 from aerolens.operators.merging import union_checked
+from aerolens.photos.records import PHOTO_SCHEMA, TIME_SCHEMA
 from aerolens.trees.nodes import NODE_SCHEMA
 
 _LINES = "file_name string, line_no bigint, raw_line string"
@@ -13,8 +14,8 @@ SCHEMAS = {
     "flights_test": FLIGHT_SCHEMA,
     "flight_lines": "file_name string, line_no bigint, data_set string, raw_line string",
     "saved_trees": NODE_SCHEMA,
-    "photos": "user_id bigint, photo_id string, filter_name string, likes bigint",
-    "photo_times": "photo_id string, created_dt timestamp_ntz",
+    "photos": PHOTO_SCHEMA,
+    "photo_times": TIME_SCHEMA,
     "photo_lines": _LINES,
     "photo_time_lines": _LINES,
     "documents": "doc_id bigint, text string",
@@ -37,10 +38,15 @@ def read_typed_flights(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_flight_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The training and hold-out flights by the name of their set."""
+    """The training and hold-out flights by the name of their set, in that order."""
     return {TRAIN: read_table(spark, data_dir, "flights_train"), HOLDOUT: read_table(spark, data_dir, "flights_test")}
 
 
 def read_all_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and hold-out flights together."""
     return union_checked(*read_flight_sets(spark, data_dir).values())
+
+
+def read_photo_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The photos and their creation times."""
+    return read_table(spark, data_dir, "photos"), read_table(spark, data_dir, "photo_times")

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from aerolens.operators.joins import balanced_join, possible_partners, unmatched_rows
 from aerolens.operators.merging import union_checked, union_tagged
+from aerolens.photos.records import has_photo_id, is_photo
 from aerolens.runtime.session import run_together
 from aerolens.runtime.sizing import estimated_bytes, is_auto_broadcast
-from aerolens.sources.photo_csv import has_photo_id, is_photo
 from aerolens.streaming.batches import BatchFolders, OpenBatch
 
 # Once the remembered rows are this many times a batch, filtering them is cheaper than shuffling them all.

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aerolens.photos.records import both_sides
 from aerolens.runtime.scratch import scratch_path
 from aerolens.runtime.session import run_together
 from aerolens.sources.arrivals import stream_table
-from aerolens.sources.photo_csv import both_sides
 from aerolens.sources.tables import read_table
 from aerolens.streaming.batches import BatchFolders
 from aerolens.streaming.growing_join import GrowingJoin

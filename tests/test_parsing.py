@@ -2,14 +2,18 @@
 
 import random
 import re
+from datetime import date
 
 import pytest
 
 from aerolens.flights.records import FLIGHT_COLUMNS
 from aerolens.functions.text import single_spaced
+from aerolens.photos.reports import daily_likes
 from aerolens.plans.scans import flight_json_scan, photo_csv_scan, photo_time_csv_scan
 from aerolens.runtime.sizing import local_frame
 from aerolens.sources.flight_json import parse_flight_lines, read_flights
+from aerolens.sources.lines import numbered, read_lines
+from aerolens.sources.photo_csv import parse_photo_lines, parse_time_lines
 from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, physical_plan, stored_rows, write_lines, write_tables
 
@@ -98,3 +102,14 @@ def test_single_spacing_equals_two_separate_replacements(spark):
     rows = local_frame(spark, zip(texts), "text string")
     assert_same_rows(rows.select("text", single_spaced("text")), expected)
     assert_same_rows(rows.select("text", single_spaced(single_spaced("text"))), expected)
+
+
+def test_photo_reports_take_freshly_parsed_files(spark, tmp_path):
+    write_lines(tmp_path / "photos.csv", ['1,"p,1",f,5', '2,"p,1",f,9', "2,q,f,1.2k", "3,lone,f,7"])
+    write_lines(tmp_path / "times.csv", ['"p,1",2022-05-06 07:08:09', "q,2022-05-06 23:59:59"])
+    with (
+        numbered(read_lines(spark, str(tmp_path / "photos.csv"))) as photos,
+        numbered(read_lines(spark, str(tmp_path / "times.csv"))) as times,
+    ):
+        report = daily_likes(parse_photo_lines(photos), parse_time_lines(times))
+        assert_same_rows(report, [(date(2022, 5, 6), 2, 9, 9.0, 9)])
