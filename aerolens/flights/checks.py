@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerolens.flights.labels import has_label
 from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, HOLDOUT, TRAIN
 from aerolens.functions.numbers import known
+from aerolens.operators.joins import lookup_join
 from aerolens.operators.merging import union_tagged
 from aerolens.operators.profiling import values_as_text
 from aerolens.operators.vocabulary import Vocabulary
@@ -16,22 +17,20 @@ from aerolens.operators.vocabulary import Vocabulary
 
 def repeated_ids(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """The ids with more than one row: how many different versions they have, and whether both sets have them."""
+    flights = _both_sets(train, holdout).where(F.isnotnull("_id"))
+    # Few ids repeat, so they are found from the ids alone before whole rows are compared.
+    repeated = flights.groupBy("_id").count().where("count > 1").select("_id")
     versions = (
-        _both_sets(train, holdout)
-        .where(F.isnotnull("_id"))
+        lookup_join(flights, repeated, ["_id"], "left_semi")
         .groupBy(*FLIGHT_COLUMNS)
         .agg(F.count("*").alias("n_copies"), F.count_if(F.col("data_set") == TRAIN).alias("n_train"))
     )
-    return (
-        versions.groupBy("_id")
-        .agg(
-            F.sum("n_copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.min(known("depdelay")).alias("min_depdelay"),
-            F.max(known("depdelay")).alias("max_depdelay"),
-            F.expr("sum(n_train) BETWEEN 1 AND sum(n_copies) - 1 AS in_both_sets"),
-        )
-        .where("n_rows > 1")
+    return versions.groupBy("_id").agg(
+        F.sum("n_copies").alias("n_rows"),
+        F.count("*").alias("n_versions"),
+        F.min(known("depdelay")).alias("min_depdelay"),
+        F.max(known("depdelay")).alias("max_depdelay"),
+        F.expr("sum(n_train) BETWEEN 1 AND sum(n_copies) - 1 AS in_both_sets"),
     )
 
 

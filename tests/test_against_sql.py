@@ -57,6 +57,7 @@ SQL = {
 }
 
 SIZE_DEPENDENT = [
+    profiles.repeated_flight_ids,
     delays.longest_delays_per_origin,
     photos.photo_time_join,
     photos.photo_join_dropped_rows,
