@@ -1,14 +1,17 @@
 """Keeping intermediate results in ways that survive the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.runtime.folders import locate, write_table
+from aerolens.runtime.folders import locate, read_folders
+from aerolens.runtime.session import with_settings
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,9 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="aerolens-")
+        file_system, location = locate(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -43,7 +48,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet: for large tables whose readers each need a few columns."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    return _write_scratch_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like :func:`materialized` whose tables are removed when the block ends."""
+    folder = scratch_path(spark, "tables")
+    try:
+        yield lambda rows: _write_scratch_table(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location.getParent(), True)
 
 
 @contextmanager
@@ -53,3 +69,9 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_D
         yield rows.persist(level)
     finally:
         rows.unpersist()
+
+
+def _write_scratch_table(rows: DataFrame, path: str) -> DataFrame:
+    """The table replaces the shuffles that led to it, so their files go at once, not at some garbage collection."""
+    with_settings(rows, {_FREE_SHUFFLES: "true"}).write.option("compression", "zstd").parquet(path)
+    return read_folders(rows.sparkSession, [path], rows.schema)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The library gives the same results without these. They make it faster and keep the shared folder tidy.
 RECOMMENDED_SETTINGS = {
@@ -26,6 +26,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """``rows`` in a copy of their session that has other settings. Other queries of the session never see them."""
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        copy.conf().set(name, str(value))
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy, rows._jdf.logicalPlan()), spark)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Use ``count`` shuffle partitions in this block. A stream that is started in it keeps them for life."""

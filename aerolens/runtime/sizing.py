@@ -32,6 +32,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(_total_bytes()).collect()[0][0]
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for a broadcast if measuring shows them to be small. They should be cheap to read twice."""
+    return F.broadcast(rows) if measured_bytes(rows) <= MAX_COLLECTED_BYTES else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's estimate of the size of ``rows``. It is free but rough: tune by it, never rely on it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
