@@ -16,6 +16,8 @@ import struct
 from array import array
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import batched
 from uuid import uuid4
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolens.llm import addressable_codes
-from aerolens.llm.arrays import Terms, list_array, offsets_of, run_offsets, split_words
+from aerolens.llm.arrays import WHITE_SPACE, Terms, list_array, offsets_of, run_offsets, split_words
 from aerolens.llm.documents import texts_of
 from aerolens.llm.vocabularies import WordMemo, load_tokenizer, on_executors
 from aerolens.llm.workers import Columns, map_tasks
@@ -41,6 +43,10 @@ _MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint"
 # Positions find their shard by an equi-join on stretches of this many tokens.
 _STRETCH = 2**20
 
+# A word that texts hardly ever hold, to stand between those that are encoded in one call.
+_DIVIDER = b" \x01 "
+_WORDS_PER_CALL = 128
+
 
 def write_token_store(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 2**21
@@ -163,8 +169,9 @@ class _TextEncoder:
     def __init__(self, content: bytes):
         self._tokenizer = load_tokenizer(content)
         marks_word_ends = json.loads(content)["model"].get("end_of_word_suffix")
-        self._by_word = marks_word_ends and not any(self._encode([b" \t\n\v\f\r"]))
-        self._memo = WordMemo(self._encode)
+        self._by_word = marks_word_ends and not self._ids(WHITE_SPACE)
+        self._divider_ids = self._ids(_DIVIDER)
+        self._memo = WordMemo(self._ids_of_words if self._by_word else partial(map, self._ids))
 
     def encode(self, batch: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a batch, each text followed by ``end_id``, and its table of documents."""
@@ -177,11 +184,16 @@ class _TextEncoder:
         documents["n_tokens"] = np.diff(offsets) + 1
         return np.insert(ids, offsets[1:], end_id), documents
 
-    def _encode(self, texts: list[bytes], at_once: int = 1024) -> Iterator[bytes]:
-        for start in range(0, len(texts), at_once):
-            some = [text.decode(errors="replace") for text in texts[start : start + at_once]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+    def _ids(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return array("i", encoding.ids).tobytes()
+
+    def _ids_of_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """A call costs as much as a word, so words go in together unless their ids can be taken for the divider's."""
+        for some in batched(words, _WORDS_PER_CALL):
+            parts = self._ids(_DIVIDER.join(some)).split(self._divider_ids) if self._divider_ids else ()
+            is_clear = len(parts) == len(some) and not any(len(part) % 4 for part in parts)
+            yield from parts if is_clear else map(self._ids, some)
 
 
 def _gathered(parts: Iterable[tuple[np.ndarray, np.ndarray]], tokens: int) -> Iterator[tuple[np.ndarray, ...]]:
