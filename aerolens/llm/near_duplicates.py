@@ -49,11 +49,11 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     with scratch_tables(docs.sparkSession) as keep:
         schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
         sketches = keep(map_batches(docs, partial(_sketch, hasher), schema))
-        filled = sketches.where("n_shingles > 0").select("doc_id", "digest")
-        copies = with_group_values(filled, "digest", "doc_id", original=(F.min, "doc_id"))
+        filled = sketches.where("n_shingles > 0")
+        copies = with_group_values(filled.select("doc_id", "digest"), "digest", "doc_id", original=(F.min, "doc_id"))
         copies = keep(copies.where("doc_id > original").select("doc_id", "original"))
 
-        members = keep(_bucket_members(sketches.join(copies, "doc_id", "left_anti")))
+        members = keep(_bucket_members(filled.join(copies, "doc_id", "left_anti")))
         candidates = docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
         schema = "doc_id bigint, n_shingles bigint, signature binary, shingles binary"
         sets = keep(map_batches(candidates, partial(_full_sets, hasher), schema))
