@@ -17,9 +17,11 @@ from aerolens.llm.arrays import owners_of, run_offsets
 
 _NOISE_SAMPLES = 8
 _LEARNING_RATE = 0.3
-_FIRST_STEP_TOKENS, _LAST_STEP_TOKENS = 2**10, 2**14
 _TOKENS_PER_PRODUCT = 2**10
 
+# The tokens per class in the first step of training and in the largest ones.
+_FIRST_STEP, _LARGEST_STEP = 8, 256
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -53,7 +55,7 @@ class LogBilinear:
         self.state = self._initial_state(layout) if state is None else state
         parts = np.split(self.state, np.cumsum([rows * columns for rows, columns in layout[:-1]]), axis=1)
         self._inputs, self._positions, self._outputs = (part.reshape(2, *dims) for part, dims in zip(parts, layout))
-        self._step_tokens = _FIRST_STEP_TOKENS
+        self._step_tokens = _FIRST_STEP * shape.classes
 
     def train(self, tokens: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
         """One pass over some texts in random order. Steps start small, so that little data still gives many."""
@@ -62,7 +64,7 @@ class LogBilinear:
             rows, waiting = waiting[: self._step_tokens], waiting[self._step_tokens :]
             rows = rows[self._class_order(tokens[rows])]
             self._step(contexts.take(rows, axis=0), tokens[rows], random)
-            self._step_tokens = min(self._step_tokens + self._step_tokens // 16, _LAST_STEP_TOKENS)
+            self._step_tokens = min(self._step_tokens + self._step_tokens // 16, _LARGEST_STEP * self.shape.classes)
 
     def log_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The normalised natural log-probability of every token of some texts, given the tokens before it."""
