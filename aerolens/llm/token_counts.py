@@ -25,6 +25,9 @@ from aerolens.runtime.sizing import spread_if_small
 # The byte-level alphabet has no NUL, so this can stand for any special token.
 _SPECIAL = "\0"
 
+# A space in that alphabet. With ASCII letters after it, it is one pre-token, and the library need not be asked.
+_SPACE = "Ġ".encode()
+
 # Whether a byte can be the last one of a white-space character, of which U+3000 is the highest.
 _MAY_END_WHITE_SPACE = np.isin(range(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
 
@@ -84,6 +87,9 @@ class _PreTokenizer:
     def _spaced_pre_tokens(self, chunks: list[bytes]) -> Iterator[bytes]:
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         for chunk in chunks:
+            if chunk.startswith(b" ") and chunk[1:].isalpha():
+                yield _SPACE + chunk[1:]
+                continue
             parts = self._specials.split(chunk.decode(errors="replace"))
             yield f" {_SPECIAL} ".join([" ".join([text for text, _ in split(part)]) for part in parts]).encode()
 
