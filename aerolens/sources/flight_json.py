@@ -2,8 +2,8 @@
 
 Spark's typed JSON parser is fast but lenient: it ignores text after the object, accepts a quoted
 ``"NaN"``, and does not say whether the line or just one field is at fault. Every line therefore takes the
-typed parse, and only those it cannot vouch for are parsed again with their numbers as variants, which keep
-the JSON type of each value.
+typed parse, and only those it cannot vouch for are parsed again: with every field as text, which no value can
+fail, and with the names of the non-finite numbers blanked out, which shows how those were written.
 """
 
 import math
@@ -28,8 +28,10 @@ OK, BAD_FIELD, UNREADABLE, BLANK = "ok", "bad_field", "unreadable", "blank"
 # JSON name and type of each field. Names are case-sensitive, and only the weekday differs from its column.
 _TYPES = {"dofW" if column == "dofw" else column: kind for column, kind in FLIGHT_TYPES.items()}
 _NUMBERS = sorted(name for name, kind in _TYPES.items() if kind != "string")
-_ACCEPTED_VARIANTS = {"int": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
-_END_MARK = "end of line"
+_DOUBLES = {name: kind for name, kind in _TYPES.items() if kind == "double"}
+
+# What Spark's parser reads as a number, bare or quoted, although JSON has no such numbers.
+_NON_FINITE_NAMES = "NaN|[+-]?(Infinity|INF)"
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
@@ -78,57 +80,62 @@ def _parsed_line() -> Column:
 
     def accept_or_check(typed: Column) -> Column:
         accepted = _result(F.lit(OK), F.lit(None), {name: typed[name] for name in _TYPES})
-        return F.when(_is_plain(line, typed), accepted).otherwise(_checked_parse(line))
+        return F.when(_is_plain(line, typed), accepted).otherwise(_checked_parse(line, typed))
 
     return let(_from_json(line, _fields(_TYPES)), accept_or_check)
 
 
 def _is_plain(line: Column, typed: Column) -> Column:
     """True if the typed parse met no fault and only finite numbers, and the line ends at its first ``}``."""
-    total = sum(F.coalesce(typed[name], F.lit(0.0)) for name, kind in _TYPES.items() if kind == "double")
+    total = sum(F.coalesce(typed[name], F.lit(0.0)) for name in _DOUBLES)
     ends_at_first_brace = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(F.rtrim(line))
     return typed["corrupt"].isNull() & (F.abs(total) < math.inf) & ends_at_first_brace
 
 
-def _checked_parse(line: Column) -> Column:
-    """The result for any line, from the JSON types of its values."""
+def _checked_parse(line: Column, typed: Column) -> Column:
+    """The result for any line. A numeric field is wrong if it is given but has no value of its type."""
 
-    def check(record: Column) -> Column:
-        values = {name: _in_declared_type(record[name], kind) for name, kind in _TYPES.items()}
-        faults = [F.when(_is_given(record[name]) & values[name].isNull(), name) for name in _NUMBERS]
+    def check(parses: Column) -> Column:
+        texts = parses["texts"]
+        values = {name: _value(name, texts, typed, parses["zeroed"]) for name in _TYPES}
+        faults = [F.when(texts[name].isNotNull() & values[name].isNull(), name) for name in _NUMBERS]
 
         def describe(bad_fields: Column) -> Column:
-            status = F.when(bad_fields != "", BAD_FIELD).when(record.isNotNull(), OK).when(is_blank(line), BLANK)
+            status = F.when(bad_fields != "", BAD_FIELD).when(texts.isNotNull(), OK).when(is_blank(line), BLANK)
             return _result(status.otherwise(UNREADABLE), F.when(bad_fields != "", bad_fields), values)
 
         return let(F.concat_ws(",", *faults), describe)
 
-    return let(_whole_object(line), check)
+    zeroed = _from_json(F.regexp_replace(line, _NON_FINITE_NAMES, "0"), _fields(_DOUBLES))
+    return let(F.struct(_whole_object(line).alias("texts"), zeroed.alias("zeroed")), check)
 
 
 def _whole_object(line: Column) -> Column:
-    """The line's fields, with the numeric ones as variants; null unless the line is one whole JSON object."""
-    # The line is parsed as the first of two list items. The second is reached only if the line is one value.
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"_id":"{_END_MARK}"}}]}}'))
-    item_types = {**_TYPES, **dict.fromkeys(_NUMBERS, "variant")}
+    """The line's fields as text; null unless the line is one whole JSON object."""
+    # The line is parsed as the first of two list items. The second is reached only if the line is one value, and
+    # no line can imitate it, as it holds the line's own digest.
+    end_mark = F.md5(line)
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(',{"_id":"'), end_mark, F.lit('"}]}'))
 
     def first_if_whole(parsed: Column) -> Column:
         items = parsed["items"]
-        reached_end = (F.size(items) == 2) & (F.get(items, 1)["_id"] == _END_MARK)
+        reached_end = (F.size(items) == 2) & (F.get(items, 1)["_id"] == end_mark)
         return F.when(parsed["corrupt"].isNull() & reached_end, F.get(items, 0))
 
-    return let(_from_json(wrapped, f"items array<struct<{_fields(item_types)}>>"), first_if_whole)
-
-
-def _in_declared_type(value: Column, kind: str) -> Column:
-    """A field of :func:`_whole_object` as ``kind``; null if its JSON type is another."""
-    if kind == "string":
-        return value
-    return F.when(F.schema_of_variant(value).rlike(_ACCEPTED_VARIANTS[kind]), value.try_cast(kind))
+    return let(_from_json(wrapped, f"items array<struct<{_fields(dict.fromkeys(_TYPES, 'string'))}>>"), first_if_whole)
 
 
-def _is_given(variant: Column) -> Column:
-    return variant.isNotNull() & ~F.is_variant_null(variant)
+def _value(name: str, texts: Column, typed: Column, zeroed: Column) -> Column:
+    """A field in its declared type; null if it is written as another. Of the non-finite names only bare NaN counts."""
+    text, number = texts[name], typed[name]
+    if _TYPES[name] == "string":
+        return text
+    is_number = text.rlike(r"^-?\d")
+    if name in _DOUBLES:
+        overflows = (zeroed[name] == number) & ~text.rlike(f"^({_NON_FINITE_NAMES})")
+        non_finite = F.when(F.isnan(number), zeroed[name] == 0).when(F.abs(number) == math.inf, overflows)
+        is_number = non_finite.otherwise(is_number)
+    return F.when(text.isNotNull() & is_number, number)
 
 
 def _result(status: Column, bad_fields: Column, values: Mapping[str, Column]) -> Column:

@@ -25,6 +25,17 @@ BROKEN_JSON = [
     '{"extra": {"dofW": "bad", "dist": 1}, "dist": 0.1, "depdelay": 1E2, "arrdelay": -7}',
 ]
 
+# Lines that JSON parsers disagree on, each with its status, its wrong fields, and its carrier and distance.
+DISPUTED_JSON = {
+    '{"dist": {"k": 1, "k": 2}, "carrier": "AA"}': ("bad_field", "dist", "AA", None),
+    '{"dofW": [{"a": {"k": 1, "k": 2}, "dist": 9}], "dist": 5}': ("bad_field", "dofW", None, 5.0),
+    '{"carrier": "AA"},{"_id":"end of line"}]}': ("unreadable", None, None, None),
+    '{"dist": Infinity, "carrier": "Infinity"}': ("bad_field", "dist", "Infinity", None),
+    '{"arrdelay": -INF, "depdelay": +Infinity, "dist": NaN}': ("bad_field", "arrdelay,depdelay", None, math.nan),
+    '{"dist": "\\u0049nfinity", "dofW": NaN}': ("bad_field", "dist,dofW", None, None),
+    '{"dist": 1e999, "carrier": "NaN"}': ("ok", None, "NaN", math.inf),
+}
+
 BROKEN_PHOTO_LINES = [
     "", "  ", "\t", ",", ",,,", "UserId,PhotoId,Filter,Likes", "UserId,PhotoId", "x,PhotoId,y,5", "1,p1", "1,p1,f,",
     "1,,f,3", '1,"p1",f,3', '1,p1,"a, b",3', '1,p1,"say ""hi""",3', '1,p1,"open, 3', '1,p1,"",3', '1,p1,"""",3',

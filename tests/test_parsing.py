@@ -8,6 +8,7 @@ import pytest
 
 from aerolens.flights.records import FLIGHT_COLUMNS
 from aerolens.functions.text import single_spaced
+from aerolens.jobs.loading import flight_file_validation, flight_json_quarantine
 from aerolens.photos.reports import daily_likes
 from aerolens.plans.scans import flight_json_scan, photo_csv_scan, photo_time_csv_scan
 from aerolens.runtime.sizing import local_frame
@@ -56,6 +57,21 @@ def test_json_lines_with_random_damage(spark):
     assert_same_rows(parsed.select("raw_line", "status", "bad_fields", *FLIGHT_COLUMNS), expected)
 
 
+def test_json_lines_that_parsers_disagree_on(spark, tmp_path):
+    lines = [
+        {"file_name": str(at), "line_no": 1, "data_set": "train", "raw_line": text}
+        for at, text in enumerate(odd_rows.DISPUTED_JSON)
+    ]
+    data_dir = write_tables(tmp_path, {"flight_lines": lines})
+    expected = [(line["file_name"], *odd_rows.DISPUTED_JSON[line["raw_line"]]) for line in lines]
+    scanned = flight_json_scan(spark, data_dir).select("file_name", "status", "carrier", "dist")
+    assert_same_rows(scanned, [(*row[:2], *row[3:]) for row in expected])
+    quarantined = flight_json_quarantine(spark, data_dir).select("file_name", "reason", "bad_fields")
+    assert_same_rows(quarantined, [row[:3] for row in expected if row[1] != "ok"])
+    verdicts = flight_file_validation(spark, data_dir).select("file_name", "accepted")
+    assert_same_rows(verdicts, [(row[0], row[1] == "ok") for row in expected])
+
+
 def test_read_modes(spark, tmp_path):
     write_lines(tmp_path / "flights.json", ['{"dofW": 1}', "", '{"dofW": "2", "dist": 5}', "broken"])
 
@@ -72,7 +88,7 @@ def test_read_modes(spark, tmp_path):
 
 def test_filters_do_not_repeat_the_parse(spark, sample_dir):
     filtered = flight_json_scan(spark, sample_dir).where("status = 'ok' AND dist > 5 AND carrier != 'x'")
-    assert physical_plan(filtered).count("from_json(") == 2
+    assert physical_plan(filtered).count("from_json(") == 3
     assert "Python" not in physical_plan(filtered)
 
 
