@@ -6,26 +6,33 @@ Most flights leave on time, and a tree grown on all of them hardly ever predicts
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from aerolens.flights.labels import DELAYED, ON_TIME
 from aerolens.functions.columns import ColumnOrName
-from aerolens.operators.sampling import PARQUET_POSITION, keyed_stratified_draw, random_stratified_draw
+from aerolens.operators.sampling import keyed_stratified_draw, random_stratified_draw, stored_position
 
-# The share of each class that is kept for training, and the seed of all random samples.
-KEEP_RATES = {ON_TIME: 0.29, DELAYED: 1.0}
+# The default share of on-time flights that is kept for training, and the default seed of random samples.
+KEEP_RATE = 0.29
 SEED = 36
 
 
-def is_kept_at_random(position: Sequence[ColumnOrName] = PARQUET_POSITION) -> Column:
+def is_kept_at_random(position: Sequence[ColumnOrName], keep_rate: float = KEEP_RATE, seed: int = SEED) -> Column:
     """True for the labelled flights that are kept when every row, known by its ``position``, has its own chance."""
-    return random_stratified_draw("label", KEEP_RATES, SEED, position)
+    return random_stratified_draw("label", {ON_TIME: keep_rate, DELAYED: 1.0}, seed, position)
 
 
-def rebalance_at_random(labelled_flights: DataFrame, position: Sequence[ColumnOrName] = PARQUET_POSITION) -> DataFrame:
-    """Keep each on-time row by chance. The same input files give the same rows."""
-    return labelled_flights.where(is_kept_at_random(position))
+def is_kept_by_id(keep_rate: float = KEEP_RATE, seed: int | None = None) -> Column:
+    """True for the labelled flights that are kept by the hash of their id. A ``seed`` draws other ids."""
+    key = "_id" if seed is None else F.concat(F.lit(f"{seed}:"), F.coalesce("_id", F.lit("")))
+    return keyed_stratified_draw(key, "label", {ON_TIME: keep_rate, DELAYED: 1.0})
 
 
-def rebalance_by_id(labelled_flights: DataFrame) -> DataFrame:
+def rebalance_at_random(labelled_flights: DataFrame, keep_rate: float = KEEP_RATE, seed: int = SEED) -> DataFrame:
+    """Keep each on-time row of a Parquet table by chance. The same input files give the same rows."""
+    return labelled_flights.where(is_kept_at_random(stored_position(labelled_flights), keep_rate, seed))
+
+
+def rebalance_by_id(labelled_flights: DataFrame, keep_rate: float = KEEP_RATE) -> DataFrame:
     """Keep on-time rows by the hash of their id, which picks the same rows however they are laid out in files."""
-    return labelled_flights.where(keyed_stratified_draw("_id", "label", KEEP_RATES))
+    return labelled_flights.where(is_kept_by_id(keep_rate))

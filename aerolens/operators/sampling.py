@@ -5,7 +5,7 @@ together, so it does not depend on how the rows are laid out in files.
 
 Spark's own ``sample`` and ``rand`` start a generator per partition, and so pick other rows whenever the
 input is split differently, as it is after the loss of an executor. The random draws here hash the seed with
-the row's position in its file instead.
+the file's path within the table and the row's position in that file instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,31 +16,43 @@ from pyspark.sql import functions as F
 from aerolens.functions.columns import ColumnOrName
 from aerolens.functions.hashing import hash_bucket, hash_fraction
 
-# The hidden columns that tell apart the rows of a table read from Parquet.
-PARQUET_POSITION = ("_metadata.file_name", "_metadata.row_index")
-
 # Keyed draws resolve rates to one in this many.
 _BUCKETS = 10_000
 
 
-def random_draw(rate: float, seed: int, position: Sequence[ColumnOrName] = PARQUET_POSITION) -> Column:
+def stored_position(rows: DataFrame) -> list[Column]:
+    """What tells apart the rows of a table read from Parquet. It stays the same when the table is moved."""
+    return [relative_path(rows, "_metadata.file_path"), F.col("_metadata.row_index")]
+
+
+def relative_path(rows: DataFrame, path: ColumnOrName) -> Column:
+    """``path``, one of the files that ``rows`` are read from, without the folder that all those files are in.
+
+    The name alone would not do: a partitioned table has files of the same name in every folder.
+    """
+    strings = getattr(rows.sparkSession._jvm, "org.apache.commons.lang3.StringUtils")
+    shared = strings.getCommonPrefix(rows._jdf.inputFiles()).replace(":///", ":/", 1)
+    return F.substr(path, F.lit(shared.rfind("/") + 2))
+
+
+def random_draw(rate: float, seed: int, position: Sequence[ColumnOrName]) -> Column:
     """True for each row with the probability ``rate``. The columns ``position`` must identify the row."""
     return hash_fraction(seed, position) < _checked(rate)
 
 
 def random_stratified_draw(
-    stratum: str, rates: Mapping[object, float], seed: int, position: Sequence[ColumnOrName] = PARQUET_POSITION
+    stratum: str, rates: Mapping[object, float], seed: int, position: Sequence[ColumnOrName]
 ) -> Column:
     """Like :func:`random_draw` with one rate per stratum; never true for a stratum without a rate."""
     return _by_stratum(stratum, {value: random_draw(rate, seed, position) for value, rate in rates.items()}, False)
 
 
-def keyed_draw(key: str, rate: float) -> Column:
+def keyed_draw(key: ColumnOrName, rate: float) -> Column:
     """True for the share ``rate`` of all keys. A draw holds every draw of a lower rate."""
     return _in_first_buckets(key, round(_checked(rate) * _BUCKETS))
 
 
-def keyed_stratified_draw(key: str, stratum: str, rates: Mapping[object, float]) -> Column:
+def keyed_stratified_draw(key: ColumnOrName, stratum: str, rates: Mapping[object, float]) -> Column:
     """Like :func:`keyed_draw` with one rate per stratum; never true for a stratum without a rate."""
     return _by_stratum(stratum, {value: keyed_draw(key, rate) for value, rate in rates.items()}, False)
 
@@ -66,7 +78,7 @@ def with_fold(rows: DataFrame, key: str, n_folds: int) -> DataFrame:
     return rows.withColumn("fold", hash_bucket(key, n_folds))
 
 
-def _in_first_buckets(key: str, n_buckets: int) -> Column:
+def _in_first_buckets(key: ColumnOrName, n_buckets: int) -> Column:
     return F.lit(True) if n_buckets == _BUCKETS else hash_bucket(key, _BUCKETS) < n_buckets
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.flights.labels import ON_TIME, delay_label, usable
-from aerolens.flights.rebalancing import KEEP_RATES, SEED, is_kept_at_random, rebalance_at_random, rebalance_by_id
+from aerolens.flights.labels import delay_label, usable
+from aerolens.flights.rebalancing import KEEP_RATE, SEED, is_kept_at_random, rebalance_at_random, rebalance_by_id
 from aerolens.flights.records import FEATURES
 from aerolens.operators.metrics import sum_outcomes, weighted_f1
+from aerolens.operators.sampling import stored_position
 from aerolens.operators.vocabulary import Vocabulary
 from aerolens.runtime.scratch import scratch_path
 from aerolens.runtime.session import run_together
@@ -104,8 +105,9 @@ def rebalancing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rebalancing finds more of the delays at the price of more false alarms; this measures both.
     """
-    subsets = {round(100 * KEEP_RATES[ON_TIME]): is_kept_at_random(), 100: F.lit(True)}
-    with packed(_usable(spark, data_dir, "flights_train"), FEATURES, list(subsets.values())) as training:
+    flights = _usable(spark, data_dir, "flights_train")
+    subsets = {round(100 * KEEP_RATE): is_kept_at_random(stored_position(flights)), 100: F.lit(True)}
+    with packed(flights, FEATURES, list(subsets.values())) as training:
         nodes = node_table(spark, dict(zip(subsets, grow_trees(training))))
     tallies = tally_leaves(_usable(spark, data_dir, "flights_test"), FEATURES, nodes)
     outcomes = sum_outcomes(tallies.withColumn("keep_pct", F.col("model_id").cast("int")), ["keep_pct"])
@@ -119,7 +121,8 @@ def spark_ml_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     if kept.isEmpty():
         tree = Node.leaf(0, 0)
     else:
-        tree = spark_ml.as_nodes(spark_ml.tree_estimator(FEATURES, vocabulary, SEED).fit(kept), FEATURES, vocabulary)
+        fitted = spark_ml.fit_tree(spark_ml.with_features(kept, FEATURES, vocabulary), SEED)
+        tree = spark_ml.as_nodes(fitted, FEATURES, vocabulary)
     return leaf_rules(paths_of(spark, tree)).select("rule", "prediction", "n_rows", "p_delayed")
 
 

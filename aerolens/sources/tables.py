@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aerolens.flights.records import FLIGHT_SCHEMA, HOLDOUT, TRAIN
 from aerolens.operators.merging import union_checked
@@ -28,13 +29,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` with its declared schema, which spares the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The declared columns of the table ``name``, however its folders are partitioned."""
+    return _read_declared(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def read_typed_flights(spark: SparkSession, path: str) -> DataFrame:
     """The twelve flight columns of any Parquet table, such as one that a load has written."""
-    return spark.read.schema(FLIGHT_SCHEMA).parquet(path)
+    return _read_declared(spark, path, FLIGHT_SCHEMA)
 
 
 def read_flight_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -50,3 +51,8 @@ def read_all_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_photo_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The photos and their creation times."""
     return read_table(spark, data_dir, "photos"), read_table(spark, data_dir, "photo_times")
+
+
+def _read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A declared schema spares the job that would infer it. Spark still appends partition columns, which go."""
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).fieldNames())

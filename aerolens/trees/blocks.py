@@ -9,6 +9,7 @@ This module is sent to the executors by value, so it must not import anything fr
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -59,15 +60,20 @@ def count(
     batches: Iterable[pa.RecordBatch],
     segments: Sequence[Segment],
     columns: Sequence[str],
-    bin_edges: Mapping[str, Sequence[float]],
+    bin_edges: Mapping[Condition, Mapping[str, Sequence[float]]],
 ) -> Iterator[pa.RecordBatch]:
-    """The rows and the delayed rows per block, segment, column and value. A bin counts under its upper edge."""
+    """The rows and the delayed rows per block, segment, column and value. A bin counts under its upper edge.
+
+    A segment is binned by the ``bin_edges`` of its first condition.
+    """
     for packed in (cell for batch in batches for cell in batch["block"]):
-        block = _unpacked(packed.as_buffer(), bin_edges)
-        selected = _select(block, np.arange(len(block["label"].codes)), dict(enumerate(segments)))
-        members = {number: (rows, _meeting(block, rows, _IS_DELAYED)) for number, rows in selected}
-        for name in columns:
-            yield from _counts(name, block[name], members).to_batches(_COUNTS_PER_BATCH)
+        block, by_binning = _unpacked(packed.as_buffer()), defaultdict(dict)
+        for number, rows in _select(block, np.arange(len(block["label"].codes)), dict(enumerate(segments))):
+            subset = segments[number][0]
+            by_binning[subset if subset in bin_edges else None][number] = rows, _meeting(block, rows, _IS_DELAYED)
+        for (subset, members), name in product(by_binning.items(), columns):
+            column = _binned(block[name], bin_edges.get(subset, {}).get(name))
+            yield from _counts(name, column, members).to_batches(_COUNTS_PER_BATCH)
 
 
 def _packed(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
@@ -82,13 +88,15 @@ def _packed(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
-def _unpacked(packed: pa.Buffer, bin_edges: Mapping[str, Sequence[float]]) -> dict[str, _Coded]:
+def _unpacked(packed: pa.Buffer) -> dict[str, _Coded]:
     batch = pa.ipc.open_stream(packed).read_next_batch()
-    block = {name: _Coded(batch[name].dictionary, batch[name].indices.to_numpy()) for name in batch.column_names}
-    for name, edges in bin_edges.items():
-        bins = np.searchsorted(edges, block[name].values.to_numpy())
-        block[name] = _Coded(pa.array(edges), bins.take(block[name].codes))
-    return block
+    return {name: _Coded(batch[name].dictionary, batch[name].indices.to_numpy()) for name in batch.column_names}
+
+
+def _binned(column: _Coded, edges: Sequence[float] | None) -> _Coded:
+    if edges is None:
+        return column
+    return _Coded(pa.array(edges), np.searchsorted(edges, column.values.to_numpy()).take(column.codes))
 
 
 def _select(

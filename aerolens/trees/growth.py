@@ -2,7 +2,7 @@
 
 A level is one pass over the cached training rows, shared by all its nodes and by all trees that grow
 together. Counts are exact and ties are settled by fixed rules, so a tree does not depend on partitioning or
-cluster size unless a number has to be binned.
+cluster size.
 """
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,7 @@ from aerolens.trees.nodes import Node
 from aerolens.trees.splits import best_per_feature, best_splits
 from aerolens.trees.training_rows import MAX_BINS, TrainingRows, packed
 
-# The default depth limit, and the highest one, which keeps a tree small enough to compile into a query.
 DEFAULT_DEPTH = 5
-GREATEST_DEPTH = 12
 
 
 def grow_tree(
@@ -30,11 +28,11 @@ def grow_tree(
         return grow_trees(training, max_depth)[0]
 
 
-def grow_trees(training: TrainingRows, max_depth: int = DEFAULT_DEPTH) -> list[Node]:
-    """Grow one tree on each subset of the training rows."""
-    if not 0 <= max_depth <= GREATEST_DEPTH:
-        raise ValueError(f"max_depth must lie between 0 and {GREATEST_DEPTH}, got {max_depth}")
-    trees = [Node.leaf(*counts) for counts in training.class_counts]
+def grow_trees(training: TrainingRows, max_depth: int = DEFAULT_DEPTH, n_subsets: int | None = None) -> list[Node]:
+    """Grow one tree on each subset of the training rows, or on each of the first ``n_subsets``."""
+    if max_depth < 0:
+        raise ValueError(f"max_depth must not be negative, got {max_depth}")
+    trees = [Node.leaf(*counts) for counts in training.class_counts[:n_subsets]]
     for depth in range(max_depth):
         mixed = {
             node: training.segment(subset, steps)

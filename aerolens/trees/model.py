@@ -1,6 +1,8 @@
 """A trained model: a tree with the category vocabulary of its training rows."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,61 +10,78 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolens.operators.features import FeatureSet
 from aerolens.operators.vectors import slot_names
 from aerolens.operators.vocabulary import Vocabulary
-from aerolens.runtime.folders import publish
+from aerolens.runtime.folders import exists, publish
 from aerolens.runtime.session import run_together
+from aerolens.runtime.sizing import local_frame
 from aerolens.trees.describing import split_importance
 from aerolens.trees.growth import DEFAULT_DEPTH, grow_trees
 from aerolens.trees.nodes import NODE_SCHEMA, Node, load_if_small, node_table
-from aerolens.trees.scoring import score
-from aerolens.trees.training_rows import packed
+from aerolens.trees.scoring import score, score_stored
+from aerolens.trees.training_rows import MAX_BINS, packed
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The ``features`` that a ``tree`` reads, and the ``vocabulary`` that names their slots."""
+    """The ``features`` that a ``tree`` reads, the ``vocabulary`` that names their slots, and how it was trained.
+
+    The tree is in memory, or stays a node table if it was loaded and is too large to compile into a query.
+    """
 
     features: FeatureSet
-    tree: Node
+    tree: Node | DataFrame
     vocabulary: Vocabulary
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet, max_depth: int = DEFAULT_DEPTH) -> Self:
-        """Train on rows that have a ``label`` and all their numbers."""
-        with packed(rows, features) as training:
+    def fit(
+        cls, rows: DataFrame, features: FeatureSet, max_depth: int = DEFAULT_DEPTH, max_bins: int | None = MAX_BINS
+    ) -> Self:
+        """Train on rows that have a ``label`` and all their numbers.
+
+        A number with more than ``max_bins`` values is split only between quantile bins; with None, anywhere.
+        """
+        with packed(rows, features, max_bins=max_bins) as training:
             (tree,), vocabulary = run_together(
                 training.spark, lambda: grow_trees(training, max_depth), lambda: training.vocabulary(subset=0)
             )
-        return cls(features, tree, vocabulary)
+        return cls(features, tree, vocabulary, {"max_depth": max_depth, "max_bins": max_bins})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: FeatureSet) -> Self:
         """Read a model that :meth:`save` wrote."""
-        trees, vocabulary = run_together(
+        if not exists(spark, f"{path}/nodes"):
+            raise ValueError(f"not a saved model: {path}")
+        nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
+        trees, vocabulary, settings = run_together(
             spark,
-            lambda: load_if_small(spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")),
+            lambda: load_if_small(nodes),
             lambda: Vocabulary.load(spark, f"{path}/vocabulary", features.categories),
+            lambda: spark.read.text(f"{path}/settings").first()[0] if exists(spark, f"{path}/settings") else "{}",
         )
-        if not trees or list(trees) != [0]:
-            raise ValueError(f"not a saved model: {path}")
-        return cls(features, trees[0], vocabulary)
+        return cls(features, nodes if trees is None else trees[0], vocabulary, json.loads(settings))
 
     def save(self, path: str) -> None:
-        """Write the Parquet tables ``nodes`` and ``vocabulary`` to the new folder ``path``."""
-        nodes = self.nodes()
-        with publish(nodes.sparkSession, path) as folder:
+        """Write the Parquet tables ``nodes`` and ``vocabulary``, and the ``settings`` as JSON, to a new folder."""
+        nodes = self.nodes().coalesce(1) if isinstance(self.tree, Node) else self.tree
+        spark = nodes.sparkSession
+        settings = local_frame(spark, [[json.dumps(self.settings)]], "json string")
+        with publish(spark, path) as folder:
             run_together(
-                nodes.sparkSession,
-                lambda: nodes.coalesce(1).write.parquet(f"{folder}/nodes"),
+                spark,
+                lambda: nodes.write.parquet(f"{folder}/nodes"),
                 lambda: self.vocabulary.save(f"{folder}/vocabulary"),
+                lambda: settings.write.text(f"{folder}/settings"),
             )
 
     def nodes(self) -> DataFrame:
         """The tree as a node table, with ``model_id`` 0."""
-        return node_table(self.vocabulary.entries.sparkSession, {0: self.tree})
+        if isinstance(self.tree, Node):
+            return node_table(self.vocabulary.entries.sparkSession, {0: self.tree})
+        return self.tree
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_no``, ``prediction`` and ``p_delayed``; null where the row lacks a number."""
-        return score(rows, self.features, self.tree)
+        return (score if isinstance(self.tree, Node) else score_stored)(rows, self.features, self.tree)
 
     def importances(self) -> DataFrame:
         """The ``slot``, name and ``importance`` of every feature; 0 for those that the tree does not use."""

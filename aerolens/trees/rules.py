@@ -1,15 +1,20 @@
-"""Scoring rows from a table of rules alone, without the model that the rules came from."""
+"""Scoring rows from a table of rules alone, without the model that the rules came from.
 
-from pyspark.sql import DataFrame
+A table of a checked size is compiled into the query. A larger one is followed with one join per condition.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.sql_text import sql_double, sql_name, sql_string
 from aerolens.operators.features import FeatureSet
+from aerolens.operators.joins import lookup_join
+from aerolens.operators.merging import union_checked
+from aerolens.runtime.scratch import materialized, scratch_tables
 from aerolens.runtime.sizing import collect_if_small, local_frame
-from aerolens.trees.nodes import MAX_COMPILED_NODES, Step
+from aerolens.trees.nodes import Step
 
-# As many rules as the deepest tree that can be grown has leaves.
-MAX_RULES = MAX_COMPILED_NODES // 2
+MAX_COMPILED_RULES = 1024
 _RULES_PER_STAGE = 12
 
 
@@ -19,9 +24,9 @@ def apply_rules(rows: DataFrame, features: FeatureSet, rules: DataFrame) -> Data
     ``rules`` is a table from :func:`aerolens.trees.describing.leaf_rules`, or any part of one. Both columns
     are null for a row that meets no rule or lacks a number; of several rules the first by text wins.
     """
-    listed = collect_if_small(rules.select("rule", "prediction", "steps"), MAX_RULES)
+    listed = collect_if_small(rules.select("rule", "prediction", "steps"), MAX_COMPILED_RULES)
     if listed is None:
-        raise ValueError(f"cannot compile more than {MAX_RULES} rules; score with the node table instead")
+        return _apply_by_joins(rows, features, rules)
     listed.sort()
     cases = []
     for rule_no, rule in enumerate(listed):
@@ -41,6 +46,29 @@ def apply_rules(rows: DataFrame, features: FeatureSet, rules: DataFrame) -> Data
     return matched.join(F.broadcast(outcomes), "_rule_no", "left").drop("_rule_no")
 
 
+def _apply_by_joins(rows: DataFrame, features: FeatureSet, rules: DataFrame) -> DataFrame:
+    """Rules that begin alike share a prefix, so a row meets only the few conditions that can follow its own."""
+
+    def prefix(length: str) -> Column:
+        return F.expr(f"md5(to_json(slice(steps, 1, {length})))")
+
+    step = F.col("_step")
+    is_taken = (features.value_of(step["feature"]) <= step["threshold"]) == (step["side"] == "L")
+    rows = materialized(rows.withColumn("_row", F.monotonically_increasing_id()))
+    with scratch_tables(rows.sparkSession) as keep:
+        links = rules.select("steps", F.posexplode("steps").alias("at", "_step"))
+        links = keep(links.select(prefix("at").alias("_prefix"), "_step", prefix("at + 1").alias("_next")).distinct())
+        levels = [rows.where(features.has_numbers()).withColumn("_prefix", F.md5(F.lit("[]")))]
+        while not levels[-1].isEmpty():
+            moved = lookup_join(levels[-1], links, ["_prefix"]).where(is_taken)
+            levels.append(keep(moved.select("_row", *features.columns, F.col("_next").alias("_prefix"))))
+        outcome = F.struct("rule", F.col("prediction").alias("rule_prediction")).alias("_outcome")
+        ends = rules.select(prefix("size(steps)").alias("_prefix"), outcome)
+        met = lookup_join(union_checked(*[level.select("_row", "_prefix") for level in levels]), ends, ["_prefix"])
+        first = materialized(met.groupBy("_row").agg(F.min("_outcome").alias("_outcome")).select("_row", "_outcome.*"))
+    return rows.join(first, "_row", "left").drop("_row")
+
+
 def _condition(features: FeatureSet, step: Step) -> str:
     """SQL that is true for the rows that take ``step``."""
     column, category = features.resolve(step.feature)

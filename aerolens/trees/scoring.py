@@ -4,7 +4,8 @@ Node tables of a checked size are compiled into the query. Larger ones are desce
 level, which is slower but never holds a tree in one place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,16 +42,17 @@ def score(rows: DataFrame, features: FeatureSet, tree: Node | None) -> DataFrame
 
 def score_stored(rows: DataFrame, features: FeatureSet, nodes: DataFrame) -> DataFrame:
     """Like :func:`score`, with the one tree of the node table ``nodes``."""
+    return stored_scorer(features, nodes)(rows)
+
+
+def stored_scorer(features: FeatureSet, nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`score_stored` for many tables, such as the batches of a stream. The tree is measured only once."""
     trees = load_if_small(nodes)
-    if trees is not None:
-        if len(trees) > 1:
-            raise ValueError(f"expected the nodes of one tree, got those of {list(trees)}")
-        return score(rows, features, next(iter(trees.values()), None))
-    if rows.isStreaming:
-        raise ValueError("the tree is too large to compile into a stream; score it inside foreachBatch")
-    reached = _descend(rows.where(features.has_numbers()), features, nodes, rows.columns)
-    scored = lookup_join(reached, _leaves(nodes), _NODE_KEY).withColumnRenamed("node_no", "leaf_no")
-    return union_checked(score(rows.where(~features.has_numbers()), features, None), scored.drop("model_id"))
+    if trees is None:
+        return partial(_score_by_joins, features=features, nodes=nodes)
+    if len(trees) > 1:
+        raise ValueError(f"expected the nodes of one tree, got those of {list(trees)}")
+    return partial(score, features=features, tree=next(iter(trees.values()), None))
 
 
 def tally_leaves(rows: DataFrame, features: FeatureSet, nodes: DataFrame) -> DataFrame:
@@ -66,6 +68,12 @@ def tally_leaves(rows: DataFrame, features: FeatureSet, nodes: DataFrame) -> Dat
     return tallies.withColumnRenamed("node_no", "leaf_no")
 
 
+def _score_by_joins(rows: DataFrame, features: FeatureSet, nodes: DataFrame) -> DataFrame:
+    reached = _descend(rows.where(features.has_numbers()), features, nodes, rows.columns)
+    scored = lookup_join(reached, _leaves(nodes), _NODE_KEY).withColumnRenamed("node_no", "leaf_no")
+    return union_checked(score(rows.where(~features.has_numbers()), features, None), scored.drop("model_id"))
+
+
 def _leaves(nodes: DataFrame) -> DataFrame:
     return nodes.where(is_leaf()).select(*_NODE_KEY, "prediction", delayed_share().alias("p_delayed"))
 

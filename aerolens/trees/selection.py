@@ -16,10 +16,11 @@ from aerolens.operators.metrics import n_outcomes, sum_outcomes, weighted_f1
 from aerolens.operators.sampling import with_fold
 from aerolens.runtime.session import run_together
 from aerolens.runtime.sizing import local_frame
+from aerolens.trees.blocks import Segment
 from aerolens.trees.growth import grow_trees
 from aerolens.trees.model import TreeModel
 from aerolens.trees.nodes import Node
-from aerolens.trees.training_rows import TrainingRows, packed
+from aerolens.trees.training_rows import MAX_BINS, TrainingRows, packed
 
 # The depths to try and the number of folds.
 DEPTHS = (4, 5, 6)
@@ -38,15 +39,22 @@ class DepthSelection:
 
 
 def select_depth(
-    rows: DataFrame, features: FeatureSet, key: str, depths: Sequence[int] = DEPTHS, n_folds: int = N_FOLDS
+    rows: DataFrame,
+    features: FeatureSet,
+    key: str,
+    depths: Sequence[int] = DEPTHS,
+    n_folds: int = N_FOLDS,
+    max_bins: int | None = MAX_BINS,
 ) -> DepthSelection:
     """Pick the depth with the highest mean weighted F1 over the folds, and the smallest on ties.
 
     Rows fall into folds by the hash of ``key``. A fold without rows has no F1 and is left out of the mean.
+    A number with more than ``max_bins`` values among a tree's training rows is split only between their quantile
+    bins; with None, anywhere.
     """
     depths = sorted(set(depths))
     subsets = [*(F.col("fold") != fold for fold in range(n_folds)), F.lit(True)]
-    with packed(with_fold(rows, key, n_folds), features, subsets) as training:
+    with packed(with_fold(rows, key, n_folds), features, subsets, max_bins) as training:
         *fold_trees, full_tree = grow_trees(training, depths[-1])
         trials, vocabulary = run_together(
             training.spark, lambda: _validate(training, fold_trees, depths), lambda: training.vocabulary(subset=n_folds)
@@ -54,25 +62,36 @@ def select_depth(
     means = {depth: _mean_f1([trial for trial in trials if trial.max_depth == depth]) for depth in depths}
     best = max(depths, key=lambda depth: means[depth] or 0.0)
     scores = [(*trial, means[trial.max_depth], trial.max_depth == best) for trial in sorted(trials)]
-    model = TreeModel(features, full_tree.cut_at(best), vocabulary)
+    model = TreeModel(features, full_tree.cut_at(best), vocabulary, {"max_depth": best, "max_bins": max_bins})
     return DepthSelection(best, model, local_frame(rows.sparkSession, scores, _SCORE_SCHEMA))
 
 
-def _validate(training: TrainingRows, fold_trees: Sequence[Node], depths: Sequence[int]) -> list[Row]:
-    """``n_valid`` and ``f1`` per ``max_depth`` and ``fold``. One pass counts every fold into its tree's leaves."""
+def count_validation_outcomes(
+    training: TrainingRows, trees: Sequence[Node], validators: Sequence[Segment], depths: Sequence[int]
+) -> DataFrame:
+    """``tp``, ``fp``, ``fn`` and ``tn`` per ``max_depth`` and ``tree_no``, on each tree's own rows of ``validators``.
+
+    One pass counts all those rows into the leaves of all trees at all depths.
+    """
     segments, leaves = [], []
     for depth in depths:
-        for fold, tree in enumerate(fold_trees):
+        for tree_no, (tree, validator) in enumerate(zip(trees, validators, strict=True)):
             for steps, node in tree.cut_at(depth).walk():
                 if not node.children:
-                    leaves.append((len(segments), depth, fold, node.prediction))
-                    segments.append(training.segment(fold, steps, inside=False))
-    predictions = local_frame(training.spark, leaves, "segment int, max_depth int, fold int, prediction double")
+                    leaves.append((len(segments), depth, tree_no, node.prediction))
+                    segments.append((*validator, *training.conditions(steps)))
+    predictions = local_frame(training.spark, leaves, "segment int, max_depth int, tree_no int, prediction double")
     tallies = training.histogram(segments, ["label"]).selectExpr(
         "segment", "n_delayed AS n_positive", "n - n_delayed AS n_negative"
     )
-    outcomes = sum_outcomes(predictions.join(tallies, "segment", "left").fillna(0), ["max_depth", "fold"])
-    return outcomes.select("max_depth", "fold", n_outcomes().alias("n_valid"), weighted_f1().alias("f1")).collect()
+    return sum_outcomes(predictions.join(tallies, "segment", "left").fillna(0), ["max_depth", "tree_no"])
+
+
+def _validate(training: TrainingRows, fold_trees: Sequence[Node], depths: Sequence[int]) -> list[Row]:
+    """``max_depth``, the fold, ``n_valid`` and ``f1`` of every trial."""
+    folds = [training.segment(fold, inside=False) for fold in range(len(fold_trees))]
+    outcomes = count_validation_outcomes(training, fold_trees, folds, depths)
+    return outcomes.select("max_depth", "tree_no", n_outcomes().alias("n_valid"), weighted_f1().alias("f1")).collect()
 
 
 def _mean_f1(trials: Sequence[Row]) -> float | None:

@@ -1,85 +1,58 @@
-"""The same model as a ``pyspark.ml`` pipeline, for teams whose tooling expects one.
+"""A bridge to ``pyspark.ml``: feature vectors that any of its estimators takes, and its trees as nodes.
 
-A tree fitted this way can be turned into nodes, and then be described, stored and scored like any other.
-Spark ML holds the vocabulary in memory and bins every indicator of every row, so
-:mod:`aerolens.trees.growth` is the faster and the safer way to train on large tables.
+A tree fitted this way can be described, stored and scored like any other. Spark ML bins every indicator of every
+row, so :mod:`aerolens.trees.growth` is the faster way to train on large tables.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
-from operator import attrgetter
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, Row
 
-from aerolens.functions.sql_text import sql_name
 from aerolens.operators.features import FeatureSet
-from aerolens.operators.sampling import with_fold
 from aerolens.operators.vectors import slot_names
 from aerolens.operators.vocabulary import Vocabulary
 from aerolens.runtime.scratch import scratch_path
 from aerolens.trees.growth import DEFAULT_DEPTH
 from aerolens.trees.nodes import INDICATOR_THRESHOLD, NO_CHILD, Node
-from aerolens.trees.selection import DEPTHS, N_FOLDS
 from aerolens.trees.training_rows import MAX_BINS
 
-# Spark ML refuses an empty category name, so every value is given this prefix.
-_PREFIX = "="
-
 
-def tree_estimator(features: FeatureSet, vocabulary: Vocabulary, seed: int, max_depth: int = DEFAULT_DEPTH) -> Pipeline:
-    """Stages that index, one-hot encode and assemble the features, and fit a Gini tree to ``label``.
+def with_features(rows: DataFrame, features: FeatureSet, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``features``, a Spark ML vector with the slots of :func:`aerolens.operators.vectors.slot_names`.
 
-    The vector has the slots of :func:`aerolens.operators.vectors.slot_names`.
+    Null and unseen categories set no slot. The rows must have all their numbers. The vocabulary is joined, never
+    collected, so it may be of any size.
     """
-    if not vocabulary.inline:
-        raise ValueError("the vocabulary is too large for Spark ML; train with TreeModel.fit instead")
-    values = defaultdict(list)
-    for entry in sorted(vocabulary.entries.collect(), key=attrgetter("category_index")):
-        values[entry.column_name].append(_PREFIX + entry.category)
-    stages, vectors = [], []
-    for column in filter(values.__contains__, features.categories):
-        text, index, vector = f"{column}_text", f"{column}_indexed", f"{column}_encoded"
-        as_text = f"'{_PREFIX}' || string({sql_name(column)}) AS {sql_name(text)}"
-        # Null and unseen values get the last index, which the encoder drops, so that they set no slot.
-        stages += [
-            SQLTransformer(statement=f"SELECT *, {as_text} FROM __THIS__"),
-            StringIndexerModel.from_labels(values[column], text, index, handleInvalid="keep"),
-            OneHotEncoder(inputCol=index, outputCol=vector),
-        ]
-        vectors.append(vector)
-    stages.append(VectorAssembler(inputCols=[*vectors, *features.numbers], outputCol="features"))
-    stages.append(DecisionTreeClassifier(maxDepth=max_depth, maxBins=MAX_BINS, seed=seed))
-    return Pipeline(stages=stages)
+    indexed, encoders = vocabulary.index(rows, unknown="keep"), []
+    for column, size in vocabulary.sizes.items():
+        if size:
+            # Null and unseen values have the last index, which the encoder drops.
+            index = f"{column}_indexed"
+            indexed = indexed.withMetadata(index, {"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+            encoders.append(OneHotEncoder(inputCol=index, outputCol=f"{column}_encoded"))
+    parts = [*(encoder.getOutputCol() for encoder in encoders), *features.numbers]
+    pipeline = Pipeline(stages=[*encoders, VectorAssembler(inputCols=parts, outputCol="features")])
+    return pipeline.fit(indexed).transform(indexed).select(*rows.columns, "features")
 
 
-def cross_validate(
-    rows: DataFrame, estimator: Pipeline, key: str, depths: Sequence[int] = DEPTHS, n_folds: int = N_FOLDS
-) -> CrossValidatorModel:
-    """Choose the depth of a :func:`tree_estimator` by weighted F1, on folds given by the hash of ``key``."""
-    validator = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=ParamGridBuilder().addGrid(estimator.getStages()[-1].maxDepth, list(depths)).build(),
-        evaluator=MulticlassClassificationEvaluator(),
-        numFolds=n_folds,
-        foldCol="fold",
-        parallelism=len(depths),
-    )
-    return validator.fit(with_fold(rows, key, n_folds))
+def fit_tree(
+    vectors: DataFrame, seed: int, max_depth: int = DEFAULT_DEPTH, max_bins: int = MAX_BINS
+) -> DecisionTreeClassificationModel:
+    """Fit a Gini tree to the ``label`` of rows from :func:`with_features`, with up to ``max_bins`` bins a number."""
+    return DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(vectors)
 
 
-def as_nodes(fitted: PipelineModel, features: FeatureSet, vocabulary: Vocabulary) -> Node:
-    """The tree of a fitted :func:`tree_estimator`, with named features."""
+def as_nodes(fitted: DecisionTreeClassificationModel, features: FeatureSet, vocabulary: Vocabulary) -> Node:
+    """A tree that was fitted on the vectors of :func:`with_features`, with named features."""
     spark = vocabulary.entries.sparkSession
-    names = dict(slot_names(vocabulary, features.numbers).collect())
     # The saved form is the only public view of a Spark ML tree's nodes.
     path = scratch_path(spark, "tree")
-    fitted.stages[-1].save(path)
-    saved = {row.id: row for row in spark.read.parquet(f"{path}/data").collect()}
+    fitted.save(path)
+    nodes = spark.read.parquet(f"{path}/data")
+    used = nodes.selectExpr("split.featureIndex AS slot")
+    names = dict(slot_names(vocabulary, features.numbers).join(used, "slot", "left_semi").collect())
+    saved = {row.id: row for row in nodes.collect()}
 
     def convert(row: Row) -> Node:
         n_on_time, n_delayed, *_ = [*map(round, row.impurityStats), 0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.columns import item_at
-from aerolens.functions.sql_text import sql_double, sql_string
+from aerolens.functions.sql_text import sql_double
 from aerolens.operators.features import indicator_name
 from aerolens.operators.ranking import with_preceding
 from aerolens.trees.blocks import Segment
@@ -80,13 +80,15 @@ def _candidates(training: TrainingRows, nodes: Mapping[Node, Segment]) -> DataFr
         large_groups=training.is_large,
     )
     own_counts = item_at([(node.n_rows, node.n_delayed) for node in nodes], "array<bigint>", "segment")
+    binned = [list(training.bin_edges.get(subset, ())) for subset, *_ in nodes.values()]
+    is_binned = F.array_contains(item_at(binned, "array<string>", "segment"), F.col("column_name"))
     feature = F.coalesce(indicator_name("column_name", "category"), "column_name")
     left_cost = gini_cost("n_left", "n_left_delayed")
     right_cost = gini_cost("n_node - n_left", "n_node_delayed - n_left_delayed")
-    return running.withColumns({"feature": feature, "own_counts": own_counts}).selectExpr(
+    return running.withColumns({"feature": feature, "own_counts": own_counts, "is_binned": is_binned}).selectExpr(
         *_RANGE,
         "feature",
-        f"{_threshold(list(training.bin_edges))} AS threshold",
+        f"{_threshold()} AS threshold",
         "own_counts[0] AS n_node",
         "own_counts[1] AS n_node_delayed",
         "IF(category IS NULL, n_before, n_node - n) AS n_left",
@@ -95,7 +97,7 @@ def _candidates(training: TrainingRows, nodes: Mapping[Node, Segment]) -> DataFr
     )
 
 
-def _threshold(binned: Sequence[str]) -> str:
+def _threshold() -> str:
     """SQL for a threshold that parts ``value`` from ``value_before``.
 
     It is the midpoint, unless the values are bin edges, or the midpoint overflows or rounds up to ``value``.
@@ -103,7 +105,7 @@ def _threshold(binned: Sequence[str]) -> str:
     midpoint = "(value_before + value) / 2"
     return f"""
         CASE WHEN category IS NOT NULL THEN {sql_double(INDICATOR_THRESHOLD)}
-             WHEN array_contains(array({", ".join(map(sql_string, binned))}), column_name) THEN value_before
+             WHEN is_binned THEN value_before
              WHEN value_before <= {midpoint} AND {midpoint} < value THEN {midpoint}
              ELSE value_before
         END"""

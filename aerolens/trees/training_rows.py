@@ -5,17 +5,20 @@ vocabulary are all histograms over these blocks, so the input is not scanned aga
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolens.functions.columns import item_at
 from aerolens.operators.features import FeatureSet
-from aerolens.operators.profiling import estimate_distinct, estimate_split_points
+from aerolens.operators.profiling import estimate_distinct
+from aerolens.operators.ranking import with_preceding
 from aerolens.operators.vocabulary import Vocabulary
 from aerolens.runtime.scratch import cached
 from aerolens.runtime.sizing import in_large_tasks
@@ -25,7 +28,7 @@ from aerolens.trees.nodes import Step
 
 cloudpickle.register_pickle_by_value(blocks)
 
-# The most bins per number.
+# The default of ``max_bins``.
 MAX_BINS = 7000
 
 # A Python worker holds this much unpacked input at a time.
@@ -38,14 +41,16 @@ MAX_COUNTS_PER_TASK = 1_000_000
 class TrainingRows:
     """Labelled rows with one or more subsets, on each of which a tree can be grown. See :func:`packed`.
 
-    ``class_counts`` has the on-time and delayed rows of each subset, and ``bin_edges`` the upper edges of
-    the numbers that had to be binned. ``is_large`` says that the counts of some column need several tasks.
+    ``class_counts`` has the on-time and delayed rows of each subset, and ``n_values`` about how many different
+    values each of its numbers has. ``bin_edges`` has, per subset, the upper edges of the numbers that are binned.
+    ``is_large`` says that the counts of some column need several tasks.
     """
 
     features: FeatureSet
     blocks: DataFrame
     class_counts: Sequence[tuple[int, int]]
-    bin_edges: Mapping[str, Sequence[float]]
+    n_values: Mapping[tuple[int, str], int]
+    bin_edges: Mapping[Condition, Mapping[str, Sequence[float]]]
     is_large: bool
 
     @property
@@ -54,8 +59,11 @@ class TrainingRows:
 
     def segment(self, subset: int, steps: Sequence[Step] = (), inside: bool = True) -> Segment:
         """The rows inside a subset, or else outside it, that take ``steps`` down a tree."""
-        taken = [Condition(*self.features.resolve(step.feature), step.threshold, step.side == "L") for step in steps]
-        return _membership(subset, inside), *taken
+        return _membership(subset, inside), *self.conditions(steps)
+
+    def conditions(self, steps: Sequence[Step]) -> list[Condition]:
+        """What a row must meet to take ``steps`` down a tree."""
+        return [Condition(*self.features.resolve(step.feature), step.threshold, step.side == "L") for step in steps]
 
     def histogram(self, segments: Sequence[Segment], columns: Sequence[str]) -> DataFrame:
         """The rows ``n`` and the delayed rows ``n_delayed`` per segment, ``column_name`` and non-null value.
@@ -73,6 +81,31 @@ class TrainingRows:
             .agg(F.sum("n").alias("n"), F.sum("n_delayed").alias("n_delayed"))
         )
 
+    def binned(self, max_bins: int | None) -> "TrainingRows":
+        """The same cached rows, with numbers of more than ``max_bins`` values cut into at most that many bins.
+
+        Every subset gets the exact quantiles of its own rows as edges, so no fold learns from the rows that
+        validate it. With None nothing is binned.
+        """
+        if max_bins is not None and max_bins < 2:
+            raise ValueError(f"max_bins must be at least 2, got {max_bins}")
+        unbinned = replace(self, bin_edges={})
+        crowded = {key for key, count in self.n_values.items() if max_bins and count > max_bins}
+        if not crowded:
+            return unbinned
+        segments = [self.segment(subset) for subset in range(len(self.class_counts))]
+        counts = unbinned.histogram(segments, sorted({column for _, column in crowded}))
+        running = with_preceding(counts, ["segment", "column_name"], ["value"], ["n"], large_groups=self.is_large)
+        ends_a_bin = f"(n_before + n) * {max_bins} div total > n_before * {max_bins} div total"
+        quantiles = running.withColumn("total", item_at(list(map(sum, self.class_counts)), "bigint", "segment"))
+        edges = defaultdict(dict)
+        for subset, column, values in (
+            quantiles.where(ends_a_bin).groupBy("segment", "column_name").agg(F.collect_list("value")).collect()
+        ):
+            if (subset, column) in crowded:
+                edges[_membership(subset)][column] = [*sorted(values)[:-1], math.inf]
+        return replace(self, bin_edges=dict(edges))
+
     def vocabulary(self, subset: int) -> Vocabulary:
         """The category values of one subset."""
         counts = self.histogram([self.segment(subset)], self.features.categories)
@@ -85,11 +118,9 @@ def packed(
 ) -> Iterator[TrainingRows]:
     """Cache rows that have a ``label`` of 0.0 or 1.0 and all their numbers, for the length of the block.
 
-    ``subsets`` are conditions on the rows; by default there is one, which holds them all. A number with
-    more than ``max_bins`` different values is cut into that many quantile bins. With None, none is.
+    ``subsets`` are conditions on the rows; by default there is one, which holds them all. For ``max_bins``
+    see :meth:`TrainingRows.binned`.
     """
-    if max_bins is not None and max_bins < 2:
-        raise ValueError(f"max_bins must be at least 2, got {max_bins}")
     subsets = subsets or [F.lit(True)]
     memberships = [_membership(subset) for subset in range(len(subsets))]
     table = rows.select(
@@ -109,30 +140,20 @@ def packed(
             .collect()
         )
         class_counts = {row.segment: tuple(row.class_counts) for row in census}
-        crowded = sorted({row.column_name for row in census if max_bins and row.n_values > max_bins})
         yield TrainingRows(
             features,
             in_large_tasks(stored),
             class_counts=[class_counts.get(subset, (0, 0)) for subset in range(len(subsets))],
-            bin_edges=_bin_edges(rows, crowded, max_bins) if crowded else {},
+            n_values={(row.segment, row.column_name): row.n_values for row in census},
+            bin_edges={},
             is_large=any(row.n_counts > MAX_COUNTS_PER_TASK for row in census),
-        )
+        ).binned(max_bins)
 
 
 def _membership(subset: int, inside: bool = True) -> Condition:
     return Condition(f"_in_subset_{subset}", None, 0, at_most=not inside)
 
 
-def _count(
-    stored: DataFrame, segments: Sequence[Segment], columns: Sequence[str], bin_edges: Mapping[str, Sequence[float]]
-) -> DataFrame:
+def _count(stored: DataFrame, segments: Sequence[Segment], columns: Sequence[str], bin_edges: Mapping) -> DataFrame:
     count = partial(blocks.count, segments=segments, columns=columns, bin_edges=bin_edges)
     return stored.mapInArrow(count, blocks.COUNT_SCHEMA)
-
-
-def _bin_edges(rows: DataFrame, numbers: Sequence[str], max_bins: int) -> dict[str, list[float]]:
-    points = estimate_split_points(rows, numbers, max_bins, rank_error=min(0.001, 0.5 / max_bins)).collect()
-    return {
-        number: sorted({math.inf, *(point.split_point for point in points if point.feature == number)})
-        for number in numbers
-    }

@@ -72,5 +72,6 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr("aerolens.operators.joins.MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr("aerolens.operators.vocabulary.MAX_INLINE_VALUES", 2)
     monkeypatch.setattr("aerolens.trees.nodes.MAX_COMPILED_NODES", 2)
+    monkeypatch.setattr("aerolens.trees.rules.MAX_COMPILED_RULES", 2)
     monkeypatch.setattr("aerolens.trees.training_rows.MAX_COUNTS_PER_TASK", 2)
     monkeypatch.setattr("aerolens.trees.training_rows.BLOCK_BYTES", 8000)

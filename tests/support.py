@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerolens.sources.tables import SCHEMAS, table_path
+from aerolens.trees.nodes import Node
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
@@ -31,6 +32,15 @@ def write_lines(file: Path, lines: Iterable[str]) -> None:
     file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+def distance_tree(first_mile: int = 0, miles: int = 8192) -> Node:
+    """A full tree with a leaf for every mile of ``dist``; it predicts a delay for every third mile."""
+    if miles == 1:
+        return Node.leaf(1, 3 * (first_mile % 3 == 0))
+    middle = first_mile + miles // 2
+    left, right = distance_tree(first_mile, miles // 2), distance_tree(middle, miles // 2)
+    return Node(0, miles, left.n_delayed + right.n_delayed, 0.0, "dist", middle - 0.5, (left, right))
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

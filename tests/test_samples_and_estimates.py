@@ -1,6 +1,7 @@
 """Random samples and sketches stay within their bounds of the exact answers."""
 
 import math
+import shutil
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from aerolens.flights.labels import labelled
 from aerolens.flights.rebalancing import rebalance_by_id
+from aerolens.flights.records import FLIGHT_COLUMNS
 from aerolens.operators.profiling import estimate_distinct
-from aerolens.operators.sampling import downsample_to_smallest, keyed_draw
+from aerolens.operators.sampling import downsample_to_smallest, keyed_draw, random_draw
 from aerolens.plans import delays, photos, profiles, samples
 from aerolens.plans.common_sql import NUMBERS
-from aerolens.sources.tables import read_table, table_path
+from aerolens.sources.lines import numbered, portable_position, read_lines
+from aerolens.sources.tables import read_all_flights, read_table, table_path
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, stored_rows
+from tests.support import assert_same_rows, run_sql, stored_rows, write_lines, write_tables
 
 
 def all_flights(data_dir: str) -> list[dict]:
@@ -142,3 +145,32 @@ def test_random_samples_part_copies_and_ignore_input_splits(spark, tmp_path, set
     settings("spark.sql.files.maxPartitionBytes", 1000)
     assert sample(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 3
     assert_same_rows(sample(spark, str(tmp_path)), whole)
+
+
+def test_random_samples_of_a_partitioned_table(spark, tmp_path):
+    here, elsewhere = tmp_path / "here", tmp_path / "some=where" / "else é"
+    for day in range(365):
+        folder = here / "flights_train.parquet" / f"day={day}"
+        folder.mkdir(parents=True)
+        rows = pa.table({"_id": [str(day)] * 60, "dofw": pa.array(range(60), pa.int32()), "depdelay": [0.0] * 60})
+        pq.write_table(rows, folder / "part-0.parquet")
+    shutil.copytree(here, elsewhere)
+    for sample, rate in ((samples.flight_random_sample, 0.01), (samples.stratified_downsample, 0.29)):
+        drawn, expected = sample(spark, str(here)).drop("delayed"), 365 * 60 * rate
+        rows = drawn.collect()
+        assert tuple(drawn.columns) == FLIGHT_COLUMNS
+        assert abs(len(rows) - expected) < 5 * math.sqrt(expected) and len({row.dofw for row in rows}) > 50
+        assert_same_rows(sample(spark, str(elsewhere)).drop("delayed"), rows)
+    assert read_all_flights(spark, write_tables(here, {"flights_test": [{}]})).count() == 365 * 60 + 1
+
+
+def test_random_draws_of_text_files_with_one_name(spark, tmp_path):
+    def draw(folder: str) -> list[tuple[int, str]]:
+        for day in range(30):
+            write_lines(tmp_path / folder / str(day) / "flights.json", [str(day)] * 40)
+        lines = read_lines(spark, f"{tmp_path / folder}/*")
+        with numbered(lines) as rows:
+            return sorted(rows.where(random_draw(0.2, 1, portable_position(lines)))["line_no", "raw_line"].collect())
+
+    drawn = draw("here")
+    assert len({line_no for line_no, _ in drawn}) > 35 and drawn == draw("some where/else")

@@ -105,6 +105,12 @@ def test_spark_ml_rules_describe_the_kept_flights(spark, data_dir):
         assert (rule.n_rows, rule.p_delayed * rule.n_rows) == pytest.approx((len(labels), sum(labels)))
 
 
+def test_spark_ml_rules_need_no_small_vocabulary(spark, odd_dir, request):
+    expected = training.spark_ml_tree_rules(spark, odd_dir).collect()
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(training.spark_ml_tree_rules(spark, odd_dir), expected)
+
+
 def test_sample_holdout_is_predicted_well(spark, sample_dir):
     scored = training.holdout_predictions(spark, sample_dir).select("label", "prediction").dropna()
     assert brute_force.mean_recall(scored.collect()) >= 0.65

@@ -30,7 +30,7 @@ from aerolens.trees.scoring import score, score_stored, tally_leaves
 from aerolens.trees.splits import best_splits
 from aerolens.trees.training_rows import packed
 from tests import brute_force
-from tests.support import assert_same_rows, stored_rows
+from tests.support import assert_same_rows, distance_tree, stored_rows
 
 ONE_NUMBER = FeatureSet(categories=(), numbers=("x",))
 
@@ -113,9 +113,44 @@ def test_extreme_neighbours_are_separated(spark, max_bins):
         assert sum(not node.children for node in tree.nodes()) == len(values)
 
 
+def test_every_subset_is_binned_by_its_own_rows(spark):
+    rows = spark.range(3000).selectExpr("id % 3 AS fold", "sin(id) * (1 + fold) AS x", "double(x > 0.31) AS label")
+    subsets = [F.col("fold") != fold for fold in range(3)]
+    with packed(rows.repartition(4), ONE_NUMBER, [*subsets, F.col("id") < 5], max_bins=8) as training:
+        *trees, _ = grow_trees(training, max_depth=2)
+        assert [len(edges["x"]) for edges in training.bin_edges.values()] == [8, 8, 8]
+    alone = [grow_tree(rows.where(subset), ONE_NUMBER, max_depth=2, max_bins=8) for subset in subsets]
+    assert list(map(by_path, trees)) == list(map(by_path, alone)) and len({tree.threshold for tree in trees}) == 3
+
+
+def test_trees_grow_to_any_depth(spark):
+    rows = spark.range(15).selectExpr("double(id) AS x", "double(id % 2) AS label").coalesce(1)
+    assert grow_tree(rows, ONE_NUMBER, max_depth=40).depth == 14
+
+
+def test_a_tree_too_large_to_compile_is_saved_loaded_and_applied(spark, flights, tmp_path):
+    tree = distance_tree().renumbered()
+    TreeModel(FEATURES, tree, Vocabulary.fit(flights, FEATURES.categories)).save(str(tmp_path / "model"))
+    loaded, rules = TreeModel.load(spark, str(tmp_path / "model"), FEATURES), leaf_rules(paths_of(spark, tree))
+    assert (loaded.nodes().count(), rules.count()) == (16_383, 8192)
+    explained = apply_rules(loaded.score(flights), FEATURES, rules).collect()
+    assert len(explained) == flights.count()
+    assert all(row.prediction == row.rule_prediction == (row.dist % 3 == 0) for row in explained)
+    assert all(brute_force.meets(row, row.rule) for row in explained)
+
+
+def test_overlapping_rules_give_the_same_rows_by_joins(spark, odd_dir, request):
+    holdout = read_table(spark, odd_dir, "flights_test")
+    rules = leaf_rules(trace_paths(read_table(spark, odd_dir, "saved_trees")))
+    rules = rules.where("model_id IN (1, 3) AND leaf_no % 3 > 0")
+    compiled = apply_rules(holdout, FEATURES, rules).collect()
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(apply_rules(holdout, FEATURES, rules), compiled)
+
+
 def test_bad_settings_are_refused(flights):
     with pytest.raises(ValueError, match="max_depth"):
-        grow_tree(flights, FEATURES, max_depth=40)
+        grow_tree(flights, FEATURES, max_depth=-1)
     with pytest.raises(ValueError, match="max_bins"):
         grow_tree(flights, FEATURES, max_bins=1)
 
@@ -169,6 +204,7 @@ def test_a_model_survives_saving(spark, flights, tmp_path):
     model.save(path)
     loaded = TreeModel.load(spark, path, FEATURES)
     assert by_path(loaded.tree) == by_path(model.tree)
+    assert loaded.settings == {"max_depth": 3, "max_bins": 7000}
     assert_same_rows(loaded.vocabulary.entries, model.vocabulary.entries)
     with pytest.raises(FileExistsError):
         model.save(path)
@@ -176,17 +212,16 @@ def test_a_model_survives_saving(spark, flights, tmp_path):
 
 def test_spark_ml_shares_slots_predictions_and_importances(spark, flights, odd_dir):
     vocabulary = Vocabulary.fit(flights, FEATURES.categories)
-    validated = spark_ml.cross_validate(flights, spark_ml.tree_estimator(FEATURES, vocabulary, 1), "_id", [4, 5], 2)
-    fitted = validated.bestModel
+    fitted = spark_ml.fit_tree(spark_ml.with_features(flights, FEATURES, vocabulary), seed=1)
     model = TreeModel(FEATURES, spark_ml.as_nodes(fitted, FEATURES, vocabulary), vocabulary)
 
-    assert len(validated.avgMetrics) == 2
     assert_counts_are_exact(flights, FEATURES, model.tree)
     importances = [row.importance for row in model.importances().orderBy("slot").collect()]
-    assert importances == pytest.approx(list(fitted.stages[-1].featureImportances.toArray()))
+    assert importances == pytest.approx(list(fitted.featureImportances.toArray()))
 
     holdout = assemble_vectors(usable(read_table(spark, odd_dir, "flights_test")), vocabulary, FEATURES.numbers)
-    theirs = fitted.transform(holdout).withColumnRenamed("prediction", "ml_prediction")
+    theirs = fitted.transform(spark_ml.with_features(holdout, FEATURES, vocabulary))
+    theirs = theirs.withColumnRenamed("prediction", "ml_prediction")
     for row in model.score(theirs.withColumn("dense", vector_to_array("features"))).collect():
         assert row.prediction == row.ml_prediction
         assert len(row.dense) == row.n_slots
