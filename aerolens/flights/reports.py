@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from aerolens.flights.labels import DELAYED, ON_TIME, delay_label, is_late
 from aerolens.functions.columns import as_rows
 from aerolens.functions.numbers import is_known, known, percent
-from aerolens.operators.merging import union_checked
-from aerolens.operators.profiling import summarize_numbers
 from aerolens.operators.ranking import contenders, top_rows
+from aerolens.runtime.sizing import local_frame
 
 # The name under which SQL text finds the training flights, and the columns that the summary covers.
 SQL_VIEW = "train_flights"
 SUMMARY_COLUMNS = ("dist", "crselapsedtime", "depdelay", "arrdelay")
 
+_STATISTICS = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+
 
 def offer_to_sql(flights: DataFrame) -> None:
     """Make the flights, without their ids, available to ``spark.sql`` as ``train_flights``."""
@@ -45,45 +46,51 @@ def late_counts(flights: DataFrame) -> DataFrame:
     return flights.where(is_late()).groupBy("carrier").agg(F.count("*").alias("count_depdelay"))
 
 
-def class_shares(flights: DataFrame, classes: Sequence[float | None] = (ON_TIME, DELAYED)) -> DataFrame:
-    """The number ``n`` of flights in each class and their percentage of all flights; None is unlabelled."""
+def class_shares_by_stage(flights: DataFrame, is_kept: Column) -> DataFrame:
+    """The flights ``n`` of each class and their percentage, before and after rebalancing, in one pass.
+
+    ``is_kept`` may refer to ``label``. The unlabelled flights form a class before, and must not be kept.
+    """
+    stages = {"before": (F.lit(True), (ON_TIME, DELAYED, None)), "after": (F.col("kept"), (ON_TIME, DELAYED))}
     counts = [
-        {"delayed": F.lit(label).cast("double"), "n": F.count_if(F.col("label").eqNullSafe(label)), "all": F.count("*")}
+        {
+            "stage": stage,
+            "delayed": F.lit(label).cast("double"),
+            "n": F.count_if(counted & F.col("label").eqNullSafe(label)),
+            "all": F.count_if(counted),
+        }
+        for stage, (counted, classes) in stages.items()
         for label in classes
     ]
-    totals = flights.select(delay_label().alias("label")).agg(as_rows(counts))
-    return totals.select("delayed", "n", percent("n", "all").alias("pct"))
-
-
-def class_shares_by_stage(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The class shares before and after rebalancing, which leaves no unlabelled flights."""
-    return union_checked(
-        class_shares(before, (ON_TIME, DELAYED, None)).select(F.lit("before").alias("stage"), "*"),
-        class_shares(after).select(F.lit("after").alias("stage"), "*"),
-    )
+    totals = flights.withColumn("label", delay_label()).withColumn("kept", is_kept).agg(as_rows(counts))
+    return totals.select("stage", "delayed", "n", percent("n", "all").alias("pct"))
 
 
 def exploration_report(flights: DataFrame) -> DataFrame:
     """All figures of a first look at the flights, one per row: ``section``, ``item`` and ``amount``.
 
-    Every section scans the one to four columns that it needs, so ``flights`` should be a stored table.
+    One scan finds the longest delays. Another, by carrier with a rollup, gives everything else.
     """
-    statistics = summarize_numbers(flights, SUMMARY_COLUMNS).selectExpr(
-        "column_name",
-        "stack(5, 'count', double(n), 'mean', mean, 'stddev', stddev, 'min', min_value, 'max', max_value)"
-        " AS (statistic, value)",
-    )
-    return union_checked(
-        _section(flights.groupBy().count(), "rows", F.lit(None), "count"),
-        _section(statistics, F.col("statistic"), F.col("column_name"), "value"),
-        _section(rank_delays(flights, (), 5), "longest", F.col("place"), "depdelay"),
-        _section(mean_delays(flights), "avg_delay", F.col("carrier"), "avg_delay"),
-        _section(late_counts(flights), "late_count", F.col("carrier"), "count_depdelay"),
-        _section(class_shares(flights), "class_pct", F.col("delayed").cast("int"), "pct"),
-    )
-
-
-def _section(figures: DataFrame, section: Column | str, item: Column, amount: str) -> DataFrame:
-    return figures.select(
-        F.lit(section).alias("section"), item.cast("string").alias("item"), F.col(amount).cast("double").alias("amount")
-    )
+    numbers = [known(column).alias(column) for column in SUMMARY_COLUMNS]
+    rows = flights.select(F.lit(1).alias("flight"), "carrier", *numbers, delay_label().alias("label"))
+    # A row of nulls counts nowhere, but gives an empty table its totals.
+    rows = rows.union(local_frame(flights.sparkSession, [[None] * len(rows.columns)], rows.schema.toNullable()))
+    count, late, carrier = F.count("flight"), F.count_if(is_late()), F.col("carrier")
+    totals = [
+        _figure("rows", None, count),
+        *(_figure(name, column, of(column)) for name, of in _STATISTICS.items() for column in SUMMARY_COLUMNS),
+        *(_figure("class_pct", label, percent(F.count_if(F.col("label") == label), count)) for label in (0, 1)),
+    ]
+    per_carrier = [
+        F.when(count > 0, _figure("avg_delay", carrier, F.avg("depdelay"))),
+        F.when(late > 0, _figure("late_count", carrier, late)),
+    ]
+    figures = F.when(F.grouping("carrier") == 1, F.array(*totals)).otherwise(F.array_compact(F.array(*per_carrier)))
+    longest = rank_delays(flights, (), 5).select(F.array(_figure("longest", F.col("place"), F.col("depdelay"))))
+    rolled_up = rows.rollup("carrier").agg(figures.alias("figures")).select("figures")
+    return rolled_up.union(longest).select(F.inline("figures"))
+
+
+def _figure(section: str, item: object, amount: Column) -> Column:
+    item, amount = F.lit(item).cast("string"), amount.cast("double")
+    return F.struct(F.lit(section).alias("section"), item.alias("item"), amount.alias("amount"))

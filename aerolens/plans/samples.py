@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.flights.labels import DELAYED, ON_TIME, labelled
-from aerolens.flights.rebalancing import SEED, rebalance_at_random, rebalance_by_id
+from aerolens.flights.rebalancing import SEED, is_kept_by_id, rebalance_at_random, rebalance_by_id
 from aerolens.flights.reports import class_shares_by_stage
-from aerolens.operators.sampling import downsample_to_smallest, keyed_draw, random_draw, with_fold
+from aerolens.operators.sampling import downsample_to_smallest, keyed_draw, random_draw, stored_position, with_fold
 from aerolens.sources.tables import read_table
 from aerolens.trees.selection import N_FOLDS
 
@@ -18,7 +18,8 @@ def flight_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row has its own chance. The same files give the same rows on any cluster.
     """
-    return read_table(spark, data_dir, "flights_train").where(random_draw(SAMPLE_RATE, SEED))
+    flights = read_table(spark, data_dir, "flights_train")
+    return flights.where(random_draw(SAMPLE_RATE, SEED, stored_position(flights)))
 
 
 def repeatable_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +60,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Before, the unlabelled flights form a class of their own. Percentages have two decimals, halves to even.
     """
-    flights = read_table(spark, data_dir, "flights_train")
-    return class_shares_by_stage(flights, rebalance_by_id(labelled(flights)))
+    return class_shares_by_stage(read_table(spark, data_dir, "flights_train"), is_kept_by_id())
 
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from aerolens.flights.reports import exploration_report
+from aerolens.jobs.photo_join import run_photo_join
 from aerolens.plans import delays, encodings, photos, profiles, samples, saved_trees, scans
-from tests.support import physical_plan
+from aerolens.sources.exports import DelimitedFormat
+from aerolens.sources.tables import read_table
+from tests.support import physical_plan, write_lines
 
 # The JVM interprets longer methods, which is some thirty times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -37,6 +41,21 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<carrier:string,depdelay:double>" in plan
 
 
+def test_reports_share_their_scans(spark, sample_dir):
+    assert physical_plan(samples.class_balance(spark, sample_dir)).count("FileScan") == 1
+    assert physical_plan(exploration_report(read_table(spark, sample_dir, "flights_train"))).count("FileScan") == 2
+
+
+def test_text_files_are_joined_without_caching_or_numbering_them(spark, tmp_path, monkeypatch):
+    plans, write = [], DelimitedFormat.write
+    monkeypatch.setattr(DelimitedFormat, "write", lambda *call: plans.append(physical_plan(call[1])) or write(*call))
+    write_lines(tmp_path / "photos", ["1,p,f,5"])
+    write_lines(tmp_path / "times", ["p,now"])
+    assert run_photo_join(spark, *(str(tmp_path / name) for name in ("photos", "times", "out"))).count() == 1
+    (plan,) = plans
+    assert plan.count("Join") == 1 and not re.search("InMemoryTableScan|Window|raw_line", plan)
+
+
 @pytest.mark.parametrize("query", [delays.longest_delays_per_origin, photos.top_liked_photos_per_month])
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"WindowGroupLimit .* 5, Partial", physical_plan(query(spark, sample_dir)))
