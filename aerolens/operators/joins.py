@@ -1,10 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A sample finds the hot keys. Each gets a grid of cells: a left row picks one row of the grid and is copied
-to all its columns, a right row picks one column and is copied to all its rows. Every pair then meets in
-exactly one cell, and the cells are shuffled apart. The sample only steers the layout, never the result.
+Each hot key gets a grid of cells: a left row picks one row of the grid and is copied to all its columns, a right
+row picks one column and is copied to all its rows. Every pair then meets in exactly one cell, and the cells are
+shuffled apart. Which keys count as hot only steers the layout, never the result.
 
-Nothing is sampled where one side is so small that Spark broadcasts it, as there is then no shuffle to skew.
+Where both sides may repeat a key, its n x m pairs can be most of the output although its rows are few, so keys are
+counted exactly. Where only one side may, a hot key is a frequent one, and a sample finds it.
 """
 
 import math
@@ -14,7 +15,6 @@ from typing import Literal, NamedTuple, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.functions.sql_text import sql_name
 from aerolens.runtime.scratch import checkpointed
 from aerolens.runtime.sizing import estimated_bytes, is_auto_broadcast, local_frame, measured_bytes
 
@@ -30,9 +30,8 @@ _MIN_SAMPLE_FRACTION = 1e-4
 # Fewer sightings of a key in the sample say nothing about its size.
 _MIN_SIGHTINGS = 10
 
-# A Bloom filter has 8 bits per key, which lets about 4% of the other keys through.
-_KEYS_PER_FILTER_WORD = 8
-MAX_FILTER_WORDS = 2**21
+# A broadcast side with at most this many rows per key keeps every task's output in step with its input.
+_HARMLESS_FANOUT = 32
 
 
 class HotKey(NamedTuple):
@@ -45,8 +44,10 @@ class HotKey(NamedTuple):
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of two tables of which either, or both, may have hot keys."""
-    hot_keys = [] if is_auto_broadcast(right) or is_auto_broadcast(left) else find_hot_keys(keys, left, right)
-    return salted_join(left, right, keys, hot_keys)
+    smaller = min(right, left, key=estimated_bytes)
+    if is_auto_broadcast(smaller) and _most_rows_per_key(smaller, keys) <= _HARMLESS_FANOUT:
+        return salted_join(left, right, keys, [])
+    return salted_join(left, right, keys, find_hot_keys(keys, left, right))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: LeftJoinType = "inner") -> DataFrame:
@@ -92,23 +93,6 @@ def unmatched_rows(rows: DataFrame, key: str, is_left: Column, among: DataFrame
     return lookup_join(rows, sides.where("one_sided").select(key), [key], "left_semi")
 
 
-def possible_partners(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """All of ``rows`` whose key occurs in ``other``, and few of the rest, without shuffling ``rows``.
-
-    The keys of ``other`` are broadcast as a Bloom filter. If they are too many for that, all rows are kept.
-    """
-    _check_key_types(rows, other, [key])
-    n_words = other.count() // _KEYS_PER_FILTER_WORD + 1
-    if n_words > MAX_FILTER_WORDS:
-        return rows
-    key_hash = f"xxhash64({sql_name(key)})"
-    word = F.expr(f"pmod({key_hash}, {n_words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >>> {start} & 63))" for start in (46, 52, 58)))
-    words = checkpointed(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
-
-
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: Sequence[HotKey], how: LeftJoinType = "inner"
 ) -> DataFrame:
@@ -125,6 +109,10 @@ def salted_join(
     grid_row = "sequence(pmod(_salt, _height) * _width, pmod(_salt, _height) * _width + _width - 1)"
     grid_column = "sequence(pmod(_salt, _width), _height * _width - 1, _width)"
     salted_left, salted_right = _salted(left, keys, grids, grid_row), _salted(right, keys, grids, grid_column)
+    if any(hot.right_slices > 1 for hot in hot_keys) or is_auto_broadcast(left) or is_auto_broadcast(right):
+        # Few rows can make many pairs. A fixed number of partitions is neither merged nor replaced by a broadcast.
+        count = _shuffle_partitions(left)
+        salted_left, salted_right = (side.repartition(count, *keys, "_cell") for side in (salted_left, salted_right))
     return salted_left.join(salted_right, [*keys, "_cell"], how).drop("_cell")
 
 
@@ -134,31 +122,39 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
     Without ``right``, every key is taken to have one partner. There cannot be more hot keys than cells, so
     their number is bounded by that of the shuffle partitions and not by the data.
     """
-    sightings = left.select(F.xxhash64(*keys).alias("key_hash"), F.lit(True).alias("is_left"))
-    if right is not None:
-        sightings = sightings.union(right.select(F.xxhash64(*keys), F.lit(False)))
-    n_cells = _CELLS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted_fraction = n_cells * _SAMPLE_BYTES_PER_CELL / max(1, estimated_bytes(sightings))
-    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, wanted_fraction))
-    counts = (
-        sightings.sample(fraction=fraction, seed=0)
-        .rollup("key_hash")
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-        .where(F.col("n_left") + F.col("n_right") >= _MIN_SIGHTINGS)
-        .orderBy(F.desc(F.col("n_left") + F.col("n_right")), F.asc_nulls_first("key_hash"))
-        .take(n_cells + 1)
-    )
-    if not counts:
-        return []
+    n_cells = _CELLS_PER_PARTITION * _shuffle_partitions(left)
+    sizes = _sampled_sizes(keys, left, n_cells) if right is None else _exact_sizes(keys, left, right)
+    sizes = sizes.withColumn("work", F.col("n") * F.col("m"))
+    heaviest = sizes.where("is_sure").orderBy(F.desc("work"), "key_hash").limit(n_cells)
+    rows = heaviest.unionByName(sizes.agg(F.sum("work").alias("total")), allowMissingColumns=True).collect()
+    work_per_cell = max(sum(row.total or 0 for row in rows) / n_cells, _MIN_SIGHTINGS)
+    return [_grid(row.key_hash, row.n, row.m, work_per_cell) for row in rows if (row.work or 0) > work_per_cell]
+
+
+def _exact_sizes(keys: Sequence[str], left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every key's rows ``n`` and ``m`` on the two sides, but at least 1. Only counts per hash are shuffled."""
+    sides = left.select(F.xxhash64(*keys).alias("key_hash"), F.lit(True).alias("is_left"))
+    n, m = (F.greatest(F.count_if(side), F.lit(1.0)) for side in (F.col("is_left"), ~F.col("is_left")))
+    sides = sides.union(right.select(F.xxhash64(*keys), F.lit(False)))
+    return sides.groupBy("key_hash").agg(n.alias("n"), m.alias("m"), F.lit(True).alias("is_sure"))
+
+
+def _sampled_sizes(keys: Sequence[str], rows: DataFrame, n_cells: int) -> DataFrame:
+    """Like :func:`_exact_sizes` from a sample, with one partner per key."""
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, n_cells * _SAMPLE_BYTES_PER_CELL / max(1, estimated_bytes(hashes))))
+    seen = F.count("*")
+    sizes = (seen / fraction).alias("n"), F.lit(1.0).alias("m"), (seen >= _MIN_SIGHTINGS).alias("is_sure")
+    return hashes.sample(fraction=fraction, seed=0).groupBy("key_hash").agg(*sizes)
+
+
+def _most_rows_per_key(rows: DataFrame, keys: Sequence[str]) -> int:
+    """For rows that are small enough to broadcast, and so to count in one task without a shuffle."""
+    return rows.coalesce(1).groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
 
-    def scaled(seen: int) -> float:
-        return seen / fraction if seen >= _MIN_SIGHTINGS else 1.0
 
-    total, *heaviest = counts
-    sizes = {row.key_hash: (scaled(row.n_left), scaled(row.n_right)) for row in heaviest}
-    work = (total.n_left + total.n_right) / fraction + sum(n * m for n, m in sizes.values())
-    work_per_cell = max(work / n_cells, _MIN_SIGHTINGS)
-    return [_grid(key, n, m, work_per_cell) for key, (n, m) in sizes.items() if n * m > work_per_cell]
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from aerolens.runtime.folders import exists, partition_values, publish, read_folders
 
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start or resume a stream. With no ``interval`` it works off what has arrived and then ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
@@ -54,7 +54,7 @@ class BatchFolders:
             with publish(self.spark, self.folder(batch_id)) as folder:
                 write(rows, OpenBatch(batch_id, folder, self))
 
-        return start(stream.writeStream.outputMode(output_mode).foreachBatch(write_once), self.path, interval)
+        return _start(stream.writeStream.outputMode(output_mode).foreachBatch(write_once), self.path, interval)
 
 
 @dataclass(frozen=True)

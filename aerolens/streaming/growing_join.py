@@ -2,25 +2,22 @@
 
 Rows that may still find a partner are kept as Parquet and not in Spark's state store. There, all rows of a
 hot id would sit in one partition, and a stream cannot be repartitioned once it has started. Here each batch
-finds its own hot ids. It scans the remembered rows, and of a long history shuffles only possible partners.
+finds its own hot ids. Of a long history it shuffles only the rows that it has a partner for.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolens.operators.joins import balanced_join, possible_partners, unmatched_rows
+from aerolens.operators.joins import balanced_join, unmatched_rows
 from aerolens.operators.merging import union_checked, union_tagged
 from aerolens.photos.records import has_photo_id, is_photo
+from aerolens.runtime.scratch import scratch_tables
 from aerolens.runtime.session import run_together
-from aerolens.runtime.sizing import estimated_bytes, is_auto_broadcast
 from aerolens.streaming.batches import BatchFolders, OpenBatch
-
-# Once the remembered rows are this many times a batch, filtering them is cheaper than shuffling them all.
-_LONG_HISTORY = 3
+from aerolens.streaming.history import History
 
 
 @dataclass(frozen=True)
@@ -29,7 +26,8 @@ class GrowingJoin:
 
     * ``arrivals``: its own rows, also those without an id;
     * ``pairs``: the pairs that it completes;
-    * ``unmatched``: with a patience, the rows that are in no pair, and the ``batches_left`` for them to wait.
+    * ``unmatched``: with a patience, the rows that are in no pair, and the ``batches_left`` for them to wait;
+    * ``run``: without one, now and then, the merged rows of earlier batches (see :mod:`aerolens.streaming.history`).
     """
 
     photo_fields: str
@@ -42,11 +40,15 @@ class GrowingJoin:
         are not read. With None they always are, and every row has to be remembered.
         """
         new = self._joinable(batch.write("arrivals", arrivals))
+        if patience is None:
+            self._add_to_history(new, batch)
+            return
         old = self._joinable(batch.earlier("arrivals", self._arrival_schema, patience))
-        steps = [lambda: batch.write("pairs", self._new_pairs(old, new))]
-        if patience is not None:
-            steps.append(lambda: batch.write("unmatched", self._still_unmatched(old, new, batch, patience)))
-        run_together(new.sparkSession, *steps)
+        run_together(
+            new.sparkSession,
+            lambda: batch.write("pairs", self._new_pairs(old, new)),
+            lambda: batch.write("unmatched", self._still_unmatched(old, new, batch, patience)),
+        )
 
     def pairs(self, output: BatchFolders) -> DataFrame:
         """All pairs so far."""
@@ -81,14 +83,15 @@ class GrowingJoin:
     def _unmatched_schema(self) -> str:
         return f"{self._arrival_schema}, batches_left int"
 
+    def _add_to_history(self, new: DataFrame, batch: OpenBatch) -> None:
+        history = History(batch, "arrivals", self._arrival_schema, "photo_id", has_photo_id())
+        old, partners = history.recent(), history.partners_in_runs(new, "side")
+        with scratch_tables(new.sparkSession) as keep:
+            batch.write("pairs", self._new_pairs(old if partners is None else old.union(keep(partners)), new))
+        history.merge_if_due(new)
+
     def _new_pairs(self, old: DataFrame, new: DataFrame) -> DataFrame:
         (old_photos, old_times), (new_photos, new_times) = self._sides(old), self._sides(new)
-        if estimated_bytes(old) > _LONG_HISTORY * estimated_bytes(new) and not is_auto_broadcast(new):
-            old_photos, old_times = run_together(
-                new.sparkSession,
-                partial(possible_partners, old_photos, new_times, "photo_id"),
-                partial(possible_partners, old_times, new_photos, "photo_id"),
-            )
         return union_checked(
             balanced_join(old_photos.union(new_photos), new_times, ["photo_id"]),
             balanced_join(new_photos, old_times, ["photo_id"]),

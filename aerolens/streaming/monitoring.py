@@ -1,7 +1,7 @@
 """Live figures and alerts on a stream of typed flights.
 
-The aggregates keep one small state row per carrier or date and have no watermark, so a flight counts
-however late it comes.
+The aggregates keep one small row per carrier or date and have no watermark, so a flight counts however late
+it comes. Flights are scored batch by batch, so a tree may be of any size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,30 +13,38 @@ from aerolens.flights.records import FEATURES, flight_date
 from aerolens.functions.numbers import known
 from aerolens.operators.metrics import count_outcomes
 from aerolens.runtime.scratch import scratch_path
-from aerolens.runtime.session import shuffle_partitions
+from aerolens.runtime.session import with_settings
 from aerolens.sources.tables import read_table
-from aerolens.streaming.batches import BatchFolders, start
+from aerolens.streaming.batches import BatchFolders, OpenBatch
 from aerolens.streaming.replay import replay_table
 from aerolens.trees.nodes import newest_model
-from aerolens.trees.scoring import score_stored
+from aerolens.trees.scoring import stored_scorer
 
 _CARRIER_SCHEMA = "carrier string, n_flights bigint, avg_delay double, max_delay double, n_late bigint"
 _QUALITY_SCHEMA = "flight_date date, tp bigint, fp bigint, fn bigint, tn bigint"
 _ALERT_SCHEMA = "_id string, carrier string, origin string, dest string, crsdeptime double, p_delayed double"
 
-# Every state partition is committed in every batch, and gets only the partial sums of the scan's tasks.
-_CORES_PER_STATE_PARTITION = 4
+STATE_PARTITIONS = 2
 
 
-def start_carrier_delays(flights: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Publish each carrier's flights, mean and longest delay, and late count after every batch."""
+def start_carrier_delays(
+    flights: DataFrame, output: str, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
+    """Publish each carrier's flights, mean and longest delay, and late count after every batch.
+
+    The first run fixes ``state_partitions`` for the life of ``output``. Each is committed in every batch and gets
+    only the partial sums of the scan's tasks, so few are best unless there are very many carriers.
+    """
     figures = flights.groupBy("carrier").agg(
         F.count("*").alias("n_flights"),
         F.avg(known("depdelay")).alias("avg_delay"),
         F.max(known("depdelay")).alias("max_delay"),
         F.count_if(is_late()).alias("n_late"),
     )
-    return _publish_figures(figures, output, interval)
+    figures = with_settings(figures, {"spark.sql.shuffle.partitions": state_partitions})
+    return BatchFolders(flights.sparkSession, output).follow(
+        figures, lambda rows, batch: batch.write("figures", rows), interval, output_mode="complete"
+    )
 
 
 def read_carrier_delays(spark: SparkSession, output: str) -> DataFrame:
@@ -48,8 +56,14 @@ def start_model_quality(
     flights: DataFrame, nodes: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish the hits and misses of the tree in ``nodes``, per flight date, after every batch."""
-    scored = score_stored(usable(flights), FEATURES, nodes).withColumn("flight_date", flight_date())
-    return _publish_figures(count_outcomes(scored, ["flight_date"]), output, interval)
+    score = stored_scorer(FEATURES, nodes)
+
+    def add_up(arrived: DataFrame, batch: OpenBatch) -> None:
+        new = count_outcomes(score(usable(arrived)).withColumn("flight_date", flight_date()), ["flight_date"])
+        counts = batch.earlier("figures", _QUALITY_SCHEMA, n_batches=1).union(new)
+        batch.write("figures", counts.groupBy("flight_date").sum().toDF(*counts.columns))
+
+    return BatchFolders(flights.sparkSession, output).follow(flights, add_up, interval)
 
 
 def read_model_quality(spark: SparkSession, output: str) -> DataFrame:
@@ -60,15 +74,19 @@ def read_model_quality(spark: SparkSession, output: str) -> DataFrame:
 def start_delay_alerts(
     flights: DataFrame, nodes: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append an alert to ``output/alerts`` for every flight that the tree in ``nodes`` expects to be delayed."""
-    alerts = score_stored(flights, FEATURES, nodes).where(F.col("prediction") == DELAYED)
-    writer = alerts.select("_id", "carrier", "origin", "dest", "crsdeptime", "p_delayed").writeStream
-    return start(writer.format("parquet").option("path", f"{output}/alerts"), output, interval)
+    """Append an alert to ``output`` for every flight that the tree in ``nodes`` expects to be delayed."""
+    score = stored_scorer(FEATURES, nodes)
+
+    def warn(arrived: DataFrame, batch: OpenBatch) -> None:
+        alerts = score(arrived).where(F.col("prediction") == DELAYED)
+        batch.write("alerts", alerts.select("_id", "carrier", "origin", "dest", "crsdeptime", "p_delayed"))
+
+    return BatchFolders(flights.sparkSession, output).follow(flights, warn, interval)
 
 
 def read_delay_alerts(spark: SparkSession, output: str) -> DataFrame:
     """All alerts so far."""
-    return spark.read.schema(_ALERT_SCHEMA).parquet(f"{output}/alerts")
+    return BatchFolders(spark, output).read("alerts", _ALERT_SCHEMA)
 
 
 def stream_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +117,6 @@ def _newest_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_model(read_table(spark, data_dir, "saved_trees"))
 
 
-def _publish_figures(figures: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    spark = figures.sparkSession
-    with shuffle_partitions(spark, max(1, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION)):
-        return BatchFolders(spark, output).follow(
-            figures, lambda rows, batch: batch.write("figures", rows), interval, output_mode="complete"
-        )
-
-
 def _latest_figures(spark: SparkSession, output: str, schema: str) -> DataFrame:
     folders = BatchFolders(spark, output)
     return folders.read("figures", schema, folders.batch_ids()[-1:])

@@ -12,7 +12,7 @@ from aerolens.sources.arrivals import stream_table
 from aerolens.sources.tables import read_table
 from aerolens.streaming.batches import BatchFolders
 from aerolens.streaming.growing_join import GrowingJoin
-from aerolens.streaming.replay import deliver_rows, replay_table
+from aerolens.streaming.replay import deliver_rows, replay_table, waves_needed
 
 _JOIN = GrowingJoin(photo_fields="likes bigint", time_fields="created_dt timestamp_ntz")
 
@@ -58,10 +58,14 @@ def stream_photo_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_photo_join_with_expiry(
     spark: SparkSession, data_dir: str, n_batches: int = 4, patience: int = 1
 ) -> DataFrame:
-    """The outcome of every stored photo and time, after they have arrived in stored order with a patience."""
+    """The outcome of every stored photo and time, after they have arrived in stored order with a patience.
+
+    There are at least ``n_batches``, and more for large tables, so the rows that wait are bounded by size.
+    """
     folder = scratch_path(spark, "expiry")
     photos = read_table(spark, data_dir, "photos").select("photo_id", "likes")
     times = read_table(spark, data_dir, "photo_times")
+    n_batches = waves_needed(n_batches, photos, times)
     deliveries = run_together(
         spark,
         lambda: deliver_rows(photos, f"{folder}/photos", n_batches),

@@ -1,75 +1,98 @@
-"""Feeding stored tables to a streaming job, as for a backfill. Every row arrives once and unchanged."""
+"""Feeding stored tables to a streaming job, as for a backfill. Every row arrives once and unchanged.
+
+The numbers of batches asked for here are the least ones. A large table gets more, so that no batch, and no work
+that a failure repeats, exceeds about ``MAX_BATCH_BYTES``.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolens.functions.columns import item_at
-from aerolens.operators.sampling import PARQUET_POSITION, random_draw
+from aerolens.operators.joins import lookup_join
 from aerolens.runtime.folders import move, read_folders, write_tables
-from aerolens.runtime.scratch import scratch_path
+from aerolens.runtime.scratch import checkpointed, scratch_path
+from aerolens.runtime.sizing import estimated_bytes
 from aerolens.sources.arrivals import file_stream
-from aerolens.sources.lines import LINE_POSITION
 from aerolens.sources.tables import read_table, table_path
 
+MAX_BATCH_BYTES = 64 * 2**30
+
 _MIN_ROWS_PER_TASK = 50_000
-_ROWS_SAMPLED = 1000
+_WAVE_GROWTH = 8
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), n_batches: int = 3
 ) -> DataFrame:
-    """The table ``name`` as a stream of ``n_batches`` or a few more, in no particular order.
+    """The table ``name`` as a stream of at least ``n_batches``, in no particular order.
 
     A batch takes whole files. So a table with enough files is streamed where it lies, and one with too few
     is first copied into smaller ones.
     """
-    rows, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
+    stored, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    rows = stored.select(*columns)
+    if len(rows.inputFiles()) < n_batches:
         folder = scratch_path(spark, "inbox")
         rows.write.option("maxRecordsPerFile", _rows_per_file(spark, rows.count() / n_batches)).parquet(folder)
-        n_files = len(read_folders(spark, [folder], rows.schema).inputFiles())
-    files_per_batch = max(1, round(n_files / n_batches))
-    return file_stream(spark).schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        stored = read_folders(spark, [folder], rows.schema)
+    if estimated_bytes(stored) > n_batches * MAX_BATCH_BYTES:
+        limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    else:
+        limit = {"maxFilesPerTrigger": max(1, round(len(stored.inputFiles()) / n_batches))}
+    return file_stream(spark).schema(rows.schema).options(**limit).parquet(folder).select(*rows.columns)
 
 
 def deliver_files(lines: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
     """Prepare the files of an archive to arrive whole and in the order of their names.
 
-    Each step of the result puts the next of ``n_waves`` folders into ``inbox``. They hold about equally many
-    lines, and the same ones on any cluster.
+    Each step of the result puts the next of at least ``n_waves`` folders into ``inbox``. They hold about equally
+    many lines, and the same ones on any cluster.
     """
-    return _deliver(lines, LINE_POSITION, ["file_name"], inbox, n_waves)
+    return _deliver(lines, F.col("file_name"), F.lit(0), inbox, n_waves)
+
+
+def deliver_lines(lines: DataFrame, inbox: str, n_waves: int, first_wave: int) -> Iterator[None]:
+    """Like :func:`deliver_files`, but waves cut through files: they start at ``first_wave`` lines and grow quickly."""
+    return _deliver(lines, F.col("file_name"), F.col("line_no") - 1, inbox, n_waves, first_wave)
 
 
 def deliver_rows(rows: DataFrame, inbox: str, n_waves: int) -> Iterator[None]:
     """Like :func:`deliver_files`, for the rows of a Parquet table in their stored order."""
-    return _deliver(rows, PARQUET_POSITION, PARQUET_POSITION, inbox, n_waves)
+    return _deliver(rows, F.col("_metadata.file_path"), F.col("_metadata.row_index"), inbox, n_waves)
+
+
+def waves_needed(n_waves: int, *tables: DataFrame) -> int:
+    """``n_waves``, or as many more as keep every wave of ``tables`` within ``MAX_BATCH_BYTES``."""
+    return max(n_waves, math.ceil(sum(map(estimated_bytes, tables)) / MAX_BATCH_BYTES))
 
 
 def _deliver(
-    rows: DataFrame, position: Sequence[str], order: Sequence[str], inbox: str, n_waves: int
+    rows: DataFrame, file: Column, place: Column, inbox: str, n_waves: int, first_wave: int | None = None
 ) -> Iterator[None]:
-    spark, n_rows = rows.sparkSession, rows.count()
-    sample = rows.where(random_draw(min(1.0, _ROWS_SAMPLED / max(1, n_rows)), 0, position)).select(*order)
-    waiting, names = scratch_path(spark, "waiting"), [f"wave-{number}" for number in range(n_waves)]
-    in_waves = rows.withColumn("table", item_at(names, "string", _wave(F.struct(*order), sample, n_waves)))
+    """Cut ``rows`` into waves by their rank: the rows of all earlier files, and their ``place`` in their own."""
+    spark, placed = rows.sparkSession, rows.withColumns({"_file": file, "_place": place})
+    # The window sees one row per file.
+    before = F.sum("_size").over(Window.orderBy("_file")) - F.col("_size")
+    files = checkpointed(placed.groupBy("_file").agg(F.count("*").alias("_size")).withColumn("_before", before))
+    n_rows, n_waves = files.agg(F.sum("_size")).first()[0] or 0, waves_needed(n_waves, rows)
+
+    starts = [0]
+    while first_wave and (size := first_wave * _WAVE_GROWTH ** (len(starts) - 1)) < n_rows / n_waves / 2:
+        starts.append(starts[-1] + size)
+    rank = F.col("_before") + F.greatest(F.lit(0), F.least(F.col("_place"), F.col("_size") - 1))
+    wave = len(starts) - 1 + F.floor((rank - starts[-1]) / max(1, n_rows - starts[-1]) * n_waves)
+    for number in reversed(range(len(starts) - 1)):
+        wave = F.when(rank < starts[number + 1], number).otherwise(wave)
+
+    waiting, names = scratch_path(spark, "waiting"), [f"wave-{number}" for number in range(len(starts) - 1 + n_waves)]
+    name = F.concat(F.lit("wave-"), wave).alias("table")
+    in_waves = lookup_join(placed, files, ["_file"]).select(*rows.columns, name)
     write_tables(in_waves, waiting, names, maxRecordsPerFile=_rows_per_file(spark, n_rows / n_waves))
     return (move(spark, f"{waiting}/{name}", f"{inbox}/{name}") for name in names)
 
 
-def _wave(place: Column, sample: DataFrame, n_waves: int) -> Column:
-    """The wave of the row at ``place``. Waves start at the quantiles of a small ``sample`` of places."""
-    places, wave = sorted(sample.collect()), F.lit(0)
-    for number in range(1, n_waves if places else 0):
-        start = F.struct(*map(F.lit, places[len(places) * number // n_waves])).cast(sample.schema)
-        wave = F.when(place >= start, number).otherwise(wave)
-    return wave
-
-
 def _rows_per_file(spark: SparkSession, rows_per_batch: float) -> int:
     """A file size at which a batch that is large enough has a file for every core."""
     files_per_batch = min(spark.sparkContext.defaultParallelism, max(1, rows_per_batch // _MIN_ROWS_PER_TASK))

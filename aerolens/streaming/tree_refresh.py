@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolens.flights.labels import delay_label, usable
-from aerolens.flights.rebalancing import rebalance_by_id
+from aerolens.flights.rebalancing import KEEP_RATE, rebalance_by_id
 from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, FLIGHT_SCHEMA, HOLDOUT
 from aerolens.runtime.scratch import scratch_path
 from aerolens.sources.flight_json import is_record, parse_flight_lines
 from aerolens.sources.lines import LINE_POSITION, numbered, stream_lines
 from aerolens.sources.tables import read_table
 from aerolens.streaming.batches import BatchFolders, OpenBatch
-from aerolens.streaming.replay import deliver_files
+from aerolens.streaming.replay import deliver_lines
 from aerolens.trees.growth import DEFAULT_DEPTH, grow_tree
-from aerolens.trees.nodes import NODE_SCHEMA, load_if_small, node_table
-from aerolens.trees.scoring import score
+from aerolens.trees.nodes import NODE_SCHEMA, node_table
+from aerolens.trees.scoring import score_stored
+from aerolens.trees.training_rows import MAX_BINS
 
 _SCORED_SCHEMA = (
     f"file_name string, line_no bigint, data_set string, {FLIGHT_SCHEMA}, "
@@ -33,11 +34,16 @@ _SCORED_SCHEMA = (
 
 @dataclass(frozen=True)
 class RefreshPolicy:
-    """Retrain once ``min_new_flights`` usable flights have come, on those of the last ``window`` batches."""
+    """Retrain once ``min_new_flights`` usable flights have come, on those of the last ``window`` batches.
+
+    The other settings are those of ``rebalance_by_id`` and ``grow_tree``.
+    """
 
     min_new_flights: int = 100
     window: int = 30
+    keep_rate: float = KEEP_RATE
     max_depth: int = DEFAULT_DEPTH
+    max_bins: int | None = MAX_BINS
 
 
 def start_tree_refresh(
@@ -62,23 +68,28 @@ def read_refreshed_trees(spark: SparkSession, output: str) -> DataFrame:
     return BatchFolders(spark, output).read("tree", NODE_SCHEMA).distinct()
 
 
-def stream_tree_refresh(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
-    """Every archived flight with the prediction of the tree that was current when its file arrived."""
+def stream_tree_refresh(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """Every archived flight with the prediction of the tree that was current when its line arrived.
+
+    The first batch is just large enough to learn a tree from, so the flights that come before any tree are a fixed
+    few, however large the table. Batches then grow to about the share ``1 / n_batches``, or to the size limit.
+    """
     folder = scratch_path(spark, "refresh")
     inbox, output = f"{folder}/inbox.parquet", f"{folder}/output"
-    for _ in deliver_files(read_table(spark, data_dir, "flight_lines"), inbox, n_batches):
-        start_tree_refresh(stream_lines(spark, inbox), output).awaitTermination()
+    lines, policy = read_table(spark, data_dir, "flight_lines"), RefreshPolicy()
+    for _ in deliver_lines(lines, inbox, n_batches, first_wave=policy.min_new_flights * 3 // 2):
+        start_tree_refresh(stream_lines(spark, inbox), output, policy).awaitTermination()
     return read_scored_flights(spark, output).select(
         *LINE_POSITION, "data_set", "_id", delay_label().alias("label"), "model_id", "prediction", "p_delayed"
     )
 
 
 def _score_and_learn(arrived: DataFrame, batch: OpenBatch, policy: RefreshPolicy) -> None:
-    in_force = load_if_small(batch.earlier("tree", NODE_SCHEMA, n_batches=1))
-    model_id = max(in_force, default=None)
+    in_force = batch.earlier("tree", NODE_SCHEMA, n_batches=1)
+    (model_id,) = in_force.select("model_id").first() or [None]
     with numbered(arrived) as lines:
         flights = parse_flight_lines(lines).where(is_record()).select(*LINE_POSITION, "data_set", *FLIGHT_COLUMNS)
-        scored = score(flights, FEATURES, in_force.get(model_id))
+        scored = score_stored(flights, FEATURES, in_force)
         scored = batch.write("flights", scored.withColumn("model_id", F.lit(model_id).cast("bigint")))
 
     def learnable(n_batches: int) -> DataFrame:
@@ -87,5 +98,7 @@ def _score_and_learn(arrived: DataFrame, batch: OpenBatch, policy: RefreshPolicy
 
     n_unlearned = policy.window if model_id is None else min(policy.window, batch.batch_id - model_id)
     if learnable(n_unlearned).count() >= policy.min_new_flights:
-        in_force = {batch.batch_id: grow_tree(rebalance_by_id(learnable(policy.window)), FEATURES, policy.max_depth)}
-    batch.write("tree", node_table(arrived.sparkSession, in_force).coalesce(1))
+        kept = rebalance_by_id(learnable(policy.window), policy.keep_rate)
+        tree = grow_tree(kept, FEATURES, policy.max_depth, policy.max_bins)
+        in_force = node_table(kept.sparkSession, {batch.batch_id: tree}).coalesce(1)
+    batch.write("tree", in_force)

@@ -1,27 +1,31 @@
 """Keeping one current record per flight id while copies and revisions arrive.
 
-Parquet files cannot be changed, and rewriting the table would cost more with every batch. A merge therefore
-writes only what changed: the batch's ``records``, and in ``superseded`` the keys of the records, old or
-new, that lost against a later line. The table is all records that are not superseded.
+An id holds its day, and flights come roughly by date. The table is therefore kept in *parts*, one per day, with the
+ids that have no date hashed into some more. A merge reads and writes anew only the parts that its batch touches,
+and a small ``catalogue`` says which batch wrote the current version of each. Reading the table is a plain scan.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolens.flights.records import FLIGHT_COLUMNS, FLIGHT_SCHEMA, flight_date
 from aerolens.operators.ranking import top_rows
-from aerolens.runtime.scratch import scratch_path
-from aerolens.runtime.sizing import collect_if_small
+from aerolens.runtime.folders import read_folders
+from aerolens.runtime.scratch import scratch_path, scratch_tables
+from aerolens.runtime.sizing import local_frame
 from aerolens.sources.flight_json import parse_flight_lines
 from aerolens.sources.lines import LINE_POSITION, numbered
 from aerolens.streaming.batches import BatchFolders, OpenBatch
 from aerolens.streaming.replay import replay_table
 
-_RECORD_SCHEMA = f"{FLIGHT_SCHEMA}, file_name string, line_no bigint, day string, batch_id bigint"
-_KEY_SCHEMA = "_id string, batch_id bigint"
+_RECORD_SCHEMA = f"{FLIGHT_SCHEMA}, file_name string, line_no bigint"
 
-_MAX_LISTED_DAYS = 1000
+# A catalogue has a row per calendar day, however many flights there are, and so may be collected.
+_CATALOGUE_SCHEMA = "part string, batch_id bigint"
+_UNDATED_PARTS = 16
 
 
 def start_upsert(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -32,9 +36,7 @@ def start_upsert(lines: DataFrame, output: str, interval: str | None = None) ->
 def read_current_flights(spark: SparkSession, output: str) -> DataFrame:
     """The current record of every flight, with the file and line that it came from."""
     folders = BatchFolders(spark, output)
-    batch_ids = folders.batch_ids()
-    records = folders.read("records", _RECORD_SCHEMA, batch_ids)
-    return _current(records, folders.read("superseded", _KEY_SCHEMA, batch_ids)).select(*FLIGHT_COLUMNS, *LINE_POSITION)
+    return _read_parts(folders, dict(folders.read("catalogue", _CATALOGUE_SCHEMA, folders.batch_ids()[-1:]).collect()))
 
 
 def stream_flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,28 +47,23 @@ def stream_flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge(arrived: DataFrame, batch: OpenBatch) -> None:
-    with numbered(arrived) as lines:
-        records = parse_flight_lines(lines).where(F.isnotnull("_id")).select(*FLIGHT_COLUMNS, *LINE_POSITION)
-        latest = top_rows(records, [F.desc(column) for column in LINE_POSITION], 1, per=["_id"]).drop("place")
-        day = F.coalesce(flight_date().cast("string"), F.lit("undated"))
-        new = batch.write("records", latest.withColumns({"day": day, "batch_id": F.lit(batch.batch_id).cast("bigint")}))
-    stored = _on_the_days_of(new, batch.earlier("records", _RECORD_SCHEMA))
-    old = _current(stored, batch.earlier("superseded", _KEY_SCHEMA))
-
-    # Both sides have each id once, so no key is hot.
-    version = F.struct(*LINE_POSITION, "batch_id")
-    rivals = old.select("_id", version.alias("old")).join(new.select("_id", version.alias("new")), "_id")
-    batch.write("superseded", rivals.select("_id", F.least("old", "new")["batch_id"].alias("batch_id")))
-
-
-def _on_the_days_of(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored records that can share an id with a new one; all of them if the new ones have very many days.
-
-    An id holds its day, and flights come roughly by date, so the scan skips most of the stored files.
-    """
-    days = collect_if_small(new.select("day").distinct(), _MAX_LISTED_DAYS)
-    return stored if days is None else stored.where(F.col("day").isin([row.day for row in days]))
-
-
-def _current(records: DataFrame, superseded: DataFrame) -> DataFrame:
-    return records.join(superseded, ["_id", "batch_id"], "left_anti")
+    catalogue = dict(batch.earlier("catalogue", _CATALOGUE_SCHEMA, n_batches=1).collect())
+    with numbered(arrived) as lines, scratch_tables(arrived.sparkSession) as keep:
+        new = keep(parse_flight_lines(lines).where(F.isnotnull("_id")).select(*FLIGHT_COLUMNS, *LINE_POSITION))
+        touched = [part for (part,) in new.select(_part()).distinct().collect()]
+        old = _read_parts(batch.finished, {part: catalogue[part] for part in touched if part in catalogue})
+        latest = top_rows(old.union(new), [F.desc(column) for column in LINE_POSITION], 1, per=["_id"]).drop("place")
+        parts = latest.withColumn("part", _part()).hint("rebalance", "part")
+        parts.write.partitionBy("part").parquet(f"{batch.folder}/records")
+    catalogue |= dict.fromkeys(touched, batch.batch_id)
+    batch.write("catalogue", local_frame(batch.finished.spark, catalogue.items(), _CATALOGUE_SCHEMA).coalesce(1))
+
+
+def _part() -> Column:
+    undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64("_id"), F.lit(_UNDATED_PARTS)))
+    return F.coalesce(flight_date().cast("string"), undated)
+
+
+def _read_parts(folders: BatchFolders, catalogue: Mapping[str, int]) -> DataFrame:
+    paths = [f"{folders.folder(batch_id)}/records/part={part}" for part, batch_id in catalogue.items()]
+    return read_folders(folders.spark, paths, _RECORD_SCHEMA)

@@ -65,6 +65,8 @@ SIZE_DEPENDENT = [
     photos.user_photo_activity,
     photo_join.photo_join_job,
     photo_joins.stream_photo_join,
+    monitoring.stream_delay_alerts,
+    monitoring.stream_daily_model_quality,
     loading.flight_file_validation,
     encodings.category_index,
     encodings.feature_slot_names,

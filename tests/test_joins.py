@@ -3,15 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aerolens.operators.joins import (
-    HotKey,
-    balanced_join,
-    find_hot_keys,
-    join_reduced,
-    lookup_join,
-    possible_partners,
-    salted_join,
-)
+from aerolens.operators.joins import HotKey, balanced_join, find_hot_keys, join_reduced, lookup_join, salted_join
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -22,8 +14,12 @@ def skewed(spark, n_rows: int, value: str, hot_every: int):
     return spark.range(n_rows, numPartitions=32).selectExpr(key, f"IF({hot}, 0, id) AS {value}")
 
 
+def task_sizes(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(rows)
     return max(sizes) / sum(sizes)
 
 
@@ -102,15 +98,12 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch
     assert_same_rows(shuffled, rows.join(table, "key"))
 
 
-def test_possible_partners_are_few_and_never_lost(spark, monkeypatch):
-    rows = spark.range(50_000).selectExpr("string(id) AS key", "id")
-    other = rows.where("id % 10 = 0").select("key")
-    kept = possible_partners(rows, other, "key")
-    assert kept.where("id % 10 = 0").count() == 5000 and kept.count() < 8000
-    assert "Exchange hashpartitioning" not in physical_plan(kept)
-    assert possible_partners(rows, other.limit(0), "key").count() == 0
-    monkeypatch.setattr("aerolens.operators.joins.MAX_FILTER_WORDS", 10)
-    assert possible_partners(rows, other, "key").count() == 50_000
+@pytest.mark.parametrize("n_rows, n_hot", [(15_000, 5000), (20_000_000, 8000)], ids=["broadcast", "shuffled"])
+def test_few_rows_with_many_pairs_are_spread(spark, n_rows, n_hot):
+    key = f"IF(id < {n_hot}, 0, id) AS key"
+    left, right = (spark.range(n_rows).selectExpr(key, f"id AS {value}") for value in "ab")
+    sizes = task_sizes(balanced_join(left, right, ["key"]))
+    assert sum(sizes) == n_hot**2 + n_rows - n_hot and max(sizes) < 0.25 * sum(sizes)
 
 
 def test_unsafe_joins_are_refused(spark):

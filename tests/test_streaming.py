@@ -2,25 +2,35 @@
 
 import json
 import os
+import re
 from collections import Counter
 from pathlib import Path
-from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aerolens.cli import main
-from aerolens.operators.joins import possible_partners
 from aerolens.plans import photos_sql
 from aerolens.runtime import folders
+from aerolens.sources.arrivals import stream_table
 from aerolens.sources.lines import stream_lines
 from aerolens.sources.tables import SCHEMAS, read_table, table_path
 from aerolens.streaming import ingest, monitoring, photo_joins, streaming_sql, tree_refresh, upsert
 from aerolens.streaming.batches import BatchFolders
-from aerolens.streaming.replay import replay_table
+from aerolens.streaming.history import History
+from aerolens.streaming.replay import deliver_lines, deliver_rows, replay_table
+from aerolens.trees.nodes import node_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, stored_rows, write_lines, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    distance_tree,
+    physical_plan,
+    stored_rows,
+    write_lines,
+    write_rows,
+)
 
 # Each command's input tables, the reader of its output, and the SQL for its final result.
 JOBS = {
@@ -106,7 +116,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         query.stop()
 
 
-def test_upsert_ignores_older_lines_and_rewrites_nothing(spark, tmp_path):
+def test_upsert_ignores_older_lines_and_rewrites_only_their_days(spark, tmp_path):
     files = {
         "2.json": ['{"_id": "A_2023-01-02_1", "dist": 1}', '{"_id": "A_2023-02-06_2", "dist": 2, "dofW": 1}'],
         "3.json": ['{"_id": "A_2023-02-06_2", "dist": 3}'],
@@ -118,9 +128,8 @@ def test_upsert_ignores_older_lines_and_rewrites_nothing(spark, tmp_path):
         upsert.start_upsert(stream_lines(spark, str(tmp_path / "in")), str(tmp_path / "out")).awaitTermination()
     current = upsert.read_current_flights(spark, str(tmp_path / "out"))
     assert_same_rows(current.select("dist", "dofw"), [(1.0, None), (3.0, None)])
-    written = BatchFolders(spark, str(tmp_path / "out"))
-    assert_same_rows(written.read("records", "dist double"), zip([1.0, 2.0, 3.0, 4.0]))
-    assert_same_rows(written.read("superseded", "batch_id bigint"), zip([0, 2]))
+    versions = Counter(part.name for part in tmp_path.glob("out/batch=*/records/part=*"))
+    assert versions == {"part=2023-01-02": 1, "part=2023-02-06": 3}
 
 
 def test_upsert_keeps_one_of_a_line_that_is_delivered_again(spark, tmp_path):
@@ -143,18 +152,76 @@ def test_replay_gives_several_batches(spark, sample_dir, tmp_path, n_files):
     assert len(set(totals)) >= 3 and totals == sorted(totals) and totals[-1] == flights.count()
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_a_small_batch_finds_its_partners_in_a_long_history(spark, sample_dir, tmp_path, monkeypatch):
-    filtered = Mock(wraps=possible_partners)
-    monkeypatch.setattr("aerolens.streaming.growing_join.possible_partners", filtered)
-    for is_late in (False, True):
-        for table, every in (("photos", 20), ("photo_times", 17)):
-            rows = [row for at, row in enumerate(stored_rows(sample_dir, table)) if (at % every == 0) == is_late]
-            write_rows(tmp_path / table / f"{is_late}.parquet", rows, SCHEMAS[table])
-        assert main(["photo-stream", *(str(tmp_path / name) for name in ("photos", "photo_times", "out"))]) == 0
-    assert filtered.call_count == 2
-    pairs = photo_joins.read_photo_pairs(spark, str(tmp_path / "out"))
-    assert_matches_sql(pairs, sample_dir, photos_sql.PHOTO_TIME_JOIN)
+def test_large_tables_get_more_batches(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("aerolens.streaming.replay.MAX_BATCH_BYTES", 100_000)
+    stored, output = table_path(str(tmp_path), "flights_train"), str(tmp_path / "out")
+    read_table(spark, sample_dir, "flights_train").repartition(12).write.parquet(stored)
+    monitoring.start_carrier_delays(replay_table(spark, str(tmp_path), "flights_train"), output).awaitTermination()
+    assert len(BatchFolders(spark, output).batch_ids()) >= 6
+    assert_matches_sql(monitoring.read_carrier_delays(spark, output), sample_dir, streaming_sql.CARRIER_DELAYS)
+
+    n_waves = len(list(deliver_rows(spark.read.parquet(stored), str(tmp_path / "inbox"), n_waves=2)))
+    sizes = [pq.read_table(tmp_path / "inbox" / f"wave-{wave}").num_rows for wave in range(n_waves)]
+    assert n_waves >= 5 and max(sizes) - min(sizes) <= 1 and sum(sizes) == pq.read_table(stored).num_rows
+
+
+@pytest.mark.parametrize("n_lines, sizes", [(60, [10, 25, 25]), (10_730, [10, 80, 640, 5000, 5000])])
+def test_the_first_wave_does_not_grow_with_the_table(spark, tmp_path, n_lines, sizes):
+    lines = spark.range(n_lines).selectExpr("string(id div 4000) AS file_name", "id % 4000 + 1 AS line_no", "id")
+    list(deliver_lines(lines, str(tmp_path), n_waves=2, first_wave=10))
+    waves = [sorted(pq.read_table(wave)["id"].to_pylist()) for wave in sorted(tmp_path.glob("wave-*"))]
+    assert list(map(len, waves)) == sizes and sum(waves, []) == list(range(n_lines))
+
+
+def test_streams_score_with_a_tree_too_large_to_compile(spark, odd_dir, tmp_path):
+    flights = brute_force.usable(stored_rows(odd_dir, "flights_test"))
+    write_rows(tmp_path / "in" / "0.parquet", flights, SCHEMAS["flights_test"])
+    nodes = node_table(spark, {0: distance_tree().renumbered()})
+    for start, output in ((monitoring.start_delay_alerts, "alerts"), (monitoring.start_model_quality, "quality")) * 2:
+        arriving = stream_table(spark, str(tmp_path / "in"), SCHEMAS["flights_test"])
+        start(arriving, nodes, str(tmp_path / output)).awaitTermination()
+        forget_last_commit(tmp_path / output)
+    alerts = [(flight["_id"], 0.75) for flight in flights if flight["dist"] % 3 == 0]
+    assert_same_rows(monitoring.read_delay_alerts(spark, str(tmp_path / "alerts"))["_id", "p_delayed"], alerts)
+    quality = monitoring.read_model_quality(spark, str(tmp_path / "quality"))
+    assert_same_rows(quality.selectExpr("sum(tp + fp)", "sum(fn + tn)"), [(len(alerts), len(flights) - len(alerts))])
+
+
+def test_a_long_history_is_merged_and_never_shuffled(spark, sample_dir, tmp_path, monkeypatch, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.shuffle.partitions", 2)
+    output, plans, stops = str(tmp_path / "out"), {}, [15]
+    find, merge = History.partners_in_runs, History.merge_if_due
+
+    def find_and_note(history, *arguments):
+        partners = find(history, *arguments)
+        plans[history.batch.batch_id] = "" if partners is None else physical_plan(partners)
+        return partners
+
+    def merge_and_stop(history, new):
+        merge(history, new)
+        if history.batch.batch_id in stops:
+            raise OSError(f"stopped during the merge of batch {stops.pop()}")
+
+    def run() -> None:
+        reader = spark.readStream.option("maxFilesPerTrigger", 1)
+        streams = [reader.schema(SCHEMAS[table]).parquet(str(tmp_path / table)) for table in ("photos", "photo_times")]
+        photo_joins.start_photo_join(*streams, output).awaitTermination()
+
+    monkeypatch.setattr(History, "partners_in_runs", find_and_note)
+    monkeypatch.setattr(History, "merge_if_due", merge_and_stop)
+    for table in ("photos", "photo_times"):
+        rows = stored_rows(sample_dir, table)
+        for number in range(30):
+            write_rows(tmp_path / table / f"{number}.parquet", rows[number::30], SCHEMAS[table])
+    with pytest.raises(StreamingQueryException, match="stopped during"):
+        run()
+    run()
+
+    assert_matches_sql(photo_joins.read_photo_pairs(spark, output), sample_dir, photos_sql.PHOTO_TIME_JOIN)
+    assert [plans[batch_id].count("Bucketed: true") for batch_id in range(0, 30, 4)] == [0, 1, 2, 3, 1, 2, 3, 4]
+    assert not any(re.search(r"Exchange .*\n(.*(Filter|Project) .*\n)*.*Bucketed", plan) for plan in plans.values())
+    assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
 def test_expiring_join_reports_overdue_rows_and_forgets_them(spark, tmp_path):
@@ -243,6 +310,7 @@ def test_refreshed_trees_learn_only_from_earlier_training_lines(spark, odd_dir,
 
 def test_refreshed_trees_predict_the_sample_holdout(spark, sample_dir):
     scored = tree_refresh.stream_tree_refresh(spark, sample_dir)
+    assert scored.where("model_id IS NULL").count() <= 150
     assert scored.select("model_id").dropna().distinct().count() >= 2
     holdout = scored.where("data_set = 'test'").select("label", "prediction").dropna()
     assert brute_force.mean_recall(holdout.collect()) > 0.65
