@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aerolens.flights.records import FLIGHT_COLUMNS
 from aerolens.operators.joins import lookup_join
 from aerolens.runtime.folders import publish, read_folders, write_table, write_tables
-from aerolens.runtime.scratch import materialized, scratch_path
+from aerolens.runtime.scratch import scratch_path, scratch_tables
 from aerolens.sources.flight_json import BLANK, OK, is_malformed, parse_flight_lines
 from aerolens.sources.lines import LINE_POSITION, numbered, read_lines
 from aerolens.sources.tables import table_path
@@ -39,9 +39,9 @@ def run_strict_load(spark: SparkSession, source: str, output: str, data_set: str
 
     Returns the verdict on each file, which is also written to ``output/files``.
     """
-    with publish(spark, output) as folder:
+    with publish(spark, output) as folder, scratch_tables(spark) as keep:
         with numbered(read_lines(spark, source, data_set)) as lines:
-            parsed = materialized(parse_flight_lines(lines).select(*_SOURCE, "status", *FLIGHT_COLUMNS))
+            parsed = keep(parse_flight_lines(lines).select(*_SOURCE, "status", *FLIGHT_COLUMNS))
         verdicts = write_table(_file_verdicts(parsed), f"{folder}/files")
         accepted = verdicts.where("accepted").select("file_name")
         flights = lookup_join(parsed.where(F.col("status") == OK), accepted, ["file_name"], "left_semi")

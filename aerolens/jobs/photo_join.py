@@ -16,12 +16,12 @@ from aerolens.runtime.folders import publish
 from aerolens.runtime.scratch import scratch_path
 from aerolens.runtime.session import run_together
 from aerolens.sources.exports import TSV
-from aerolens.sources.lines import LINE_POSITION, numbered, read_lines, stream_lines
-from aerolens.sources.photo_csv import PHOTOS, TIMES, classify_lines, is_joinable, is_rejected
+from aerolens.sources.lines import LINE_POSITION, numbered, placed, read_lines, stream_lines, with_line_numbers
+from aerolens.sources.photo_csv import PHOTOS, TIMES, Layout, classify_lines, is_joinable, is_rejected
 from aerolens.sources.tables import read_table, table_path
 from aerolens.streaming.batches import BatchFolders, OpenBatch
 from aerolens.streaming.growing_join import GrowingJoin
-from aerolens.streaming.replay import deliver_files
+from aerolens.streaming.replay import deliver_files, waves_needed
 
 _JOINED_SCHEMA = "photo_id string, created_dt string, likes string"
 _LINE_JOIN = GrowingJoin(
@@ -38,16 +38,14 @@ def run_photo_join(spark: SparkSession, photos: str, times: str, output: str) ->
     """
     with (
         publish(spark, output) as folder,
-        numbered(read_lines(spark, photos)) as photo_lines,
-        numbered(read_lines(spark, times)) as time_lines,
+        placed(_split_lines(spark, photos, PHOTOS)) as photo_lines,
+        placed(_split_lines(spark, times, TIMES)) as time_lines,
     ):
-        sides = classify_lines(photo_lines, PHOTOS), classify_lines(time_lines, TIMES)
-        joinable = [lines.where(is_joinable()) for lines in sides]
-        rejected = [lines.where(is_rejected()).select("side", *LINE_POSITION, "verdict", "raw_line") for lines in sides]
+        joinable = photo_lines.where(is_joinable()), time_lines.where(is_joinable())
         run_together(
             spark,
             lambda: TSV.write(join_photos(*joinable), f"{folder}/joined"),
-            lambda: union_checked(*rejected).write.parquet(f"{folder}/rejected"),
+            lambda: union_checked(_rejected(photo_lines), _rejected(time_lines)).write.parquet(f"{folder}/rejected"),
         )
     return TSV.read(spark, f"{output}/joined", _JOINED_SCHEMA)
 
@@ -81,15 +79,26 @@ def photo_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_join_incremental(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:
     """The joined table after the archived files have arrived, in the order of their names, over several runs."""
     folder = scratch_path(spark, "incremental")
-    inboxes = {table: table_path(folder, table) for table in ("photo_lines", "photo_time_lines")}
-    deliveries = [
-        partial(deliver_files, read_table(spark, data_dir, table), inbox, n_runs) for table, inbox in inboxes.items()
-    ]
+    tables = "photo_lines", "photo_time_lines"
+    inboxes = {table_path(folder, table): read_table(spark, data_dir, table) for table in tables}
+    n_runs = waves_needed(n_runs, *inboxes.values())
+    deliveries = [partial(deliver_files, lines, inbox, n_runs) for inbox, lines in inboxes.items()]
     for _ in zip(*run_together(spark, *deliveries)):
-        joined = run_incremental_photo_join(spark, *inboxes.values(), f"{folder}/output")
+        joined = run_incremental_photo_join(spark, *inboxes, f"{folder}/output")
     return joined
 
 
+def _split_lines(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
+    """Every line reduced to its id and value. Only a rejected one keeps its text."""
+    lines = classify_lines(read_lines(spark, location), layout)
+    return lines.withColumn("raw_line", F.when(is_rejected(), F.col("raw_line")))
+
+
+def _rejected(lines: DataFrame) -> DataFrame:
+    rejected = with_line_numbers(lines.where(is_rejected()), among=lines)
+    return rejected.select("side", *LINE_POSITION, "verdict", "raw_line")
+
+
 def _add_files(classified: DataFrame, batch: OpenBatch) -> None:
     """Hand the lines other than headers to the join. A rejected one keeps its ``raw_line`` and has no id."""
     with numbered(classified) as lines:

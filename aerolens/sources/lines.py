@@ -7,13 +7,13 @@ archive: a table that holds such files line by line. Only flight lines have a ``
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from aerolens.operators.joins import lookup_join
-from aerolens.runtime.scratch import cached
+from aerolens.operators.sampling import relative_path
+from aerolens.runtime.scratch import scratch_tables
 from aerolens.sources.arrivals import file_stream
 
 # The columns that tell numbered lines apart.
@@ -35,31 +35,54 @@ def stream_lines(spark: SparkSession, location: str, data_set: str | None = None
     return _lines(file_stream(spark), location, data_set)
 
 
+def portable_position(lines: DataFrame) -> list[Column]:
+    """What tells the lines from :func:`read_lines` apart once they are numbered, wherever their folder is moved."""
+    file = F.col("file_name") if "line_no" in lines.columns else relative_path(lines, "file_name")
+    return [file, F.col("line_no")]
+
+
 @contextmanager
 def numbered(lines: DataFrame) -> Iterator[DataFrame]:
-    """``lines`` with ``line_no``, the position in the file from 1, for use inside the block.
+    """``lines``, which must hold whole files, with ``line_no`` from 1, for use inside the block."""
+    with placed(lines) as stored:
+        yield with_line_numbers(stored, among=stored)
+
 
-    ``lines`` must hold whole files. A first pass counts the lines of every input split, which tells each
-    split where its numbers start. Lines are neither sorted nor gathered by file, so a file may be of any size.
+@contextmanager
+def placed(lines: DataFrame) -> Iterator[DataFrame]:
+    """``lines``, which must hold whole files, made ready for :func:`with_line_numbers` inside the block.
+
+    Spark cuts text files by the number of cores alive, so two passes may see different splits. Their lines are
+    therefore read once, into a scratch table; drop the columns that are not needed first. Archives stay as they are.
     """
     if "line_no" in lines.columns:
         yield lines
         return
     # A split is known by its hash, which keeps the table of shifts small enough to broadcast for millions.
     places = {"split": F.xxhash64("file_name", "split_start"), "position": F.monotonically_increasing_id()}
+    with scratch_tables(lines.sparkSession) as keep:
+        yield keep(lines.withColumns(places))
+
+
+def with_line_numbers(lines: DataFrame, among: DataFrame) -> DataFrame:
+    """Add ``line_no`` to some or all of the :func:`placed` lines ``among``.
+
+    The number of lines in every input split tells each split where its numbers start. Lines are neither sorted nor
+    gathered by file, so a file may be of any size.
+    """
+    if "line_no" in lines.columns:
+        return lines
     lines_up_to_here = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    # Spark cuts files by the number of cores alive, so only a cache makes both passes see the same splits.
-    with cached(lines.withColumns(places), StorageLevel.DISK_ONLY) as placed:
-        shifts = (
-            placed.groupBy("file_name", "split_start", "split")
-            .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-            .select("split", (lines_up_to_here - F.col("last_position")).alias("shift"))
-        )
-        yield (
-            lookup_join(placed, shifts, ["split"])
-            .withColumn("line_no", F.col("position") + F.col("shift"))
-            .drop("split", "split_start", "position", "shift")
-        )
+    shifts = (
+        among.groupBy("file_name", "split_start", "split")
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
+        .select("split", (lines_up_to_here - F.col("last_position")).alias("shift"))
+    )
+    return (
+        lookup_join(lines, shifts, ["split"])
+        .withColumn("line_no", F.col("position") + F.col("shift"))
+        .drop("split", "split_start", "position", "shift")
+    )
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, location: str, data_set: str | None) -> DataFrame:

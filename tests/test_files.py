@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from aerolens.runtime.folders import publish, read_folders, write_tables
-from aerolens.runtime.scratch import checkpointed, scratch_path, shared_folder
+from aerolens.runtime.scratch import checkpointed, scratch_path, scratch_tables, shared_folder
 from aerolens.runtime.sizing import local_frame
 from aerolens.sources.exports import CSV, TSV
 from aerolens.sources.lines import numbered, read_lines
@@ -96,7 +96,17 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).is_relative_to(shared)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_tables_go_with_their_block_and_leave_the_session_alone(spark):
+    before = spark.conf.getAll
+    with scratch_tables(spark) as keep:
+        table = keep(spark.range(10).repartition(3))
+        files = [Path(file.removeprefix("file://")) for file in table.inputFiles()]
+        assert table.count() == 10 and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files)) and spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
