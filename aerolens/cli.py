@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from functools import partial
 
 from py4j.protocol import Py4JError
@@ -12,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.flights.records import FEATURES, FLIGHT_SCHEMA, HOLDOUT, TRAIN
 from aerolens.flights.reports import SQL_VIEW, offer_to_sql
+from aerolens.flights.settings import StudySettings
 from aerolens.jobs.delay_rules import run_delay_rules
 from aerolens.jobs.delay_study import run_delay_study
 from aerolens.jobs.exploration import run_exploration
 from aerolens.jobs.loading import run_quarantine_load, run_strict_load
+from aerolens.jobs.logistic_baseline import PENALTY, run_logistic_baseline
 from aerolens.jobs.merge_export import run_merge_export
 from aerolens.jobs.photo_join import run_incremental_photo_join, run_photo_join
 from aerolens.jobs.training_set import run_training_set
+from aerolens.jobs.tuning import TuningGrid, run_tuning
 from aerolens.photos.records import PHOTO_SCHEMA, TIME_SCHEMA
 from aerolens.plans import delays, encodings, photos, profiles, samples, saved_trees, scans, training
 from aerolens.runtime.folders import publish
@@ -40,6 +44,7 @@ _LOCATIONS = {
     "holdout": "JSON-lines files of the hold-out flights",
     "source": "JSON-lines flight files",
     "flights": "Parquet table of typed flights",
+    "holdout_flights": "Parquet table of typed hold-out flights",
     "model": "folder of a saved model",
     "nodes": "Parquet node table, of which the newest tree is used",
     "photos": "comma-separated photo files",
@@ -50,6 +55,17 @@ _LOCATIONS = {
     "output": "folder to write",
 }
 
+# The type and meaning of every setting of the training jobs.
+_SETTINGS = {
+    "seed": (int, "seed of the sample of on-time flights"),
+    "keep_rate": (float, "share of the on-time flights to learn from"),
+    "keep_pcts": (int, "percentages of the on-time flights to try"),
+    "max_bins": (int, "a number with more values is split only between this many quantile bins"),
+    "bin_limits": (int, "bin limits to try"),
+    "depths": (int, "tree depths to try"),
+    "n_folds": (int, "cross-validation folds"),
+}
+
 _REPORTS = {
     name: function
     for module in (delays, encodings, photos, profiles, samples, saved_trees, scans, training)
@@ -90,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_batch_jobs(add: _AddJob) -> None:
-    add("delay-study", run_delay_study, "training holdout", "export, explore, train and evaluate in one run")
+    study = add("delay-study", run_delay_study, "training holdout", "export, explore, train and evaluate in one run")
+    _add_settings(study, StudySettings)
     export = add("merge-export", run_merge_export, "training holdout", "merge both flight sets into CSV files")
     export.add_argument("--overwrite", action="store_true", help="replace the output, keeping the old one beside it")
     add("explore", _saved(run_exploration), "training", "report statistics, delays by carrier and class shares")
@@ -102,7 +119,11 @@ def _add_batch_jobs(add: _AddJob) -> None:
     ):
         _add_data_set(load)
     add("training-set", run_training_set, "flights", "label, rebalance and encode flights as feature vectors")
-    add("delay-rules", run_delay_rules, "flights", "learn readable rules for which flights will be delayed")
+    rules = add("delay-rules", run_delay_rules, "flights", "learn readable rules for which flights will be delayed")
+    _add_settings(rules, StudySettings)
+    _add_settings(add("tune", run_tuning, "flights", "find the best keep rate, bin limit and depth"), TuningGrid)
+    baseline = add("baseline", run_logistic_baseline, "flights holdout_flights", "fit a logistic model on ML vectors")
+    baseline.add_argument("--penalty", type=float, default=PENALTY, help="weight of the squared coefficients")
     add("score", _saved(_score), "model flights", "predict delays with a saved model")
     add("photo-join", run_photo_join, "photos times", "join photos to creation times as tab-separated files")
     add("photo-join-update", run_incremental_photo_join, "photos times", "add the pairs of newly arrived files")
@@ -129,6 +150,21 @@ def _add_streams(add: _AddJob) -> None:
         stream.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
 
 
+def _add_settings(job: argparse.ArgumentParser, settings: type) -> None:
+    """Give a job an option per field of the dataclass ``settings``, which it takes after its locations."""
+    run = job.get_default("run")
+    for field in fields(settings):
+        kind, purpose = _SETTINGS[field.name]
+        option, count = "--" + field.name.replace("_", "-"), "+" if isinstance(field.default, tuple) else None
+        job.add_argument(option, type=kind, nargs=count, default=field.default, help=f"{purpose} (%(default)s)")
+
+    def run_with_settings(spark: SparkSession, **arguments: object) -> None:
+        chosen = settings(**{field.name: arguments.pop(field.name) for field in fields(settings)})
+        run(spark, *arguments.values(), chosen)
+
+    job.set_defaults(run=run_with_settings)
+
+
 def _add_data_set(job: argparse.ArgumentParser) -> None:
     job.add_argument("--data-set", choices=(TRAIN, HOLDOUT), help="the flight set that the files belong to")
 

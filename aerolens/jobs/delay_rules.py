@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from aerolens.flights.labels import DELAYED, usable
 from aerolens.flights.rebalancing import rebalance_at_random
 from aerolens.flights.records import FEATURES
+from aerolens.flights.settings import StudySettings
 from aerolens.runtime.folders import publish, read_folders
 from aerolens.runtime.scratch import scratch_path
 from aerolens.runtime.session import run_together
 from aerolens.sources.tables import read_typed_flights, table_path
 from aerolens.trees.describing import leaf_rules, paths_of, write_descriptions
 from aerolens.trees.scoring import score
-from aerolens.trees.selection import select_depth
 
 
-def run_delay_rules(spark: SparkSession, flights: str, output: str) -> DataFrame:
+def run_delay_rules(
+    spark: SparkSession, flights: str, output: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """Cross-validate a tree on the rebalanced flights, write its rules to ``output/rules``, and return them.
 
     ``n_rows`` and ``n_delayed`` count all usable flights that meet a rule, so that they show real delay
@@ -23,7 +25,7 @@ def run_delay_rules(spark: SparkSession, flights: str, output: str) -> DataFrame
     """
     with publish(spark, output) as folder:
         rows = usable(read_typed_flights(spark, flights))
-        tree = select_depth(rebalance_at_random(rows), FEATURES, "_id").model.tree.pruned()
+        tree = settings.select_tree(rebalance_at_random(rows, settings.keep_rate, settings.seed)).model.tree.pruned()
         paths = paths_of(spark, tree)
         coverage = (
             score(rows, FEATURES, tree)

@@ -10,7 +10,7 @@ The output folder holds these tables, in Parquet unless noted:
 ``class_shares``    on-time and delayed flights before and after rebalancing
 ``category_counts`` the different values of each category among the rebalanced flights
 ``depth_scores``    the cross-validated F1 of every depth and fold
-``model``           the best tree with its vocabulary, for ``TreeModel.load``
+``model``           the best tree with its vocabulary and settings, for ``TreeModel.load``
 ``tree_text``       the best tree as If/Else text; ``tree_json`` has it as nested JSON (text files)
 ``features``        the name and importance of every feature slot
 ``holdout_metrics`` the hold-out's hits and misses, accuracy and weighted F1
@@ -21,46 +21,50 @@ The output folder holds these tables, in Parquet unless noted:
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.flights.labels import usable, why_unusable
-from aerolens.flights.rebalancing import rebalance_at_random
+from aerolens.flights.rebalancing import is_kept_at_random
 from aerolens.flights.records import FEATURES, FLIGHT_COLUMNS, HOLDOUT, TRAIN
 from aerolens.flights.reports import class_shares_by_stage, exploration_report, longest_delays, offer_to_sql
+from aerolens.flights.settings import StudySettings
 from aerolens.operators.merging import union_checked
 from aerolens.operators.metrics import accuracy, count_outcomes, weighted_f1
 from aerolens.operators.profiling import count_distinct_values
 from aerolens.runtime.folders import publish, read_folders, write_table
-from aerolens.runtime.scratch import materialized, scratch_path
+from aerolens.runtime.scratch import scratch_path, scratch_tables
 from aerolens.runtime.session import run_together
 from aerolens.runtime.sizing import local_frame
 from aerolens.sources.exports import CSV
-from aerolens.sources.flight_json import BLANK, UNREADABLE, is_record, parse_flight_lines
-from aerolens.sources.lines import LINE_POSITION, numbered, read_lines
+from aerolens.sources.flight_json import BLANK, UNREADABLE, is_record, parse_flight_lines, read_flights
+from aerolens.sources.lines import LINE_POSITION, numbered, portable_position, read_lines
 from aerolens.sources.tables import table_path
 from aerolens.trees.describing import paths_of, write_descriptions
-from aerolens.trees.selection import DepthSelection, select_depth
+from aerolens.trees.selection import DepthSelection
 
 _PREDICTION_SCHEMA = "_id string, label double, prediction double, max_depth int, holdout_f1 double"
 
 
-def run_delay_study(spark: SparkSession, training: str, holdout: str, output: str) -> DataFrame:
+def run_delay_study(
+    spark: SparkSession, training: str, holdout: str, output: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """Run the study on two sets of JSON-lines files, and return the hold-out's predictions.
 
-    The lines are parsed once. The reports then run beside the training, and the hold-out is not looked at
-    until the model is final.
+    The lines are parsed once, into a scratch table that goes when the job ends. The reports run beside the training,
+    and the hold-out is not looked at until the model is final. SQL finds the training files as ``train_flights``.
     """
-    with publish(spark, output) as folder:
-        lines = _parse(spark, training, holdout)
+    with publish(spark, output) as folder, scratch_tables(spark) as keep:
+        raw = read_lines(spark, training, TRAIN)
+        with numbered(raw) as train, numbered(read_lines(spark, holdout, HOLDOUT)) as test:
+            lines = keep(_parse(union_checked(train, test)))
         train, test = (lines.where(F.col("data_set") == name) for name in (TRAIN, HOLDOUT))
-        offer_to_sql(train.select(*FLIGHT_COLUMNS))
-        # Without its folder, a file's name gives the same sample wherever the file is stored.
-        kept = rebalance_at_random(usable(train), position=[F.substring_index("file_name", "/", -1), "line_no"])
+        is_kept = is_kept_at_random(portable_position(raw), settings.keep_rate, settings.seed) & FEATURES.has_numbers()
         run_together(
             spark,
-            lambda: _write_model(select_depth(kept, FEATURES, "_id"), usable(test), folder),
-            lambda: _write_reports(train, kept, folder),
+            lambda: _write_model(settings.select_tree(usable(train).where(is_kept)), usable(test), folder),
+            lambda: _write_reports(train, is_kept, folder),
+            lambda: offer_to_sql(read_flights(spark, training, TRAIN)),
             lambda: CSV.write(lines.select(*FLIGHT_COLUMNS), f"{folder}/merged"),
             lambda: _set_aside(lines, folder),
         )
@@ -73,16 +77,15 @@ def flight_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_delay_study(spark, archive, archive, scratch_path(spark, "study"))
 
 
-def _parse(spark: SparkSession, training: str, holdout: str) -> DataFrame:
-    """The flights of both sets as a scratch table. An unusable one has a ``reason`` and keeps its raw line."""
-    with numbered(read_lines(spark, training, TRAIN)) as train, numbered(read_lines(spark, holdout, HOLDOUT)) as test:
-        parsed = (
-            parse_flight_lines(union_checked(train, test))
-            .where(F.col("status") != BLANK)
-            .withColumn("reason", F.when(is_record(), why_unusable()).otherwise(UNREADABLE))
-            .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
-        )
-        return materialized(parsed.select("data_set", *LINE_POSITION, *FLIGHT_COLUMNS, "reason", "raw_line"))
+def _parse(lines: DataFrame) -> DataFrame:
+    """The flights in numbered lines. An unusable one has a ``reason`` and keeps its raw line."""
+    return (
+        parse_flight_lines(lines)
+        .where(F.col("status") != BLANK)
+        .withColumn("reason", F.when(is_record(), why_unusable()).otherwise(UNREADABLE))
+        .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+        .select("data_set", *LINE_POSITION, *FLIGHT_COLUMNS, "reason", "raw_line")
+    )
 
 
 def _set_aside(lines: DataFrame, folder: str) -> None:
@@ -91,12 +94,12 @@ def _set_aside(lines: DataFrame, folder: str) -> None:
     counts.write.parquet(f"{folder}/unusable_counts")
 
 
-def _write_reports(train: DataFrame, kept: DataFrame, folder: str) -> None:
+def _write_reports(train: DataFrame, is_kept: Column, folder: str) -> None:
     reports = {
         "exploration": exploration_report(train),
         "longest_delays": longest_delays(train),
-        "class_shares": class_shares_by_stage(train, kept),
-        "category_counts": count_distinct_values(kept, FEATURES.categories),
+        "class_shares": class_shares_by_stage(train, is_kept),
+        "category_counts": count_distinct_values(usable(train).where(is_kept), FEATURES.categories),
     }
     run_together(train.sparkSession, *_writers(reports, folder))
 

@@ -14,6 +14,7 @@ from aerolens.jobs.delay_study import flight_delay_job
 from aerolens.jobs.photo_join import run_incremental_photo_join
 from aerolens.operators.vocabulary import Vocabulary
 from aerolens.plans import delays_sql
+from aerolens.runtime.scratch import shared_folder
 from aerolens.sources.exports import CSV, DelimitedFormat
 from aerolens.sources.tables import table_path
 from tests import brute_force
@@ -46,8 +47,10 @@ def parsed_lines(data_dir: str, data_set: str) -> list[dict]:
 
 
 def test_delay_study_writes_every_result(spark, odd_dir, json_files, tmp_path):
-    output = tmp_path / "study"
+    output, shared = tmp_path / "study", Path(shared_folder(spark).removeprefix("file:"))
+    scratch_files = set(shared.rglob("*.parquet"))
     assert run("delay-study", json_files / "train", json_files / "test", output) == 0
+    assert set(shared.rglob("*.parquet")) == scratch_files
 
     def table(name: str):
         return spark.read.parquet(str(output / name))
@@ -62,12 +65,21 @@ def test_delay_study_writes_every_result(spark, odd_dir, json_files, tmp_path):
         assert sum(row["count"] for row in counts) == len(unusable)
     sizes = {"longest_delays": 5, "class_shares": 5, "category_counts": 4, "depth_scores": 9, "holdout_metrics": 1}
     assert {name: table(name).count() for name in sizes} == sizes
+    delays = [line["depdelay"] for line in parsed_lines(odd_dir, "train") if brute_force.label(line) is not None]
+    assert_same_rows(table("longest_delays").select("place", "depdelay"), enumerate(sorted(delays)[:-6:-1], 1))
     n_kept = sum(row.n for row in table("class_shares").collect() if row.stage == "after")
     root = table("model/nodes").where("node_no = 0").first()
     assert root.n_on_time + root.n_delayed == n_kept == sum(row.n_valid for row in table("depth_scores").collect()) / 3
     assert text_of(output / "tree_text")[0] == f"  If ({root.feature} <= {root.threshold})"
     assert json.loads(*text_of(output / "tree_json"))["children"][1]["name"] == f"{root.feature} > {root.threshold}"
     assert table("features").count() == table("model/vocabulary").count() + 5
+    for column, n_distinct in table("category_counts").collect():
+        counts = [row.n for row in table("model/vocabulary").collect() if row.column_name == column]
+        assert n_distinct == len(counts) + (sum(counts) < n_kept)
+    pairs = [(row.label, row.prediction) for row in table("predictions").collect()]
+    tp, fp, fn, tn = map(pairs.count, [(1, 1), (0, 1), (1, 0), (0, 0)])
+    metrics = tp, fp, fn, tn, (tp + tn) / len(pairs), brute_force.weighted_f1(pairs)
+    assert_same_rows(table("holdout_metrics"), [metrics])
     assert_same_rows(table("predictions"), flight_delay_job(spark, odd_dir))
 
     assert run("score", output / "model", table_path(odd_dir, "flights_test"), tmp_path / "scored") == 0
