@@ -5,11 +5,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.runtime.folders import locate, read_folders
-from aerolens.runtime.session import with_settings
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -63,15 +61,33 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 @contextmanager
-def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of the block. They keep their lineage, so lost partitions are recomputed."""
     try:
-        yield rows.persist(level)
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
 def _write_scratch_table(rows: DataFrame, path: str) -> DataFrame:
     """The table replaces the shuffles that led to it, so their files go at once, not at some garbage collection."""
-    with_settings(rows, {_FREE_SHUFFLES: "true"}).write.option("compression", "zstd").parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.option("compression", "zstd").parquet(path)
     return read_folders(rows.sparkSession, [path], rows.schema)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries remove their shuffle files as they end, unless the session has made that choice itself.
+
+    A copy of the session would start its own Python workers and compile its own code. The setting changes no result,
+    so it does no harm that concurrent queries see it.
+    """
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES)
