@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from aerolens.llm.arrays import Terms, eight_bytes_at, flat_bytes, hash_each, scramble
 
-_PREFIX_BYTES = (4, 5, 6, 8)
+_PREFIX_BYTES = (4, 5, 6, 7, 8)
 _SUFFIX_BYTES = (3,)
 _FEATURE_BITS = 20
 _MAX_EMISSION = 30.0

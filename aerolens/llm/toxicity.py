@@ -43,7 +43,7 @@ class TrainingBounds:
     """What fitting may collect. Rows are chosen by a hash of their text, so every run takes the same ones.
 
     The field sees at most ``documents_per_class`` toxic documents and as many others, from among those of at most
-    ``document_bytes``. The regression sees three numbers each for at most ``calibration_rows`` documents.
+    ``document_bytes``. The regression sees a few numbers each for at most ``calibration_rows`` documents.
     """
 
     documents_per_class: int = 600
@@ -141,13 +141,14 @@ def _labelled_tokens(sample: pa.Table, cues: np.ndarray) -> list[tuple[Terms, np
 
 
 def _aggregates(toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per document: 1, the highest marginal, and the sum of the squared others, damped.
+    """Per document: 1, the highest marginal, the sum of the squared others, and that sum per hundred words.
 
-    Squaring keeps the tiny marginals of a long clean text from adding up to a toxic word.
+    Squaring keeps the tiny marginals of a long clean text from adding up to a toxic word. The sums are damped.
     """
     highest = reduce_each(np.maximum, toxic, offsets)
     others = np.maximum(reduce_each(np.add, toxic**2, offsets) - highest**2, 0)
-    return np.column_stack([np.ones(len(highest)), highest, np.log1p(others)])
+    density = 100 * others / np.maximum(np.diff(offsets), 1)
+    return np.column_stack([np.ones(len(highest)), highest, np.log1p(others), np.log1p(density)])
 
 
 def _calibrate(field: ChainField, labelled: DataFrame, max_rows: int) -> np.ndarray:
@@ -156,14 +157,13 @@ def _calibrate(field: ChainField, labelled: DataFrame, max_rows: int) -> np.ndar
 
     def summarise(batch: pa.RecordBatch) -> Columns:
         words = _words(batch["text"])
-        _, highest, others = _aggregates(shared.value.tag(words), words.offsets).T
-        return {"draw": batch["draw"], "toxic": batch["toxic"], "highest": highest, "others": others}
+        sums = _aggregates(shared.value.tag(words), words.offsets)
+        return {"draw": batch["draw"], "toxic": batch["toxic"], "sums": list(sums)}
 
     drawn = spread_if_small(labelled).withColumn("draw", F.xxhash64("text"))
-    rows = map_batches(drawn, summarise, "draw bigint, toxic boolean, highest double, others double")
-    rows = rows.orderBy("draw", "toxic").limit(max_rows).toArrow()
-    inputs = np.column_stack([np.ones(rows.num_rows), rows["highest"], rows["others"]])
-    targets, prior = np.asarray(rows["toxic"], float), np.array([-3.0, 3.0, 3.0])
+    rows = map_batches(drawn, summarise, "draw bigint, toxic boolean, sums array<double>")
+    rows, prior = rows.orderBy("draw", "toxic").limit(max_rows).toArrow(), np.array([-3.0, 3.0, 2.0, 2.0])
+    inputs, targets = np.reshape(rows["sums"].to_pylist(), (-1, len(prior))), np.asarray(rows["toxic"], float)
     weights = np.zeros(len(prior))
     for _ in range(50):
         predicted = _logistic(inputs @ weights)
