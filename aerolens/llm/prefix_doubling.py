@@ -1,30 +1,43 @@
 """Sorting suffixes by prefix doubling (Manber and Myers, 1993), with discarding (Dementiev and others, 2008).
 
 Every position carries the rank of the prefix that starts there. A round pairs that with the rank a growing offset
-further on; Spark sorts the pairs and numbers them, which ranks prefixes of about twice the length. A position drops
-out once its prefix is unique to one document, and the rounds end when none is left or the prefixes have reached the
+further on; Spark sorts the pairs, and numbering them ranks prefixes of about twice the length. A position drops out
+once its prefix is unique to one document, and the rounds end when none is left or the prefixes have reached the
 threshold.
 
-Equal pairs are counted before the sort, so a prefix that fills a third of the corpus is one row in it.
+Suffixes are ranked within *blocks* that no two equal windows straddle. So Spark sorts each partition on its own and
+no round shuffles; and ranks are small enough for a pair to be one number, which Spark sorts by radix.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.arrays import eight_bytes_at, flat_bytes, ranges
-from aerolens.llm.workers import Columns, map_batches
-from aerolens.runtime.scratch import materialized, scratch_tables
+from aerolens.llm.arrays import binary_array, flat_bytes, list_array, owners_of, ranges, run_offsets
+from aerolens.llm.packed_records import Records, select
+from aerolens.llm.shared_passages import SPANS_TYPE, merged_spans
+from aerolens.llm.workers import Columns, map_tasks
+from aerolens.runtime.scratch import checkpointed
+
+# The first ranks come straight from the bytes of prefixes this short.
+_MAX_SEED_BYTES = 16
 
-# Prefixes this short need no ranking: their bytes, as a number, already sort as they do.
-_MAX_SEED_BYTES = 7
+# A row is a block. A slot is a position in the block's passages, laid out with gaps that no offset can span.
+_PAIRS = "pair array<bigint>, slot array<int>, doc_id array<bigint>, position array<int>"
 
-_PAIR = ["head", "tail"]
+# The bits of a sort key that hold the pair; those above keep the blocks of a partition apart.
+_PAIR_BITS = 46
 
 
 def prefix_lengths(threshold: int) -> list[int]:
-    """The length of the first prefixes and of those after each round; for 50 bytes 7, 13, 25 and 50."""
+    """The length of the first prefixes and of those after each round; for 50 bytes 13, 25 and 50."""
     lengths = [-(-threshold // 2), threshold]
     while lengths[0] > _MAX_SEED_BYTES:
         lengths.insert(0, -(-lengths[0] // 2))
@@ -32,59 +45,97 @@ def prefix_lengths(threshold: int) -> list[int]:
 
 
 def later_occurrences(passages: DataFrame, threshold: int) -> DataFrame:
-    """``doc_id`` and ``position`` of the windows of ``passages`` that also start in a document with a smaller id."""
-    lengths = prefix_lengths(threshold)
+    """Rows of ``doc_id`` and ``spans`` that cover the windows which also start in a document with a smaller id.
+
+    A row of ``passages`` has ``block``, ``doc_id``, ``start`` and ``bytes``, and stands for the windows of
+    ``threshold`` bytes in it. The rows of a block must follow each other in one partition, and hold under 8 MB.
+    """
+    seed, *_ = lengths = prefix_lengths(threshold)
     offsets = [longer - shorter for shorter, longer in zip(lengths, lengths[1:])]
-    with scratch_tables(passages.sparkSession) as keep:
-        pairs = keep(_first_pairs(passages, lengths[0], offsets))
-        for offset in offsets[1:]:
-            ranks = keep(_ranks(pairs))
-            pairs = keep(_paired(pairs.join(ranks, _PAIR).select("doc_id", "position", "rank"), offset))
-            if pairs.isEmpty():
-                break
-        repeated = pairs.join(keep(_ranks(pairs)), _PAIR).where("doc_id > first_doc")
-        return materialized(repeated.select("doc_id", "position"))
-
-
-def _ranks(pairs: DataFrame) -> DataFrame:
-    """The pairs that several documents have, with the first of those and a ``rank`` that ascends with the pair."""
-    return (
-        pairs.groupBy(*_PAIR)
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-        .orderBy(*_PAIR)
-        .select(*_PAIR, "first_doc", F.monotonically_increasing_id().alias("rank"))
-    )
-
-
-def _paired(ranked: DataFrame, offset: int) -> DataFrame:
-    """Each rank with the one ``offset`` further on. Where that has dropped out, the longer prefix is unique too."""
-    halves = F.expr(f"stack(2, position, rank, null, position - {offset}, null, rank)").alias("position", *_PAIR)
-    return (
-        ranked.repartition("doc_id")
-        .select("doc_id", halves)
-        .groupBy("doc_id", "position")
-        .agg(*[F.max(half).alias(half) for half in _PAIR])
-        .dropna()
-    )
-
-
-def _first_pairs(passages: DataFrame, seed: int, offsets: list[int]) -> DataFrame:
-    """The pairs of the first round, at just those positions that later rounds need for the passages' windows."""
+    pairs = map_tasks(passages, partial(_first_pairs, seed, offsets), _PAIRS)
+    for offset in offsets[1:]:
+        pairs = checkpointed(map_tasks(_sorted(pairs), partial(_next_pairs, offset), _PAIRS))
+        if pairs.isEmpty():
+            break
+    return map_tasks(_sorted(pairs), partial(_repeats, threshold), f"doc_id bigint, spans {SPANS_TYPE}")
+
 
-    def pair_up(batch: pa.RecordBatch) -> Columns:
-        data, bounds = flat_bytes(batch["bytes"])
+def _sorted(pairs: DataFrame) -> DataFrame:
+    rows = pairs.withColumn("block", F.monotonically_increasing_id() % 2 ** (63 - _PAIR_BITS))
+    rows = rows.select("block", F.inline(F.arrays_zip(*pairs.columns)))
+    key = F.shiftleft("block", _PAIR_BITS) + F.col("pair")
+    return rows.withColumn("pair", key).drop("block").sortWithinPartitions("pair")
+
+
+def _first_pairs(seed: int, offsets: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """The pairs of the first round, at just those positions that later rounds need for the passages' windows."""
+    for block in _whole_blocks(batches, "block", shift=0):
+        data, bounds = flat_bytes(block["bytes"])
         needed = np.zeros(len(data), bool)
         needed[ranges(bounds[:-1], np.diff(bounds) - seed - sum(offsets) + 1)] = True
-        for offset in offsets[1:]:
+        for offset in offsets:
             needed[offset:] = needed[offset:] | needed[:-offset]
-        at, prefixes = np.flatnonzero(needed), eight_bytes_at(data, ">u8")
-        rows = np.searchsorted(bounds, at, side="right") - 1
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "position": batch["start"].to_numpy()[rows] + at - bounds[rows],
-            "head": prefixes[at] >> 8 * (8 - seed),
-            "tail": prefixes[at + offsets[0]] >> 8 * (8 - seed),
+        at = np.flatnonzero(needed)
+        rows = owners_of(np.searchsorted(at, bounds))
+        suffixes = {
+            "slot": at + rows * offsets[-1],
+            "doc_id": block["doc_id"].to_numpy()[rows],
+            "position": at + (block["start"].to_numpy() - bounds[:-1])[rows],
         }
-
-    return map_batches(passages, pair_up, "doc_id bigint, position int, head bigint, tail bigint")
+        prefixes = binary_array(sliding_window_view(data, seed)[at].ravel(), seed * np.arange(len(at) + 1))
+        prefixes = prefixes.dictionary_encode()
+        ranks = pc.rank(prefixes.dictionary).to_numpy().astype(np.int64)[prefixes.indices.to_numpy()]
+        yield from _paired(suffixes, ranks, offsets[0])
+
+
+def _next_pairs(offset: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    for suffixes, runs in _runs_of_equal_pairs(batches):
+        yield from _paired(suffixes, owners_of(runs) + 1, offset)
+
+
+def _paired(suffixes: Records, ranks: np.ndarray, offset: int) -> Iterator[Columns]:
+    """Pair each of a block's ``ranks``, from 1, with the one at ``offset``; no row if no suffix is left.
+
+    Prefixes that only one document has are discarded, and with them the longer ones that contain them.
+    """
+    if ranks.max() >> _PAIR_BITS // 2:
+        raise ValueError("a block has too many different prefixes")
+    slots, doc_ids = suffixes["slot"], suffixes["doc_id"]
+    some_document, is_shared = np.empty(len(ranks) + 1, np.int64), np.zeros(len(ranks) + 1, bool)
+    some_document[ranks] = doc_ids
+    is_shared[ranks[doc_ids != some_document[ranks]]] = True
+    by_slot = np.zeros(slots.max() + offset + 1, np.int64)
+    by_slot[slots] = heads = ranks * is_shared[ranks]
+    tails = by_slot[slots + offset]
+    tied = np.flatnonzero((heads > 0) & (tails > 0))
+    if len(tied):
+        columns = select({**suffixes, "pair": heads << _PAIR_BITS // 2 | tails}, tied)
+        yield {name: list_array(values, [0, len(tied)]) for name, values in columns.items()}
+
+
+def _repeats(threshold: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    for suffixes, runs in _runs_of_equal_pairs(batches):
+        first = np.repeat(np.minimum.reduceat(suffixes["doc_id"], runs[:-1]), np.diff(runs))
+        later = select(suffixes, np.flatnonzero(suffixes["doc_id"] > first))
+        documents, starts = pa.array(later["doc_id"]).dictionary_encode(), later["position"]
+        spans = merged_spans(documents.indices.to_numpy(), starts, starts + threshold, len(documents.dictionary))
+        yield {"doc_id": documents.dictionary, "spans": spans}
+
+
+def _runs_of_equal_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Records, np.ndarray]]:
+    for block in _whole_blocks(batches, "pair", _PAIR_BITS):
+        suffixes = {name: block[name].to_numpy() for name in block.schema.names}
+        yield suffixes, run_offsets(suffixes["pair"])
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch], column: str, shift: int) -> Iterator[pa.RecordBatch]:
+    """Regroup a stream of rows into one batch per run of equal ``column >> shift``."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            blocks = batch[column].to_numpy() >> shift
+            cuts = run_offsets(blocks)
+            yield from ((blocks[start], batch.slice(start, end - start)) for start, end in zip(cuts, cuts[1:]))
+
+    for _, parts in groupby(slices(), key=lambda part: part[0]):
+        yield pa.concat_batches([rows for _, rows in parts])

@@ -1,25 +1,30 @@
 """Exact substring deduplication: remove every byte inside a long string that an earlier document also has.
 
-Suffixes are sorted by :mod:`~aerolens.llm.prefix_doubling`. Two lossless steps keep that affordable, and are applied
-first coarsely and then finely:
-
-* :mod:`~aerolens.llm.shared_passages` drops the suffixes that provably share no prefix of the threshold's length.
-* Byte-identical passages enter the sort from the first document that has them only. Their suffixes in later
-  documents would tie with those in every round, so they are repeats.
+:mod:`~aerolens.llm.shared_passages` leaves out the suffixes that cannot tie with another document's, and takes
+identical passages only once. :mod:`~aerolens.llm.prefix_doubling` sorts the rest.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolens.functions.columns import let
+from aerolens.llm.arrays import offsets_of, owners_of
 from aerolens.llm.documents import identified, texts_of
 from aerolens.llm.hot_groups import with_group_values
 from aerolens.llm.prefix_doubling import later_occurrences
-from aerolens.llm.shared_passages import MAX_WINDOWS, Sieve, whole_passages
+from aerolens.llm.shared_passages import SPANS_TYPE, merged_spans, survey_passages
+from aerolens.llm.workers import Columns, map_batches
 from aerolens.runtime.scratch import materialized, scratch_tables
-from aerolens.runtime.sizing import spread_if_small
+from aerolens.runtime.sizing import broadcast_if_small, spread_if_small
+
+# Suffixes are ranked in blocks of about this many bytes of passages. A fingerprint with more is split up.
+BLOCK_BYTES = 2**18
+_BLOCKS_PER_TASK = 8
+
+_MAX_THRESHOLD = 2**12
 
 
 def find_repeated_spans(docs: DataFrame, threshold: int = 50) -> DataFrame:
@@ -28,19 +33,17 @@ def find_repeated_spans(docs: DataFrame, threshold: int = 50) -> DataFrame:
     A byte is removed if it lies in a string of ``threshold`` bytes that also starts in a document with a smaller
     id. Strings never cross documents, and repeats within one document do not count. ``doc_id`` must identify a row.
     """
-    if not 2 <= threshold <= MAX_WINDOWS:
-        raise ValueError(f"threshold must be from 2 to {MAX_WINDOWS} bytes")
-    coarse = Sieve(threshold, gram=max(1, threshold * 16 // 25), cut_every=8)
-    fine = Sieve(threshold, gram=max(1, threshold - 2), cut_every=3)
+    if not 2 <= threshold <= _MAX_THRESHOLD:
+        raise ValueError(f"threshold must be from 2 to {_MAX_THRESHOLD} bytes")
     with scratch_tables(docs.sparkSession) as keep:
-        passages, copies = whole_passages(spread_if_small(docs), threshold), []
-        for sieve in (coarse, fine):
-            narrowed = _narrowed(passages, sieve, keep)
-            passages = narrowed.where("bytes is not null").drop("end")
-            copies.append(narrowed.where("bytes is null").drop("bytes"))
-        windows = later_occurrences(passages, threshold).withColumnRenamed("position", "start")
-        windows = windows.withColumn("end", F.col("start") + threshold)
-        return materialized(_merged(reduce(DataFrame.unionByName, copies, windows)))
+        survey = keep(survey_passages(spread_if_small(docs), threshold))
+        contested = docs.join(survey.where(F.size("contested") > 0), "doc_id")
+        contested = contested.select("doc_id", F.col("text").cast("binary").alias("bytes"), "contested")
+        passage = F.substring("bytes", F.col("start") + 1, F.col("length"))
+        passages = keep(contested.select("doc_id", "bytes", F.inline("contested")).withColumn("bytes", passage))
+        parts = _sort_passages(passages, threshold, keep).union(survey.select("doc_id", "copies"))
+        parts = parts.where("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        return materialized(map_batches(parts, _merge, f"doc_id bigint, spans {SPANS_TYPE}"))
 
 
 def remove_repeated_substrings(docs: DataFrame, threshold: int = 50) -> DataFrame:
@@ -61,36 +64,57 @@ def remove_repeated_substrings(docs: DataFrame, threshold: int = 50) -> DataFram
             F.length(data).cast("bigint").alias("n_bytes"),
             spans,
             _between(data, spans["start"], spans["end"]).cast("binary").alias("kept_bytes"),
-            _between(data, _moved(data, spans["start"], -1), _moved(data, spans["end"], 1)).alias("kept_text"),
+            text_outside(data, spans).alias("kept_text"),
         )
     )
 
 
-def _narrowed(passages: DataFrame, sieve: Sieve, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The passages that pass ``sieve``, with their ``end``. Copies of an earlier document's have null ``bytes``."""
-    with scratch_tables(passages.sparkSession) as keep_briefly:
-        shared = keep_briefly(sieve.narrow(passages, keep_briefly(sieve.shared_fingerprints(passages))))
-        shared = with_group_values(shared, "bytes", "doc_id", first_doc=(F.min, "doc_id"))
-        end = (F.col("start") + F.length("bytes")).alias("end")
-        original = F.when(F.col("doc_id") == F.col("first_doc"), F.col("bytes")).alias("bytes")
-        return keep(shared.select("doc_id", "start", end, original))
+def text_outside(text: Column, spans: Column) -> Column:
+    """``text`` without the characters that have a byte in one of ``spans``."""
+    starts, ends = spans["start"], spans["end"]
+    return let(text.cast("binary"), lambda data: _between(data, _moved(data, starts, -1), _moved(data, ends, 1)))
+
 
+def _sort_passages(passages: DataFrame, threshold: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Deal passages to blocks by fingerprint, and find their repeated windows as rows of ``doc_id`` and ``spans``.
 
-def _merged(intervals: DataFrame) -> DataFrame:
-    """Per document, the union of its intervals as ascending ``spans`` that neither overlap nor touch."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
+    The end of a very common line gives one fingerprint countless different passages. Those are taken apart into
+    single windows, of which identical ones are again sorted only once, and dealt by a hash of the whole window.
+    """
+    sizes = passages.groupBy("fingerprint").agg(F.sum("length").alias("size"))
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    copies = None
+    if largest > BLOCK_BYTES:
+        hot = broadcast_if_small(keep(sizes.where(F.col("size") > BLOCK_BYTES).select("fingerprint")))
+        windows = _single_windows(passages.join(hot, "fingerprint", "left_semi"), threshold)
+        windows = keep(with_group_values(windows, "bytes", "doc_id", first_doc=(F.min, "doc_id")))
+        span = F.struct("start", (F.col("start") + threshold).alias("end"))
+        copies = windows.where("doc_id > first_doc").select("doc_id", F.array(span))
+        originals = windows.where("doc_id = first_doc").drop("first_doc")
+        passages = passages.join(hot, "fingerprint", "left_anti").unionByName(originals)
+        total += threshold * originals.count()
+    tasks = max(total // (BLOCK_BYTES * _BLOCKS_PER_TASK), passages.sparkSession.sparkContext.defaultParallelism)
+    blocks = passages.withColumn("block", F.pmod("fingerprint", F.lit(tasks * _BLOCKS_PER_TASK)))
+    repeats = later_occurrences(blocks.repartition(tasks, "block").sortWithinPartitions("block"), threshold)
+    return repeats if copies is None else repeats.union(copies)
+
+
+def _single_windows(passages: DataFrame, threshold: int) -> DataFrame:
+    offset = F.col("offset")
     return (
-        intervals.withColumn("opens", opens)
-        .withColumn("span", F.max("opens").over(in_order))
-        .groupBy("doc_id", F.col("span").alias("start"))
-        .agg(F.max("end").alias("end"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        passages.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - threshold)))
+        .withColumns({"start": F.col("start") + offset, "bytes": F.substring("bytes", offset + 1, threshold)})
+        .withColumns({"length": F.lit(threshold), "fingerprint": F.hash("bytes")})
+        .drop("offset")
     )
 
 
+def _merge(batch: pa.RecordBatch) -> Columns:
+    owners = owners_of(offsets_of(batch["spans"].value_lengths().to_numpy()))
+    starts, ends = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+    return {"doc_id": batch["doc_id"], "spans": merged_spans(owners, starts, ends, batch.num_rows)}
+
+
 def _between(data: Column, starts: Column, ends: Column) -> Column:
     """What lies outside the spans, as one string. Casting between bytes and strings changes no byte."""
     lows, highs = F.array_prepend(ends, 0), F.array_append(starts, F.length(data))

@@ -1,146 +1,148 @@
-"""A lossless sieve for the windows of a corpus that may also occur in another document.
+"""Choosing the suffixes that have to be sorted to find all windows that several documents share.
 
 Sorting every suffix of a corpus moves dozens of times its size. Winnowing (Schleimer, Wilkerson and Aiken, 2003)
-rules most of them out first: the *fingerprint* of a window is the smallest hash among its shorter grams. Equal
-windows have equal fingerprints, so a window whose fingerprint no other document has is not repeated. Hash
-collisions only let more windows through.
+spares most of them without loss. The *fingerprint* of a window is the smallest hash among its shorter grams, and a
+*passage* is a run of windows with one fingerprint. Equal windows have equal fingerprints, so:
 
-A *passage* is a row of ``doc_id``, ``start`` and ``bytes``, and stands for the windows that lie wholly in it.
+* a passage whose fingerprint no other document has holds no shared window;
+* of identical passages only those of the first document need sorting, as the later *copies* would tie with them in
+  every round;
+* the remaining, *contested* passages need to be sorted only against others of their fingerprint.
+
+Passages that meet in a bucket count as identical if their 64-bit digests agree.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.arrays import (
-    binary_array,
-    eight_bytes_at,
-    flat_bytes,
-    flat_lists,
-    list_array,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-    scramble,
-    true_runs,
-)
-from aerolens.llm.workers import Columns, map_batches, map_groups
+from aerolens.llm.arrays import eight_bytes_at, flat_bytes, list_array, owners_of, ranges, run_offsets, scramble
+from aerolens.llm.packed_records import PACKED_SCHEMA, RecordExchange, Records, select
+from aerolens.llm.workers import Columns, map_batches
+
+# The passages of this much text meet in one task.
+TEXT_BYTES_PER_BUCKET = 2**22
+
+# A very long document is handled in pieces of this many windows.
+WINDOWS_PER_PIECE = 2**18
+
+SPANS_TYPE = "array<struct<start: int, end: int>>"
+
+_HASHED_AT_ONCE = 2**15
+
+# A fingerprint with more original passages than this in one batch is contested without asking its bucket.
+_CROWD = 32
+
+_ORIGINAL, _CONTESTED, _COPY = 0, 1, 2
+_PASSAGE = {"doc_id": "i8", "start": "i4", "length": "u2", "fingerprint": "i4", "kind": "u1"}
+
+
+def survey_passages(docs: DataFrame, window: int) -> DataFrame:
+    """Per ``doc_id`` that has either: the spans of its ``copies``, and its ``contested`` passages.
+
+    Passages travel to buckets by fingerprint. Copies and crowds that a batch can see for itself send only one
+    witness there, so even a text that a third of all documents share makes no bucket large.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // TEXT_BYTES_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
+    by_fingerprint = RecordExchange({**_PASSAGE, "digest": "u8"}, buckets)
+    by_document = RecordExchange(_PASSAGE, buckets)
+
+    def settle(passages: Records) -> Columns:
+        found = select(passages, np.flatnonzero(_judge_bucket(passages)))
+        return by_document.pack(found, scramble(found["doc_id"].view(np.uint64)))
 
-FINGERPRINTS_PER_BUCKET = 2**19
+    dealt = map_batches(_pieces(docs, window), partial(_deal, by_fingerprint, window), PACKED_SCHEMA)
+    schema = f"doc_id bigint, copies {SPANS_TYPE}, contested array<struct<start: int, length: int, fingerprint: int>>"
+    return by_document.map_buckets(by_fingerprint.map_buckets(dealt, settle, PACKED_SCHEMA), _per_document, schema)
 
-# Positions within a passage fit 16 bits, and a very long document is spread over several tasks.
-MAX_WINDOWS = 2**14
 
-# The lowest bit of a travelling hash tells that its own batch has already shown it to be shared.
-_KNOWN_SHARED = 1
+def merged_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int) -> pa.Array:
+    """For each of ``count`` owners, the union of its intervals as ascending spans that neither overlap nor touch."""
+    starts, ends = (np.sort(owners.astype(np.int64) << 32 | positions) for positions in (starts, ends))
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = starts[1:] > ends[:-1]
+    starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
+    spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+    return list_array(spans, np.searchsorted(starts >> 32, np.arange(count + 1)))
 
 
-def whole_passages(docs: DataFrame, window: int) -> DataFrame:
-    """Passages for all windows of all texts. Texts shorter than a window have none."""
+def _pieces(docs: DataFrame, window: int) -> DataFrame:
     start, data = F.col("start"), F.col("bytes")
     return (
         docs.select("doc_id", F.col("text").cast("binary").alias("bytes"))
         .where(F.length(data) >= window)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(data) - window, F.lit(MAX_WINDOWS))))
-        .select("doc_id", start, F.substring(data, start + 1, MAX_WINDOWS + window - 1).alias("bytes"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(data) - window, F.lit(WINDOWS_PER_PIECE))))
+        .select("doc_id", start, F.substring(data, start + 1, WINDOWS_PER_PIECE + window - 1).alias("bytes"))
     )
 
 
-@dataclass(frozen=True)
-class Sieve:
-    """Finds passages for ``window``-byte windows, with fingerprints over ``gram`` bytes.
-
-    Longer grams let fewer unrepeated windows through, but give more fingerprints to compare. Passages are cut at
-    about one fingerprint in ``cut_every``, chosen by its hash, so copies of a text are cut into equal passages.
-    """
-
-    window: int
-    gram: int
-    cut_every: int
-
-    def shared_fingerprints(self, passages: DataFrame) -> DataFrame:
-        """For each ``doc_id`` and ``start`` of a passage, the ``marks``: where its shared fingerprints begin.
-
-        Fingerprints travel as arrays to buckets of bounded size. One that is shared within a batch sends a single
-        witness to its bucket, so even a passage that a third of all documents have makes no bucket large.
-        """
-        windows = passages.agg(F.sum(F.length("bytes") - self.window + 1)).first()[0] or 0
-        buckets = 2 * windows // (self._grams_per_window + 1) // FINGERPRINTS_PER_BUCKET
-        buckets = max(buckets, passages.sparkSession.sparkContext.defaultParallelism)
-        schema = "bucket bigint, hashes array<int>, doc_ids array<bigint>, starts array<int>, marks array<smallint>"
-        dealt = map_batches(passages, lambda batch: self._deal(batch, buckets), f"{schema}, counts array<smallint>")
-        shared = map_groups(dealt, ["bucket"], _shared_in_bucket, "doc_id bigint, start int, marks array<smallint>")
-        return shared.groupBy("doc_id", "start").agg(F.flatten(F.collect_list("marks")).alias("marks"))
-
-    def narrow(self, passages: DataFrame, marks: DataFrame) -> DataFrame:
-        """Passages for just those windows whose fingerprints are among ``marks``."""
-        marked = passages.join(marks, ["doc_id", "start"])
-        return map_batches(marked, self._cut, "doc_id bigint, start int, bytes binary")
-
-    @property
-    def _grams_per_window(self) -> int:
-        return self.window - self.gram + 1
-
-    def _winnow(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where windows start, where their fingerprints begin (all of them, in a tie), and those hashes."""
-        hashes = scramble(eight_bytes_at(data) << 8 * max(0, 8 - self.gram))
-        for step in doubling_steps(8, self.gram):
-            hashes[:-step] = hashes[:-step] * (0x9E3779B97F4A7C15 + 2 * step) + hashes[step:]
-        order = (hashes >> 32).astype(np.uint32) | 1
-        is_window = np.ones(len(data), bool)
-        is_window[ranges(offsets[1:] - self.window + 1, np.full(len(offsets) - 1, self.window - 1))] = False
-        smallest = _sliding(np.minimum, order, self._grams_per_window) * is_window
-        chosen = np.flatnonzero(_sliding(np.maximum, smallest, self._grams_per_window, backwards=True) == order)
-        return is_window, chosen, scramble(hashes[chosen])
-
-    def _deal(self, batch: pa.RecordBatch, buckets: int) -> Columns:
-        data, offsets = flat_bytes(batch["bytes"])
-        _, chosen, hashes = self._winnow(data, offsets)
-        rows, doc_ids = owners_of(np.searchsorted(chosen, offsets)), batch["doc_id"].to_numpy()
-        is_shared, is_witness = _compare(hashes, doc_ids[rows])
-        settled = is_shared & ~is_witness
-        own_buckets = scramble(doc_ids.view(np.uint64) + batch["start"].to_numpy().astype(np.uint64))
-        bucket = np.where(settled, own_buckets[rows], hashes >> 32) % buckets
-        short = np.where(settled, _KNOWN_SHARED, hashes.astype(np.int32) << 1 | is_shared)
-
-        keys = np.sort(bucket.astype(np.int64) << 32 | np.arange(len(bucket)))
-        bucket, order = keys >> 32, keys & 0xFFFFFFFF
-        by_bucket, by_passage = run_offsets(bucket), run_offsets(bucket << 32 | rows[order])
-        passages, passage_offsets = rows[order][by_passage[:-1]], np.searchsorted(by_passage, by_bucket)
-        return {
-            "bucket": bucket[by_bucket[:-1]],
-            "hashes": list_array(short[order], by_bucket),
-            "marks": list_array((chosen - offsets[rows])[order], by_bucket),
-            "doc_ids": list_array(doc_ids[passages], passage_offsets),
-            "starts": list_array(batch["start"].take(passages), passage_offsets),
-            "counts": list_array(np.diff(by_passage), passage_offsets),
-        }
-
-    def _cut(self, batch: pa.RecordBatch) -> Columns:
-        data, offsets = flat_bytes(batch["bytes"])
-        is_window, chosen, hashes = self._winnow(data, offsets)
-        marks, by_row = flat_lists(batch["marks"])
-        is_lone = np.zeros(len(data), bool)
-        is_lone[chosen] = True
-        is_lone[marks + offsets[owners_of(by_row)]] = False
-        possible = is_window & ~_sliding(np.logical_or, is_lone, self._grams_per_window)
-
-        starts, ends = true_runs(possible, chosen[hashes % self.cut_every == 0])
-        lengths = ends - starts + self.window - 1
-        rows = np.searchsorted(offsets, starts, side="right") - 1
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": batch["start"].to_numpy()[rows] + starts - offsets[rows],
-            "bytes": binary_array(data[ranges(starts, lengths)], offsets_of(lengths)),
-        }
-
-
-def doubling_steps(length: int, target: int) -> list[int]:
-    """The offsets that grow a prefix from ``length`` to ``target``, at most doubling it each time."""
+def _deal(exchange: RecordExchange, window: int, batch: pa.RecordBatch) -> Columns:
+    passages, routes = _cut(batch, window)
+    is_copy = _has_earlier_twin(passages["digest"], passages["doc_id"])
+    groups, originals = _codes(routes), np.flatnonzero(~is_copy)
+    is_crowded = (np.bincount(groups[originals], minlength=len(groups)) > _CROWD)[groups]
+    witnesses = np.empty_like(groups)
+    witnesses[groups[originals]] = originals
+    stays_away = is_copy | (is_crowded & (witnesses[groups] != np.arange(len(groups))))
+    passages["kind"] = np.where(is_copy, _COPY, np.where(is_crowded, _CONTESTED, _ORIGINAL))
+    routes[stays_away] += scramble(passages["doc_id"][stays_away].view(np.uint64))
+    return exchange.pack(passages, routes >> 32)
+
+
+def _cut(batch: pa.RecordBatch, window: int) -> tuple[Records, np.ndarray]:
+    """The passages of a batch of pieces, and their full fingerprints."""
+    # Longer grams leave fewer passages contested by chance, but make more passages.
+    gram = max(1, window * 16 // 25)
+    width = window - gram + 1
+    data, offsets = flat_bytes(batch["bytes"])
+    hashes, smallest = _winnow(data, gram, width)
+
+    past_windows = offsets[1:] - window + 1
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = smallest[1:] != smallest[:-1]
+    is_cut[offsets] = is_cut[past_windows] = True
+    cuts = np.flatnonzero(is_cut)
+    # Only in periodic text does one fingerprint last for more windows than a window has grams.
+    for long_run in np.flatnonzero(np.diff(cuts) > width):
+        is_cut[cuts[long_run] : cuts[long_run + 1] : width] = True
+    cuts = np.flatnonzero(is_cut)
+    rows = owners_of(np.searchsorted(cuts, offsets))
+    inside = np.flatnonzero(cuts[:-1] < past_windows[rows])
+    rows, starts, ends = rows[inside], cuts[inside], cuts[inside + 1] + window - 1
+
+    digests, fingerprints = (ends - starts).astype(np.uint64), scramble(smallest[starts])
+    for ahead in range(0, width + window - 1, gram):
+        digests = scramble(digests) + hashes[np.minimum(starts + ahead, ends - gram)]
+    passages = {
+        "doc_id": batch["doc_id"].to_numpy()[rows],
+        "start": starts + (batch["start"].to_numpy() - offsets[:-1])[rows],
+        "length": ends - starts,
+        "fingerprint": fingerprints.astype(np.int32),
+        "digest": digests,
+    }
+    return passages, fingerprints
+
+
+def _winnow(data: np.ndarray, gram: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """At every position, the hash of ``gram`` bytes and the smallest of ``width`` such hashes from there on."""
+    hashes, smallest = np.empty((2, len(data)), np.uint64)
+    for start in range(0, len(data), _HASHED_AT_ONCE):
+        part = slice(start, start + _HASHED_AT_ONCE)
+        values = scramble(eight_bytes_at(data[start : part.stop + gram + width]) << 8 * max(0, 8 - gram))
+        for step in _doubling_steps(8, gram):
+            values[:-step] = scramble(values[:-step]) + values[step:]
+        hashes[part] = values[:_HASHED_AT_ONCE]
+        for step in _doubling_steps(1, width):
+            values[:-step] = np.minimum(values[:-step], values[step:])
+        smallest[part] = values[:_HASHED_AT_ONCE]
+    return hashes, smallest
+
+
+def _doubling_steps(length: int, target: int) -> list[int]:
     steps = []
     while length < target:
         steps.append(min(length, target - length))
@@ -148,29 +150,40 @@ def doubling_steps(length: int, target: int) -> list[int]:
     return steps
 
 
-def _sliding(operation: np.ufunc, values: np.ndarray, width: int, backwards: bool = False) -> np.ndarray:
-    """``operation`` over the ``width`` values from each position on, or up to it."""
-    values = values.copy()
-    for step in doubling_steps(1, width):
-        values[slice(step, None) if backwards else slice(-step)] = operation(values[:-step], values[step:])
-    return values
-
-
-def _compare(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether another document has each hash too, and one chosen occurrence of every hash."""
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.intp)
-    witnesses = np.empty(len(hashes), np.intp)
-    witnesses[codes] = np.arange(len(hashes))
-    is_shared = np.zeros(len(hashes), bool)
-    is_shared[codes[doc_ids != doc_ids[witnesses[codes]]]] = True
-    return is_shared[codes], witnesses[codes] == np.arange(len(hashes))
-
-
-def _shared_in_bucket(bucket: pa.RecordBatch) -> Columns:
-    names = ("hashes", "marks", "doc_ids", "starts", "counts")
-    hashes, marks, doc_ids, starts, counts = (flat_lists(bucket[name])[0] for name in names)
-    passages = owners_of(offsets_of(counts))
-    is_shared = _compare(hashes >> 1, doc_ids[passages])[0] | (hashes & _KNOWN_SHARED > 0)
-    by_passage = run_offsets(passages[is_shared])
-    rows = passages[is_shared][by_passage[:-1]]
-    return {"doc_id": doc_ids[rows], "start": starts[rows], "marks": list_array(marks[is_shared], by_passage)}
+def _judge_bucket(passages: Records) -> np.ndarray:
+    """Settle the ``kind`` of all passages of some fingerprints, and return it."""
+    kinds, doc_ids = passages["kind"], passages["doc_id"]
+    kinds[_has_earlier_twin(passages["digest"], doc_ids)] = _COPY
+    originals = np.flatnonzero(kinds != _COPY)
+    groups = _codes(passages["fingerprint"][originals])
+    is_contested = np.zeros(len(groups), bool)
+    is_contested[groups[_is_later(groups, doc_ids[originals]) | (kinds[originals] == _CONTESTED)]] = True
+    kinds[originals[is_contested[groups]]] = _CONTESTED
+    return kinds
+
+
+def _has_earlier_twin(digests: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    return _is_later(_codes(digests), doc_ids)
+
+
+def _is_later(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    first = np.full(len(groups), np.iinfo(np.int64).max)
+    np.minimum.at(first, groups, doc_ids)
+    return doc_ids > first[groups]
+
+
+def _codes(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.intp)
+
+
+def _per_document(passages: Records) -> Columns:
+    documents = pa.array(passages["doc_id"]).dictionary_encode()
+    passages["owner"], count = documents.indices.to_numpy(), len(documents.dictionary)
+    copies, contested = (select(passages, np.flatnonzero(passages["kind"] == kind)) for kind in (_COPY, _CONTESTED))
+    contested, names = select(contested, np.argsort(contested["owner"])), ["start", "length", "fingerprint"]
+    entries = pa.StructArray.from_arrays([contested[name] for name in names], names)
+    return {
+        "doc_id": documents.dictionary,
+        "copies": merged_spans(copies["owner"], copies["start"], copies["start"] + copies["length"], count),
+        "contested": list_array(entries, np.searchsorted(contested["owner"], np.arange(count + 1))),
+    }

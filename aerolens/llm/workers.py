@@ -1,8 +1,10 @@
 """Running this package's numpy code on executors, a few megabytes of rows at a time."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from pathlib import Path
 from weakref import WeakSet
 
@@ -40,6 +42,7 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(part for batch in batches for part in _parts(batch, batch_bytes)):
             yield _as_batch(columns, result)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -72,6 +75,13 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and idle ones count against the executor's limit."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     if spark.sparkContext not in _supplied_contexts:
         _supply_library(spark)
