@@ -8,12 +8,13 @@ empty table. From the second stage on there is one row per ``doc_id``; see ``aer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolens.functions.columns import evaluated_once
 from aerolens.llm.decontamination import find_contamination
-from aerolens.llm.documents import identified, read_corpus_table
+from aerolens.llm.documents import identified, read_corpus_table, texts_of
 from aerolens.llm.language_id import UNDETERMINED, LanguageIdentifier
 from aerolens.llm.near_duplicates import find_near_duplicates
 from aerolens.llm.queries import PIECE_MODEL
-from aerolens.llm.repeated_substrings import remove_repeated_substrings
+from aerolens.llm.repeated_substrings import find_repeated_spans, text_outside
 from aerolens.llm.sentence_pieces import encode_pieces
 from aerolens.llm.vocabularies import tokenizer_file
 from aerolens.runtime.scratch import materialized, scratch_tables
@@ -41,9 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the 50-byte strings that earlier documents have, and drop documents that this leaves blank."""
     docs = identified(docs)
-    cut = remove_repeated_substrings(docs).where((F.size("spans") == 0) | F.col("kept_text").rlike(r"\S"))
-    kept = docs.drop("text").join(cut.select("doc_id", F.col("kept_text").alias("text")), "doc_id")
-    return kept.withColumn("n_chars", F.length("text").cast("bigint")).to(docs.schema.toNullable())
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(find_repeated_spans(texts_of(docs)), "doc_id", "left")
+    is_whole, text = F.col("spans").isNull(), F.col("text")
+    cut = F.when(is_whole, F.col("row.text")).otherwise(text_outside(F.col("row.text"), F.col("spans")))
+    kept = rows.withColumn("text", evaluated_once(cut)).where(is_whole | text.rlike(r"\S"))
+    changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return kept.select([changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
