@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.columns import ColumnOrName
 
+Aggregation = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
+
 _SALTS = 256
 
 
-def with_group_values(
-    rows: DataFrame, key: str, spread_by: str, **values: tuple[Callable[[ColumnOrName], Column], ColumnOrName]
-) -> DataFrame:
+def with_group_values(rows: DataFrame, key: str, spread_by: ColumnOrName, **values: Aggregation) -> DataFrame:
     """``rows`` with aggregates over the rows of the same non-null ``key``, as a window would give them.
 
     Each of ``values`` is an aggregate that can be applied to its own results (minimum, maximum or sum) and its

@@ -63,7 +63,7 @@ def remove_repeated_substrings(docs: DataFrame, threshold: int = 50) -> DataFram
             "doc_id",
             F.length(data).cast("bigint").alias("n_bytes"),
             spans,
-            _between(data, spans["start"], spans["end"]).cast("binary").alias("kept_bytes"),
+            let(data, lambda data: _between(data, spans["start"], spans["end"])).cast("binary").alias("kept_bytes"),
             text_outside(data, spans).alias("kept_text"),
         )
     )
@@ -79,7 +79,7 @@ def _sort_passages(passages: DataFrame, threshold: int, keep: Callable[[DataFram
     """Deal passages to blocks by fingerprint, and find their repeated windows as rows of ``doc_id`` and ``spans``.
 
     The end of a very common line gives one fingerprint countless different passages. Those are taken apart into
-    single windows, of which identical ones are again sorted only once, and dealt by a hash of the whole window.
+    single windows and grouped with a salt. Once the copies among them are known, no tie is left for a sort to break.
     """
     sizes = passages.groupBy("fingerprint").agg(F.sum("length").alias("size"))
     total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
@@ -87,12 +87,10 @@ def _sort_passages(passages: DataFrame, threshold: int, keep: Callable[[DataFram
     if largest > BLOCK_BYTES:
         hot = broadcast_if_small(keep(sizes.where(F.col("size") > BLOCK_BYTES).select("fingerprint")))
         windows = _single_windows(passages.join(hot, "fingerprint", "left_semi"), threshold)
-        windows = keep(with_group_values(windows, "bytes", "doc_id", first_doc=(F.min, "doc_id")))
+        windows = with_group_values(windows, "bytes", F.struct("doc_id", "start"), first_doc=(F.min, "doc_id"))
         span = F.struct("start", (F.col("start") + threshold).alias("end"))
         copies = windows.where("doc_id > first_doc").select("doc_id", F.array(span))
-        originals = windows.where("doc_id = first_doc").drop("first_doc")
-        passages = passages.join(hot, "fingerprint", "left_anti").unionByName(originals)
-        total += threshold * originals.count()
+        passages = passages.join(hot, "fingerprint", "left_anti")
     tasks = max(total // (BLOCK_BYTES * _BLOCKS_PER_TASK), passages.sparkSession.sparkContext.defaultParallelism)
     blocks = passages.withColumn("block", F.pmod("fingerprint", F.lit(tasks * _BLOCKS_PER_TASK)))
     repeats = later_occurrences(blocks.repartition(tasks, "block").sortWithinPartitions("block"), threshold)
@@ -101,11 +99,8 @@ def _sort_passages(passages: DataFrame, threshold: int, keep: Callable[[DataFram
 
 def _single_windows(passages: DataFrame, threshold: int) -> DataFrame:
     offset = F.col("offset")
-    return (
-        passages.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - threshold)))
-        .withColumns({"start": F.col("start") + offset, "bytes": F.substring("bytes", offset + 1, threshold)})
-        .withColumns({"length": F.lit(threshold), "fingerprint": F.hash("bytes")})
-        .drop("offset")
+    return passages.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - threshold))).select(
+        "doc_id", (F.col("start") + offset).alias("start"), F.substring("bytes", offset + 1, threshold).alias("bytes")
     )
 
 

@@ -121,6 +121,11 @@ def test_a_line_that_every_document_continues_differently(spark):
     assert by_id(found, *REMAINS) == brute_force.repeated_substrings(texts, 50)
 
 
+def test_long_periodic_texts(spark):
+    found = remove_repeated_substrings(as_docs(spark, {1: "ab" * 150_000, 2: f"<{'ba' * 150_000}>", 3: "c" * 300_000}))
+    assert by_id(found, "spans") == {1: [], 2: [(1, 300_001)], 3: []}
+
+
 def test_repeated_rows_are_one_document(repeated_docs):
     assert by_id(find_near_duplicates(repeated_docs), "kept") == {1: True, 2: True}
     assert by_id(remove_repeated_substrings(repeated_docs), "kept_text") == {1: prose(1, 60), 2: "z"}
