@@ -132,7 +132,8 @@ def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None
 
 
 def _exact_sizes(keys: Sequence[str], left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every key's rows ``n`` and ``m`` on the two sides, but at least 1. Only counts per hash are shuffled."""
+    """Every non-null key's rows ``n`` and ``m`` on the two sides, but at least 1. Only counts are shuffled."""
+    left, right = (side.dropna(subset=list(keys)) for side in (left, right))
     sides = left.select(F.xxhash64(*keys).alias("key_hash"), F.lit(True).alias("is_left"))
     n, m = (F.greatest(F.count_if(side), F.lit(1.0)) for side in (F.col("is_left"), ~F.col("is_left")))
     sides = sides.union(right.select(F.xxhash64(*keys), F.lit(False)))

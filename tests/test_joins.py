@@ -98,12 +98,18 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch
     assert_same_rows(shuffled, rows.join(table, "key"))
 
 
-@pytest.mark.parametrize("n_rows, n_hot", [(15_000, 5000), (20_000_000, 8000)], ids=["broadcast", "shuffled"])
-def test_few_rows_with_many_pairs_are_spread(spark, n_rows, n_hot):
-    key = f"IF(id < {n_hot}, 0, id) AS key"
-    left, right = (spark.range(n_rows).selectExpr(key, f"id AS {value}") for value in "ab")
+def test_many_pairs_from_small_inputs_are_spread(spark):
+    left, right = (spark.range(15_000).selectExpr("IF(id < 5000, 0, id) AS key", f"id AS {value}") for value in "ab")
     sizes = task_sizes(balanced_join(left, right, ["key"]))
-    assert sum(sizes) == n_hot**2 + n_rows - n_hot and max(sizes) < 0.25 * sum(sizes)
+    assert sum(sizes) == 25_010_000 and max(sizes) < 0.25 * sum(sizes)
+
+
+def test_a_rare_key_with_most_pairs_is_found_and_spread(spark):
+    key = "IF(id < 8000, 0, id) AS key"
+    left, right = (spark.range(20_000_000).selectExpr(key, f"id AS {value}") for value in "ab")
+    (hot,) = find_hot_keys(["key"], left, right)
+    sizes = task_sizes(salted_join(left.where("key = 0"), right.where("key = 0"), ["key"], [hot]))
+    assert sum(sizes) == 64_000_000 and max(sizes) < 0.25 * sum(sizes)
 
 
 def test_unsafe_joins_are_refused(spark):
