@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.arrays import eight_bytes_at, flat_bytes, list_array, owners_of, ranges, run_offsets, scramble
+from aerolens.llm.arrays import eight_bytes_at, flat_bytes, list_array, owners_of, scramble
 from aerolens.llm.packed_records import PACKED_SCHEMA, RecordExchange, Records, select
 from aerolens.llm.workers import Columns, map_batches
 

@@ -61,8 +61,8 @@ def test_contamination_equals_brute_force(spark, docs, texts, small_limits):
     question = prose(70, 25)
     items = [(2, question), (10, question), (10, "Two, WORDS!"), (3, "go " * 12), (4, "école"), (None, "one")]
     items += [(5, None), (6, "?!"), (7, "words that no document has"), (8, texts[2**62][90_000:90_200])]
-    words = question.split()
-    extra = {1000: f"Intro: {question.encode().upper().decode()}", 1001: " ".join(words[:9]), 1002: "-".join(words[5:15])}
+    words, shouted = question.split(), question.encode().upper().decode()
+    extra = {1000: f"Intro: {shouted}", 1001: " ".join(words[:9]), 1002: "-".join(words[5:15])}
     found = find_contamination(docs.union(as_docs(spark, extra)), as_benchmark(spark, items))
     expected = brute_force.contamination(texts | extra, items)
     assert expected[1000][2] == expected[1002][2] == ["10", "2"] and not expected[1001][2]

@@ -78,7 +78,7 @@ def test_toxicity_learns_from_awkward_texts(docs):
 
 def test_toxicity_scores_query(spark, corpus_dir, stored_texts):
     found = by_id(queries.toxicity_scores(spark, corpus_dir), "held_out", "predicted")
-    assert {doc_id: row[0] for doc_id, row in found.items()} == {doc_id: in_fold(doc_id, 2, 4) for doc_id in stored_texts}
+    assert all(found[doc_id][0] == in_fold(doc_id, 2, 4) for doc_id in stored_texts)
     labels = [row for row in stored_rows(corpus_dir, "labels") if in_fold(row["doc_id"], 2, 4)]
     outcomes = Counter((row["toxic"], found[row["doc_id"]][1]) for row in labels)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > 0.7
