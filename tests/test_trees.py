@@ -114,7 +114,7 @@ def test_extreme_neighbours_are_separated(spark, max_bins):
 
 
 def test_every_subset_is_binned_by_its_own_rows(spark):
-    rows = spark.range(3000).selectExpr("id", "id % 3 AS fold", "sin(id) * (1 + fold) AS x", "double(x > 0.31) AS label")
+    rows = spark.range(3000).selectExpr("id", "id % 3 AS fold", "sin(id) * (1 + fold) AS x", "x > 0.31 AS label")
     subsets = [F.col("fold") != fold for fold in range(3)]
     with packed(rows.repartition(4), ONE_NUMBER, [*subsets, F.col("id") < 5], max_bins=8) as training:
         *trees, _ = grow_trees(training, max_depth=2)

@@ -48,7 +48,8 @@ def test_tuning_equals_separate_fits(spark, odd_dir, tmp_path):
     counts, scores = {}, {}
     for keep_pct, depth, fold in product((29, 100), (2, 3), range(3)):
         training = [row for row in kept(keep_pct) if brute_force.id_hash(row) % 3 != fold]
-        tree, valid = brute_force.grow(training, depth), [row for row in flights if brute_force.id_hash(row) % 3 == fold]
+        tree = brute_force.grow(training, depth)
+        valid = [row for row in flights if brute_force.id_hash(row) % 3 == fold]
         pairs = [(brute_force.label(row), brute_force.predict(tree, row)) for row in valid]
         counts[keep_pct, 7000, depth, fold] = len(training), *map(pairs.count, [(1, 1), (0, 1), (1, 0), (0, 0)])
         scores.setdefault((keep_pct, 7000, depth), []).append(brute_force.weighted_f1(pairs))
