@@ -5,10 +5,13 @@ are done here, on whole batches.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -16,8 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from aerolens.llm.arrays import Terms, as_python, binary_array, flat_bytes, flat_lists, list_array, offsets_of
 from aerolens.llm.documents import texts_of
 from aerolens.llm.merge_rounds import MergeTable
-from aerolens.llm.vocabularies import WordMemo, on_executors
-from aerolens.llm.workers import Columns, map_batches
+from aerolens.llm.workers import Columns, map_tasks
 from aerolens.runtime.sizing import spread_if_small
 
 _SPACE_MARK = "▁"
@@ -35,15 +37,14 @@ def encode_pieces(docs: DataFrame, model_path: str, add_end: bool = True, decode
     With ``add_end`` the model's end id follows each text, and is all that a null or empty text gives. With
     ``decode`` the ids are decoded again in the same pass, into the column ``decoded``. Nothing is shuffled.
     """
-    codec = on_executors(docs.sparkSession, model_path, PieceCodec)
 
-    def encode(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = codec().encode(batch["text"], add_end)
-        decoded = codec().decode(ids, offsets) if decode else None
+    def encode(codec: PieceCodec, batch: pa.RecordBatch) -> Columns:
+        ids, offsets = codec.encode(batch["text"], add_end)
+        decoded = codec.decode(ids, offsets) if decode else None
         return {"doc_id": batch["doc_id"], "ids": list_array(ids, offsets), "decoded": decoded}
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if decode else "")
-    return map_batches(spread_if_small(texts_of(docs)), encode, schema)
+    return _map_with_codec(spread_if_small(texts_of(docs)), model_path, encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -52,13 +53,12 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     A null list gives the empty text and null ids are skipped. An id outside the vocabulary reads as the unknown
     piece, and every byte that is not part of a valid character as U+FFFD.
     """
-    codec = on_executors(encoded.sparkSession, model_path, PieceCodec)
 
-    def decode(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "text": codec().decode(*flat_lists(batch["ids"]))}
+    def decode(codec: PieceCodec, batch: pa.RecordBatch) -> Columns:
+        return {"doc_id": batch["doc_id"], "text": codec.decode(*flat_lists(batch["ids"]))}
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.array_compact("ids").alias("ids"))
-    return map_batches(rows, decode, "doc_id bigint, text string")
+    return _map_with_codec(rows, model_path, decode, "doc_id bigint, text string")
 
 
 class PieceCodec:
@@ -72,7 +72,6 @@ class PieceCodec:
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self._size = len(model)
         self._table = MergeTable(dict(self._merges()))
-        self._memo = WordMemo(self._encode_words)
 
         surfaces = [_CONTROL] * self._size
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
@@ -88,8 +87,10 @@ class PieceCodec:
             raise ValueError("only BPE models with byte fallback whose pieces stay within words are supported")
 
     def encode(self, texts: pa.Array, add_end: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``texts``, and their offsets."""
-        ids, offsets = self._memo.token_ids(self._words(texts))
+        """The ids of ``texts``, and their offsets. Each distinct word is merged once."""
+        words = self._words(texts)
+        data, ends = flat_bytes(self._encode_words(words.distinct).take(words.codes))
+        ids, offsets = data.view(np.int32), ends[words.offsets] // 4
         if add_end:
             return np.insert(ids, offsets[1:], self._model.eos_id()), offsets + np.arange(len(offsets))
         return ids, offsets
@@ -132,17 +133,18 @@ class PieceCodec:
         words = binary_array(data, cuts).dictionary_encode()
         return Terms(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
-    def _encode_words(self, encoded: list[bytes]) -> list[bytes]:
-        words = [word.decode() for word in encoded]
-        characters = pa.array(np.frombuffer("".join(words).encode("utf-32-le"), "<u4")).dictionary_encode()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, as the bytes of 32-bit integers."""
+        code_points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        characters = pa.array(code_points).dictionary_encode()
         alphabet = np.array([self._symbol(chr(code)) for code in characters.dictionary.to_pylist()], np.int64)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        lengths = pc.utf8_length(words.cast(pa.large_string())).to_numpy()
         symbols, offsets = self._table.merge(alphabet[characters.indices.to_numpy()], offsets_of(lengths))
 
         symbols = pa.array(symbols).dictionary_encode()
         spelled = pa.array(map(self._ids_of_symbol, symbols.dictionary.to_pylist()), pa.large_binary())
         data, ends = flat_bytes(spelled.take(symbols.indices))
-        return as_python(binary_array(data, ends[offsets]))
+        return binary_array(data, ends[offsets])
 
     def _ids_of_symbol(self, symbol: int) -> bytes:
         if symbol < self._size:
@@ -150,6 +152,19 @@ class PieceCodec:
         return self._byte_ids[list(chr(symbol - self._size).encode())].tobytes()
 
 
+def _map_with_codec(
+    rows: DataFrame, model_path: str, compute: Callable[[PieceCodec, pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Only the caller needs the model file. Every task with rows builds the tables, which go when it ends."""
+    content = rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        codec = cache(lambda: PieceCodec(content.value))
+        return (compute(codec(), batch) for batch in batches)
+
+    return map_tasks(rows, run, schema)
+
+
 def _decode_utf8(data: bytes) -> str:
     try:
         return data.decode()
