@@ -25,6 +25,7 @@ from aerolens.llm.documents import identified, texts_of
 from aerolens.llm.hot_groups import with_group_values
 from aerolens.llm.minhash import MinHasher, estimate_similarity
 from aerolens.llm.workers import Columns, map_batches, map_groups
+from aerolens.operators.joins import lookup_join
 from aerolens.runtime.scratch import materialized, scratch_tables
 from aerolens.runtime.sizing import broadcast_if_small, spread_if_small
 
@@ -112,11 +113,11 @@ def _unsettled(members: DataFrame) -> DataFrame:
     largest = F.min_by("component", F.struct(-F.col("count"), "component")).alias("group")
     sizes = members.groupBy("anchor", "component").count()
     anchors = sizes.groupBy("anchor").agg(largest, F.count("*").alias("components")).where("components > 1")
-    return members.join(anchors, "anchor").select("group", "doc_id", "component").distinct()
+    return lookup_join(members, anchors, ["anchor"]).select("group", "doc_id", "component").distinct()
 
 
 def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", node), node, "left")
+    joined = lookup_join(rows, components.withColumnRenamed("node", node), [node], "left")
     return joined.withColumn("component", F.coalesce("component", node))
 
 
@@ -134,7 +135,7 @@ def _link(left: DataFrame, right: DataFrame, sets: DataFrame, hasher: MinHasher)
 
     sides = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
     tiles = (
-        sides.join(heights.join(widths, "group"), "group")
+        lookup_join(sides, heights.join(widths, "group"), ["group"])
         .join(sets, "doc_id")
         .withColumn("row", places(F.col("is_left"), "height"))
         .withColumn("column", places(~F.col("is_left"), "width"))
