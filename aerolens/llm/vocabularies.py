@@ -44,7 +44,11 @@ def load_tokenizer(content: bytes) -> Tokenizer:
 
 
 class WordMemo:
-    """Applies a costly function to words, and remembers its results for a bounded number of short ones."""
+    """Applies a costly function to words, and remembers its results for a bounded number of short ones.
+
+    The words met first are mostly the frequent ones, so a full memo keeps them. It starts again only once it knows
+    less than a third of a batch's words, as when the corpus turns to another language.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]):
         self._compute = compute
@@ -56,9 +60,9 @@ class WordMemo:
         new = [index for index, result in enumerate(results) if result is None]
         for index, result in zip(new, self._compute([words[index] for index in new]), strict=True):
             results[index] = result
-        if len(self._known) + len(new) > _MAX_REMEMBERED_WORDS:
+        if len(self._known) + len(new) > _MAX_REMEMBERED_WORDS and 3 * len(new) > 2 * len(words):
             self._known.clear()
-            new = range(min(len(words), _MAX_REMEMBERED_WORDS))
+        new = new[: _MAX_REMEMBERED_WORDS - len(self._known)]
         self._known.update((words[i], results[i]) for i in new if len(words[i]) <= _MAX_REMEMBERED_WORD_BYTES)
         return pa.array(results, pa.large_binary())
 

@@ -147,13 +147,13 @@ def test_pieces_of_odd_rows(spark, repeated_docs):
     assert by_id(decode_pieces(rows, PIECES), "text") == {1: "", 2: "a", 3: " ⁇  ⁇ "}
 
 
-def test_a_full_memo_starts_again(monkeypatch):
+def test_a_full_memo_keeps_its_words_until_they_stop_coming(monkeypatch):
     monkeypatch.setattr("aerolens.llm.vocabularies._MAX_REMEMBERED_WORDS", 3)
     asked = []
     memo = WordMemo(lambda words: asked.extend(words) or [word.upper() for word in words])
-    for words in ([b"a", b"b"], [b"b", b"a"], [b"b", b"c", b"d"], [b"b", b"a"]):
+    for words in map(bytes.split, (b"a b", b"b c d", b"a d", b"x y", b"x a")):
         assert memo(pa.array(words)).to_pylist() == [word.upper() for word in words]
-    assert asked == [b"a", b"b", b"c", b"d", b"a"]
+    assert asked == b"a b c d d x y a".split()
 
 
 def test_no_documents(spark, no_docs, tmp_path):
