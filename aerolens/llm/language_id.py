@@ -72,17 +72,17 @@ class LanguageIdentifier:
         shared = docs.sparkSession.sparkContext.broadcast(self)
         rows = texts_of(docs).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
         schema = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
-        return map_batches(spread_if_small(rows), lambda batch: shared.value._judge(batch), schema)
+        return map_batches(spread_if_small(rows), lambda batch: shared.value._predict(batch), schema)
 
-    def _judge(self, batch: pa.RecordBatch) -> Columns:
-        judged = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(self.trees)
+    def _predict(self, batch: pa.RecordBatch) -> Columns:
+        determined = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(self.trees)
         bits = self.code_lengths(batch["text"]) if self.trees else np.zeros((batch.num_rows, 1))
         fewest, sizes = bits.min(axis=1), pc.binary_length(batch["text"]).to_numpy()
         return {
             "doc_id": batch["doc_id"],
-            "lang_pred": pa.array([UNDETERMINED, *self.trees]).take(judged * (bits.argmin(axis=1) + 1)),
-            "score": judged / np.exp2(fewest[:, None] - bits).sum(axis=1),
-            "bits_per_byte": pa.array(fewest / np.maximum(sizes, 1), mask=~judged),
+            "lang_pred": pa.array([UNDETERMINED, *self.trees]).take(determined * (bits.argmin(axis=1) + 1)),
+            "score": determined / np.exp2(fewest[:, None] - bits).sum(axis=1),
+            "bits_per_byte": pa.array(fewest / np.maximum(sizes, 1), mask=~determined),
         }
 
 

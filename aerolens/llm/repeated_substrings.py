@@ -15,7 +15,7 @@ from aerolens.llm.arrays import offsets_of, owners_of
 from aerolens.llm.documents import identified, texts_of
 from aerolens.llm.hot_groups import with_group_values
 from aerolens.llm.prefix_doubling import later_occurrences
-from aerolens.llm.shared_passages import SPANS_TYPE, merged_spans, survey_passages
+from aerolens.llm.shared_passages import SPANS_TYPE, merged_spans, classify_passages
 from aerolens.llm.workers import Columns, map_batches
 from aerolens.runtime.scratch import materialized, scratch_tables
 from aerolens.runtime.sizing import broadcast_if_small, spread_if_small
@@ -36,12 +36,12 @@ def find_repeated_spans(docs: DataFrame, threshold: int = 50) -> DataFrame:
     if not 2 <= threshold <= _MAX_THRESHOLD:
         raise ValueError(f"threshold must be from 2 to {_MAX_THRESHOLD} bytes")
     with scratch_tables(docs.sparkSession) as keep:
-        survey = keep(survey_passages(spread_if_small(docs), threshold))
-        contested = docs.join(survey.where(F.size("contested") > 0), "doc_id")
+        classified = keep(classify_passages(spread_if_small(docs), threshold))
+        contested = docs.join(classified.where(F.size("contested") > 0), "doc_id")
         contested = contested.select("doc_id", F.col("text").cast("binary").alias("bytes"), "contested")
         passage = F.substring("bytes", F.col("start") + 1, F.col("length"))
         passages = keep(contested.select("doc_id", "bytes", F.inline("contested")).withColumn("bytes", passage))
-        parts = _sort_passages(passages, threshold, keep).union(survey.select("doc_id", "copies"))
+        parts = _sort_passages(passages, threshold, keep).union(classified.select("doc_id", "copies"))
         parts = parts.where("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
         return materialized(map_batches(parts, _merge, f"doc_id bigint, spans {SPANS_TYPE}"))
 

@@ -40,7 +40,7 @@ _ORIGINAL, _CONTESTED, _COPY = 0, 1, 2
 _PASSAGE = {"doc_id": "i8", "start": "i4", "length": "u2", "fingerprint": "i4", "kind": "u1"}
 
 
-def survey_passages(docs: DataFrame, window: int) -> DataFrame:
+def classify_passages(docs: DataFrame, window: int) -> DataFrame:
     """Per ``doc_id`` that has either: the spans of its ``copies``, and its ``contested`` passages.
 
     Passages travel to buckets by fingerprint. Copies and crowds that a batch can see for itself send only one
@@ -52,7 +52,7 @@ def survey_passages(docs: DataFrame, window: int) -> DataFrame:
     by_document = RecordExchange(_PASSAGE, buckets)
 
     def settle(passages: Records) -> Columns:
-        found = select(passages, np.flatnonzero(_judge_bucket(passages)))
+        found = select(passages, np.flatnonzero(_settle_kinds(passages)))
         return by_document.pack(found, scramble(found["doc_id"].view(np.uint64)))
 
     dealt = map_batches(_pieces(docs, window), partial(_deal, by_fingerprint, window), PACKED_SCHEMA)
@@ -150,7 +150,7 @@ def _doubling_steps(length: int, target: int) -> list[int]:
     return steps
 
 
-def _judge_bucket(passages: Records) -> np.ndarray:
+def _settle_kinds(passages: Records) -> np.ndarray:
     """Settle the ``kind`` of all passages of some fingerprints, and return it."""
     kinds, doc_ids = passages["kind"], passages["doc_id"]
     kinds[_has_earlier_twin(passages["digest"], doc_ids)] = _COPY

@@ -65,10 +65,10 @@ class ToxicityModel:
         Null labels and ids are ignored, a document with conflicting labels is toxic, and copies of a text with the
         same label count once. Without toxic examples nothing is tagged and all scores are low.
         """
-        verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-        verdicts = broadcast_if_small(verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+        known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+        known = broadcast_if_small(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         with scratch_tables(docs.sparkSession) as keep:
-            labelled = keep(texts_of(docs).join(verdicts, "doc_id").select("text", "toxic").distinct())
+            labelled = keep(texts_of(docs).join(known, "doc_id").select("text", "toxic").distinct())
             field = ChainField.fit(_labelled_tokens(_sample(labelled, bounds), _toxic_cues(labelled)))
             return cls(field, _calibrate(field, labelled, bounds.calibration_rows))
 
