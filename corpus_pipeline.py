@@ -29,8 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents that have a ``lang``; if none has, nothing is kept.
     """
     docs = identified(docs)
-    judged = LanguageIdentifier.fit(docs).predict(docs)
-    return _without(docs, judged.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)))
+    found = LanguageIdentifier.fit(docs).predict(docs)
+    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
