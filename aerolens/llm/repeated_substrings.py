@@ -15,7 +15,7 @@ from aerolens.llm.arrays import offsets_of, owners_of
 from aerolens.llm.documents import identified, texts_of
 from aerolens.llm.hot_groups import with_group_values
 from aerolens.llm.prefix_doubling import later_occurrences
-from aerolens.llm.shared_passages import SPANS_TYPE, merged_spans, classify_passages
+from aerolens.llm.shared_passages import SPANS_TYPE, classify_passages, merged_spans
 from aerolens.llm.workers import Columns, map_batches
 from aerolens.runtime.scratch import materialized, scratch_tables
 from aerolens.runtime.sizing import broadcast_if_small, spread_if_small

@@ -152,12 +152,14 @@ def _doubling_steps(length: int, target: int) -> list[int]:
 
 def _settle_kinds(passages: Records) -> np.ndarray:
     """Settle the ``kind`` of all passages of some fingerprints, and return it."""
-    kinds, doc_ids = passages["kind"], passages["doc_id"]
+    kinds, doc_ids, groups = passages["kind"], passages["doc_id"], _codes(passages["fingerprint"])
+    # A witness speaks for its crowd even if it turns out to be a copy itself.
+    is_contested = np.zeros(len(groups), bool)
+    is_contested[groups[kinds == _CONTESTED]] = True
     kinds[_has_earlier_twin(passages["digest"], doc_ids)] = _COPY
     originals = np.flatnonzero(kinds != _COPY)
-    groups = _codes(passages["fingerprint"][originals])
-    is_contested = np.zeros(len(groups), bool)
-    is_contested[groups[_is_later(groups, doc_ids[originals]) | (kinds[originals] == _CONTESTED)]] = True
+    groups = groups[originals]
+    is_contested[groups[_is_later(groups, doc_ids[originals])]] = True
     kinds[originals[is_contested[groups]]] = _CONTESTED
     return kinds
 
@@ -167,7 +169,7 @@ def _has_earlier_twin(digests: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _is_later(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    first = np.full(len(groups), np.iinfo(np.int64).max)
+    first = np.full(groups.max(initial=0) + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, groups, doc_ids)
     return doc_ids > first[groups]
 

@@ -13,6 +13,7 @@ from aerolens.llm.minhash import MinHasher, estimate_similarity
 from aerolens.llm.near_duplicates import find_near_duplicates
 from aerolens.llm.prefix_doubling import later_occurrences, prefix_lengths
 from aerolens.llm.repeated_substrings import remove_repeated_substrings
+from aerolens.runtime.scratch import materialized
 from aerolens.runtime.sizing import local_frame
 from tests.llm import brute_force
 from tests.llm.corpus import as_docs, by_id, edited, prose
@@ -121,6 +122,18 @@ def test_a_line_that_every_document_continues_differently(spark):
     assert by_id(found, *REMAINS) == brute_force.repeated_substrings(texts, 50)
 
 
+def test_a_crowd_meets_the_earlier_twin_of_its_witness(spark, monkeypatch):
+    monkeypatch.setattr("aerolens.llm.shared_passages.TEXT_BYTES_PER_BUCKET", 2)
+    shared = prose(2, 20)[:40]
+    crowd = {doc_id: f"{doc_id:09d}#{shared}#{doc_id:09d}" for doc_id in range(10, 110)}
+    twin = f"<<<<<<<<<<{shared}>>>>>>>>>>"
+    crowd |= {110: f"<<<<<<<<<<{shared}!", 111: twin}
+    parts = [local_frame(spark, rows, "doc_id bigint, text string") for rows in ([(1, twin)], crowd.items())]
+    earlier, later = (materialized(part.coalesce(1)) for part in parts)
+    found = remove_repeated_substrings(earlier.union(later))
+    assert by_id(found, *REMAINS) == brute_force.repeated_substrings({1: twin} | crowd, 50)
+
+
 def test_long_periodic_texts(spark):
     found = remove_repeated_substrings(as_docs(spark, {1: "ab" * 150_000, 2: f"<{'ba' * 150_000}>", 3: "c" * 300_000}))
     assert by_id(found, "spans") == {1: [], 2: [(1, 300_001)], 3: []}
