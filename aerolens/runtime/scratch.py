@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.runtime.folders import locate, read_folders
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A scratch table replaces the shuffles that led to it, so their files can go at once, not at some garbage collection.
+# And Spark's default batches for Python, 64 MB of long rows, are held several times over on both sides.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2MB",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,24 +75,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_scratch_table(rows: DataFrame, path: str) -> DataFrame:
-    """The table replaces the shuffles that led to it, so their files go at once, not at some garbage collection."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _frugal(rows.sparkSession):
         rows.write.option("compression", "zstd").parquet(path)
     return read_folders(rows.sparkSession, [path], rows.schema)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have queries remove their shuffle files as they end, unless the session has made that choice itself.
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    """Apply those of the frugal settings that the session has not chosen itself.
 
-    A copy of the session would start its own Python workers and compile its own code. The setting changes no result,
-    so it does no harm that concurrent queries see it.
+    A copy of the session would start its own Python workers and compile its own code. The settings change no result,
+    so it does no harm that concurrent queries see them.
     """
-    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, True)
+    unset = [name for name in _FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_FREE_SHUFFLES)
+        for name in unset:
+            spark.conf.unset(name)
