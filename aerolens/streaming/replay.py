@@ -10,10 +10,9 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolens.operators.joins import lookup_join
 from aerolens.runtime.folders import move, read_folders, write_tables
 from aerolens.runtime.scratch import checkpointed, scratch_path
-from aerolens.runtime.sizing import estimated_bytes
+from aerolens.runtime.sizing import broadcast_if_small, estimated_bytes
 from aerolens.sources.arrivals import file_stream
 from aerolens.sources.tables import read_table, table_path
 
@@ -88,7 +87,7 @@ def _deliver(
 
     waiting, names = scratch_path(spark, "waiting"), [f"wave-{number}" for number in range(len(starts) - 1 + n_waves)]
     name = F.concat(F.lit("wave-"), wave).alias("table")
-    in_waves = lookup_join(placed, files, ["_file"]).select(*rows.columns, name)
+    in_waves = placed.join(broadcast_if_small(files), "_file").select(*rows.columns, name)
     write_tables(in_waves, waiting, names, maxRecordsPerFile=_rows_per_file(spark, n_rows / n_waves))
     return (move(spark, f"{waiting}/{name}", f"{inbox}/{name}") for name in names)
 
