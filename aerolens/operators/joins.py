@@ -44,9 +44,10 @@ class HotKey(NamedTuple):
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of two tables of which either, or both, may have hot keys."""
-    smaller = min(right, left, key=estimated_bytes)
-    if is_auto_broadcast(smaller) and _most_rows_per_key(smaller, keys) <= _HARMLESS_FANOUT:
-        return salted_join(left, right, keys, [])
+    if _is_harmless_broadcast(right, keys):
+        return salted_join(left, F.broadcast(right), keys, [])
+    if _is_harmless_broadcast(left, keys):
+        return salted_join(F.broadcast(left), right, keys, [])
     return salted_join(left, right, keys, find_hot_keys(keys, left, right))
 
 
@@ -149,6 +150,10 @@ def _sampled_sizes(keys: Sequence[str], rows: DataFrame, n_cells: int) -> DataFr
     return hashes.sample(fraction=fraction, seed=0).groupBy("key_hash").agg(*sizes)
 
 
+def _is_harmless_broadcast(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return is_auto_broadcast(rows) and _most_rows_per_key(rows, keys) <= _HARMLESS_FANOUT
+
+
 def _most_rows_per_key(rows: DataFrame, keys: Sequence[str]) -> int:
     """For rows that are small enough to broadcast, and so to count in one task without a shuffle."""
     return rows.coalesce(1).groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0

@@ -98,6 +98,15 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, settings, monkeypatch
     assert_same_rows(shuffled, rows.join(table, "key"))
 
 
+@pytest.mark.parametrize("even_side", ["Left", "Right"])
+def test_the_side_without_hot_keys_is_broadcast_even_if_it_is_the_larger(spark, even_side):
+    hot, even = skewed(spark, 300, "a", 3), spark.range(1000).selectExpr("id AS key", "id AS b")
+    left, right = (even, hot) if even_side == "Left" else (hot, even)
+    joined = balanced_join(left, right, ["key"])
+    assert f"Build{even_side}" in physical_plan(joined) and "Exchange hashpartitioning" not in physical_plan(joined)
+    assert_same_rows(joined, left.join(right, "key"))
+
+
 def test_many_pairs_from_small_inputs_are_spread(spark):
     left, right = (spark.range(15_000).selectExpr("IF(id < 5000, 0, id) AS key", f"id AS {value}") for value in "ab")
     sizes = task_sizes(balanced_join(left, right, ["key"]))
