@@ -116,14 +116,17 @@ def _write_model(selection: DepthSelection, holdout: DataFrame, folder: str) ->
 
 
 def _evaluate(selection: DepthSelection, holdout: DataFrame, folder: str) -> None:
-    spark, scored = holdout.sparkSession, selection.model.score(holdout)
-    measures = count_outcomes(scored).withColumns({"accuracy": accuracy(), "weighted_f1": weighted_f1()})
-    (measured,) = measures.collect()
-    predictions = scored.select("_id", "label", "prediction").withColumns(
-        {"max_depth": F.lit(selection.max_depth), "holdout_f1": F.lit(measured.weighted_f1).cast("double")}
-    )
-    results = {"predictions": predictions, "holdout_metrics": local_frame(spark, [measured], measures.schema)}
-    run_together(spark, *_writers(results, folder))
+    """Score the hold-out once. Every prediction carries the F1 of all, so they wait in a narrow scratch table."""
+    spark = holdout.sparkSession
+    with scratch_tables(spark) as keep:
+        scored = keep(selection.model.score(holdout).select("_id", "label", "prediction"))
+        measures = count_outcomes(scored).withColumns({"accuracy": accuracy(), "weighted_f1": weighted_f1()})
+        (measured,) = measures.collect()
+        predictions = scored.withColumns(
+            {"max_depth": F.lit(selection.max_depth), "holdout_f1": F.lit(measured.weighted_f1).cast("double")}
+        )
+        results = {"predictions": predictions, "holdout_metrics": local_frame(spark, [measured], measures.schema)}
+        run_together(spark, *_writers(results, folder))
 
 
 def _writers(tables: Mapping[str, DataFrame], folder: str) -> list[Callable[[], None]]:
