@@ -47,7 +47,7 @@ class LanguageIdentifier:
         labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
         leads = [1 << 8 * length for length in range(1, order + 2)]
         suffixes = F.explode(F.array(*[F.col("node") % lead + lead for lead in leads]))
-        longest = _summed(map_tasks(spread_if_small(labelled), count, "lang string, node bigint, n bigint"))
+        longest = _summed(map_tasks(spread_if_small(labelled), count, "lang string, node bigint, n bigint", small=True))
         with scratch_tables(docs.sparkSession) as keep:
             nodes = most_frequent(keep(_summed(longest.withColumn("node", suffixes))), max_nodes).toArrow()
         parts = {lang: nodes.filter(pc.field("lang") == lang) for lang in sorted(nodes["lang"].unique().to_pylist())}
@@ -72,7 +72,7 @@ class LanguageIdentifier:
         shared = docs.sparkSession.sparkContext.broadcast(self)
         rows = texts_of(docs).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
         schema = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
-        return map_batches(spread_if_small(rows), lambda batch: shared.value._predict(batch), schema)
+        return map_batches(spread_if_small(rows), lambda batch: shared.value._predict(batch), schema, small=True)
 
     def _predict(self, batch: pa.RecordBatch) -> Columns:
         determined = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(self.trees)

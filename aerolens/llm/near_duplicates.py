@@ -49,7 +49,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     docs = spread_if_small(identified(texts_of(docs)))
     with scratch_tables(docs.sparkSession) as keep:
         schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
-        sketches = keep(map_batches(docs, partial(_sketch, hasher), schema))
+        sketches = keep(map_batches(docs, partial(_sketch, hasher), schema, small=True))
         filled = sketches.where("n_shingles > 0")
         copies = with_group_values(filled.select("doc_id", "digest"), "digest", "doc_id", original=(F.min, "doc_id"))
         copies = keep(copies.where("doc_id > original").select("doc_id", "original"))
@@ -57,7 +57,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         members = keep(_bucket_members(filled.join(copies, "doc_id", "left_anti")))
         candidates = docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
         schema = "doc_id bigint, n_shingles bigint, signature binary, shingles binary"
-        sets = keep(map_batches(candidates, partial(_full_sets, hasher), schema))
+        sets = keep(map_batches(candidates, partial(_full_sets, hasher), schema, small=True))
 
         links = keep(_link(*_against_first_anchor(members), sets, hasher))
         components = connected_components(links)

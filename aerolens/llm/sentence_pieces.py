@@ -162,7 +162,7 @@ def _map_with_codec(
         codec = cache(lambda: PieceCodec(content.value))
         return (compute(codec(), batch) for batch in batches)
 
-    return map_tasks(rows, run, schema)
+    return map_tasks(rows, run, schema, small=True)
 
 
 def _decode_utf8(data: bytes) -> str:

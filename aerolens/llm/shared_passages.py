@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aerolens.llm.arrays import eight_bytes_at, flat_bytes, list_array, owners_of, scramble
 from aerolens.llm.packed_records import PACKED_SCHEMA, RecordExchange, Records, select
-from aerolens.llm.workers import Columns, map_batches
+from aerolens.llm.workers import Columns, map_batches, parts_of
 
 # The passages of this much text meet in one task.
 TEXT_BYTES_PER_BUCKET = 2**22
@@ -32,6 +32,7 @@ WINDOWS_PER_PIECE = 2**18
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 _HASHED_AT_ONCE = 2**15
+_CUT_AT_ONCE = 2**18
 
 # A fingerprint with more original passages than this in one batch is contested without asking its bucket.
 _CROWD = 32
@@ -81,7 +82,7 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _deal(exchange: RecordExchange, window: int, batch: pa.RecordBatch) -> Columns:
-    passages, routes = _cut(batch, window)
+    passages, routes = _cut_in_parts(batch, window)
     is_copy = _has_earlier_twin(passages["digest"], passages["doc_id"])
     groups, originals = _codes(routes), np.flatnonzero(~is_copy)
     is_crowded = (np.bincount(groups[originals], minlength=len(groups)) > _CROWD)[groups]
@@ -93,6 +94,13 @@ def _deal(exchange: RecordExchange, window: int, batch: pa.RecordBatch) -> Colum
     return exchange.pack(passages, routes >> 32)
 
 
+def _cut_in_parts(batch: pa.RecordBatch, window: int) -> tuple[Records, np.ndarray]:
+    """Like :func:`_cut`, while holding the hashes of only a part of the batch at a time."""
+    passages, fingerprints = zip(*(_cut(part, window) for part in parts_of(batch, _CUT_AT_ONCE)))
+    joined = {name: np.concatenate([part[name] for part in passages]) for name in passages[0]}
+    return joined, np.concatenate(fingerprints)
+
+
 def _cut(batch: pa.RecordBatch, window: int) -> tuple[Records, np.ndarray]:
     """The passages of a batch of pieces, and their full fingerprints."""
     # Longer grams leave fewer passages contested by chance, but make more passages.
@@ -175,7 +183,8 @@ def _is_later(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _codes(values: np.ndarray) -> np.ndarray:
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.intp)
+    """Number the different values by sorting. Nearly all differ, so a hash table would be many times their size."""
+    return np.unique(values, return_inverse=True)[1]
 
 
 def _per_document(passages: Records) -> Columns:

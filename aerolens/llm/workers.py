@@ -23,24 +23,34 @@ Columns = Mapping[str, object]
 
 # A worker's arrays are some dozens of times the size of the texts it handles at once.
 BATCH_BYTES = 3 * 2**20
+# For work that needs several numbers for every byte of text.
+SMALL_BATCH_BYTES = 3 * 2**18
+
+# Smaller groups leave too little memory behind to be worth handing back each time.
+_LARGE_GROUP_BYTES = 2**16
 
 _supplied_contexts = WeakSet()
 
 
-def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``compute`` to batches of about ``BATCH_BYTES``. It returns the columns of ``schema`` by name."""
-    return map_tasks(rows, lambda batches: map(compute, batches), schema)
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, small: bool = False
+) -> DataFrame:
+    """Apply ``compute`` to batches of about ``BATCH_BYTES``, or of ``SMALL_BATCH_BYTES`` if ``small``.
+
+    It returns the columns of ``schema`` by name.
+    """
+    return map_tasks(rows, lambda batches: map(compute, batches), schema, small)
 
 
 def map_tasks(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str, small: bool = False
 ) -> DataFrame:
     """Like :func:`map_batches`, for work that carries state from one batch of a task to the next."""
     result = _prepare(rows.sparkSession, schema)
-    batch_bytes = BATCH_BYTES
+    batch_bytes = min(BATCH_BYTES, SMALL_BATCH_BYTES) if small else BATCH_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(part for batch in batches for part in _parts(batch, batch_bytes)):
+        for columns in compute(part for batch in batches for part in parts_of(batch, batch_bytes)):
             yield _as_batch(columns, result)
         _release_memory()
 
@@ -54,12 +64,15 @@ def map_groups(
     result = _prepare(rows.sparkSession, schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_as_batch(compute(pa.concat_batches(group.to_batches())), result)])
+        computed = _as_batch(compute(pa.concat_batches(group.to_batches())), result)
+        if group.nbytes >= _LARGE_GROUP_BYTES:
+            _release_memory()
+        return pa.Table.from_batches([computed])
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def _parts(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
+def parts_of(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices of about ``batch_bytes``. A row is never cut, however long."""
     sizes = np.full(batch.num_rows, 8 * batch.num_columns)
     for column in batch.columns:

@@ -57,8 +57,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the SentencePiece ``ids`` with an end id, and their number ``n_tokens``."""
-    return encode_pieces(docs, tokenizer_file(PIECE_MODEL)).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """``doc_id``, the SentencePiece ``ids`` with an end id, and their number ``n_tokens``.
+
+    The ids are stored at once, so that texts reach Python in small batches however the caller uses the result.
+    """
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+    return materialized(encoded.withColumn("n_tokens", F.size("ids").cast("bigint")))
 
 
 STAGES = [
@@ -77,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_tables(spark) as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
-        return materialized(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
