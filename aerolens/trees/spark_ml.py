@@ -4,10 +4,13 @@ A tree fitted this way can be described, stored and scored like any other. Spark
 row, so :mod:`aerolens.trees.growth` is the faster way to train on large tables.
 """
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from aerolens.operators.features import FeatureSet
 from aerolens.operators.vectors import slot_names
@@ -17,6 +20,10 @@ from aerolens.trees.growth import DEFAULT_DEPTH
 from aerolens.trees.nodes import INDICATOR_THRESHOLD, NO_CHILD, Node
 from aerolens.trees.training_rows import MAX_BINS
 
+# Spark ML caches a row as one int per slot, however sparse its vector is, and reads that cache at every level.
+BINNED_BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_SLOT, _BYTES_PER_ROW = 4, 104
+
 
 def with_features(rows: DataFrame, features: FeatureSet, vocabulary: Vocabulary) -> DataFrame:
     """Add ``features``, a Spark ML vector with the slots of :func:`aerolens.operators.vectors.slot_names`.
@@ -39,8 +46,12 @@ def with_features(rows: DataFrame, features: FeatureSet, vocabulary: Vocabulary)
 def fit_tree(
     vectors: DataFrame, seed: int, max_depth: int = DEFAULT_DEPTH, max_bins: int = MAX_BINS
 ) -> DecisionTreeClassificationModel:
-    """Fit a Gini tree to the ``label`` of rows from :func:`with_features`, with up to ``max_bins`` bins a number."""
-    return DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(vectors)
+    """Fit a Gini tree to the ``label`` of rows from :func:`with_features`, with up to ``max_bins`` bins a number.
+
+    More rows make more tasks, not larger ones: each holds at most about ``BINNED_BYTES_PER_TASK`` of binned rows.
+    """
+    examples = _in_bounded_tasks(vectors.select("label", "features"))
+    return DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(examples)
 
 
 def as_nodes(fitted: DecisionTreeClassificationModel, features: FeatureSet, vocabulary: Vocabulary) -> Node:
@@ -69,3 +80,17 @@ def as_nodes(fitted: DecisionTreeClassificationModel, features: FeatureSet, voca
         return node
 
     return convert(saved[0]).renumbered()
+
+
+def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """Deal the rows out anew if a partition is too large once binned. Its size in files says little about that."""
+    sizes = examples.groupBy(F.spark_partition_id()).count()
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not n_rows:
+        return examples
+    row_bytes = _BYTES_PER_SLOT * examples.first().features.size + _BYTES_PER_ROW
+    rows_per_task = max(1, BINNED_BYTES_PER_TASK // row_bytes)
+    if largest <= rows_per_task:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(max(cores, math.ceil(n_rows / rows_per_task)))

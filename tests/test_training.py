@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from aerolens.flights.labels import usable
 from aerolens.flights.rebalancing import rebalance_at_random
@@ -128,3 +129,18 @@ def test_sample_cross_validation_scores_well(spark, sample_dir):
 def test_time_of_day_matters_most_in_the_sample(spark, sample_dir):
     importance = dict(training.delay_feature_importance(spark, sample_dir).collect())
     assert importance.pop("crsdeptime") + importance.pop("crsdephour") > max(importance.values())
+
+
+def test_spark_ml_fits_the_same_tree_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
+    expected = training.spark_ml_tree_rules(spark, odd_dir).collect()
+    fit, binned_bytes = DecisionTreeClassifier.fit, Counter()
+
+    def measure_and_fit(classifier, examples):
+        for task, vector in examples.selectExpr("spark_partition_id()", "features").collect():
+            binned_bytes[task] += 4 * vector.size
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", measure_and_fit)
+    monkeypatch.setattr("aerolens.trees.spark_ml.BINNED_BYTES_PER_TASK", 8000)
+    assert_same_rows(training.spark_ml_tree_rules(spark, odd_dir), expected)
+    assert max(binned_bytes.values()) <= 8000 < binned_bytes.total()
