@@ -1,8 +1,8 @@
 """Keeping intermediate results in ways that survive the loss of executors."""
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolens.runtime.folders import locate, read_folders
 
 # A scratch table replaces the shuffles that led to it, so their files can go at once, not at some garbage collection.
-# And Spark's default batches for Python, 64 MB of long rows, are held several times over on both sides.
-_FRUGAL_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2MB",
-}
+_EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's default batches for Python, 64 MB of long rows, are held several times over on both sides.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2MB"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,22 +72,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def small_python_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send long rows to Python a few at a time for the length of the block, unless the session has its own limit."""
+    return _unless_set(spark, _SMALL_BATCHES)
+
+
 def _write_scratch_table(rows: DataFrame, path: str) -> DataFrame:
-    with _frugal(rows.sparkSession):
+    with _unless_set(rows.sparkSession, _EARLY_CLEANUP | _SMALL_BATCHES):
         rows.write.option("compression", "zstd").parquet(path)
     return read_folders(rows.sparkSession, [path], rows.schema)
 
 
 @contextmanager
-def _frugal(spark: SparkSession) -> Iterator[None]:
-    """Apply those of the frugal settings that the session has not chosen itself.
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session has not chosen itself.
 
     A copy of the session would start its own Python workers and compile its own code. The settings change no result,
     so it does no harm that concurrent queries see them.
     """
-    unset = [name for name in _FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _FRUGAL_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -2,14 +2,14 @@
 
 Every level of every tree needs a count per node, column and value. Spark's hash aggregation would take one
 update per row, column and tree for that. Counting dictionary codes with numpy first leaves it only the
-counts of each block to add up.
+counts of each task to add up. A worker holds one small block and a bounded number of running counts at a time,
+however many rows its task has.
 
 This module is sent to the executors by value, so it must not import anything from the library.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,10 @@ COUNT_SCHEMA = "segment int, column_name string, value double, category string,
 
 _COUNTS_PER_BATCH = 2**16
 
+# Running counts are handed to Spark early when all together take more bytes, or one column has more values.
+MAX_TALLY_BYTES = 32 * 2**20
+MAX_TALLY_VALUES = 2**16
+
 
 class Condition(NamedTuple):
     """One side of a split on a number or, if ``category`` is given, on that category's 0/1 indicator."""
@@ -43,6 +47,58 @@ class _Coded(NamedTuple):
     codes: np.ndarray
 
 
+class _Tally:
+    """The running counts of one column in the segments ``numbers``: a *cell* for every value, segment and class."""
+
+    def __init__(self, name: str, numbers: Sequence[int], kind: pa.DataType):
+        self.name, self.numbers = name, np.array(numbers, np.int32)
+        self.values, self.counts = pa.array([], kind), np.zeros(0, np.int64)
+
+    @property
+    def nbytes(self) -> int:
+        return self.counts.nbytes + self.values.get_total_buffer_size() if len(self.values) else 0
+
+    def add(self, column: _Coded, slots: np.ndarray, max_bytes: int) -> Iterator[pa.RecordBatch]:
+        """Count some rows, and yield all counts so far if keeping them would take more than ``max_bytes``.
+
+        The slot of a row is twice the position of its segment in ``numbers``, plus one if it is delayed.
+        """
+        merged = pa.concat_arrays([self.values, column.values]).dictionary_encode(null_encoding="encode")
+        values, width = merged.dictionary, 2 * len(self.numbers)
+        first_cells = merged.indices.to_numpy()[len(self.values) :].astype(np.int64) * width
+        cells, n_cells = first_cells.take(column.codes) + slots, len(values) * width
+        if len(values) > MAX_TALLY_VALUES or 8 * n_cells + values.get_total_buffer_size() > max_bytes:
+            yield from self.drain()
+            yield from self._rows(values, *np.unique(cells, return_counts=True))
+        else:
+            counts = np.bincount(cells, minlength=n_cells)
+            counts[: len(self.counts)] += self.counts
+            self.values, self.counts = values, counts
+
+    def drain(self) -> Iterator[pa.RecordBatch]:
+        """Yield the counts so far, and forget them."""
+        cells = np.flatnonzero(self.counts)
+        yield from self._rows(self.values, cells, self.counts[cells])
+        self.values, self.counts = pa.array([], self.values.type), np.zeros(0, np.int64)
+
+    def _rows(self, values: pa.Array, cells: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+        """The ``counts`` of ascending ``cells`` as rows of ``COUNT_SCHEMA``."""
+        if not len(cells):
+            return []
+        starts = np.flatnonzero(np.diff(cells // 2, prepend=-1))
+        codes, members = np.divmod(cells[starts] // 2, len(self.numbers))
+        values, is_number = values.take(codes), pa.types.is_floating(values.type)
+        columns = {
+            "segment": self.numbers[members],
+            "column_name": pa.repeat(self.name, len(values)),
+            "value": values if is_number else pa.nulls(len(values), pa.float64()),
+            "category": pa.nulls(len(values), pa.string()) if is_number else values.cast(pa.string()),
+            "n": np.add.reduceat(counts, starts),
+            "n_delayed": np.add.reduceat(counts * (cells % 2), starts),
+        }
+        return pa.table(columns).to_batches(_COUNTS_PER_BATCH)
+
+
 def pack(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """One dictionary-encoded block for every ``max_bytes`` of input."""
     waiting, size = [], 0
@@ -62,18 +118,28 @@ def count(
     columns: Sequence[str],
     bin_edges: Mapping[Condition, Mapping[str, Sequence[float]]],
 ) -> Iterator[pa.RecordBatch]:
-    """The rows and the delayed rows per block, segment, column and value. A bin counts under its upper edge.
+    """Partial sums of the rows and delayed rows per segment, column and value. A bin counts under its upper edge.
 
     A segment is binned by the ``bin_edges`` of its first condition.
     """
+    by_subset, tallies, held = defaultdict(dict), {}, 0
+    for number, segment in enumerate(segments):
+        by_subset[segment[0]][number] = segment
     for packed in (cell for batch in batches for cell in batch["block"]):
-        block, by_binning = _unpacked(packed.as_buffer()), defaultdict(dict)
-        for number, rows in _select(block, np.arange(len(block["label"].codes)), dict(enumerate(segments))):
-            subset = segments[number][0]
-            by_binning[subset if subset in bin_edges else None][number] = rows, _meeting(block, rows, _IS_DELAYED)
-        for (subset, members), name in product(by_binning.items(), columns):
-            column = _binned(block[name], bin_edges.get(subset, {}).get(name))
-            yield from _counts(name, column, members).to_batches(_COUNTS_PER_BATCH)
+        block = _unpacked(packed.as_buffer())
+        for subset, members in by_subset.items():
+            rows, slots = _slots(block, list(members.values()))
+            for name in columns:
+                column = _Coded(block[name].values, block[name].codes.take(rows))
+                column = _binned(column, bin_edges.get(subset, {}).get(name))
+                if (subset, name) not in tallies:
+                    tallies[subset, name] = _Tally(name, list(members), column.values.type)
+                tally = tallies[subset, name]
+                held -= tally.nbytes
+                yield from tally.add(column, slots, MAX_TALLY_BYTES - held)
+                held += tally.nbytes
+    for tally in tallies.values():
+        yield from tally.drain()
 
 
 def _packed(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
@@ -110,35 +176,21 @@ def _select(
         else:
             yield number, rows
     for condition, rest in branches.items():
-        yield from _select(block, _meeting(block, rows, condition), rest)
+        yield from _select(block, rows.compress(_meets(block, rows, condition)), rest)
 
 
-def _meeting(block: Mapping[str, _Coded], rows: np.ndarray, condition: Condition) -> np.ndarray:
+def _meets(block: Mapping[str, _Coded], rows: np.ndarray, condition: Condition) -> np.ndarray:
     values, codes = block[condition.column]
     if condition.category is None:
         feature = values.to_numpy()
     else:
         feature = np.arange(len(values)) == values.index(condition.category).as_py()
     is_met = (feature <= condition.threshold) == condition.at_most
-    return rows.compress(is_met.take(codes.take(rows)))
-
-
-def _counts(name: str, column: _Coded, members: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> pa.Table:
-    """The counts of one column, from each segment's rows and its delayed rows."""
-    cells = []
-    for number, parts in members.items():
-        n, n_delayed = (np.bincount(column.codes.take(part), minlength=len(column.values)) for part in parts)
-        seen = np.flatnonzero(n)
-        cells.append((np.full(len(seen), number, np.int32), seen, n[seen], n_delayed[seen]))
-    segments, codes, n, n_delayed = map(np.concatenate, zip(*cells))
-    values, is_number = column.values.take(codes), pa.types.is_floating(column.values.type)
-    return pa.table(
-        {
-            "segment": segments,
-            "column_name": pa.repeat(name, len(values)),
-            "value": values if is_number else pa.nulls(len(values), pa.float64()),
-            "category": pa.nulls(len(values), pa.string()) if is_number else values.cast(pa.string()),
-            "n": n,
-            "n_delayed": n_delayed,
-        }
-    )
+    return is_met.take(codes.take(rows))
+
+
+def _slots(block: Mapping[str, _Coded], segments: Sequence[Segment]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of one segment after another, and their slots; see :meth:`_Tally.add`."""
+    members, parts = zip(*_select(block, np.arange(len(block["label"].codes)), dict(enumerate(segments))))
+    rows = np.concatenate(parts)
+    return rows, 2 * np.repeat(members, list(map(len, parts))) + _meets(block, rows, _IS_DELAYED)

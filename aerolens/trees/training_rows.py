@@ -20,7 +20,7 @@ from aerolens.operators.features import FeatureSet
 from aerolens.operators.profiling import estimate_distinct
 from aerolens.operators.ranking import with_preceding
 from aerolens.operators.vocabulary import Vocabulary
-from aerolens.runtime.scratch import cached
+from aerolens.runtime.scratch import cached, small_python_batches
 from aerolens.runtime.sizing import in_large_tasks
 from aerolens.trees import blocks
 from aerolens.trees.blocks import Condition, Segment
@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(blocks)
 MAX_BINS = 7000
 
 # A Python worker holds this much unpacked input at a time.
-BLOCK_BYTES = 96 * 2**20
+BLOCK_BYTES = 8 * 2**20
 # The most counts of one column, over all blocks, that a single task is given to sort.
 MAX_COUNTS_PER_TASK = 1_000_000
 
@@ -128,7 +128,8 @@ def packed(
         *[F.col(column).cast("double") for column in (*features.numbers, "label")],
         *[F.when(subset, 1).otherwise(0).alias(member.column) for subset, member in zip(subsets, memberships)],
     )
-    with cached(table.mapInArrow(partial(blocks.pack, max_bytes=BLOCK_BYTES), blocks.BLOCK_SCHEMA)) as stored:
+    pack = partial(blocks.pack, max_bytes=BLOCK_BYTES)
+    with small_python_batches(rows.sparkSession), cached(table.mapInArrow(pack, blocks.BLOCK_SCHEMA)) as stored:
         census = (
             _count(stored, [(member,) for member in memberships], features.columns, {})
             .groupBy("segment", "column_name")
