@@ -88,7 +88,7 @@ class LogBilinear:
         to_predicted, to_outputs = errors * true, _sum_rows(tokens, errors * predicted, len(outputs))
         for group, part in self._class_runs(tokens):
             # The tokens of a run share their class and their noise, so each gradient is one matrix product.
-            class_draws, token_draws = random.random((2, _NOISE_SAMPLES))
+            class_draws, token_draws = _stratified_draws(random)
             classes = self.shape.tokens + np.append(group, self._class_noise[:-1].searchsorted(class_draws))
             rows = np.append(classes, group * size + self._token_noise[group, :-1].searchsorted(token_draws))
             errors = -_is_data(outputs[rows] @ predicted[part].T)
@@ -131,6 +131,14 @@ class LogBilinear:
         return np.stack([weights, np.ones_like(weights)]).astype(np.float32)
 
 
+def _stratified_draws(random: np.random.Generator) -> np.ndarray:
+    """Two rows of draws, each with one from every equal part of [0, 1).
+
+    The error of noise that many tokens share does not average out, and independent draws often miss a frequent token.
+    """
+    return (np.arange(_NOISE_SAMPLES) + random.random((2, _NOISE_SAMPLES))) / _NOISE_SAMPLES
+
+
 def _is_data(scores: np.ndarray) -> np.ndarray:
     """The probability that a sample is data and not noise. The unigram terms of both cancel."""
     return 0.5 + 0.5 * np.tanh((scores - np.float32(np.log(_NOISE_SAMPLES))) / 2)
