Write the postings of benchmark_overlap without sorting them

Symptom: benchmark_overlap spilled 748 MB on 0.51 GB of documents while it built its positional index.
Evidence: All of the spill was in the stage that sorted 133 million postings by term, with up to 302 MB in a task; every reader joins or groups the postings and none uses that order.
Fix: Postings stream straight to their Parquet files, so no task holds them for a sort; the index has the same rows and is searched as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 881 -> 669 s, shuffle 0.24 -> 0.24 GB, spill 1.11 -> 0.00 GB, read 2.56 -> 3.60 GB, longest task 52 -> 34 s, peak JVM execution memory of a task 604 -> 88 MB; at 6 GB of input CPU 6012 -> 4614 s, shuffle 2.62 -> 2.64 GB, spill 12.90 -> 0.00 GB, read 26.16 -> 36.16 GB, longest task 121 -> 83 s, peak JVM execution memory of a task 1040 -> 235 MB; with hot keys, at 0.6 GB of input CPU 463 -> 425 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.97 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 470 -> 107 MB.

@@ -1,7 +1,8 @@
 """A positional inverted index of a corpus, with phrase and proximity search.
 
-The index is a Parquet table of postings. Each file covers some documents and is sorted by term, so building it
-needs no shuffle and the list of a frequent term is spread over all files. Everything runs in the JVM.
+The index is a Parquet table of postings. Each file covers some documents, so building it needs no shuffle and the
+list of a frequent term is spread over all files. Searches reach a term's list by a join, which needs no order, so
+postings stream to their file and no task holds them for a sort. Everything runs in the JVM.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered. A term is a word's 64-bit
 hash.
@@ -34,7 +35,7 @@ def term_of(word: Column) -> Column:
 def build_postings(docs: DataFrame) -> DataFrame:
     """``term``, ``doc_id`` and ``position`` (from 0) for every word. Write them once, then search them often."""
     words = docs.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("position", "word"))
-    return words.select(term_of(F.col("word")).alias("term"), "doc_id", "position").sortWithinPartitions("term")
+    return words.select(term_of(F.col("word")).alias("term"), "doc_id", "position")
 
 
 def search_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:

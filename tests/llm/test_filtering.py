@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from aerolens.llm import queries
 from aerolens.llm.decontamination import find_contamination
 from aerolens.llm.line_rules import apply_line_rules
+from aerolens.llm.positional_index import build_postings
 from aerolens.runtime.sizing import local_frame
 from tests.llm import brute_force
 from tests.llm.corpus import as_docs, by_id, prose
-from tests.support import stored_rows
+from tests.support import assert_same_rows, physical_plan, stored_rows
 
 STATISTICS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 HITS = "n_words", "hit_positions", "items"
@@ -69,6 +70,19 @@ def test_contamination_equals_brute_force(spark, docs, texts, small_limits):
     assert by_id(found, *HITS) == expected
 
 
+def test_postings_are_built_without_holding_rows(spark):
+    docs = spark.range(10).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    plan = physical_plan(build_postings(docs))
+    assert not [step for step in ("Sort", "Aggregate", "Exchange") if step in plan]
+
+
+def test_postings_of_odd_rows(spark):
+    rows = [(1, "a B a"), (1, "a B a"), (1, "c"), (None, "b"), (2, None), (3, ""), (4, "?!")]
+    words = [("a", 1, 0), ("b", 1, 1), ("a", 1, 2)] * 2 + [("c", 1, 0), ("b", None, 0)]
+    expected = local_frame(spark, words, "word string, doc_id bigint, position int")
+    assert_same_rows(build_postings(as_docs(spark, rows)), expected.withColumn("word", F.xxhash64("word")))
+
+
 def test_proximity_finds_inserted_and_swapped_words(spark):
     texts = {1: "a b c d e", 2: "a b extra c d e", 3: "a b c e d", 4: "a b far too many words c d e", 5: "a b c d"}
     found = find_contamination(as_docs(spark, texts), as_benchmark(spark, [(1, "a b c d e")]), slop=2)
