Search the context trees less in predicted_languages

Symptom: predicted_languages took 425 CPU seconds per GB, 300 of them in Python and most of those while scoring.
Evidence: About two thirds of a profile of scoring went to tree lookups: every batch searched each language's tree again for the same frequent grams, in the order of the text.
Fix: The model carries the code lengths of its most frequent grams, 4 MB at most, and the other grams are searched in ascending order; texts are coded in smaller parts to make room for the table, and the bits are identical.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 681 -> 406 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 78 -> 78 MB; at 6 GB of input CPU 5023 -> 2191 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 86 -> 32 s, peak JVM execution memory of a task 92 -> 92 MB; with hot keys, at 0.6 GB of input CPU 322 -> 250 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -13,19 +13,30 @@ from aerolens.llm.arrays import reduce_each
 from aerolens.llm.documents import texts_of
 from aerolens.llm.partial_matching import MAX_ORDER, ContextTree, grams_of
 from aerolens.llm.term_sums import most_frequent
-from aerolens.llm.workers import Columns, map_batches, map_tasks
+from aerolens.llm.workers import Columns, map_batches, map_tasks, parts_of
 from aerolens.runtime.scratch import scratch_tables
 from aerolens.runtime.sizing import spread_if_small
 
 UNDETERMINED = "und"
 
+# The common grams and their bits in all languages are at most so many numbers, which take 4 MB.
+MAX_COMMON_NUMBERS = 2**19
+
+# The grams of a text take some dozens of times its size.
+_PART_BYTES = 3 * 2**17
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A context tree per language, with contexts of up to ``order`` bytes."""
+    """A context tree per language, with contexts of up to ``order`` bytes.
+
+    The ``common_grams`` come up in most batches of texts, so each tree codes them only once, into ``common_bits``.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    common_grams: np.ndarray
+    common_bits: dict[str, np.ndarray]
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4, max_nodes: int = 2**20) -> "LanguageIdentifier":
@@ -51,16 +62,14 @@ class LanguageIdentifier:
         with scratch_tables(docs.sparkSession) as keep:
             nodes = most_frequent(keep(_summed(longest.withColumn("node", suffixes))), max_nodes).toArrow()
         parts = {lang: nodes.filter(pc.field("lang") == lang) for lang in sorted(nodes["lang"].unique().to_pylist())}
-        return cls(order, {lang: ContextTree(p["node"].to_numpy(), p["n"].to_numpy()) for lang, p in parts.items()})
+        trees = {lang: ContextTree(p["node"].to_numpy(), p["n"].to_numpy()) for lang, p in parts.items()}
+        common = _common_grams(nodes, order, MAX_COMMON_NUMBERS // (len(trees) + 1))
+        return cls(order, trees, common, {lang: tree.code_lengths(common, order) for lang, tree in trees.items()})
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits of each text (rows) in each language (columns, in the order of ``trees``)."""
-        grams = grams_of(texts, self.order)
-        codes, bits = grams.codes.astype(np.intp), np.empty((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            by_node = tree.code_lengths(grams.nodes, self.order) * grams.is_text
-            bits[:, column] = reduce_each(np.add, by_node.take(codes), grams.offsets)
-        return bits
+        parts = parts_of(pa.record_batch({"text": texts}), _PART_BYTES)
+        return np.vstack([np.empty((0, len(self.trees))), *(self._code_lengths(part["text"]) for part in parts)])
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every row, from its text alone.
@@ -74,6 +83,23 @@ class LanguageIdentifier:
         schema = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
         return map_batches(spread_if_small(rows), lambda batch: shared.value._predict(batch), schema, small=True)
 
+    def _code_lengths(self, texts: pa.Array) -> np.ndarray:
+        grams = grams_of(texts, self.order)
+        # Searching for grams in ascending order is about twice as fast as in the order of the text.
+        ascending = np.argsort(grams.nodes)
+        _, found, rows = np.intersect1d(
+            grams.nodes[ascending], self.common_grams, assume_unique=True, return_indices=True
+        )
+        common, rare = ascending[found], np.delete(ascending, found)
+        rare = rare[grams.is_text[rare]]
+        codes, bits = grams.codes.astype(np.intp), np.empty((len(texts), len(self.trees)))
+        by_node = np.zeros(len(grams.nodes))
+        for column, (lang, tree) in enumerate(self.trees.items()):
+            by_node[common] = self.common_bits[lang][rows]
+            by_node[rare] = tree.code_lengths(grams.nodes[rare], self.order)
+            bits[:, column] = reduce_each(np.add, by_node.take(codes), grams.offsets)
+        return bits
+
     def _predict(self, batch: pa.RecordBatch) -> Columns:
         determined = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(self.trees)
         bits = self.code_lengths(batch["text"]) if self.trees else np.zeros((batch.num_rows, 1))
@@ -86,5 +112,12 @@ class LanguageIdentifier:
         }
 
 
+def _common_grams(nodes: pa.Table, order: int, limit: int) -> np.ndarray:
+    """The ``limit`` most frequent nodes with a full context, over all languages, in ascending order."""
+    longest = nodes.filter(pc.field("node") >= 1 << 8 * (order + 1))
+    grams, index = np.unique(longest["node"].to_numpy(), return_inverse=True)
+    return np.sort(grams[np.argsort(-np.bincount(index, longest["n"].to_numpy()))[:limit]])
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "node").agg(F.sum("n").alias("n"))

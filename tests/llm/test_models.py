@@ -5,13 +5,14 @@ import random
 import zlib
 from collections import Counter
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aerolens.llm import queries
+from aerolens.llm import language_id, queries
 from aerolens.llm.arrays import offsets_of
 from aerolens.llm.chain_field import marginals
 from aerolens.llm.language_id import LanguageIdentifier
@@ -120,6 +121,26 @@ def test_code_lengths_are_exact(two_languages, order):
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
+def test_common_grams_are_coded_only_once(two_languages):
+    model = LanguageIdentifier.fit(two_languages)
+    for tree in model.trees.values():
+        tree.code_lengths = Mock(wraps=tree.code_lengths)
+    model.code_lengths(pa.array([prose(0, 100), prose(1, 100, "south"), "Zz"]))
+    assert [len(tree.code_lengths.call_args.args[0]) for tree in model.trees.values()] == [2, 2]
+
+
+def test_code_lengths_do_not_depend_on_which_grams_are_common(two_languages, texts, monkeypatch):
+    texts = pa.array(texts.values())
+    expected = LanguageIdentifier.fit(two_languages).code_lengths(texts)
+    monkeypatch.setattr(language_id, "_PART_BYTES", 500)
+    for numbers in (0, 300):
+        monkeypatch.setattr(language_id, "MAX_COMMON_NUMBERS", numbers)
+        model = LanguageIdentifier.fit(two_languages)
+        assert len(model.common_grams) == numbers // 3
+        assert np.array_equal(model.code_lengths(texts), expected)
+        assert model.code_lengths(texts[:0]).shape == (0, 2)
+
+
 def test_pruned_trees_are_still_distributions(two_languages):
     for tree in LanguageIdentifier.fit(two_languages, order=2, max_nodes=150).trees.values():
         for context in (b"sk", b"qu", b"??"):
