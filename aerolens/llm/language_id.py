Sum gram counts within a task in predicted_languages

Symptom: Learning the languages took most of the 122 JVM CPU seconds per GB of predicted_languages.
Evidence: The counting stage used 45 s of JVM CPU on 0.51 GB, because every small batch sent all its grams to Spark's aggregate although most recur from batch to batch.
Fix: A task adds up the counts of its batches and hands them on whenever they pass 4 MB; it reads texts in smaller parts to make room for them, and the totals are identical.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 681 -> 406 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 78 -> 78 MB; at 6 GB of input CPU 5023 -> 2191 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 86 -> 32 s, peak JVM execution memory of a task 92 -> 92 MB; with hot keys, at 0.6 GB of input CPU 322 -> 250 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -1,7 +1,9 @@
 """Language identification: a text is in the language whose context tree codes it in the fewest bits."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolens.llm.arrays import reduce_each
 from aerolens.llm.documents import texts_of
-from aerolens.llm.partial_matching import MAX_ORDER, ContextTree, grams_of
+from aerolens.llm.partial_matching import MAX_ORDER, ContextTree, GramCounts, grams_of
 from aerolens.llm.term_sums import most_frequent
 from aerolens.llm.workers import Columns, map_batches, map_tasks, parts_of
 from aerolens.runtime.scratch import scratch_tables
@@ -21,6 +23,8 @@ UNDETERMINED = "und"
 
 # The common grams and their bits in all languages are at most so many numbers, which take 4 MB.
 MAX_COMMON_NUMBERS = 2**19
+# A task hands its counts on once it has more grams than this, which also take 4 MB.
+MAX_HELD_GRAMS = 2**18
 
 # The grams of a text take some dozens of times its size.
 _PART_BYTES = 3 * 2**17
@@ -48,13 +52,7 @@ class LanguageIdentifier:
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                for lang in batch["lang"].unique():
-                    grams = grams_of(batch["text"].filter(pc.equal(batch["lang"], lang)), order)
-                    nodes, counts = grams.nodes[grams.is_text], np.bincount(grams.codes)[grams.is_text]
-                    yield {"lang": pa.repeat(lang, len(nodes)), "node": nodes, "n": counts}
-
+        count = partial(_count_grams, order=order)
         labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
         leads = [1 << 8 * length for length in range(1, order + 2)]
         suffixes = F.explode(F.array(*[F.col("node") % lead + lead for lead in leads]))
@@ -112,6 +110,25 @@ class LanguageIdentifier:
         }
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
+    """Counts by ``lang`` and ``node``. Most grams recur from batch to batch, and are summed before they become rows."""
+    held = defaultdict(GramCounts)
+    for part in (part for batch in batches for part in parts_of(batch, _PART_BYTES)):
+        for lang in part["lang"].unique():
+            held[lang].add(grams_of(part["text"].filter(pc.equal(part["lang"], lang)), order))
+        if sum(len(counted.nodes) for counted in held.values()) > MAX_HELD_GRAMS:
+            yield from _hand_on(held)
+    yield from _hand_on(held)
+
+
+def _hand_on(held: dict[pa.Scalar, GramCounts]) -> Iterator[Columns]:
+    """Empty ``held`` into small batches of rows."""
+    while held:
+        lang, counted = held.popitem()
+        rows = {"lang": pa.repeat(lang, len(counted.nodes)), "node": counted.nodes, "n": counted.counts}
+        yield from parts_of(pa.record_batch(rows), _PART_BYTES)
+
+
 def _common_grams(nodes: pa.Table, order: int, limit: int) -> np.ndarray:
     """The ``limit`` most frequent nodes with a full context, over all languages, in ascending order."""
     longest = nodes.filter(pc.field("node") >= 1 << 8 * (order + 1))

@@ -48,6 +48,25 @@ def last_bytes(nodes: np.ndarray, count: int | np.ndarray) -> np.ndarray:
     return nodes & (lead - 1) | lead
 
 
+class GramCounts:
+    """The distinct ``nodes`` of the texts added so far, in ascending order, and their ``counts``."""
+
+    def __init__(self):
+        self.nodes, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, grams: Grams) -> None:
+        """Count the grams of further texts."""
+        ascending = np.argsort(grams.nodes)
+        ascending = ascending[grams.is_text[ascending]]
+        nodes, counts = grams.nodes[ascending], np.bincount(grams.codes)[ascending]
+        rows = np.searchsorted(self.nodes, nodes)
+        # No node is 0, so one that belongs after all others is new too.
+        new = np.append(self.nodes, 0)[rows] != nodes
+        self.counts[rows[~new]] += counts[~new]
+        self.nodes = np.insert(self.nodes, rows[new], nodes[new])
+        self.counts = np.insert(self.counts, rows[new], counts[new])
+
+
 class ContextTree:
     """One language's statistics. With every node, ``nodes`` must hold the node without its first byte."""
 

@@ -141,6 +141,21 @@ def test_code_lengths_do_not_depend_on_which_grams_are_common(two_languages, tex
         assert model.code_lengths(texts[:0]).shape == (0, 2)
 
 
+@pytest.mark.parametrize("max_held, times_handed_on", [(1000, 1), (10, 5)])
+def test_grams_are_summed_over_the_batches_of_a_task(monkeypatch, max_held, times_handed_on):
+    monkeypatch.setattr(language_id, "MAX_HELD_GRAMS", max_held)
+    rows = [("north", prose(1, 30)), ("south", prose(2, 30, "south")), ("north", prose(1, 30)), ("", "k"), ("no", "")]
+    batch = pa.record_batch(list(zip(*rows)), ["lang", "text"])
+    expected = Counter()
+    for lang, text in rows * 5:
+        data = b"\xff\xff" + text.encode()
+        expected.update((lang, int.from_bytes(b"\1" + data[at : at + 3])) for at in range(len(data) - 2))
+    found = [row for part in language_id._count_grams(iter([batch] * 5), 2) for row in part.to_pylist()]
+    assert len(found) == times_handed_on * len(expected)
+    assert Counter((row["lang"], row["node"]) for row in found for _ in range(row["n"])) == expected
+    assert list(language_id._count_grams(iter([]), 2)) == []
+
+
 def test_pruned_trees_are_still_distributions(two_languages):
     for tree in LanguageIdentifier.fit(two_languages, order=2, max_nodes=150).trees.values():
         for context in (b"sk", b"qu", b"??"):
