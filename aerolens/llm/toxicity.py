@@ -8,6 +8,7 @@ Labels usually exist for documents, not for words, so fitting has three steps:
 3. A logistic regression on the document labels turns sums of the field's marginals into a probability.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,9 @@ from aerolens.llm.workers import Columns, map_batches
 from aerolens.runtime.scratch import scratch_tables
 from aerolens.runtime.sizing import broadcast_if_small, spread_if_small
 
+# The search for copies broadcasts at most so many numbers, however many texts there are.
+COPY_BUCKETS = 2**19
+
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 _MAX_CUES = 100_000
@@ -68,7 +72,7 @@ class ToxicityModel:
         known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
         known = broadcast_if_small(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         with scratch_tables(docs.sparkSession) as keep:
-            labelled = keep(texts_of(docs).join(known, "doc_id").select("text", "toxic").distinct())
+            labelled = _without_copies(texts_of(docs).join(known, "doc_id").select("text", "toxic"), keep)
             field = ChainField.fit(_labelled_tokens(_sample(labelled, bounds), _toxic_cues(labelled)))
             return cls(field, _calibrate(field, labelled, bounds.calibration_rows))
 
@@ -95,6 +99,19 @@ class ToxicityModel:
         }
 
 
+def _without_copies(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The distinct pairs of ``text`` and ``toxic``, stored by ``keep`` with the text's hash ``draw`` and ``n_bytes``.
+
+    Copies share a hash, so only the texts in a bucket where some hash repeats are shuffled and compared.
+    """
+    rows = keep(rows.withColumns({"draw": F.xxhash64("text"), "n_bytes": F.octet_length("text")}))
+    bucket = F.pmod("draw", F.lit(COPY_BUCKETS))
+    repeated = rows.groupBy("draw", "toxic").count().where("count > 1")
+    buckets = F.broadcast(keep(repeated.select(bucket.alias("bucket")).distinct()))
+    single, suspect = (rows.join(buckets, bucket == F.col("bucket"), how) for how in ("left_anti", "left_semi"))
+    return single.union(keep(suspect.distinct()))
+
+
 def _words(texts: pa.Array) -> Terms:
     return locate_words(texts, _SEPARATORS, lower=True)[0]
 
@@ -105,7 +122,8 @@ def _toxic_cues(labelled: DataFrame) -> np.ndarray:
     The lower Wilson bound of their toxic share must be over half, and over a third of the way from the general
     share to 1.
     """
-    counts = map_batches(spread_if_small(labelled), _count_cues, "cue bigint, n bigint, toxic bigint")
+    texts = spread_if_small(labelled).select("text", "toxic")
+    counts = map_batches(texts, _count_cues, "cue bigint, n bigint, toxic bigint")
     counts = counts.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     n, toxic, z = F.col("n"), F.col("toxic"), _CONFIDENCE_Z
     at_least = (toxic + z**2 / 2 - z * F.sqrt(toxic / n * (n - toxic) + z**2 / 4)) / (n + z**2)
@@ -125,11 +143,17 @@ def _count_cues(batch: pa.RecordBatch) -> Columns:
 
 
 def _sample(labelled: DataFrame, bounds: TrainingBounds) -> pa.Table:
-    short = labelled.where(F.octet_length("text") <= bounds.document_bytes).withColumn("draw", F.xxhash64("text"))
-    toxic, other = (short.where(kind).orderBy("draw").limit(bounds.documents_per_class) for kind in ("toxic", "!toxic"))
+    short = labelled.where(F.col("n_bytes") <= bounds.document_bytes).select("text", "toxic", "draw")
+    toxic, other = (_first_drawn(short.where(kind), bounds.documents_per_class) for kind in ("toxic", "!toxic"))
     return toxic.union(other).toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
 
 
+def _first_drawn(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of lowest ``draw``. Finding the cut-off first saves every task sending ``count`` texts."""
+    last = rows.select("draw").orderBy("draw").limit(count).agg(F.max("draw")).first()[0]
+    return rows.where(F.col("draw") <= last).orderBy("draw").limit(count)
+
+
 def _labelled_tokens(sample: pa.Table, cues: np.ndarray) -> list[tuple[Terms, np.ndarray]]:
     batches = []
     for batch in sample.to_batches(_DOCUMENTS_PER_STEP):
@@ -160,7 +184,7 @@ def _calibrate(field: ChainField, labelled: DataFrame, max_rows: int) -> np.ndar
         sums = _aggregates(shared.value.tag(words), words.offsets)
         return {"draw": batch["draw"], "toxic": batch["toxic"], "sums": list(sums)}
 
-    drawn = spread_if_small(labelled).withColumn("draw", F.xxhash64("text"))
+    drawn = spread_if_small(labelled).select("text", "toxic", "draw")
     rows = map_batches(drawn, summarise, "draw bigint, toxic boolean, sums array<double>")
     rows, prior = rows.orderBy("draw", "toxic").limit(max_rows).toArrow(), np.array([-3.0, 3.0, 2.0, 2.0])
     inputs, targets = np.reshape(rows["sums"].to_pylist(), (-1, len(prior))), np.asarray(rows["toxic"], float)

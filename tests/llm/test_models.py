@@ -12,17 +12,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aerolens.llm import language_id, queries
+from aerolens.llm import language_id, queries, toxicity
 from aerolens.llm.arrays import offsets_of
 from aerolens.llm.chain_field import marginals
 from aerolens.llm.language_id import LanguageIdentifier
 from aerolens.llm.language_model import LanguageModel
 from aerolens.llm.log_bilinear import Architecture, LogBilinear
-from aerolens.llm.toxicity import ToxicityModel
+from aerolens.llm.toxicity import ToxicityModel, TrainingBounds
+from aerolens.runtime import scratch
 from aerolens.runtime.sizing import local_frame
 from tests.llm import brute_force
 from tests.llm.corpus import as_docs, by_id, prose
-from tests.support import stored_rows
+from tests.support import assert_same_rows, physical_plan, stored_rows
 
 SMALL = Architecture(classes=4, class_size=8, context=2, dimensions=8)
 LABELS = "doc_id bigint, toxic int"
@@ -77,6 +78,44 @@ def test_toxicity_learns_from_awkward_texts(docs):
     assert all(0 <= score <= 1 for score in by_id(model.score(docs), "score").values())
 
 
+def test_toxicity_shuffles_only_texts_that_may_be_copies(spark, monkeypatch):
+    write, compared = scratch._write_scratch_table, []
+
+    def watch(rows, path):
+        if "hashpartitioning(text" in physical_plan(rows):
+            compared.extend(row.text for row in rows.collect())
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_write_scratch_table", watch)
+    docs = as_docs(spark, {n: prose(n % 48, 10) for n in range(50)})
+    ToxicityModel.fit(docs, local_frame(spark, [(n, n % 2) for n in range(50)], LABELS))
+    assert sorted(compared) == sorted([prose(0, 10), prose(1, 10)])
+
+
+@pytest.mark.parametrize("buckets", [3, 2**19])
+def test_labelled_texts_count_once_and_the_lowest_draws_are_sampled(spark, monkeypatch, buckets):
+    monkeypatch.setattr(toxicity, "COPY_BUCKETS", buckets)
+    rows = [(prose(n, 3 + n % 9), n % 2 == 0) for n in range(30)]
+    rows += [("same", True)] * 20 + [("same", False), ("", False), ("", False), (None, True), (None, True)]
+    labelled = toxicity._without_copies(local_frame(spark, rows, "text string, toxic boolean"), scratch.materialized)
+    found = labelled.select(F.xxhash64("text"), "toxic", "text").collect()
+    assert_same_rows([(row.text, row.toxic) for row in found], set(rows))
+
+    short = sorted(row for row in found if row.text is not None and len(row.text.encode()) <= 60)
+    expected = sorted([row for row in short if row.toxic][:4] + [row for row in short if not row.toxic][:4])
+    sample = toxicity._sample(labelled, TrainingBounds(documents_per_class=4, document_bytes=60))
+    assert sample["text"].to_pylist() == [row.text for row in expected]
+
+
+def test_odd_rows_teach_toxicity_nothing_new(spark):
+    texts = [(n, f"{prose(n, 10)} {'grubnik' * (n % 2)}") for n in range(20)] + [(20, "")]
+    odd = [texts[1], (3, texts[5][1]), (21, texts[7][1]), (22, None), (None, "grubnik")]
+    labels = local_frame(spark, [(n, n % 2) for n in range(23)], LABELS)
+    plain, noisy = (ToxicityModel.fit(as_docs(spark, rows), labels) for rows in (texts, texts + odd))
+    assert np.array_equal(plain.field.weights, noisy.field.weights)
+    assert plain.calibration == pytest.approx(noisy.calibration)
+
+
 def test_toxicity_scores_query(spark, corpus_dir, stored_texts):
     found = by_id(queries.toxicity_scores(spark, corpus_dir), "held_out", "predicted")
     assert all(found[doc_id][0] == in_fold(doc_id, 2, 4) for doc_id in stored_texts)
